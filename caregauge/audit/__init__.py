@@ -1,0 +1 @@
+"""The screening audit, from the cohort of visits to the published report."""

@@ -1,0 +1 @@
+"""Column expressions for text, dates, scores and problem sets."""

@@ -28,11 +28,18 @@ def as_number(text: Column | str) -> Column:
     """Read an answer as an int: blank is 0, and anything but signed ASCII digits is null.
 
     The pattern keeps out what a plain cast would let through, such as tabs and line breaks.
+    Words sort after "A" and are spared the pattern.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed == "", 0).when(trimmed.rlike(r"\A[+-]?[0-9]+\z"), trimmed.try_cast("int"))
+    digits = (trimmed < "A") & trimmed.rlike(r"\A[+-]?[0-9]+\z")
+    return F.when(trimmed == "", 0).when(digits, trimmed.try_cast("int"))
 
 
 def as_yes_no(text: Column | str) -> Column:
     """Read a yes/no answer: Yes is 1, No is 0, and other text is read as a number."""
     return F.when(text_equals(text, "Yes"), 1).when(text_equals(text, "No"), 0).otherwise(as_number(text))
+
+
+def words(text: Column | str, shortest: int) -> Column:
+    """Every run of at least ``shortest`` ASCII letters in a text, in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(f"[A-Za-z]{{{shortest},}}"), 0), F.lower)

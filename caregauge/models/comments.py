@@ -1,0 +1,122 @@
+"""Learning from the free-text comments: their themes, and the problems they describe."""
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from caregauge.audit.base import AuditBase
+from caregauge.functions.problem_sets import problem_field
+from caregauge.functions.text import words
+from caregauge.questionnaire import COMMENT, PROBLEMS
+from caregauge.sources.storage import materialize
+
+SHORTEST_WORD = 3
+# The topic model holds a row per word, so its vocabulary is the most widely used words.
+VOCABULARY_SIZE = 10_000
+# A word that is in more than this share of the comments is charting routine, not a theme.
+ROUTINE_SHARE = 0.1
+# Each step of the online optimizer draws about this many comments.
+COMMENTS_PER_STEP = 4_000
+TOPIC_STEPS = 20
+TERMS_PER_TOPIC = 8
+# How many standard errors below its estimate a rule's confidence is put.
+CAUTION = 2.0
+
+
+def content_words(text: str) -> Column:
+    """The different words of a text, without English stop words."""
+    stop_words = ", ".join(f"'{word}'" for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha())
+    return F.array_except(words(text, SHORTEST_WORD), F.expr(f"array({stop_words})"))
+
+
+def _vocabulary(comments: DataFrame, total: int) -> list[str]:
+    """The words that recur in comments without being routine. Too few comments tell nothing about routine."""
+    used = comments.select(F.explode("words").alias("word")).groupBy("word").count()
+    recurring = used.where(F.col("count").between(2, max(ROUTINE_SHARE * total, 10)))
+    return [row.word for row in recurring.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+
+
+def comment_topics(comments: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Find themes in ``screening_comments`` by latent Dirichlet allocation, and compare the clinics on them.
+
+    One row per clinic and topic. ``comments`` counts those in which the topic is the largest,
+    ``topic_share`` is its mean share of the clinic's comments, and ``lift`` is that share against
+    ``overall_share``. Comments without any word of the vocabulary take no part.
+    """
+    worded = comments.select("clinic", content_words("comment_text").alias("words"))
+    worded = materialize(worded, "comment-words").where("size(words) > 0")
+    total = worded.count()
+    if vocabulary := _vocabulary(worded, total):
+        counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(worded)
+        rate = min(1.0, COMMENTS_PER_STEP / total)
+        model = LDA(k=topics, seed=seed, maxIter=TOPIC_STEPS, subsamplingRate=rate, learningOffset=1.0).fit(counted)
+        described = model.describeTopics(TERMS_PER_TOPIC).orderBy("topic").collect()
+        names = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+        mixed = model.transform(counted).select("clinic", vector_to_array("topicDistribution").alias("mix"))
+    else:
+        names, mixed = [""], worded.limit(0).selectExpr("clinic", "array(0D) AS mix")
+
+    parts = mixed.selectExpr("clinic", "mix", "posexplode(mix) AS (topic_id, share)").where("share > 0")
+    shares = parts.groupBy("clinic", "topic_id").agg(
+        F.expr("count_if(array_position(mix, array_max(mix)) = topic_id + 1) AS comments"),
+        F.expr("sum(share) AS mass"),
+        F.expr("count(*) AS clinic_comments"),
+    )
+    topic = Window.partitionBy("topic_id")
+    return shares.select(
+        "clinic",
+        "topic_id",
+        F.get(F.lit(names), "topic_id").alias("top_terms"),
+        "comments",
+        F.expr("mass / clinic_comments AS topic_share"),
+        (F.sum("mass").over(topic) / F.sum("clinic_comments").over(topic)).alias("overall_share"),
+    ).withColumn("lift", F.expr("topic_share / overall_share"))
+
+
+def commented_visits(base: AuditBase) -> DataFrame:
+    """Each different comment of a cohort visit, with the visit's own set of ticked ``problems``."""
+    ticked = base.answers.where("problems <> 0").groupBy("visit_id").agg(F.expr("bit_or(problems) AS problems"))
+    comments = base.cohort_answers().where(f"item = '{COMMENT}' AND value IS NOT NULL")
+    comments = comments.selectExpr("visit_id", "mrn", "visit_number", "admit_ts", "value AS comment_text").distinct()
+    return comments.join(ticked, "visit_id", "left").fillna({"problems": 0})
+
+
+def word_rules(visits: DataFrame) -> DataFrame:
+    """Learn from the ``commented_visits`` that tick a problem which problem each word points to.
+
+    A word's ``confidence`` in a problem is the part of the way from the problem's overall share
+    to certainty that the word goes, at the lower end of its Wilson interval. A word votes only for
+    its best problem, since distressed patients tick many that their comment doesn't mention.
+    """
+    ticks = ", ".join(f"sum(getbit(problems, {problem.position}))" for problem in PROBLEMS)
+    tallies = (F.expr("count(*) AS uses"), F.expr(f"array({ticks}) AS ticks"))
+    examples = visits.where("problems <> 0")
+    overall = examples.agg(*tallies).first()
+    usual = ", ".join(f"{((ticked or 0) + 1) / (overall.uses + 2)}D" for ticked in overall.ticks)
+
+    z = CAUTION
+    at_least = f"(hits + {z * z / 2} - {z} * sqrt(hits * (1 - hits / uses) + {z * z / 4})) / (uses + {z * z})"
+    confidences = f"zip_with(ticks, array({usual}), (hits, usual) -> ({at_least} - usual) / (1 - usual))"
+    return (
+        examples.select("problems", F.explode(content_words("comment_text")).alias("word"))
+        .groupBy("word")
+        .agg(*tallies)
+        .withColumn("confidences", F.expr(confidences))
+        .selectExpr(
+            "word",
+            "int(array_position(confidences, array_max(confidences))) - 1 AS position",
+            "array_max(confidences) AS confidence",
+        )
+    )
+
+
+def suggest_problems(comments: DataFrame, rules: DataFrame, min_confidence: float) -> DataFrame:
+    """One row per visit and problem that a word of its comments points to, with the most telling word."""
+    trusted = materialize(rules.where(F.col("confidence") >= min_confidence), "word-rules")
+    visit = ["visit_id", "mrn", "visit_number", "admit_ts"]
+    votes = comments.select(*visit, F.explode(content_words("comment_text")).alias("word")).join(trusted, "word")
+    best = votes.groupBy(*visit, "position").agg(F.expr("max(struct(confidence, word AS evidence)) AS best"))
+    problem = (problem_field(field, "position").alias(field) for field in ("label", "category"))
+    return best.select(*visit, *problem, "best.confidence", "best.evidence")

@@ -1,0 +1 @@
+"""DataFrame building blocks that stay parallel when one key holds much of the data."""

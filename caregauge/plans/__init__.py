@@ -1,0 +1 @@
+"""Ways to run the audit and store it: once, in stages, by month or week, and with late charting."""

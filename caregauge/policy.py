@@ -2,7 +2,6 @@
 
 import json
 from dataclasses import dataclass
-from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -51,9 +50,9 @@ class Policy:
             raise ValueError("lookback_days must be at least 1")
 
     @classmethod
-    def from_json(cls, path: str) -> "Policy":
-        """Read a JSON object with any of the fields; those left out keep their defaults."""
-        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+    def from_json(cls, text: str) -> "Policy":
+        """Parse a JSON object with any of the fields; those left out keep their defaults."""
+        settings = json.loads(text)
         if "specialty_rules" in settings:
             settings["specialty_rules"] = tuple(SpecialtyRule(**rule) for rule in settings["specialty_rules"])
         return cls(**settings)

@@ -1,0 +1 @@
+"""Reading the input tables and storing results."""

@@ -9,10 +9,15 @@ _MARKER = "_SUCCESS"
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.isDirectory(location)

@@ -30,6 +30,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """The folder ``name`` inside ``output``, so that replacing it leaves all else there alone.
+
+    Without ``output``, results are kept only until the application ends.
+    """
+    return f"{(output or scratch_folder(spark, 'output')).rstrip('/')}/{name}"
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in ``folder`` with ``rows``, and return it as stored."""
     rows.write.mode("overwrite").parquet(folder)

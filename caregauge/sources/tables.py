@@ -1,6 +1,7 @@
 """Validated access to a site's input tables."""
 
 from collections.abc import Callable
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.policy import Policy
+from caregauge.session import concurrently
 from caregauge.sources import files
 from caregauge.sources.schemas import TABLES
 
 # Lookup tables up to this size on disk are broadcast.
 BROADCAST_BYTES = 4 * 1024 * 1024
+POLICY_FILE = "policy.json"
 
 
 class SourceError(ValueError):
@@ -37,6 +40,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows if rows.columns == list(TABLES[name]) else rows.select(*TABLES[name])
 
 
+def _stored_policy(spark: SparkSession, folder: str) -> Policy:
+    path = f"{folder.rstrip('/')}/{POLICY_FILE}"
+    if not files.exists(spark, path):
+        return Policy()
+    return Policy.from_json(spark.read.text(path, wholetext=True).first().value)
+
+
 class Site:
     """One site's tables and policy. ``site["visits"]`` opens and validates a table on first use."""
 
@@ -48,8 +58,9 @@ class Site:
         self._lookups: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, policy: Policy = Policy()) -> "Site":
-        """Tables stored as ``<folder>/<table>.parquet``."""
+    def from_folder(cls, spark: SparkSession, folder: str, policy: Policy | None = None) -> "Site":
+        """Tables stored as ``<folder>/<table>.parquet``, by default with the ``policy.json`` beside them, if any."""
+        policy = policy or _stored_policy(spark, folder)
         return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)), policy)
 
     @classmethod
@@ -66,6 +77,10 @@ class Site:
             self._tables[name] = conform(rows, name)
         return self._tables[name]
 
+    def open(self, *names: str) -> None:
+        """List and validate several tables side by side, instead of one by one as they are used."""
+        concurrently(self.spark, [partial(self.__getitem__, name) for name in names if name not in self._tables])
+
     def lookup(self, name: str) -> DataFrame:
         """A lookup table: broadcast if its files are small, else joined as Spark sees fit."""
         if name not in self._lookups:

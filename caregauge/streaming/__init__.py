@@ -1,0 +1 @@
+"""Tables kept current by Structured Streaming as visits, documents and answers arrive."""

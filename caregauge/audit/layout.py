@@ -63,8 +63,7 @@ PUBLISHED_SCHEMA = ddl(dict(_PUBLISHED.values()))
 
 
 def _problem_values(values: list[str]) -> str:
-    cells = ", ".join(f"coalesce(string({value}), '')" for value in values)
-    return f"concat_ws(',', {cells}) AS problem_values"
+    return f"array_join(cast(array({', '.join(values)}) AS array<string>), ',', '') AS problem_values"
 
 
 def published(report: DataFrame, *keep: str) -> DataFrame:

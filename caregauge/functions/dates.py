@@ -33,4 +33,5 @@ def last_window_date(time: str, lookback_days: int) -> Column:
 
 def minutes_between(earlier: str, later: str) -> Column:
     """Minutes from one timestamp column to another, with fractions."""
-    return F.expr(f"double(cast({later} - {earlier} AS decimal(20, 6))) / 60")
+    microseconds = f"bigint(cast({later} - {earlier} AS decimal(18, 6)) * 1000000)"
+    return F.expr(f"{microseconds} / 60000000")

@@ -38,8 +38,3 @@ def as_number(text: Column | str) -> Column:
 def as_yes_no(text: Column | str) -> Column:
     """Read a yes/no answer: Yes is 1, No is 0, and other text is read as a number."""
     return F.when(text_equals(text, "Yes"), 1).when(text_equals(text, "No"), 0).otherwise(as_number(text))
-
-
-def words(text: Column | str, shortest: int) -> Column:
-    """Every run of at least ``shortest`` ASCII letters in a text, in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(f"[A-Za-z]{{{shortest},}}"), 0), F.lower)

@@ -21,7 +21,9 @@ def problem_profile_clusters(visits: DataFrame, clusters: int, seed: int) -> Dat
         assigned = patients.withColumn("cluster_id", F.lit(0))
     else:
         vectors = patients.withColumn("features", array_to_vector("shares"))
-        assigned = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=0.01).fit(vectors).transform(vectors)
+        # Unlike the block solver, this one copes with fewer different vectors than clusters.
+        means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=0.01, solver="row")
+        assigned = means.fit(vectors).transform(vectors)
 
     # The model's centres are one step behind its assignments, so the means are taken afresh.
     mean = ", ".join(f"avg(shares[{problem.position}])" for problem in PROBLEMS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caregauge.audit.base import AuditBase
 from caregauge.audit.extracts import screening_comments
 from caregauge.history.summary import problem_visits, summary_with_problems, visit_summary
-from caregauge.models import comments, high_score, profiles, unscored
+from caregauge.models import high_score, profiles, suggestions, topics, unscored
 from caregauge.period import DEFAULT_PERIOD, Period
 from caregauge.questionnaire import CHECKLISTS, COMMENT
 from caregauge.sources.storage import materialize, output_folder
@@ -51,18 +51,16 @@ def problem_profile_clusters(spark: SparkSession, folder: str, clusters: int = 5
     return profiles.problem_profile_clusters(problem_visits(Site.from_folder(spark, folder)), clusters, seed)
 
 
-def comment_topics(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, topics: int = 12, seed: int = 0
-) -> DataFrame:
+def comment_topics(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, themes: int = 8) -> DataFrame:
     """The recurring themes of the screening comments, and their share at each clinic."""
     base = AuditBase.of(Site.from_folder(spark, folder), period, items=[COMMENT])
-    return comments.comment_topics(screening_comments(base.cohort_answers()), topics, seed)
+    return topics.comment_topics(screening_comments(base.cohort_answers()), themes)
 
 
 def comment_problem_suggestions(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, min_confidence: float = 0.4
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, per_visit: int = 3
 ) -> DataFrame:
     """For comments written without a ticked problem, the checklist problems that they seem to describe."""
     base = AuditBase.of(Site.from_folder(spark, folder), period, items=[*CHECKLISTS, COMMENT]).materialized()
-    visits = materialize(comments.commented_visits(base), "commented-visits")
-    return comments.suggest_problems(visits.where("problems = 0"), comments.word_rules(visits), min_confidence)
+    visits = materialize(suggestions.commented_visits(base), "commented-visits")
+    return suggestions.suggest_problems(visits.where("problems = 0"), suggestions.word_rules(visits), per_visit)

@@ -17,27 +17,33 @@ from caregauge.sources.tables import Site, table_path
 from caregauge.sources.versioned import VersionedTable
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in files. It catches up and ends or, with ``every`` such as "1 minute", keeps polling."""
+
+    files_per_batch: int | None = None
+    every: str | None = None
+
+
 @dataclass(frozen=True)
 class Feed:
     """One streaming job's surroundings.
 
     Rows arrive as new Parquet files of the tables in ``source``; ``site`` holds the tables that
-    are complete. ``output`` takes the job's checkpoint and tables, and running with it again
-    resumes. The job catches up and ends, or with ``every``, such as "1 minute", keeps polling.
+    are complete. ``output`` takes the job's checkpoint and tables, and running with it again resumes.
     """
 
     site: Site
     source: str
     output: str
-    files_per_batch: int | None = None
-    every: str | None = None
+    pace: Pace = Pace()
 
     def arriving(self, name: str) -> DataFrame:
         """A source table as a stream with its declared schema."""
         spark, path = self.site.spark, table_path(self.source, name)
         reader = spark.readStream.schema(ddl(TABLES[name]))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default, a file is ignored if it is dated a week before the newest.
         reader = reader.option("maxFileAge", "36500d")
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
@@ -48,7 +54,8 @@ class Feed:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run a stream until it has caught up or, if it polls, until it is stopped."""
-        writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        every = self.pace.every
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         query = writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
         try:
             query.awaitTermination()

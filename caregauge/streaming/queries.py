@@ -8,57 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from caregauge.sources.storage import output_folder
 from caregauge.sources.tables import Site
 from caregauge.streaming import answers, visits, worklist
-from caregauge.streaming.feed import Feed
+from caregauge.streaming.feed import Feed, Pace
 
 
-def _feed(spark: SparkSession, folder: str, output: str | None, name: str, files_per_batch: int | None) -> Feed:
-    return Feed(Site.from_folder(spark, folder), folder, output_folder(spark, output, name), files_per_batch)
+def _feed(spark: SparkSession, folder: str, output: str | None, name: str, pace: Pace) -> Feed:
+    return Feed(Site.from_folder(spark, folder), folder, output_folder(spark, output, name), pace)
 
 
 def stream_answer_extract(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append the arriving questionnaire answers to a long table."""
-    return answers.keep_answers(_feed(spark, folder, output, "answer_extract", files_per_batch))
+    return answers.keep_answers(_feed(spark, folder, output, "answer_extract", pace))
 
 
-def stream_latest_score(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_latest_score(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each patient's latest score and the last date that it covers."""
-    return answers.keep_latest_scores(_feed(spark, folder, output, "latest_score", files_per_batch))
+    return answers.keep_latest_scores(_feed(spark, folder, output, "latest_score", pace))
 
 
 def stream_high_score_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Raise an alert on a severe score, unless the patient had one recently."""
-    return answers.keep_high_score_alerts(_feed(spark, folder, output, "high_score_alerts", files_per_batch))
+    return answers.keep_high_score_alerts(_feed(spark, folder, output, "high_score_alerts", pace))
 
 
-def stream_daily_visits(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_daily_visits(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the eligible visits and patients per clinic and day."""
-    return visits.keep_daily_visits(_feed(spark, folder, output, "daily_visits", files_per_batch))
+    return visits.keep_daily_visits(_feed(spark, folder, output, "daily_visits", pace))
 
 
 def stream_visit_documentation(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep for each visit whether its clinic record came on time, late or not at all."""
-    return visits.keep_visit_documentation(_feed(spark, folder, output, "visit_documentation", files_per_batch))
+    return visits.keep_visit_documentation(_feed(spark, folder, output, "visit_documentation", pace))
 
 
-def stream_care_episodes(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_care_episodes(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Group each patient's arriving visits into episodes of care."""
-    return visits.keep_care_episodes(_feed(spark, folder, output, "care_episodes", files_per_batch))
+    return visits.keep_care_episodes(_feed(spark, folder, output, "care_episodes", pace))
 
 
 def stream_missed_screens(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a worklist of the visits that no screen covers, clearing them as answers arrive."""
-    return worklist.keep_missed_screens(_feed(spark, folder, output, "missed_screens", files_per_batch))
+    return worklist.keep_missed_screens(_feed(spark, folder, output, "missed_screens", pace))

@@ -1,13 +1,18 @@
-"""Comparing Spark results with DuckDB's."""
+"""Making small DataFrames, and comparing results with those of DuckDB."""
 
+import io
 import math
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from caregauge.sources.schemas import TABLES
+from tests.records import ARROW_TYPES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -28,8 +33,19 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    columns = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns)), schema)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -50,11 +66,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert all(map(close, got, wanted)), f"{got} for {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
-    """``frame`` has the columns, types and rows of ``sql`` over the tables in ``folder``. Returns how many rows."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """``result`` has the columns, types and rows of ``sql`` over the tables in ``folder``. Returns how many rows."""
     expected = database(folder).sql(sql)
     columns = [(name, SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)]
-    assert frame.dtypes == columns, f"{[pair for pair in zip(frame.dtypes, columns) if pair[0] != pair[1]]}"
-    rows = rows_of(frame)
+    assert result.dtypes == columns, f"{[pair for pair in zip(result.dtypes, columns) if pair[0] != pair[1]]}"
+    rows = rows_of(result)
     assert_same_rows(rows, expected.fetchall())
     return len(rows)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.audit.cohort import visit_archive
+from caregauge.audit.cohort import VISIT_ARCHIVE
 from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.text import text_equals
 from caregauge.questionnaire import CHECKLISTS, COMMENT, ITEMS_BY_CHART, SCORE
@@ -82,7 +82,7 @@ def _filed_documents(
     if by_chart:
         is_record = text_equals("document_name", site.policy.clinic_record).alias("is_record")
         documents = site["clinical_documents"].select(*of_document, "chart_id", "arc_type", is_record)
-        visits = visits.select(*of_visit, F.expr("chart_id AS visit_chart"), visit_archive().alias("visit_archive"))
+        visits = visits.selectExpr(*of_visit, "chart_id AS visit_chart", f"{VISIT_ARCHIVE} AS visit_archive")
         marks = ["is_record", "chart_id = visit_chart AND arc_type = visit_archive AS in_chart"]
     else:
         documents, visits = clinic_records(site).select(*of_document), visits.select(*of_visit)
@@ -167,12 +167,11 @@ def condensed_answers(site: Site, visits: DataFrame, items: Collection[str]) ->
     dated = {SCORE, COMMENT}.intersection(items)
     details = DOCUMENT_DETAILS if dated else ()
     answers = visit_answers(site, visits, items, visit_columns=["admit_ts"], document_columns=details)
-    item = F.col("item")
     return answers.groupBy(
         "visit_id",
         "patient_id",
         "admit_ts",
         "item",
-        *(F.when(item.isin(SCORE, COMMENT), F.col(detail)).alias(detail) for detail in details),
-        F.when(~item.isin(*CHECKLISTS), F.col("value")).alias("value"),
-    ).agg(F.bit_or(ticked_problem()).alias("problems"), F.expr("sum(copies) AS copies"))
+        *(F.expr(f"if(item IN {(SCORE, COMMENT)}, {detail}, NULL) AS {detail}") for detail in details),
+        F.expr(f"if(item IN {CHECKLISTS}, NULL, value) AS value"),
+    ).agg(F.bit_or(ticked_problem(items=items)).alias("problems"), F.expr("sum(copies) AS copies"))

@@ -1,20 +1,21 @@
 """Which visits are audited, and under which clinic and specialty they are reported."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.text import fold, text_contains, text_equals
 from caregauge.period import Period
-from caregauge.policy import Policy, SpecialtyRule
+from caregauge.policy import Policy
 from caregauge.sources.tables import Site
 
 ELIGIBILITY_TABLES = ("visits", "audited_clinics")
 SERVICE_TABLES = ("services", "service_groups", "service_subgroups")
 COHORT_TABLES = (*ELIGIBILITY_TABLES, "locations", "location_labels", *SERVICE_TABLES)
+# A visit's archive type. On a visit, though not on a document, 99 stands for 0.
+VISIT_ARCHIVE = "if(arc_type = 99, 0, arc_type)"
 
 
 def eligible_visits(site: Site, visits: DataFrame | None = None) -> DataFrame:
@@ -28,45 +29,50 @@ def eligible_visits(site: Site, visits: DataFrame | None = None) -> DataFrame:
     return rows.where(outpatient & ~cancelled).join(site.lookup("audited_clinics"), "location_id", "left_semi")
 
 
-def visit_archive() -> Column:
-    """A visit's archive type. On a visit, though not on a document, 99 stands for 0."""
-    return F.expr("if(arc_type = 99, 0, arc_type)")
-
-
-def specialty_suffix(rules: Sequence[SpecialtyRule]) -> Column:
-    """The label of the first rule that fits ``service`` and ``service_subgroup``, after a dash; else empty."""
-
-    def fits(rule: SpecialtyRule) -> Column:
-        if rule.service is not None:
-            return text_equals("service", rule.service)
-        return text_contains("service_subgroup", rule.subgroup_contains)
-
-    return F.coalesce(*(F.when(fits(rule), f" - {rule.label}") for rule in rules), F.lit(""))
-
-
 def clinic_label(clinic: str, specialty: str, policy: Policy) -> Column:
     """A clinic's name in reports; the multispecialty clinic's carries the specialty."""
     by_specialty = text_equals(clinic, policy.multispecialty_clinic)
     return F.when(by_specialty, F.concat(clinic, specialty)).otherwise(F.col(clinic))
 
 
+def _first_fitting(conditions: Mapping[int, Column]) -> Column:
+    """The lowest position whose condition holds, or null."""
+    return F.coalesce(*(F.when(fits, position) for position, fits in conditions.items()), F.expr("int(NULL)"))
+
+
+def _service_codes(services: DataFrame) -> DataFrame:
+    return services.withColumns({code: fold(code) for code in ("group_code", "subgroup_code")})
+
+
 def _describe_services(rows: DataFrame, site: Site) -> DataFrame:
-    """Add service, service_subgroup and specialty to rows that hold a service's two codes."""
-    groups = site.lookup("service_groups").selectExpr("code AS listed_group", "description AS service")
-    subgroups = site.lookup("service_subgroups").selectExpr("code AS listed_subgroup", "description AS service_subgroup")
+    """Add service, service_subgroup and specialty to rows that hold ``_service_codes``.
+
+    The specialty is the label of the first rule that fits, after a dash, or else empty. All text
+    is compared on the lookup side, so that a visit costs only the lookups.
+    """
+    rules = dict(enumerate(site.policy.specialty_rules))
+    by_service = {at: text_equals("description", rule.service) for at, rule in rules.items() if rule.service}
+    by_subgroup = {
+        at: text_contains("description", rule.subgroup_contains) for at, rule in rules.items() if rule.subgroup_contains
+    }
+    no_subgroups = text_equals("description", site.policy.service_without_subgroups)
+    groups = site.lookup("service_groups").select(fold("code"), "description", _first_fitting(by_service), no_subgroups)
+    subgroups = site.lookup("service_subgroups").select(fold("code"), "description", _first_fitting(by_subgroup))
     # Part of the join and not a filter: a service without subgroups keeps its rows.
-    has_subgroups = ~text_equals("service", site.policy.service_without_subgroups)
+    in_subgroup = F.expr("subgroup_code = listed_subgroup AND NOT no_subgroups")
+    suffixes = F.lit([*(f" - {rule.label}" for rule in rules.values()), ""])
     return (
-        rows.join(groups, fold("group_code") == fold("listed_group"), "left")
-        .join(subgroups, (fold("subgroup_code") == fold("listed_subgroup")) & has_subgroups, "left")
-        .withColumn("specialty", specialty_suffix(site.policy.specialty_rules))
+        rows.join(groups.toDF("group_code", "service", "service_rule", "no_subgroups"), "group_code", "left")
+        .join(subgroups.toDF("listed_subgroup", "service_subgroup", "subgroup_rule"), in_subgroup, "left")
+        .withColumn("specialty", F.get(suffixes, F.expr(f"least(service_rule, subgroup_rule, {len(rules)})")))
     )
 
 
 def service_specialties(site: Site) -> DataFrame:
     """Each service with its group, subgroup and specialty. Repeated lookup rows multiply."""
     site.open(*SERVICE_TABLES)
-    return _describe_services(site["services"], site).select("service_id", "service", "service_subgroup", "specialty")
+    described = _describe_services(_service_codes(site["services"]), site)
+    return described.select("service_id", "service", "service_subgroup", "specialty")
 
 
 def visit_cohort(site: Site, *periods: Period) -> DataFrame:
@@ -77,20 +83,23 @@ def visit_cohort(site: Site, *periods: Period) -> DataFrame:
     repeated rows in any table multiply. No visit is shuffled.
     """
     site.open(*COHORT_TABLES)
-    visits = eligible_visits(site).where(reduce(or_, (period.holds("admit_ts") for period in periods)))
-    named = (
-        visits.join(site.lookup("locations"), "location_id")
+    starts = ", ".join(f"if({period.holds('admit_ts')}, DATE '{period.start or date.min}', NULL)" for period in periods)
+    visits = (
+        eligible_visits(site)
+        .where(" OR ".join(period.holds("admit_ts") for period in periods))
+        .withColumn("period", F.expr(f"explode(array({starts}))" if len(periods) > 1 else starts))
+        .where("period IS NOT NULL")
+        .join(site.lookup("locations"), "location_id")
         .join(site.lookup("location_labels"), "location_id")
-        .join(site.lookup("services"), "service_id")
+        .join(_service_codes(site.lookup("services")), "service_id")
     )
-    starts = [F.when(period.holds("admit_ts"), F.lit(period.start).cast("date")) for period in periods]
-    cohort = _describe_services(named, site).select(
+    return _describe_services(visits, site).selectExpr(
         "mrn",
         "visit_number",
-        F.expr("to_date(admit_ts) AS admit_date"),
+        "to_date(admit_ts) AS admit_date",
         "patient_name",
-        F.expr("display_name AS clinic"),
-        F.expr("name AS location_name"),
+        "display_name AS clinic",
+        "name AS location_name",
         "type_code",
         "admit_ts",
         "provider_name",
@@ -101,10 +110,9 @@ def visit_cohort(site: Site, *periods: Period) -> DataFrame:
         "chart_id",
         "patient_id",
         "care_level_code",
-        visit_archive().alias("arc_type"),
-        F.explode(F.array(*starts)).alias("period"),
+        f"{VISIT_ARCHIVE} AS arc_type",
+        "period",
     )
-    return cohort.where("period IS NOT NULL")
 
 
 def history_visits(site: Site, *periods: Period) -> DataFrame:
@@ -113,4 +121,4 @@ def history_visits(site: Site, *periods: Period) -> DataFrame:
     A visit at a period's closing midnight looks one more day ahead.
     """
     reach = (period.holds("admit_ts", site.policy.lookback_days, days_after=1) for period in periods)
-    return eligible_visits(site).where(reduce(or_, reach))
+    return eligible_visits(site).where(" OR ".join(reach))

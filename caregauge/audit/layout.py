@@ -7,7 +7,7 @@
 
 from pyspark.sql import DataFrame
 
-from caregauge.functions.problem_sets import from_indicators, indicators
+from caregauge.functions.problem_sets import indicators
 from caregauge.questionnaire import BANDS, CHECKLISTS, checklist
 from caregauge.sources.schemas import ddl
 
@@ -57,13 +57,16 @@ _FROM_SETS = {name: sql for item in CHECKLISTS for name, sql in indicators(item,
 _PUBLISHED = _LEADING | _PROBLEMS | _TRAILING
 
 REPORT_COLUMNS = (*_LEADING, *CHECKLISTS, *_TRAILING)
+COMPACT_COLUMNS = (*_LEADING, "problem_values", *_TRAILING)
+NO_PROBLEM_VALUES = "," * (len(_PROBLEMS) - 1)
 REPORT_SCHEMA = ddl({name: "bigint" if name in CHECKLISTS else _PUBLISHED[name][1] for name in REPORT_COLUMNS})
 HEADINGS = {name: heading for name, (heading, _) in _PUBLISHED.items()}
 PUBLISHED_SCHEMA = ddl(dict(_PUBLISHED.values()))
 
 
 def _problem_values(values: list[str]) -> str:
-    return f"array_join(cast(array({', '.join(values)}) AS array<string>), ',', '') AS problem_values"
+    # A loop over an array; one cast per value makes generated code too large for the JIT compiler.
+    return f"array_join(transform(array({', '.join(values)}), cell -> string(cell)), ',', '') AS problem_values"
 
 
 def published(report: DataFrame, *keep: str) -> DataFrame:
@@ -77,17 +80,6 @@ def compact(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(replaced.get(name, name) for name in rows.columns if name not in CHECKLISTS[1:]))
 
 
-def from_compact(rows: DataFrame) -> DataFrame:
-    """Turn ``problem_values`` back into the four checklist columns."""
-    others = [name for name in rows.columns if name != "problem_values"]
-    cells = (f"int(nullif(cells[{index}], '')) AS {name}" for index, name in enumerate(_PROBLEMS))
-    return (
-        rows.selectExpr(*others, "split(problem_values, ',') AS cells")
-        .selectExpr(*others, *cells)
-        .selectExpr(*others, *(f"{from_indicators(item)} AS {item}" for item in CHECKLISTS))
-    )
-
-
 def compact_from_published(rows: DataFrame, *keep: str) -> DataFrame:
     """A published report in the compact shape, after the columns to ``keep``."""
     leading, trailing = ([f"`{HEADINGS[name]}` AS {name}" for name in part] for part in (_LEADING, _TRAILING))

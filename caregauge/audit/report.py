@@ -14,7 +14,7 @@ from caregauge.policy import Policy
 
 
 def assemble_report(cohort: DataFrame, screening: DataFrame, policy: Policy) -> DataFrame:
-    """Pair cohort and screening rows by visit number; returns ``REPORT_COLUMNS``, visit_id and period.
+    """Pair cohort and screening rows by visit number, and add the report's own columns.
 
     A visit without a number matches nothing and is reported as missed. "Completed" and the bands
     describe the patient's first screen, not the row's own score.
@@ -31,10 +31,9 @@ def assemble_report(cohort: DataFrame, screening: DataFrame, policy: Policy) ->
         "completed": F.expr("int(first_score IS NOT NULL)"),
         **band_flags("first_number"),
     }
-    rows = rows.withColumn("first_number", as_number("first_score")).withColumns(derived)
-    return rows.select(*REPORT_COLUMNS, "visit_id", "period")
+    return rows.withColumn("first_number", as_number("first_score")).withColumns(derived)
 
 
 def audit_report(base: AuditBase) -> DataFrame:
     """The report of a base, which it reads several times: pass a materialized one."""
-    return assemble_report(base.cohort, visit_screening(base), base.policy)
+    return assemble_report(base.cohort, visit_screening(base), base.policy).select(*REPORT_COLUMNS, "visit_id", "period")

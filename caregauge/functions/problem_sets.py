@@ -4,7 +4,7 @@ A set takes eight bytes in a shuffle and sets unite by ``bit_or``, which combine
 side and ignores repeats. They become labels or indicator columns only at the very end.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,17 +17,18 @@ def bits(problems: Iterable[Problem]) -> int:
     return sum(problem.bit for problem in problems)
 
 
-def ticked_problem(value: str = "value") -> Column:
-    """The set that holds the problem named by a checklist answer's ``item`` and ``value``.
+def ticked_problem(value: str = "value", items: Collection[str] = CHECKLISTS) -> Column:
+    """The set that holds the problem named by an answer's ``item`` and ``value``.
 
-    It is empty for a null or unlisted value, and null for an item that is no checklist.
+    It is empty for a null or unlisted value, and null unless the item is a checklist among ``items``.
     """
-    label, item = fold(value), F.col("item")
-    lookups = []
-    for name in CHECKLISTS:
-        listed = ", ".join(f"'{problem.label}', {problem.bit}L" for problem in checklist(name))
-        lookups.append(F.when(item == name, F.coalesce(F.try_element_at(F.expr(f"map({listed})"), label), F.lit(0))))
-    return F.coalesce(*lookups)
+    listed = [problem for problem in PROBLEMS if problem.item in items]
+    if not listed:
+        return F.expr("bigint(NULL)")
+    by_label = ", ".join(f"'{problem.label}', {problem.bit}L" for problem in listed)
+    by_item = ", ".join(f"'{item}', {bits(checklist(item))}L" for item in CHECKLISTS if item in items)
+    named = F.coalesce(F.try_element_at(F.expr(f"map({by_label})"), fold(value)), F.lit(0))
+    return F.expr(f"map({by_item})[item]").bitwiseAND(named)
 
 
 def indicators(item: str, problems: str) -> dict[str, str]:

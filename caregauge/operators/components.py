@@ -1,44 +1,49 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The passes needed grow
-with the logarithm of a chain's length, and the number of edges never grows.
+with the logarithm of a chain's length, and the number of edges never grows. An edge is a row of
+a ``node`` and its lower ``neighbour``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from caregauge.operators.joins import salted_join
+from caregauge.operators.joins import ROWS_PER_SLICE, salted_join
 from caregauge.sources.storage import materialize
 
 
-def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS lowest"))
-    return salted_join(edges, lowest, ["node"], "inner", spread_by=["neighbour"])
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_lowest(edges: DataFrame, has_hubs: bool) -> DataFrame:
+    """Add the ``lowest`` of each node and its neighbours: by a window, unless some node has too many for one task."""
+    if not has_hubs:
+        return edges.selectExpr("*", "least(node, min(neighbour) OVER (PARTITION BY node)) AS lowest")
+    edges = materialize(edges, "edges")
+    lowest = edges.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS lowest"))
+    return salted_join(edges, lowest, ["node"], "inner", spread_by=["neighbour"])
+
+
+def _large_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Attach each node's higher neighbours to the lowest node around it."""
-    upward = _with_lowest_neighbour(_both_ways(edges)).where("neighbour > node")
+    upward = _with_lowest(_both_ways(edges), has_hubs).where("neighbour > node")
     return upward.selectExpr("neighbour AS node", "lowest AS neighbour")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    downward = _with_lowest_neighbour(edges)
+    downward = _with_lowest(edges, has_hubs)
     return downward.selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    around = _both_ways(edges).groupBy("node").agg(F.expr("min(neighbour) AS low"), F.expr("max(neighbour) AS high"))
-    return around.where("low < node AND low < high").isEmpty()
+def _measure(edges: DataFrame) -> Row:
+    """The highest ``degree``, and how many nodes are ``unsettled``: they have a lower neighbour and another."""
+    nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("min(neighbour) AS lowest"))
+    return nodes.selectExpr("max(degree) AS degree", "count_if(lowest < node AND degree > 1) AS unsettled").first()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, hub_degree: int = ROWS_PER_SLICE) -> DataFrame:
     """For links between the non-null ids in two columns: each ``node`` and the lowest id connected to it, ``root``.
 
     A root has no row of its own. Every pass is written out, so a lost executor costs one pass.
@@ -46,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS neighbour")
     edges = materialize(edges.where("node <> neighbour").distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
+    while (graph := _measure(edges)).unsettled:
+        has_hubs = graph.degree > hub_degree
+        edges = materialize(_small_star(_large_star(edges, has_hubs), has_hubs), "edges")
     return edges.withColumnRenamed("neighbour", "root")

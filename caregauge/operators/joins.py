@@ -47,7 +47,7 @@ def salted_join(
 
     def sliced(side: DataFrame, slice_number: str) -> DataFrame:
         sized = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return sized.select(*side.columns, F.expr(f"{slice_number} AS _slice"))
+        return sized.selectExpr("* EXCEPT (_key_hash, _slices)", f"{slice_number} AS _slice")
 
     left = sliced(rows, f"coalesce(pmod(xxhash64({', '.join(spread_by)}), _slices), 0)")
     right = sliced(other, "explode(sequence(0L, coalesce(_slices - 1, 0)))")

@@ -3,9 +3,6 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class Period:
@@ -35,13 +32,13 @@ class Period:
     def __str__(self) -> str:
         return f"{self.start}_{self.end}"
 
-    def holds(self, column: str, days_before: int = 0, days_after: int = 0) -> Column:
-        """Whether a timestamp column lies in the period, widened by the given days."""
+    def holds(self, column: str, days_before: int = 0, days_after: int = 0) -> str:
+        """SQL for whether a timestamp column lies in the period, widened by the given days."""
         if self.start is None or self.end is None:
-            return F.lit(False)
+            return "false"
         opens = f"TIMESTAMP_NTZ '{self.start}' - INTERVAL {days_before} DAY"
         closes = f"TIMESTAMP_NTZ '{self.end}' + INTERVAL {days_after + 1} DAY"
-        return F.expr(f"{column} >= {opens} AND {column} <= {closes}")
+        return f"({column} >= {opens} AND {column} <= {closes})"
 
 
 def months(first: date, last: date) -> list[Period]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caregauge.audit import extracts, patients
 from caregauge.audit.base import VISIT_KEY, AuditBase
 from caregauge.audit.cohort import visit_cohort
-from caregauge.audit.layout import compact, from_compact
+from caregauge.audit.layout import COMPACT_COLUMNS, NO_PROBLEM_VALUES, compact
 from caregauge.audit.report import assemble_report
 from caregauge.audit.screening import assemble_screening
 from caregauge.functions.problem_sets import from_indicators
@@ -130,8 +130,8 @@ class StagedAudit:
             case "visit_screening":
                 return compact(assemble_screening(self._input("visit_cohort"), self._answers(), self._history()))
             case "audit_report":
-                cohort, screening = self._input("visit_cohort"), from_compact(self._input("visit_screening"))
-                return compact(assemble_report(cohort, screening, self.site.policy).drop("visit_id"))
+                report = assemble_report(self._input("visit_cohort"), self._input("visit_screening"), self.site.policy)
+                return report.select(*COMPACT_COLUMNS).fillna({"problem_values": NO_PROBLEM_VALUES})
             case _:
                 return extracts.checklist_indicators(base.cohort_answers(), _ITEM_OF[stage])
 

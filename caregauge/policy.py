@@ -13,7 +13,7 @@ class SpecialtyRule:
     subgroup_contains: str | None = None
 
     def __post_init__(self) -> None:
-        if (self.service is None) == (self.subgroup_contains is None):
+        if bool(self.service) == bool(self.subgroup_contains):
             raise ValueError(f"specialty rule {self.label!r} needs either service or subgroup_contains")
 
 

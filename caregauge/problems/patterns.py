@@ -1,11 +1,15 @@
 """Counting problems alone, in combination and from screen to screen, on one bit set per visit."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from fractions import Fraction
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.problem_sets import positions, problem_field
 from caregauge.history.progress import consecutive_screens
+from caregauge.operators.itemsets import frequent_itemsets
 from caregauge.questionnaire import PROBLEMS
 from caregauge.sources.storage import materialize
 
@@ -95,16 +99,11 @@ def frequent_problem_sets(visits: DataFrame, min_visits: int, min_percent: int)
     """Every set of problems that is ticked at ``min_visits`` and at ``min_percent`` of the ``problem_visits``."""
     sets = materialize(visits.select("problems"), "problem-sets")
     base = sets.count()
-    needed = max(min_visits, -(-base * min_percent // 100), 1)
-    if base < needed:
-        return sets.limit(0).selectExpr("'' AS label_set", "0 AS set_size", "0L AS visit_count", "0D AS support")
-    # The miner takes a share and rounds its count up; half a visit less keeps that exact.
-    miner = FPGrowth(minSupport=(needed - 0.5) / base, numPartitions=len(PROBLEMS))
-    found = miner.fit(sets.select(positions("problems").alias("items"))).freqItemsets
-    labels = F.sort_array(F.transform("items", lambda position: problem_field("label", position)))
-    return found.select(
-        F.array_join(labels, "|").alias("label_set"),
-        F.expr("size(items) AS set_size"),
-        F.expr("freq AS visit_count"),
-        F.expr(f"freq / {base} AS support"),
-    )
+    needed = max(min_visits, math.ceil(Fraction(base * min_percent, 100)))
+    found = frequent_itemsets(sets, len(PROBLEMS), needed)
+    columns = {
+        "label_set": pa.array(["|".join(sorted(PROBLEMS[at].label for at in itemset)) for itemset in found], pa.string()),
+        "set_size": pa.array(map(len, found), pa.int32()),
+        "visit_count": pa.array(found.values(), pa.int64()),
+    }
+    return visits.sparkSession.createDataFrame(pa.table(columns)).withColumn("support", F.col("visit_count") / base)

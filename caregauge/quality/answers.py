@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.audit.answers import ENTRY_TABLES, item_entries
-from caregauge.audit.cohort import visit_archive
+from caregauge.audit.cohort import VISIT_ARCHIVE
 from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.scores import answer_number, flag, on_scale
 from caregauge.functions.text import fold, is_blank, text_equals
@@ -45,11 +45,8 @@ def answer_label_inventory(site: Site) -> DataFrame:
 def document_match_losses(site: Site) -> DataFrame:
     """Questionnaire entries by which of the four matching rules their document passes."""
     site.open("visits", "clinical_documents", *ENTRY_TABLES)
-    visits = site["visits"].select(
-        "visit_id",
-        F.expr("patient_id AS visit_patient"),
-        F.expr("chart_id AS visit_chart"),
-        visit_archive().alias("visit_archive"),
+    visits = site["visits"].selectExpr(
+        "visit_id", "patient_id AS visit_patient", "chart_id AS visit_chart", f"{VISIT_ARCHIVE} AS visit_archive"
     )
     named = flag(text_equals("document_name", site.policy.clinic_record)).alias("name_match")
     documents = site["clinical_documents"].select("document_id", "visit_id", "patient_id", "chart_id", "arc_type", named)

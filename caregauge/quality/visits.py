@@ -25,7 +25,7 @@ def cohort_attrition(site: Site, period: Period) -> DataFrame:
 
     reasons = {
         "no_admit_time": F.expr("admit_ts IS NULL"),
-        "outside_period": ~period.holds("admit_ts"),
+        "outside_period": ~F.expr(period.holds("admit_ts")),
         "other_clinic": F.expr("in_audited_clinics IS NULL"),
         "not_outpatient": F.expr("type_code IS NULL") | ~text_equals("type_code", site.policy.visit_type),
         "cancelled": text_equals("visit_status", site.policy.cancelled_status),

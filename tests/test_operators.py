@@ -1,12 +1,14 @@
 """The building blocks against brute force, on random rows in which one key dominates."""
 
+from collections import Counter
 from datetime import date, timedelta
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from caregauge.operators import itemsets
 from caregauge.operators.calendar import covering_totals, merge_spans
 from caregauge.operators.components import connected_components
 from caregauge.operators.joins import left_join_spreading_nulls, salted_join
@@ -129,9 +131,19 @@ def test_rows_are_numbered_across_ranges(spark):
     assert_same_rows(rows_of(number_rows(rows, ["name"], "position")), list(enumerate([None, *sorted(names[1:])], 1)))
 
 
-def test_components_of_long_chains_stars_and_rings(spark):
+@pytest.mark.parametrize("hub_degree", [10, 10_000])
+def test_components_of_long_chains_stars_and_rings(spark, hub_degree):
     ids = Random(5).sample(range(-500, 500), 700)
     chain, star, ring = ids[:300], ids[300:650], ids[650:]
     links = [*pairwise(chain), *((max(star), leaf) for leaf in star), *pairwise([*ring, ring[0], ring[1]])]
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]
-    assert_same_rows(rows_of(connected_components(frame(spark, "a bigint, b bigint", links))), expected)
+    assert_same_rows(rows_of(connected_components(frame(spark, "a bigint, b bigint", links), hub_degree)), expected)
+
+
+def test_frequent_itemsets_in_several_passes_per_level(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 25)
+    random, used = Random(6), [0, 1, 7, 8, 31, 32, 39]
+    baskets = [sorted(random.sample(used, random.randrange(7))) for _ in range(333)]
+    counts = Counter(subset for basket in baskets for size in range(1, 8) for subset in combinations(basket, size))
+    sets = frame(spark, "basket bigint", [(sum(1 << item for item in basket),) for basket in baskets])
+    assert itemsets.frequent_itemsets(sets, 40, 30) == {subset: count for subset, count in counts.items() if count >= 30}

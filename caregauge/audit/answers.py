@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from caregauge.audit.cohort import VISIT_ARCHIVE
 from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.text import text_equals
+from caregauge.operators.joins import keys_of
 from caregauge.questionnaire import CHECKLISTS, COMMENT, ITEMS_BY_CHART, SCORE
 from caregauge.sources.tables import Site
 
@@ -47,8 +48,9 @@ def clinic_records(site: Site, documents: DataFrame | None = None) -> DataFrame:
 
 def focus_on(site: Site, visits: DataFrame) -> Site:
     """The site with only the entries of ``visits``. Pays off when these are a small part of all visits."""
-    documents = site["clinical_documents"].join(visits, "visit_id", "left_semi")
-    return site.with_tables(observation_entries=site["observation_entries"].join(documents, "document_id", "left_semi"))
+    documents = site["clinical_documents"].join(keys_of(visits, "visit_id"), "visit_id", "left_semi")
+    entries = site["observation_entries"].join(keys_of(documents, "document_id"), "document_id", "left_semi")
+    return site.with_tables(observation_entries=entries)
 
 
 def record_answers(site: Site, items: Collection[str]) -> DataFrame:
@@ -69,15 +71,10 @@ def _counted(rows: DataFrame, copies: str, collapse: bool) -> DataFrame:
 
 
 def _filed_documents(
-    site: Site,
-    visits: DataFrame,
-    by_chart: bool,
-    visit_columns: Sequence[str],
-    document_columns: Sequence[str],
-    collapse: bool,
+    site: Site, visits: DataFrame, by_chart: bool, document_columns: Sequence[str], collapse: bool
 ) -> DataFrame:
     """The visits' clinic records or, if ``by_chart``, all their documents, marked ``is_record`` and ``in_chart``."""
-    of_visit = ["visit_id", "patient_id", *visit_columns]
+    of_visit = ["visit_id", "patient_id", "admit_ts"]
     of_document = ["document_id", "visit_id", "patient_id", *document_columns]
     if by_chart:
         is_record = text_equals("document_name", site.policy.clinic_record).alias("is_record")
@@ -90,7 +87,7 @@ def _filed_documents(
     filed = _counted(documents, "documents", collapse).join(
         _counted(visits, "visits", collapse), ["visit_id", "patient_id"]
     )
-    return filed.selectExpr(*of_document, *visit_columns, *marks, "documents * visits AS document_copies")
+    return filed.selectExpr(*of_document, "admit_ts", *marks, "documents * visits AS document_copies")
 
 
 def _document_values(site: Site, items: Collection[str], collapse: bool) -> DataFrame:
@@ -117,7 +114,6 @@ def visit_answers(
     visits: DataFrame,
     items: Collection[str],
     *,
-    visit_columns: Sequence[str] = (),
     document_columns: Sequence[str] = (),
     collapse: bool = True,
 ) -> DataFrame:
@@ -131,7 +127,7 @@ def visit_answers(
     ``collapse`` off, each of them is a row of its own.
     """
     by_chart = any(item in ITEMS_BY_CHART for item in items)
-    documents = _filed_documents(site, visits, by_chart, visit_columns, document_columns, collapse)
+    documents = _filed_documents(site, visits, by_chart, document_columns, collapse)
     right_document = F.when(F.col("item").isin(*ITEMS_BY_CHART), F.col("in_chart")).otherwise(F.col("is_record"))
     return (
         _document_values(site, items, collapse)
@@ -141,7 +137,7 @@ def visit_answers(
         .selectExpr(
             "visit_id",
             "patient_id",
-            *visit_columns,
+            "admit_ts",
             "document_id",
             *document_columns,
             "entry_id",
@@ -155,7 +151,8 @@ def visit_answers(
 def answer_rows(site: Site, items: Collection[str]) -> DataFrame:
     """Every answer to ``items`` at any visit, once for each combination of repeated source rows."""
     site.open("visits", *answer_tables(items))
-    return visit_answers(site, site["visits"], items, document_columns=DOCUMENT_DETAILS, collapse=False).drop("copies")
+    answers = visit_answers(site, site["visits"], items, document_columns=DOCUMENT_DETAILS, collapse=False)
+    return answers.drop("admit_ts", "copies")
 
 
 def condensed_answers(site: Site, visits: DataFrame, items: Collection[str]) -> DataFrame:
@@ -166,7 +163,7 @@ def condensed_answers(site: Site, visits: DataFrame, items: Collection[str]) ->
     """
     dated = {SCORE, COMMENT}.intersection(items)
     details = DOCUMENT_DETAILS if dated else ()
-    answers = visit_answers(site, visits, items, visit_columns=["admit_ts"], document_columns=details)
+    answers = visit_answers(site, visits, items, document_columns=details)
     return answers.groupBy(
         "visit_id",
         "patient_id",

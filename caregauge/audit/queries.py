@@ -16,6 +16,7 @@ from caregauge.questionnaire import (
     FAMILY,
     ITEMS_BY_CHART,
     ITEMS_BY_NAME,
+    NUMERIC_ITEMS,
     PHYSICAL,
     PRACTICAL,
     SCORE,
@@ -128,3 +129,9 @@ def visit_screening(spark: SparkSession, folder: str, period: Period = DEFAULT_P
     """Each visit with all its answers, its patient's history and whether it counts as screened."""
     base = AuditBase.of(Site.from_folder(spark, folder), period).materialized()
     return compact(screening.visit_screening(base).drop("period"))
+
+
+def unreadable_answers(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The cohort's scores and yes/no answers that can't be read as numbers, with their visit."""
+    base = AuditBase.of(Site.from_folder(spark, folder), period, items=NUMERIC_ITEMS)
+    return extracts.unreadable_answers(base.cohort_answers())

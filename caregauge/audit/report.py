@@ -36,4 +36,5 @@ def assemble_report(cohort: DataFrame, screening: DataFrame, policy: Policy) ->
 
 def audit_report(base: AuditBase) -> DataFrame:
     """The report of a base, which it reads several times: pass a materialized one."""
-    return assemble_report(base.cohort, visit_screening(base), base.policy).select(*REPORT_COLUMNS, "visit_id", "period")
+    report = assemble_report(base.cohort, visit_screening(base), base.policy)
+    return report.select(*REPORT_COLUMNS, "visit_id", "period")

@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(function):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help=f"write the result as Parquet to FOLDER/results/{name}")
-        command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows, which may identify patients")
+        command.add_argument("--show", type=int, metavar="ROWS", help="print some rows; they may identify patients")
     return parser
 
 

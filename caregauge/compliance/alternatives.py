@@ -1,4 +1,4 @@
-"""What the audit would say if it went by charting time or by chart."""
+"""What the audit would say if it went by charting time, by chart, or by each visit's own window."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,12 @@ from caregauge.audit.answers import answer_tables, visit_answers
 from caregauge.audit.base import AuditBase
 from caregauge.audit.cohort import COHORT_TABLES, visit_cohort
 from caregauge.audit.patients import FIRST_SCREEN, score_spans, sum_over_windows
+from caregauge.audit.report import assemble_report
+from caregauge.audit.screening import visit_screening
 from caregauge.functions.dates import first_window_date, last_window_date
+from caregauge.functions.scores import answer_number
+from caregauge.history.coverage import COVERED, with_window_totals
+from caregauge.history.summary import VISIT_IDS, outcome_aggregates
 from caregauge.period import Period
 from caregauge.questionnaire import SCORE
 from caregauge.sources.storage import materialize
@@ -52,7 +57,7 @@ def same_chart_scores(site: Site, period: Period) -> DataFrame:
     """
     site.open(*COHORT_TABLES, *answer_tables([SCORE]))
     scores = visit_answers(site, site["visits"], [SCORE], document_columns=["chart_id", "created_ts"])
-    documents = scores.where("value IS NOT NULL").select("document_id", "visit_id", "patient_id", "chart_id", "created_ts")
+    documents = scores.where("value IS NOT NULL").select("document_id", *VISIT_IDS, "chart_id", "created_ts")
     near_dates = F.sequence(first_window_date("created_ts"), F.to_date("created_ts"))
     documents = materialize(documents.distinct(), "score-documents").withColumn("near_dates", near_dates)
 
@@ -67,3 +72,28 @@ def same_chart_scores(site: Site, period: Period) -> DataFrame:
         .agg(F.expr(f"max(count) - {own_and_near} AS other_documents"), F.expr("count(document_id) AS own_documents"))
         .where("other_documents > 0")
     )
+
+
+def compliance_overstatement(base: AuditBase) -> DataFrame:
+    """Per clinic, the visits that the audit counts as screened against those covered in their own window.
+
+    The audit credits all of a patient's visits with any of their screens, and takes unreadable
+    scores for screens; ``overstatement`` is what that adds to the clinic's rate. Visits without a
+    patient id have no window and are left out.
+    """
+    answers = base.answers.select(*VISIT_IDS, "admit_ts", "item", answer_number().alias("number"))
+    with_unanswered = answers.unionByName(base.cohort.select(*VISIT_IDS, "admit_ts"), allowMissingColumns=True)
+    summary = materialize(with_unanswered.groupBy(*VISIT_IDS, "admit_ts").agg(*outcome_aggregates()), "summary")
+    own_window = with_window_totals(summary, "patient_id", base.policy.lookback_days).selectExpr("visit_id", COVERED)
+
+    report = assemble_report(base.cohort, visit_screening(base), base.policy)
+    audited = report.groupBy("visit_id", "clinic").agg(F.expr("max(screened) AS screened"))
+    verdicts = audited.join(own_window, "visit_id")
+    return verdicts.groupBy("clinic").agg(
+        F.expr("count(*) AS visit_count"),
+        F.expr("sum(screened) AS screened_visits"),
+        F.expr("sum(covered) AS covered_visits"),
+        F.expr("count_if(screened > covered) AS screened_not_covered"),
+        F.expr("count_if(covered > screened) AS covered_not_screened"),
+        F.expr("avg(screened - covered) AS overstatement"),
+    )

@@ -27,7 +27,8 @@ def severity_distribution(score_bands: DataFrame) -> DataFrame:
 def problem_prevalence(checklist_sets: DataFrame) -> DataFrame:
     """The share of a clinic's answered checklists that tick each problem."""
     tallies = ", ".join(
-        f"struct('{problem.item}', '{problem.label}', sum(getbit(problems, {problem.position})))" for problem in PROBLEMS
+        f"struct('{problem.item}', '{problem.label}', sum(getbit(problems, {problem.position})))"
+        for problem in PROBLEMS
     )
     return (
         checklist_sets.groupBy("clinic", "item")

@@ -96,3 +96,8 @@ def lookback_by_charting_time(spark: SparkSession, folder: str, period: Period =
 def same_chart_scores(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The visits whose screen may have been charted under another visit of the same chart."""
     return alternatives.same_chart_scores(Site.from_folder(spark, folder), period)
+
+
+def compliance_overstatement(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """By how much each clinic's screened rate exceeds the share of visits covered in their own window."""
+    return alternatives.compliance_overstatement(_base(spark, folder, period, NUMERIC_ITEMS).materialized())

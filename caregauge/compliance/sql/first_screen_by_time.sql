@@ -5,4 +5,6 @@ SELECT
 FROM stress_scores
 JOIN first_screen USING (mrn)
 WHERE score IS NOT NULL AND created_ts IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY created_ts, visit_number NULLS FIRST, score, clinic NULLS FIRST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY mrn ORDER BY created_ts, visit_number NULLS FIRST, score, clinic NULLS FIRST
+) = 1

@@ -40,7 +40,7 @@ def comment_review_queue(base: AuditBase) -> DataFrame:
     """The comments written where no problem was ticked; ``copied`` if the patient had the same text before."""
     commented = answer_combinations(base.cohort_answers()).where("comment_text IS NOT NULL")
     comment = ["mrn", "visit_number", "admit_ts", "comment_text"]
-    uses = base.cohort.join(commented, NUMBER_KEY).groupBy(*comment)
+    uses = base.cohort.select("mrn", "admit_ts", *NUMBER_KEY).distinct().join(commented, NUMBER_KEY).groupBy(*comment)
     uses = materialize(uses.agg(F.expr("any(comment_without_problem = 1) AS to_review")), "comments")
 
     text = ["mrn", "comment_text"]

@@ -15,6 +15,7 @@ from caregauge.functions.dates import first_window_date
 from caregauge.operators.calendar import by_day, merge_spans
 
 PATIENT_DAY = ["patient_id", "admit_date"]
+COVERED = "int(window_scores > 0 OR attested = 1 OR declined = 1) AS covered"
 
 
 def dated(summary: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def visit_lookback(summary: DataFrame, lookback_days: int) -> DataFrame:
         "window_visits",
         "window_scores",
         "highest_score",
-        "int(window_scores > 0 OR attested = 1 OR declined = 1) AS covered",
+        COVERED,
     )
 
 
@@ -111,7 +112,11 @@ def lookback_sensitivity(summary: DataFrame, lookbacks: Sequence[int]) -> DataFr
         .agg(F.expr("sum(visits) AS visit_count"), F.expr(f"array({covered}) AS covered"))
         .selectExpr("location_id", "visit_count", "inline(covered) AS (lookback_days, covered_visits)")
         .selectExpr(
-            "location_id", "lookback_days", "visit_count", "covered_visits", "covered_visits / visit_count AS covered_rate"
+            "location_id",
+            "lookback_days",
+            "visit_count",
+            "covered_visits",
+            "covered_visits / visit_count AS covered_rate",
         )
     )
 

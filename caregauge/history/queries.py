@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregauge.history import coverage, progress, summary
+from caregauge.history import coverage, monitoring, progress, summary
 from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
 
@@ -84,3 +84,13 @@ def high_score_followup(spark: SparkSession, folder: str) -> DataFrame:
     site = Site.from_folder(spark, folder)
     visits = summary.visit_summary(site).select("visit_id", "patient_id", "admit_ts", "score")
     return progress.high_score_followup(materialize(visits, "summary"), site.policy.lookback_days)
+
+
+def screening_control_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clinic's weekly share of scored visits, marking the weeks outside its control limits."""
+    return monitoring.screening_control_chart(visit_summary(spark, folder))
+
+
+def provider_case_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's scored visits against those expected of their clinics and kinds of appointment."""
+    return monitoring.provider_case_mix(visit_summary(spark, folder))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.text import is_blank
-from caregauge.history.coverage import with_window_totals
+from caregauge.history.coverage import COVERED, with_window_totals
 from caregauge.operators.components import connected_components
 from caregauge.operators.joins import salted_join
 from caregauge.sources.storage import materialize
@@ -42,18 +42,18 @@ def merged_patient_lookback(summary: DataFrame, visits: DataFrame, lookback_days
     merged = merged_patients(record_numbers(visits))
     members = merged.selectExpr("explode(array(patient_id, person_id)) AS patient_id", "person_id").distinct()
     split = salted_join(summary, members, ["patient_id"], "inner", spread_by=["visit_id"], sized_like=visits)
-    split = split.selectExpr("visit_id", "patient_id", "person_id", "admit_ts", "score", "attested + declined AS excuses")
+    split = split.select("visit_id", "patient_id", "person_id", "admit_ts", "score", "attested", "declined")
     split = materialize(split, "split-histories")
-    own = with_window_totals(split, "patient_id", lookback_days).selectExpr("visit_id", "window_scores AS own_scores")
+    own = with_window_totals(split, "patient_id", lookback_days)
     return (
         with_window_totals(split, "person_id", lookback_days)
-        .join(own, "visit_id")
+        .join(own.selectExpr("visit_id", "window_scores AS own_scores", COVERED), "visit_id")
         .selectExpr(
             "visit_id",
             "patient_id",
             "person_id",
             "own_scores",
             "window_scores AS person_scores",
-            "int(own_scores = 0 AND excuses = 0 AND window_scores > 0) AS newly_covered",
+            "int(covered = 0 AND window_scores > 0) AS newly_covered",
         )
     )

@@ -1,6 +1,9 @@
 -- The scores in each visit's window under all of the person's patient ids.
 WITH screens AS (
-    SELECT person_id, admit_ts FROM visit_summary JOIN patient_identity_clusters USING (patient_id) WHERE score IS NOT NULL
+    SELECT person_id, admit_ts
+    FROM visit_summary
+    JOIN patient_identity_clusters USING (patient_id)
+    WHERE score IS NOT NULL
 )
 SELECT
     visit_id, patient_id, p.person_id, window_scores AS own_scores, count(s.admit_ts) AS person_scores,

@@ -9,7 +9,8 @@ WITH RECURSIVE records AS (
     JOIN records a ON a.patient_id = r.other
     JOIN records b ON b.mrn = a.mrn
 )
-SELECT r.patient_id, min(other) AS person_id, count(DISTINCT other) AS person_patients, count(DISTINCT mrn) AS person_mrns
+SELECT
+    r.patient_id, min(other) AS person_id, count(DISTINCT other) AS person_patients, count(DISTINCT mrn) AS person_mrns
 FROM reaches r
 JOIN records ON records.patient_id = other
 GROUP BY r.patient_id

@@ -15,7 +15,9 @@ def problem_profile_clusters(visits: DataFrame, clusters: int, seed: int) -> Dat
     ``distance`` says how far a patient lies from the mean of their cluster.
     """
     shares = ", ".join(f"avg(getbit(problems, {problem.position}))" for problem in PROBLEMS)
-    patients = visits.groupBy("patient_id").agg(F.expr("count(*) AS problem_visits"), F.expr(f"array({shares}) AS shares"))
+    patients = visits.groupBy("patient_id").agg(
+        F.expr("count(*) AS problem_visits"), F.expr(f"array({shares}) AS shares")
+    )
     patients = materialize(patients, "profiles")
     if patients.isEmpty():
         assigned = patients.withColumn("cluster_id", F.lit(0))

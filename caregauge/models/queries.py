@@ -23,7 +23,11 @@ def _split(visits: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 
 def unscored_visit_model(
-    spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF, output: str | None = None, reuse_model: bool = False
+    spark: SparkSession,
+    folder: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    output: str | None = None,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """The chance that each visit from the cutoff on ends unscored, by a stored model of the visits before it."""
     site = Site.from_folder(spark, folder)

@@ -45,7 +45,8 @@ def word_rules(visits: DataFrame) -> DataFrame:
         .selectExpr("word", "uses", "posexplode(ticks) AS (position, ticked)")
         .withColumn("usual", F.expr(f"array({usual})[position]"))
         .withColumn("probability", F.expr(f"(ticked + {PRIOR_USES} * usual) / (uses + {PRIOR_USES})"))
-        .where(f"ticked >= greatest({MIN_TICKS}, uses * usual + {MIN_STANDARD_ERRORS} * sqrt(uses * usual * (1 - usual)))")
+        .where(f"ticked >= {MIN_TICKS}")
+        .where(f"ticked - uses * usual >= {MIN_STANDARD_ERRORS} * sqrt(uses * usual * (1 - usual))")
         .selectExpr("word", "position", "probability", "probability / usual AS lift")
         .where(f"lift >= {MIN_LIFT}")
     )
@@ -61,4 +62,5 @@ def suggest_problems(visits: DataFrame, rules: DataFrame, per_visit: int) -> Dat
     rank = F.row_number().over(Window.partitionBy("visit_id").orderBy(F.desc("rule"), "position"))
     ranked = votes.groupBy(*COMMENTED_VISIT, "position").agg(strongest).withColumn("suggestion_rank", rank)
     problem = (problem_field(field, "position").alias(field) for field in ("label", "category"))
-    return ranked.where(f"suggestion_rank <= {per_visit}").select(*COMMENTED_VISIT, "suggestion_rank", *problem, "rule.*")
+    best = ranked.where(f"suggestion_rank <= {per_visit}")
+    return best.select(*COMMENTED_VISIT, "suggestion_rank", *problem, "rule.*")

@@ -1,25 +1,31 @@
-"""Frequent itemsets over bit sets, level by level (Agrawal and Srikant's Apriori, 1994).
+"""Frequent itemsets over bit sets, by size (Agrawal and Srikant's Apriori, 1994).
 
 Each task counts all candidates in its own rows, so the work divides evenly and memory doesn't
 grow with the rows. FP-growth would instead gather all rows of a frequent item in one task's tree.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Bounds what is sent to the tasks and what comes back from one pass.
-CANDIDATES_PER_PASS = 100_000
+from caregauge.sources.storage import materialize
 
-Itemset = tuple[int, ...]
+# Bounds what is sent to the tasks. Several sizes share a pass if they fit, and a large size takes several.
+CANDIDATES_PER_PASS = 20_000
 
 
-def _count(baskets: DataFrame, candidates: Sequence[Itemset], items: int, at_least: int) -> dict[Itemset, int]:
-    """The ``candidates``, all of one size, that are in ``at_least`` baskets, with their counts."""
-    members = np.array(candidates)
+def _count(baskets: DataFrame, candidates: Sequence[int], items: int) -> DataFrame:
+    """Each ``itemset`` among the candidates that occurs, with its number of ``baskets``."""
+    itemsets = np.array(candidates)
+    listed = [[item for item in range(items) if itemset >> item & 1] for itemset in candidates]
+    widest = max(map(len, listed))
+    members = np.array([own + own[:1] * (widest - len(own)) for own in listed], np.int8)
 
     def count_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(members), np.int64)
@@ -27,36 +33,36 @@ def _count(baskets: DataFrame, candidates: Sequence[Itemset], items: int, at_lea
             # One bitmap of baskets per item; the baskets of an itemset are the AND of its items' bitmaps.
             sets = np.pad(batch.column(0).to_numpy(), (0, -batch.num_rows % 64))
             bitmaps = np.packbits((sets >> np.arange(items)[:, None]) & 1, axis=1).view(np.uint64)
-            for start in range(0, len(members), 1024):
-                shared = np.bitwise_and.reduce(bitmaps[members[start : start + 1024]], axis=1)
-                counts[start : start + 1024] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-        yield pa.record_batch({"candidate": np.flatnonzero(counts), "baskets": counts[counts > 0]})
+            for start in range(0, len(members), 256):
+                shared = np.bitwise_and.reduce(bitmaps[members[start : start + 256]], axis=1)
+                counts[start : start + 256] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"itemset": itemsets[counts > 0], "baskets": counts[counts > 0]})
 
-    partial = baskets.mapInArrow(count_in_partition, "candidate bigint, baskets bigint")
-    totals = partial.groupBy("candidate").sum("baskets").toDF("candidate", "baskets")
-    return {candidates[index]: count for index, count in totals.where(f"baskets >= {at_least}").collect()}
+    partial = baskets.mapInArrow(count_in_partition, "itemset bigint, baskets bigint")
+    return partial.groupBy("itemset").agg(F.expr("sum(baskets) AS baskets"))
 
 
-def _next_candidates(frequent: Collection[Itemset], items: int) -> Iterator[Itemset]:
-    """The itemsets with one more item, all of whose subsets are frequent."""
-    for itemset in frequent:
-        for item in range(itemset[-1] + 1, items):
-            if all((*itemset[:skip], *itemset[skip + 1 :], item) in frequent for skip in range(len(itemset))):
-                yield (*itemset, item)
+def _one_larger(itemsets: Sequence[int], items: int) -> list[int]:
+    """The sets with one more item, all of whose subsets of this size are among ``itemsets``."""
+    subsets = Counter(itemset | 1 << item for itemset in itemsets for item in range(items) if not itemset >> item & 1)
+    return [itemset for itemset, found in subsets.items() if found == itemset.bit_count()]
 
 
-def frequent_itemsets(baskets: DataFrame, items: int, at_least: int) -> dict[Itemset, int]:
-    """Every set of bit positions below ``items`` that ``at_least`` baskets contain, with their number.
+def frequent_itemsets(baskets: DataFrame, items: int, at_least: int) -> DataFrame:
+    """Every ``itemset`` of the lowest ``items`` bits that ``at_least`` baskets contain, with their number.
 
-    ``baskets`` has one non-null bigint column, and is read once per level: pass a materialized one.
+    ``baskets`` has one non-null bigint column, and is read once per pass: give it a materialized one.
     """
-    found: dict[Itemset, int] = {}
-    candidates: Iterator[Itemset] = ((item,) for item in range(items))
-    while True:
-        level: dict[Itemset, int] = {}
-        for some in batched(candidates, CANDIDATES_PER_PASS):
-            level |= _count(baskets, some, items, at_least)
-        if not level:
-            return found
-        found |= level
-        candidates = _next_candidates(level, items)
+    found = []
+    largest = _one_larger([0], items)
+    while largest:
+        candidates = list(largest)
+        while (ahead := _one_larger(largest, items)) and len(candidates) + len(ahead) <= CANDIDATES_PER_PASS:
+            candidates += ahead
+            largest = ahead
+        passes = (_count(baskets, some, items) for some in batched(candidates, CANDIDATES_PER_PASS))
+        frequent = [materialize(counted.where(f"baskets >= {at_least}"), "itemsets") for counted in passes]
+        found += frequent
+        frontier = reduce(DataFrame.union, frequent).where(f"bit_count(itemset) = {largest[0].bit_count()}")
+        largest = _one_larger([row.itemset for row in frontier.collect()], items) if ahead else []
+    return reduce(DataFrame.union, found)

@@ -63,3 +63,11 @@ def left_join_spreading_nulls(
     matches = [f"{sparse} IS NOT NULL", f"{stand_in} = _other_{sparse}", *(f"{key} = _other_{key}" for key in rest)]
     renamed = {key: f"_other_{key}" for key in keys}
     return rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), "left").drop(*renamed.values())
+
+
+def keys_of(rows: DataFrame, *keys: str) -> DataFrame:
+    """The different keys of ``rows``, as the right side of a semi or anti join that may be skewed on either side.
+
+    They are grouped as one struct, so that the join shuffles them anew and its left side can be split.
+    """
+    return rows.selectExpr(f"struct({', '.join(keys)}) AS keys").distinct().select("keys.*")

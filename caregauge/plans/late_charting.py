@@ -12,7 +12,7 @@ from caregauge.audit.layout import REPORT_COLUMNS, REPORT_SCHEMA
 from caregauge.audit.patients import PATIENT_KEY, patient_history
 from caregauge.audit.report import assemble_report, audit_report
 from caregauge.audit.screening import NUMBER_KEY, assemble_screening
-from caregauge.operators.joins import salted_join
+from caregauge.operators.joins import keys_of, salted_join
 from caregauge.period import Period
 from caregauge.questionnaire import ITEMS, SCORE
 from caregauge.session import concurrently
@@ -30,6 +30,10 @@ def late_documents(site: Site, hours: int) -> DataFrame:
     return filed.where(f"created_ts > admit_ts + INTERVAL {hours} HOUR").select("document_id", "visit_id").distinct()
 
 
+def _rows_of_visits(rows: DataFrame, visits: DataFrame) -> DataFrame:
+    return rows.join(keys_of(visits, "visit_id"), "visit_id", "left_semi")
+
+
 def _rows_of_patients(cohort: DataFrame, patients: DataFrame) -> DataFrame:
     different = patients.select(*PATIENT_KEY).distinct()
     return salted_join(cohort, different, PATIENT_KEY, "left_semi", spread_by=["visit_id"])
@@ -41,10 +45,10 @@ def affected_visits(cohort: DataFrame, changed_answers: DataFrame) -> DataFrame:
     An answer reaches every visit with the same number. A score also reaches all visits under
     the patient's record numbers, and through them the visits that share their numbers.
     """
-    rescored = changed_answers.where(f"item = '{SCORE}'").select("patient_id").distinct()
+    rescored = keys_of(changed_answers.where(f"item = '{SCORE}'"), "patient_id")
     records = cohort.select("patient_id", *PATIENT_KEY).distinct().join(rescored, "patient_id", "left_semi")
-    reached = cohort.join(changed_answers, "visit_id", "left_semi").unionByName(_rows_of_patients(cohort, records))
-    return cohort.where("visit_number IS NOT NULL").join(reached.select(*NUMBER_KEY), NUMBER_KEY, "left_semi")
+    reached = _rows_of_visits(cohort, changed_answers).unionByName(_rows_of_patients(cohort, records))
+    return cohort.where("visit_number IS NOT NULL").join(keys_of(reached, *NUMBER_KEY), NUMBER_KEY, "left_semi")
 
 
 def mark_revised(rows: DataFrame, first_version: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ class StoredAudit:
             raise FileNotFoundError(f"{self.folder} holds no audit to merge into")
         version = self.report.version() + 1
         log.info("merging documents into %s as version %d", self.folder, version)
-        visits = history_visits(site, self.period).join(documents, "visit_id", "left_semi")
+        visits = _rows_of_visits(history_visits(site, self.period), documents)
         changed = self.answers.commit(condensed_answers(focus_on(site, documents), visits, ITEMS), version)
 
         cohort, answers = self.spark.read.parquet(f"{self.folder}/cohort"), self.answers.read()
@@ -100,8 +104,8 @@ class StoredAudit:
         # A patient's history is counted over all their visits, affected or not.
         patients = AuditBase(materialize(_rows_of_patients(cohort, affected.cohort), "patients"), answers, site.policy)
         screening = assemble_screening(affected.cohort, affected.cohort_answers(), patient_history(patients))
-        first_version = self.report.read(before=1).join(affected.cohort, "visit_id", "left_semi")
-        self.report.commit(mark_revised(assemble_report(affected.cohort, screening, site.policy), first_version), version)
+        rows = assemble_report(affected.cohort, screening, site.policy)
+        self.report.commit(mark_revised(rows, _rows_of_visits(self.report.read(before=1), affected.cohort)), version)
 
     def read(self) -> DataFrame:
         """The current report, with ``revised``."""

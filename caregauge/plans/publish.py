@@ -28,14 +28,15 @@ def run_audit(site: Site, start: date | None, end: date | None, folder: str) ->
     Replaces ``<folder>/report`` and ``<folder>/unreadable_answers``.
     """
     base = AuditBase.of(site, Period(start, end)).materialized()
-    report, _ = concurrently(
+    report, unreadable = concurrently(
         site.spark,
         [
             lambda: write_table(published(audit_report(base)), f"{folder}/report"),
-            lambda: write_table(unreadable_answers(base.cohort_answers()), f"{folder}/unreadable_answers"),
+            lambda: write_table(unreadable_answers(base.cohort_answers()), f"{folder}/unreadable_answers").count(),
         ],
     )
-    log.info("audit of %s to %s and its unreadable answers are in %s", start, end, folder)
+    if unreadable:
+        log.warning("%d answers can't be read as numbers; see %s/unreadable_answers", unreadable, folder)
     return report
 
 

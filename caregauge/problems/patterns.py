@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,10 +99,10 @@ def frequent_problem_sets(visits: DataFrame, min_visits: int, min_percent: int)
     sets = materialize(visits.select("problems"), "problem-sets")
     base = sets.count()
     needed = max(min_visits, math.ceil(Fraction(base * min_percent, 100)))
-    found = frequent_itemsets(sets, len(PROBLEMS), needed)
-    columns = {
-        "label_set": pa.array(["|".join(sorted(PROBLEMS[at].label for at in itemset)) for itemset in found], pa.string()),
-        "set_size": pa.array(map(len, found), pa.int32()),
-        "visit_count": pa.array(found.values(), pa.int64()),
-    }
-    return visits.sparkSession.createDataFrame(pa.table(columns)).withColumn("support", F.col("visit_count") / base)
+    labels = F.sort_array(F.transform(positions("itemset"), lambda position: problem_field("label", position)))
+    return frequent_itemsets(sets, len(PROBLEMS), needed).select(
+        F.array_join(labels, "|").alias("label_set"),
+        F.expr("bit_count(itemset) AS set_size"),
+        F.expr("baskets AS visit_count"),
+        F.expr(f"baskets / {base} AS support"),
+    )

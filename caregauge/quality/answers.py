@@ -49,7 +49,8 @@ def document_match_losses(site: Site) -> DataFrame:
         "visit_id", "patient_id AS visit_patient", "chart_id AS visit_chart", f"{VISIT_ARCHIVE} AS visit_archive"
     )
     named = flag(text_equals("document_name", site.policy.clinic_record)).alias("name_match")
-    documents = site["clinical_documents"].select("document_id", "visit_id", "patient_id", "chart_id", "arc_type", named)
+    filed_under = ["visit_id", "patient_id", "chart_id", "arc_type"]
+    documents = site["clinical_documents"].select("document_id", *filed_under, named)
     matches = {
         "patient_match": flag("patient_id = visit_patient"),
         "name_match": F.col("name_match"),

@@ -13,12 +13,20 @@ RECOMMENDED_SETTINGS = {
     # Join by hashing instead of sorting once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# These are fixed as the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Many steps generate the same code; keep it compiled from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Noting the Python line of every expression takes as long as building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def start_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with the recommended ones wherever the cluster has none."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=settings or {}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not configured.contains(key):

@@ -3,6 +3,8 @@
 They go through Hadoop, so a path may name any store that the cluster can reach.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
@@ -53,9 +55,19 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.createNewFile(marker)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that doesn't exist yet and have it removed when the application ends."""
-    system, location = _resolve(spark, folder)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"cannot create the new folder {folder}")
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder with a random name, which is removed when the application ends at the latest.
+
+    It is the only thing that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"cannot create the new folder {self.path}")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,7 +1,8 @@
 """Writing tables, and holding intermediate results where lost executors can't take them along."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +26,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder inside the checkpoint folder, which lasts until the application ends."""
-    folder = f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.TemporaryFolder(spark, checkpoint_folder(spark), name).path
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
@@ -52,3 +51,13 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     lets each reader skip the columns and rows that it doesn't need.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, name))
+
+
+@contextmanager
+def held(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block only, for jobs that repeat without end."""
+    folder = files.TemporaryFolder(rows.sparkSession, checkpoint_folder(rows.sparkSession), name)
+    try:
+        yield write_table(rows, folder.path)
+    finally:
+        folder.remove()

@@ -1,12 +1,13 @@
 """Replacing rows by key in plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caregauge.operators.joins import keys_of
 from caregauge.sources import files
-from caregauge.sources.storage import materialize, write_table
+from caregauge.sources.storage import held, write_table
 
 REMOVED = "_removed"
 
@@ -46,11 +47,11 @@ class VersionedTable:
 
     def _merge(self, layers: Sequence[str]) -> DataFrame:
         if not layers:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self.schema}>>")))
+            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
         rows = self._load(layers[:1])
         if len(layers) > 1:
             changes = self._load(layers[1:])
-            unchanged = rows.join(changes, self.keys, "left_anti")
+            unchanged = rows.join(keys_of(changes, *self.keys), self.keys, "left_anti")
             if len(layers) > 2:
                 newest = F.max("_version").over(Window.partitionBy(*self.keys))
                 changes = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
@@ -66,14 +67,6 @@ class VersionedTable:
         """The current rows, or those that held before version ``before``."""
         return self._merge(self._layers(before))
 
-    def with_stored(self, rows: DataFrame, before: int) -> DataFrame:
-        """``rows`` together with what their keys held before a version, for merging the two."""
-        layers = self._layers(before)
-        if not layers:
-            return rows
-        rows = materialize(rows, "arrived")
-        return rows.union(self._merge(layers).join(rows, self.keys, "left_semi").select(*rows.columns))
-
     def commit(self, changes: DataFrame, version: int) -> DataFrame:
         """Store ``changes`` as ``version`` and return them as stored. They are computed once.
 
@@ -89,6 +82,16 @@ class VersionedTable:
             write_table(self._merge(layers), f"{self.folder}/{version:010}-snapshot")
         return self._merge([name])
 
+    def combine(self, rows: DataFrame, version: int, unite: Callable[[DataFrame], DataFrame]) -> None:
+        """Commit what ``unite`` makes of ``rows`` together with the rows that their keys held before."""
+        layers = self._layers(before=version)
+        if not layers:
+            self.commit(unite(rows), version)
+            return
+        with held(rows, "arrived") as arrived:
+            stored = self._merge(layers).join(arrived, self.keys, "left_semi").select(*arrived.columns)
+            self.commit(unite(arrived.union(stored)), version)
+
     def superseded(self) -> list[str]:
         """The folders that the current version no longer needs, for a retention job to remove."""
         layers = self._layers()

@@ -84,15 +84,17 @@ def keep_high_score_alerts(feed: Feed) -> DataFrame:
     quiet_for = f"INTERVAL {feed.site.policy.lookback_days} DAY"
     opening_score = F.expr("min(struct(alert_ts, -score, score)).score AS score")
 
+    def unite(spells: DataFrame) -> DataFrame:
+        merged = merge_spans(spells, "patient_id", "alert_ts", "last_high_ts", quiet_for, opening_score)
+        spell_before = F.lag("last_high_ts").over(Window.partitionBy("patient_id").orderBy("alert_ts"))
+        return merged.withColumn("previous_high_ts", spell_before)
+
     def store(scores: DataFrame, batch: int) -> None:
         events = scores.withColumnRenamed("created_ts", "alert_ts")
         daily = events.groupBy("patient_id", F.expr("to_date(alert_ts) AS day")).agg(
             F.expr("min(alert_ts) AS alert_ts"), F.expr("max(alert_ts) AS last_high_ts"), opening_score
         )
-        spells = table.with_stored(daily.drop("day"), before=batch)
-        merged = merge_spans(spells, "patient_id", "alert_ts", "last_high_ts", quiet_for, opening_score)
-        spell_before = F.lag("last_high_ts").over(Window.partitionBy("patient_id").orderBy("alert_ts"))
-        table.commit(merged.withColumn("previous_high_ts", spell_before), batch)
+        table.combine(daily.drop("day"), batch, unite)
 
     feed.run_batches(_arriving_scores(feed).where(f"score >= {SEVERE.low}"), store)
     return table.read().drop("last_high_ts")

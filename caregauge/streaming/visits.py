@@ -22,7 +22,9 @@ def keep_daily_visits(feed: Feed) -> DataFrame:
     day = ["location_id", "admit_date"]
     table = feed.table("daily_visits", "location_id bigint, admit_date date, visit_count bigint, patients bigint", day)
     announced = _arriving_visits(feed).selectExpr(
-        "location_id", "to_date(admit_ts) AS admit_date", "stack(2, true, visit_id, false, patient_id) AS (is_visit, id)"
+        "location_id",
+        "to_date(admit_ts) AS admit_date",
+        "stack(2, true, visit_id, false, patient_id) AS (is_visit, id)",
     )
     counts = (
         announced.where("id IS NOT NULL")
@@ -83,14 +85,17 @@ def keep_care_episodes(feed: Feed) -> DataFrame:
     table = feed.table("episodes", schema, ["patient_id"])
     longest_pause = f"INTERVAL {feed.site.policy.lookback_days} DAY"
 
+    def unite(spans: DataFrame) -> DataFrame:
+        total = F.expr("sum(visit_count) AS visit_count")
+        return merge_spans(spans, "patient_id", "first_admit_ts", "last_admit_ts", longest_pause, total)
+
     def store(visits: DataFrame, batch: int) -> None:
         daily = visits.groupBy("patient_id", F.expr("to_date(admit_ts) AS day")).agg(
             F.expr("min(admit_ts) AS first_admit_ts"),
             F.expr("max(admit_ts) AS last_admit_ts"),
             F.expr("count(*) AS visit_count"),
         )
-        spans, total = table.with_stored(daily.drop("day"), before=batch), F.expr("sum(visit_count) AS visit_count")
-        table.commit(merge_spans(spans, "patient_id", "first_admit_ts", "last_admit_ts", longest_pause, total), batch)
+        table.combine(daily.drop("day"), batch, unite)
 
     visits = _arriving_visits(feed).where("patient_id IS NOT NULL").select("visit_id", "patient_id", "admit_ts")
     feed.run_batches(visits.dropDuplicates(["visit_id"]), store)

@@ -11,7 +11,7 @@ from caregauge.operators.calendar import covering_totals, merge_spans
 from caregauge.operators.joins import salted_join
 from caregauge.questionnaire import NUMERIC_ITEMS
 from caregauge.sources.schemas import ddl
-from caregauge.sources.storage import materialize
+from caregauge.sources.storage import held, materialize
 from caregauge.sources.versioned import REMOVED
 from caregauge.streaming.answers import ENTRY_KEY, record_entries
 from caregauge.streaming.feed import Feed
@@ -29,13 +29,30 @@ def _changed_visits(feed: Feed) -> DataFrame:
     answers = feed.arriving("list_values").where(can_decide_outcome()).join(entries, ENTRY_KEY)
     visits = patient_visits(feed.site, feed.arriving("visits")).select(*_LISTED)
     return (
-        visits.unionByName(answers.select(*VISIT_IDS, "item", answer_number().alias("number")), allowMissingColumns=True)
+        visits.unionByName(answers.withColumn("number", answer_number()), allowMissingColumns=True)
         .groupBy(*VISIT_IDS)
         .agg(*(F.expr(f"max({name}) AS {name}") for name in _DETAILS), *outcome_aggregates())
         .where("admit_ts IS NOT NULL")
     )
 
 
+def _covered_dates(visits: DataFrame, lookback_days: int) -> DataFrame:
+    """For each scored visit, the dates whose lookback windows hold it."""
+    first, last = first_window_date("admit_ts"), last_window_date("admit_ts", lookback_days)
+    return visits.where("score IS NOT NULL").select("patient_id", first.alias("first_date"), last.alias("last_date"))
+
+
+def _unite_dates(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, "patient_id", "first_date", "last_date", "INTERVAL 1 DAY")
+
+
+def _judge(visits: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The worklist's rows for ``visits``; those that are ``excused`` or covered are marked as removed."""
+    stretches = coverage.join(visits.select("patient_id").distinct(), "patient_id", "left_semi")
+    days = covering_totals(dated(visits), stretches.withColumn("covers", F.lit(1)), *PATIENT_DAY, ["covers"])
+    return dated(visits).join(days, PATIENT_DAY).selectExpr(*_LISTED, f"excused OR covers > 0 AS {REMOVED}")
+
+
 def keep_missed_screens(feed: Feed) -> DataFrame:
     """Keep the visits that are neither attested nor declined and have no score in their lookback window.
 
@@ -45,24 +62,17 @@ def keep_missed_screens(feed: Feed) -> DataFrame:
     worklist = feed.table("worklist", ddl(_LISTED), ["visit_id"])
     coverage = feed.table("coverage", "patient_id bigint, first_date date, last_date date", ["patient_id"])
 
-    def store(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed, "changed-visits")
-        spans = changed.where("score IS NOT NULL").select(
-            "patient_id",
-            first_window_date("admit_ts").alias("first_date"),
-            last_window_date("admit_ts", feed.site.policy.lookback_days).alias("last_date"),
-        )
-        spans = coverage.with_stored(spans.distinct(), before=batch)
-        extended = coverage.commit(merge_spans(spans, "patient_id", "first_date", "last_date", "INTERVAL 1 DAY"), batch)
-
-        listed = worklist.read(before=batch).join(changed, "visit_id", "left_anti")
-        reopened = salted_join(listed, extended, ["patient_id"], "left_semi", spread_by=["visit_id"])
-        visits = changed.selectExpr(*_LISTED, "attested = 1 OR declined = 1 AS excused")
-        visits = dated(visits.unionByName(reopened.withColumn("excused", F.lit(False))))
-        stretches = coverage.read().join(visits.select("patient_id").distinct(), "patient_id", "left_semi")
-        days = covering_totals(visits, stretches.withColumn("covers", F.lit(1)), *PATIENT_DAY, ["covers"])
-        judged = visits.join(days, PATIENT_DAY).selectExpr(*_LISTED, f"excused OR covers > 0 AS {REMOVED}")
-        worklist.commit(judged, batch)
+    def store(batch_rows: DataFrame, batch: int) -> None:
+        with held(batch_rows, "changed-visits") as changed:
+            newly_covered = _covered_dates(changed, feed.site.policy.lookback_days)
+            coverage.combine(newly_covered.distinct(), batch, _unite_dates)
+
+            listed = worklist.read(before=batch).join(changed, "visit_id", "left_anti")
+            rescored = newly_covered.select("patient_id").distinct()
+            reopened = salted_join(listed, rescored, ["patient_id"], "left_semi", spread_by=["visit_id"])
+            visits = changed.selectExpr(*_LISTED, "attested = 1 OR declined = 1 AS excused")
+            visits = visits.unionByName(reopened.withColumn("excused", F.lit(False)))
+            worklist.commit(_judge(visits, coverage.read()), batch)
 
     feed.run_batches(_changed_visits(feed), store)
     return worklist.read()

@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from caregauge.session import start_session
 from tests.records import Records
 from tests.untidy import untidy_records
 
@@ -11,22 +11,18 @@ from tests.untidy import untidy_records
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.ui.enabled": "false",
+        "spark.master": "local[*]",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows up any arithmetic that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
-        # These only make the many small queries start sooner.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.ui.retainedExecutions": "10",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = start_session("tests", settings)
     yield session
     session.stop()
 

@@ -120,7 +120,7 @@ class Records:
 
     def _answer(self, document: dict, item: str, values: list) -> None:
         def entry(observation_id: int | None) -> dict:
-            links = {"document_id": document["document_id"], "item_id": ITEM_IDS[item], "observation_id": observation_id}
+            links = dict(document_id=document["document_id"], item_id=ITEM_IDS[item], observation_id=observation_id)
             return self._add("observation_entries", {"entry_id": next(self._ids), **links})
 
         if item == COMMENT:

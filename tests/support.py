@@ -35,7 +35,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     columns = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns)), schema)
+    table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
+    return spark.createDataFrame(table, schema)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

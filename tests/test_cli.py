@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import pytest
 
-from caregauge.cli import build_parser, main
+from caregauge.cli import build_parser, commands, main
 from tests.records import Records
 
 
@@ -33,3 +35,8 @@ def test_dates_have_no_defaults(command):
 
 def test_weekly_run_needs_no_date():
     assert build_parser().parse_args(["audit_last_week", "--data", "site", "--output", "out"]).run_date is None
+
+
+def test_readme_lists_every_command():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in commands() if f"`{name}`" not in readme] == []

@@ -42,7 +42,7 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 def test_sample_takes_ten_of_each_stratum_and_weights_them(spark, sample):
     visits = database(sample).sql(definition("visit_summary")).project("visit_id, location_id, admit_ts, score")
-    strata = {id: (place, time.date().replace(day=1), score is not None) for id, place, time, score in visits.fetchall()}
+    strata = {id: (site, time.date().replace(day=1), score is not None) for id, site, time, score in visits.fetchall()}
     sizes = Counter(strata.values())
     drawn = rows_of(queries.chart_review_sample(spark, sample))
     assert len({row[0] for row in drawn}) == len(drawn)

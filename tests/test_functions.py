@@ -49,7 +49,7 @@ def test_every_label_survives_the_trip_through_a_bit_set(spark):
     answers = [(problem.item, problem.label.upper() + " ") for problem in PROBLEMS]
     answers += [("family", "pain"), ("physical", " pain"), ("physical", None)]
     ticked = frame(spark, "item string, value string", answers).select(ticked_problem().alias("problems"))
-    labels = ticked.select(F.explode(positions("problems")).alias("position")).select(problem_field("label", "position"))
+    labels = ticked.select(F.explode(positions("problems")).alias("at")).select(problem_field("label", "at"))
     assert rows_of(labels) == [(problem.label,) for problem in PROBLEMS]
 
 

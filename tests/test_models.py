@@ -30,7 +30,8 @@ def squared_error(truth, estimate) -> float:
 
 def area_under_curve(truth: pd.Series, estimate: pd.Series) -> float:
     positives = truth.sum()
-    return (estimate.rank()[truth == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(truth) - positives))
+    ordered_pairs = estimate.rank()[truth == 1].sum() - positives * (positives + 1) / 2
+    return ordered_pairs / (positives * (len(truth) - positives))
 
 
 def test_unscored_model_beats_each_clinics_share_and_is_stored(spark, sample, tmp_path):
@@ -76,7 +77,8 @@ def test_high_score_model_ranks_as_well_as_the_count_and_is_calibrated(spark, sa
 
     scored = predicted.dropna()
     share = (visits[visits.admit_ts < CUTOFF].score.dropna() >= 5).mean()
-    assert area_under_curve(scored.high, scored.probability) > area_under_curve(scored.high, scored.problem_count) - 0.01
+    by_count = area_under_curve(scored.high, scored.problem_count)
+    assert area_under_curve(scored.high, scored.probability) > by_count - 0.01
     assert squared_error(scored.high, scored.probability) < 0.8 * squared_error(scored.high, share)
 
 
@@ -123,7 +125,7 @@ def test_suggestions_for_held_out_visits_beat_the_most_common_problems(spark, la
     suggested = suggestions.suggest_problems(held_out, rules, per_visit=3).collect()
 
     sets = dict(rows_of(held_out.select("visit_id", "problems")))
-    ticked = pd.DataFrame({p.label: {visit: bool(problems & p.bit) for visit, problems in sets.items()} for p in PROBLEMS})
+    ticked = pd.DataFrame({problem.label: (pd.Series(sets) & problem.bit) > 0 for problem in PROBLEMS})
     precision = np.mean([ticked.at[row.visit_id, row.label] for row in suggested])
     reached = sorted({row.visit_id for row in suggested})
     assert len(reached) > 0.6 * len(ticked)

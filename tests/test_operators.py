@@ -27,7 +27,8 @@ def real_shuffles(settings):
 def events():
     """Key, time, id and value, in that order. Many share an hour, and many an instant."""
     random = Random(7)
-    times = [at("2015-03-07 22:00") + timedelta(minutes=10 * step, microseconds=-tick) for step in range(90) for tick in (0, 1)]
+    steps = [at("2015-03-07 22:00") + timedelta(minutes=10 * step) for step in range(90)]
+    times = [time - timedelta(microseconds=tick) for time in steps for tick in (0, 1)]
     keys = [1] * 30 + list(range(2, 30))
     return sorted((random.choice(keys), random.choice(times), id, random.choice([0, 0, 1])) for id in range(900))
 
@@ -38,13 +39,13 @@ def event_rows(spark, events):
 
 
 def fullest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.select("*", F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = Counter(row.task for row in rows.select("*", F.spark_partition_id().alias("task")).collect()).values()
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
-    rows = spark.range(600).selectExpr("id", "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 1 WHEN 2 THEN 2 ELSE id END AS key")
+    rows = frame(spark, "id bigint, key bigint", [(id, [None, 1, 2, id][id % 4]) for id in range(600)])
     other = frame(spark, "key bigint, fact string", [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (-1, "e")])
     salted = salted_join(rows, other, ["key"], how, spread_by=["id"], rows_per_slice=20)
     assert_same_rows(rows_of(salted), rows_of(rows.join(other, "key", how)))
@@ -101,7 +102,7 @@ def day(number: int) -> date:
 
 def test_covering_totals(spark):
     random = Random(3)
-    spans = [(random.choice([1, 1, 2, None]), day(random.randrange(30)), day(random.randrange(30)), n) for n in range(80)]
+    spans = [(random.choice([1, 1, 2, None]), *(day(random.randrange(30)) for _ in range(2)), n) for n in range(80)]
     days = [(random.choice([1, 2, 3, None]), day(random.randrange(-2, 33))) for _ in range(200)]
     totals = covering_totals(
         frame(spark, "key bigint, day date", days),
@@ -126,7 +127,7 @@ def test_spans_merge_when_nested_repeated_or_within_the_gap(spark):
 
 
 def test_rows_are_numbered_across_ranges(spark):
-    names = [None, "", "Z", "a", "é", "￿", "😀", *(f"n{number:03}" for number in range(500))]
+    names = [None, "", "Z", "a", "é", "\uffff", "😀", *(f"n{number:03}" for number in range(500))]
     rows = frame(spark, "name string", zip(Random(1).sample(names, len(names))))
     assert_same_rows(rows_of(number_rows(rows, ["name"], "position")), list(enumerate([None, *sorted(names[1:])], 1)))
 
@@ -146,4 +147,5 @@ def test_frequent_itemsets_in_several_passes_per_level(spark, monkeypatch):
     baskets = [sorted(random.sample(used, random.randrange(7))) for _ in range(333)]
     counts = Counter(subset for basket in baskets for size in range(1, 8) for subset in combinations(basket, size))
     sets = frame(spark, "basket bigint", [(sum(1 << item for item in basket),) for basket in baskets])
-    assert itemsets.frequent_itemsets(sets, 40, 30) == {subset: count for subset, count in counts.items() if count >= 30}
+    expected = [(sum(1 << item for item in subset), count) for subset, count in counts.items() if count >= 30]
+    assert_same_rows(rows_of(itemsets.frequent_itemsets(sets, 40, 30)), expected)

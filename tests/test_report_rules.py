@@ -14,7 +14,14 @@ BANDS = ("Stresslvl 0-4", "Stresslvl 5-8", "Stresslvl 9-10")
 COMMENT_FLAGS = ("DistressScreeningCommented", "DistressCommentW/OProblem")
 OUTCOME = ("StressLvlCNT", "ScreenMissed", "StressScreenCompleted")
 LATER = "2015-03-20 09:00"
-SPECIALTIES = ["Medical Oncology", "Neurology Oncology", "Otolaryngology", "General Surgery", "Pediatrics", "Transplant"]
+SPECIALTIES = [
+    "Medical Oncology",
+    "Neurology Oncology",
+    "Otolaryngology",
+    "General Surgery",
+    "Pediatrics",
+    "Transplant",
+]
 GRADES = {
     "0": (1, 0, 0),
     "4": (1, 0, 0),

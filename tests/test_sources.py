@@ -16,8 +16,12 @@ from tests.records import Records
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 # Made up to be hard on a CSV file.
-AWKWARD_TEXTS = [None, "", " ", "NULL", "\\N", "007", '"', '""', "\\", 'a\\"', ",", "\r", "a\r\nb", "\n", "\t", "#a", " a "]
-AWKWARD_TEXTS += ["\x00", "﻿a", "é😀", " ", "(none)", "a/b", "a_b", "..", "x=1", "%20", "long " * 5000]
+AWKWARD_TEXTS = [
+    *(None, "", " ", " a ", "NULL", "\\N", "007", "#a", "long " * 5000),
+    *('"', '""', "\\", 'a\\"', ",", "\r", "a\r\nb", "\n", "\t"),
+    *("\x00", "\ufeffa", "é😀", "\u2028"),
+    *("(none)", "a/b", "a_b", "..", "x=1", "%20"),
+]
 
 
 def test_missing_table_is_named(spark, tmp_path):
@@ -27,7 +31,7 @@ def test_missing_table_is_named(spark, tmp_path):
 
 def test_missing_column_and_wrong_type_are_named(spark, tmp_path):
     pq.write_table(pa.table({"service_id": ["1"], "group_code": ["MED"]}), tmp_path / "services.parquet")
-    with pytest.raises(SourceError, match="services: column service_id is string, not bigint; .*subgroup_code is missing"):
+    with pytest.raises(SourceError, match="services: .*service_id is string, not bigint; .*subgroup_code is missing"):
         Site.from_folder(spark, str(tmp_path)).open("services")
 
 
@@ -55,12 +59,13 @@ def test_policy_file_beside_the_tables_is_followed(spark, tmp_path):
     records.visit(1, "2015-03-08 09:00", type_code="Day case")
     records.visit(1, "2015-03-09 09:00", type_code="Day case")
     records.visit(1, "2015-03-02 09:00")
-    (tmp_path / "policy.json").write_text(json.dumps({"visit_type": "Day case", "clinic_record": "Intake", "lookback_days": 7}))
+    policy = {"visit_type": "Day case", "clinic_record": "Intake", "lookback_days": 7}
+    (tmp_path / "policy.json").write_text(json.dumps(policy))
     covered = visit_lookback(spark, records.write(tmp_path)).orderBy("admit_ts").select("covered")
     assert rows_of(covered) == [(1,), (1,), (0,)]
 
 
-@pytest.mark.parametrize("text", ['{"lookback_days": 0}', '{"specialty_rules": [{"label": "Any"}]}', '{"lookback": 30}'])
+@pytest.mark.parametrize("text", ['{"lookback_days": 0}', '{"specialty_rules": [{"label": "Any"}]}', '{"days": 30}'])
 def test_faulty_policy_is_refused(text):
     with pytest.raises((TypeError, ValueError)):
         Policy.from_json(text)

@@ -18,7 +18,7 @@ EDGES = ["2015-01-01", "2015-03-08", "2015-07-01", "2015-09-24", "2015-10-01", "
 SCORES = [*map(str, range(11)), "9", "10", "", "  ", "07", "+5", " 3 ", "-1", "-0", "11", "7/10", "five", "Yes", "\t4"]
 SCORES += ["5\n", "٣", "4.0", "2147483647", "2147483648", "00000000000000000009", "pain"]
 YES_NO = ["Yes", "Yes", "No", "No", "YES ", "no", " Yes", "1", "0", "2", "-1", "", "Unknown", "+1"]
-COMMENTS = ["none", "none", "None", "", " ", "NULL", "\\N", 'says "fine",\r\nthen\\', "é́ 😀\ttired\n", "aching hips"]
+COMMENTS = ["none", "none", "None", "", " ", "NULL", "\\N", 'says "fine",\r\nthen\\', "é\u0301 😀\ttired\n", "aching"]
 NAMES = [CLINIC_RECORD] * 5 + [CLINIC_RECORD.upper() + "  ", " " + CLINIC_RECORD, "Nursing Note"]
 
 
@@ -41,7 +41,8 @@ def _add_document(records: Records, visit: dict, random: Random) -> None:
         labels = [problem.label for problem in checklist(item)[-5:]]
         strays = [labels[0].upper() + " ", " " + labels[1], "other", random.choice(PROBLEMS).label]
         answers[item] = some(labels * 2 + strays, 5)
-    delay = timedelta(hours=random.choice([0, 0, 1, 1, 15, 24, 72, 80, -30, 1080, 2000])) + random.choice([0, 0, 1]) * TICK
+    delay = timedelta(hours=random.choice([0, 0, 1, 1, 15, 24, 72, 80, -30, 1080, 2000]))
+    delay += random.choice([0, 0, 1]) * TICK
     records.document(
         visit,
         document_name=random.choice(NAMES),

@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from importlib import import_module
 from typing import get_args
 
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from caregauge.session import start_session
 from caregauge.sources.storage import output_folder, write_table
-from caregauge.sources.tables import SourceError
 
 PACKAGES = (
     "plans",
@@ -28,6 +28,33 @@ PACKAGES = (
     "models",
     "streaming",
 )
+OPTION_HELP = {
+    "start": "first day of the period",
+    "end": "last day of the period",
+    "output": "where the job keeps its tables",
+    "stage": "run only this stage, from the stored stages before it",
+    "rerun": "also make again what is already finished",
+    "first_month": "any day of the first month",
+    "last_month": "any day of the last month",
+    "run_date": "the day after the audited week; today if left out",
+    "late_hours": "a document is late this long after its visit's admission",
+    "as_of": "the day on which patients are due",
+    "shortest": "fewest visits that make a streak",
+    "top": "problems to list per clinic and band",
+    "min_visits": "fewest visits that make a set frequent",
+    "min_percent": "lowest percentage of visits that makes a set frequent",
+    "min_share": "lowest share of all words that makes a word frequent",
+    "per_stratum": "visits to draw per clinic, month and outcome",
+    "seed": "the same seed gives the same result",
+    "cutoff": "learn from the visits before this day, and score the others",
+    "reuse_model": "score with the stored model instead of training",
+    "clusters": "number of profiles",
+    "themes": "most themes to look for",
+    "per_visit": "most problems to suggest per visit",
+    "files_per_batch": "take in at most this many files at a time",
+    "every": 'keep running and poll at this interval, such as "1 minute"',
+    "state_partitions": "partitions of the stream's state; fixed by its first run",
+}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -45,21 +72,22 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    add = partial(parser.add_argument, f"--{parameter.name.replace('_', '-')}", help=OPTION_HELP.get(parameter.name))
     if dataclasses.is_dataclass(kind):
         for field in _parameters(kind):
             _add_option(parser, field)
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        add(action="store_true")
     elif kind is date:
-        # A scheduled job must not fall back on a fixed date; only one that can mean "today" may be left out.
-        optional = parameter.annotation is not date and parameter.default is not parameter.empty
-        parser.add_argument(flag, type=date.fromisoformat, required=not optional, metavar="YYYY-MM-DD")
+        # A scheduled job must not fall back on a fixed date. Only the run date may be left out, for today.
+        add(type=date.fromisoformat, required=parameter.name != "run_date", metavar="YYYY-MM-DD")
     elif parameter.name == "output":
-        parser.add_argument(flag, required=True, metavar="FOLDER", help="where the job keeps its tables")
+        add(required=True, metavar="FOLDER")
+    elif parameter.default is None:
+        add(type=kind)
     else:
-        parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        add(type=kind, default=parameter.default, help=f"{OPTION_HELP[parameter.name]} (default: %(default)s)")
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, object]:
@@ -93,7 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = start_session(f"caregauge {options.command}")
     try:
         result = function(spark, options.data, **_arguments(function, options))
-    except (SourceError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"caregauge: {error}", file=sys.stderr)
         return 1
     if options.save:

@@ -18,7 +18,7 @@ def fit_logistic(examples: DataFrame, encoder: Transformer, label: str, shrinkag
     cases = examples.unionByName(neutral, allowMissingColumns=True).fillna(0)
     total = cases.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(
-        labelCol=label, weightCol="weight", regParam=shrinkage / total, standardization=False, maxIter=50, tol=1e-4
+        labelCol=label, weightCol="weight", regParam=shrinkage / total, standardization=False, maxIter=20, tol=1e-4
     )
     return Pipeline(stages=[encoder, regression]).fit(cases)
 

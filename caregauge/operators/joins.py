@@ -34,6 +34,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    if any(rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString() for key in keys):
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides, to hash alike")
     key_hash = F.xxhash64(*keys)
     hot_keys = (
         (rows if sized_like is None else sized_like)

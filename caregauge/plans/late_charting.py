@@ -79,7 +79,7 @@ class StoredAudit:
         return self.report.version() is not None
 
     def create(self, site: Site) -> None:
-        """Store the first version. Keep its folder for good: ``revised`` is measured against it."""
+        """Store the first version."""
         if self.exists():
             raise FileExistsError(f"{self.folder} already holds an audit")
         base = AuditBase.of(site, self.period)
@@ -110,3 +110,7 @@ class StoredAudit:
     def read(self) -> DataFrame:
         """The current report, with ``revised``."""
         return self.report.read().drop("visit_id")
+
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may remove. The first report stays: ``revised`` is measured against it."""
+        return [*self.answers.superseded(), *self.report.superseded()[1:]]

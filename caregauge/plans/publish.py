@@ -41,10 +41,11 @@ def run_audit(site: Site, start: date | None, end: date | None, folder: str) ->
 
 
 def export_audit(site: Site, period: Period, folder: str) -> DataFrame:
-    """Replace ``folder`` with the report as CSV files, a subfolder per clinic, and read them back."""
+    """Replace ``<folder>/clinics`` with the report as CSV files, a subfolder per clinic, and read them back."""
     report = published(audit_report(AuditBase.of(site, period).materialized()))
-    write_csv(report, folder, split_by=HEADINGS["current_location"], prefix="clinic")
-    return read_csv(site.spark, folder, PUBLISHED_SCHEMA)
+    target = f"{folder}/clinics"
+    write_csv(report, target, split_by=HEADINGS["current_location"], prefix="clinic")
+    return read_csv(site.spark, target, PUBLISHED_SCHEMA)
 
 
 class ReportArchive:

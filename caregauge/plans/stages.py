@@ -57,6 +57,11 @@ class StagedAudit:
             self._opened[stage] = self.site.spark.read.parquet(f"{self.folder}/{stage}")
         return self._opened[stage]
 
+    def create_views(self) -> None:
+        """Make each finished stage a temporary view of its name, for inspecting it with SQL."""
+        for stage in STAGES.keys() - self.unfinished():
+            self.table(stage).createOrReplaceTempView(stage)
+
     def unfinished(self) -> list[str]:
         """The stages that are missing, half written, or older than a stage they were made from."""
         finished: dict[str, int] = {}

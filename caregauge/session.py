@@ -1,7 +1,8 @@
 """Starting a Spark session, and using it for several jobs at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Fused code for the report's 71 columns takes the JIT compiler longer than it ever saves.
+    "spark.sql.codegen.maxFields": "64",
 }
 # These are fixed as the session starts.
 STARTUP_SETTINGS = {
@@ -34,6 +37,21 @@ def start_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def concurrently[T](spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     calls = list(calls)

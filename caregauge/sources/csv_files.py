@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregauge.sources import files
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -33,6 +35,7 @@ def folder_name(text: str) -> Column:
 
 def write_csv(rows: DataFrame, folder: str, split_by: str, prefix: str) -> None:
     """Replace ``folder`` with a subfolder ``<prefix>=<value>`` per value of ``split_by``; files keep that column."""
+    files.check_replaceable(rows.sparkSession, folder)
     writer = rows.withColumn(prefix, folder_name(split_by)).write.mode("overwrite").partitionBy(prefix)
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static").csv(folder)
 

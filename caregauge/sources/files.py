@@ -33,6 +33,15 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` if ``folder`` holds anything but the files that Spark writes for a table."""
+    system, location = _resolve(spark, folder)
+    if system.exists(location):
+        written_by_spark = system.globStatus(location.suffix("/{part-*,_*,.*,*=*}"))
+        if len(written_by_spark) < len(system.listStatus(location)):
+            raise FileExistsError(f"{folder} holds other files than an earlier result and is left as it is")
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Length of a file in bytes."""
     system, location = _resolve(spark, path)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caregauge.session import is_local
 from caregauge.sources import files
 
 
@@ -18,7 +19,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="caregauge-"))
     return context.getCheckpointDir()
@@ -39,6 +40,7 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in ``folder`` with ``rows``, and return it as stored."""
+    files.check_replaceable(rows.sparkSession, folder)
     rows.write.mode("overwrite").parquet(folder)
     files.mark_finished(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,18 +11,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from caregauge.session import is_local, setting
 from caregauge.sources import files
 from caregauge.sources.schemas import TABLES, ddl
 from caregauge.sources.tables import Site, table_path
 from caregauge.sources.versioned import VersionedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes in files. It catches up and ends or, with ``every`` such as "1 minute", keeps polling."""
+    """How a stream takes in files. It catches up and ends or, with ``every`` such as "1 minute", keeps polling.
+
+    ``state_partitions`` is fixed by the first run. It defaults to the session's shuffle partitions,
+    which on a single machine are held to its cores, as each one writes files in every batch.
+    """
 
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -39,24 +47,36 @@ class Feed:
     pace: Pace = Pace()
 
     def arriving(self, name: str) -> DataFrame:
-        """A source table as a stream with its declared schema."""
+        """A source table as a stream with its declared schema, which the files that are already there must have."""
         spark, path = self.site.spark, table_path(self.source, name)
-        reader = spark.readStream.schema(ddl(TABLES[name]))
+        schema, is_folder = ddl(TABLES[name]), files.is_folder(spark, path)
+        if not is_folder or spark.read.schema(schema).parquet(path).inputFiles():
+            self.site.open(name)
+        reader = spark.readStream.schema(schema)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default, a file is ignored if it is dated a week before the newest.
         reader = reader.option("maxFileAge", "36500d")
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+        return reader.parquet(path if is_folder else f"{path[:-1]}[{path[-1]}]")
 
     def table(self, name: str, schema: str, keys: Sequence[str]) -> VersionedTable:
         return VersionedTable(self.site.spark, f"{self.output}/{name}", schema, keys)
 
+    def _state_partitions(self) -> int:
+        spark = self.site.spark
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        if is_local(spark):
+            usual = min(usual, spark.sparkContext.defaultParallelism)
+        return self.pace.state_partitions or usual
+
     def run(self, writer: DataStreamWriter) -> None:
         """Run a stream until it has caught up or, if it polls, until it is stopped."""
         every = self.pace.every
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        query = writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
+        # A stream copies the session's settings as it starts.
+        with setting(self.site.spark, SHUFFLE_PARTITIONS, self._state_partitions()):
+            query = writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from caregauge.functions.dates import first_window_date, last_window_date
 from caregauge.functions.scores import answer_number
-from caregauge.history.coverage import PATIENT_DAY, dated
 from caregauge.history.summary import VISIT_IDS, can_decide_outcome, outcome_aggregates, patient_visits
-from caregauge.operators.calendar import covering_totals, merge_spans
+from caregauge.operators.calendar import merge_spans
 from caregauge.operators.joins import salted_join
 from caregauge.questionnaire import NUMERIC_ITEMS
 from caregauge.sources.schemas import ddl
@@ -48,16 +47,18 @@ def _unite_dates(spans: DataFrame) -> DataFrame:
 
 def _judge(visits: DataFrame, coverage: DataFrame) -> DataFrame:
     """The worklist's rows for ``visits``; those that are ``excused`` or covered are marked as removed."""
-    stretches = coverage.join(visits.select("patient_id").distinct(), "patient_id", "left_semi")
-    days = covering_totals(dated(visits), stretches.withColumn("covers", F.lit(1)), *PATIENT_DAY, ["covers"])
-    return dated(visits).join(days, PATIENT_DAY).selectExpr(*_LISTED, f"excused OR covers > 0 AS {REMOVED}")
+    patients = coverage.join(visits.select("patient_id").distinct(), "patient_id", "left_semi").groupBy("patient_id")
+    stretches = patients.agg(F.expr("collect_list((first_date, last_date)) AS stretches"))
+    covered = "exists(stretches, stretch -> to_date(admit_ts) BETWEEN stretch.first_date AND stretch.last_date)"
+    judged = salted_join(visits, stretches, ["patient_id"], "left", spread_by=["visit_id"])
+    return judged.selectExpr(*_LISTED, f"excused OR {covered} AS {REMOVED}")
 
 
 def keep_missed_screens(feed: Feed) -> DataFrame:
     """Keep the visits that are neither attested nor declined and have no score in their lookback window.
 
-    A second table holds the stretches of dates that each patient's scores cover. A batch judges
-    the visits that changed and the listed visits of the patients with a new score.
+    A second table holds the stretches of dates that each patient's scores cover, a few per
+    year. A batch judges the visits that changed and the listed visits of the patients with a new score.
     """
     worklist = feed.table("worklist", ddl(_LISTED), ["visit_id"])
     coverage = feed.table("coverage", "patient_id bigint, first_date date, last_date date", ["patient_id"])

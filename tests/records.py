@@ -64,11 +64,12 @@ def at(text: str) -> datetime:
 
 
 def write_rows(rows: list[dict], table: str, folder: Path | str, part: int = 0) -> None:
-    """Add a file with ``rows`` to a table."""
+    """Add a file with ``rows`` to a table. It gets its name once it is complete, as a stream requires."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{part}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), path / "_incoming")
+    (path / "_incoming").rename(path / f"part-{part}.parquet")
 
 
 class Records:

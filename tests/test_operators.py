@@ -51,9 +51,11 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_same_rows(rows_of(salted), rows_of(rows.join(other, "key", how)))
 
 
-def test_salted_join_refuses_to_repeat_unmatched_rows(spark):
+def test_salted_join_refuses_what_would_repeat_or_lose_rows(spark):
     with pytest.raises(ValueError, match="cannot be salted"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(1), frame(spark, "id int", [(0,)]), ["id"], "inner", spread_by=["id"])
 
 
 def test_salted_join_spreads_a_hot_key(spark):

@@ -1,5 +1,6 @@
 import csv
 import json
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,9 +9,11 @@ import pytest
 
 from caregauge import Policy, Site, SourceError
 from caregauge.history.queries import visit_lookback
+from caregauge.history.summary import visit_summary
 from caregauge.sources import tables
+from caregauge.sources.buckets import load_into_catalog
 from caregauge.sources.csv_files import read_csv, write_csv
-from caregauge.sources.storage import materialize
+from caregauge.sources.storage import held, materialize, write_table
 from caregauge.sources.versioned import VersionedTable
 from tests.records import Records
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -45,6 +48,15 @@ def test_tables_can_come_from_a_catalog(spark):
     assert rows_of(Site.from_catalog(spark, "global_temp").lookup("audited_clinics")) == [(4,)]
 
 
+def test_bucketed_values_give_the_same_result_without_being_shuffled(spark, settings, untidy):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plain = Site.from_folder(spark, untidy)
+    summaries = [visit_summary(site) for site in (plain, load_into_catalog(plain, "bucketed", buckets=8))]
+    shuffles = [len(re.findall(r"hashpartitioning\(entry_id#\w+, 8", physical_plan(summary))) for summary in summaries]
+    assert shuffles == [2, 1]
+    assert_same_rows(*map(rows_of, summaries))
+
+
 @pytest.mark.parametrize("limit, join", [(tables.BROADCAST_BYTES, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch, untidy, limit, join):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -76,6 +88,20 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
+def test_held_result_is_removed_after_its_block(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    with held(spark.range(3), "briefly") as numbers:
+        assert numbers.count() == 3 and list(folder.glob("briefly-*"))
+    assert not list(folder.glob("briefly-*"))
+
+
+def test_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
     schema, rows = "clinic string, text string, number int", [(text, text, None) for text in AWKWARD_TEXTS]
     write_csv(frame(spark, schema, rows), str(tmp_path), split_by="clinic", prefix="for")

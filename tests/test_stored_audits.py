@@ -89,6 +89,10 @@ class TestStages:
     def test_stage_holds_the_rows_of_its_query(self, audit, untidy, stage):
         assert_matches_sql(audit.table(stage), definition(stage), untidy)
 
+    def test_stages_can_be_queried_by_name(self, spark, audit):
+        audit.create_views()
+        assert spark.sql("SELECT count(*) FROM first_screen").first()[0] == audit.table("first_screen").count()
+
     def test_another_period_reuses_nothing(self, audit):
         other = StagedAudit(audit.site, Period(MARCH, MAY), str(Path(audit.folder).parent))
         assert other.unfinished() == list(STAGES)

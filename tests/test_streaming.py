@@ -1,9 +1,12 @@
 """The streams must end at the same tables whatever the order, batches, stops and repeats."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import sleep
 
 import pytest
 
+from caregauge import SourceError
 from caregauge.definitions import definition
 from caregauge.streaming import queries
 from caregauge.streaming.feed import Pace
@@ -94,3 +97,25 @@ def test_visit_leaves_the_worklist_and_can_return(spark, tmp_path):
     assert stream.after(visits=[visit], list_values=[attestation, score]) == []
     assert [row[0] for row in stream.after(list_values=[stray])] == [visit["visit_id"]]
     assert stream.after(visits=[earlier]) == []
+
+
+def test_polling_stream_takes_in_files_while_it_runs(spark, tmp_path):
+    records = Records()
+    source = records.write(tmp_path / "source")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(queries.stream_daily_visits, spark, source, str(tmp_path), Pace(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                for patient in (1, 2):
+                    write_rows([records.visit(patient)], "visits", source, patient)
+                    stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert [row[2:] for row in rows_of(running.result())] == [(2, 2)]
+
+
+def test_stream_of_a_missing_table_names_it(spark, tmp_path):
+    with pytest.raises(SourceError, match="table visits"):
+        queries.stream_daily_visits(spark, str(tmp_path))

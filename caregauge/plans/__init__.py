@@ -1 +1 @@
-"""Ways to run the audit and store it: once, in stages, by month or week, and with late charting."""
+"""Runs that store their results: the audit once, in stages, by month or week, and the reporting tables."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caregauge.audit.layout import compact, compact_from_published
 from caregauge.period import DEFAULT_PERIOD, Period
 from caregauge.plans.late_charting import StoredAudit, late_documents
+from caregauge.plans.marts import refresh_histories, refresh_scorecards, table_sizes
 from caregauge.plans.publish import backfill_months, export_audit, run_audit, run_weekly
 from caregauge.plans.stages import StagedAudit
 from caregauge.sources.schemas import TABLES
@@ -81,3 +82,19 @@ def audit_late_charting_merge(
         audit.create(site.with_tables(clinical_documents=on_time))
     audit.merge(site, late)
     return compact(audit.read())
+
+
+def scorecard_tables(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, output: str | None = None
+) -> DataFrame:
+    """Store all of a period's scorecards from a single audit, and give the size of each."""
+    site = Site.from_folder(spark, folder)
+    return table_sizes(refresh_scorecards(site, period, output_folder(spark, output, "scorecards")))
+
+
+def history_tables(
+    spark: SparkSession, folder: str, as_of: date = date(2016, 1, 1), output: str | None = None
+) -> DataFrame:
+    """Store the visit summary and the follow-up tables made from it, and give the size of each."""
+    site = Site.from_folder(spark, folder)
+    return table_sizes(refresh_histories(site, as_of, output_folder(spark, output, "histories")))

@@ -89,7 +89,7 @@ def daily_screening_calendar(visits: DataFrame, period: Period) -> DataFrame:
         F.expr("struct(count(*) AS seen, sum(1 - screened) AS missed) AS counts")
     )
     clinics = daily.groupBy("current_location").agg(F.expr("map_from_entries(collect_list((day, counts))) AS days"))
-    dates = F.expr(f"explode(sequence(DATE '{period.start}', DATE '{period.end}'))")
+    dates = F.explode(F.sequence(F.lit(period.start).cast("date"), F.lit(period.end).cast("date")))
     calendar = clinics.withColumn("calendar_date", dates).selectExpr(
         "calendar_date",
         "current_location",

@@ -8,6 +8,7 @@ from caregauge.audit.cohort import ELIGIBILITY_TABLES
 from caregauge.functions.dates import minutes_between, month_start
 from caregauge.functions.text import fold
 from caregauge.functions.words import ascii_words
+from caregauge.operators.joins import keys_of
 from caregauge.questionnaire import COMMENT
 from caregauge.sources.tables import Site
 
@@ -68,7 +69,8 @@ def frequent_comment_terms(site: Site, min_share: float) -> DataFrame:
     exactly costs no more than a sketch would.
     """
     site.open("text_observations", *ENTRY_TABLES)
-    comments = site["text_observations"].join(item_entries(site, [COMMENT]), "observation_id", "left_semi").distinct()
+    wanted = keys_of(item_entries(site, [COMMENT]), "observation_id")
+    comments = site["text_observations"].join(wanted, "observation_id", "left_semi").distinct()
     terms = comments.select(F.explode(ascii_words("value_text", SHORTEST_TERM)).alias("word"))
     counts = terms.groupBy(F.expr("lower(word) AS term")).agg(F.expr("count(*) AS occurrences"))
     with_total = counts.withColumn("total_terms", counts.selectExpr("sum(occurrences)").scalar())

@@ -8,19 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def midnight(day: Column) -> Column:
-    return day.cast("timestamp_ntz")
-
-
 def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def hour_number(time: Column | str) -> Column:
-    """Whole hours since 1970."""
-    return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
-
-
 def first_window_date(time: str) -> Column:
     """The first date whose lookback window holds ``time``: its own, or at midnight the one before."""
     return F.expr(f"to_date({time} - INTERVAL 1 MICROSECOND)")

@@ -23,7 +23,7 @@ def consecutive_screens(summary: DataFrame, *columns: str) -> DataFrame:
 def last_score_as_of(summary: DataFrame) -> DataFrame:
     """Each visit with the patient's latest score from a strictly earlier time, its age and the change since."""
     screen = F.expr("if(score IS NULL, NULL, struct(admit_ts, visit_id, score))")
-    return with_latest_before(summary, "patient_id", "admit_ts", screen).selectExpr(
+    return with_latest_before(summary, "patient_id", "admit_ts", "visit_id", screen).selectExpr(
         "visit_id",
         "patient_id",
         "admit_ts",

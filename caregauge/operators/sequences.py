@@ -1,8 +1,11 @@
-"""Looking along a key's rows in time order, without sorting them all in one task.
+"""Looking along a key's rows in order, without sorting them all in one task.
 
-A plain window by key would put a key that holds a third of the rows on a single core. Here a
-key's rows are ordered within each hour, in parallel. Only the rows at an hour's edges then meet
-in the key's own partition, which is therefore no longer than two rows per hour of the calendar.
+A plain window by key would put a key that holds a third of the rows on a single core. Here all
+rows are first cut into consecutive blocks of about equal size, however the keys and times are
+distributed, and windows run within the blocks. Only the rows at a block's edges then meet in
+their key's partition: at most two for each shuffle partition.
+
+Rows are in order of ``time``, and then of ``tie``, which must tell a key's rows apart.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,44 +13,52 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregauge.functions.dates import hour_number
+
+def _in_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``_block``, which rises with the order. Its bounds are fixed once per job, so a repeated task agrees."""
+    return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
 
 
 def _lane(at_edge: str) -> Column:
-    """A partition key that brings the edge rows of all hours together, and leaves the others in their hour."""
-    return F.expr(f"if({at_edge}, NULL, _hour)")
+    """A partition key that brings the edge rows of all blocks together, and leaves the others in their block."""
+    return F.expr(f"if({at_edge}, NULL, _block)")
 
 
 def with_previous(rows: DataFrame, key: str, time: str, tie: str, columns: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous`` with ``columns`` of the key's row before, by ``time`` and then ``tie``."""
+    """Add the struct ``previous`` with ``columns`` of the key's row before."""
     row_before = F.lag(F.struct(*columns))
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time, tie)
-    linked = rows.withColumn("_hour", hour_number(time)).withColumns(
-        {"previous": row_before.over(in_hour), "_next": F.lead(time).over(in_hour)}
+    in_block = Window.partitionBy(key, "_block").orderBy(time, tie)
+    linked = _in_blocks(rows, key, time, tie).withColumns(
+        {"previous": row_before.over(in_block), "_next": F.lead(time).over(in_block)}
     )
     across = Window.partitionBy(key, _lane("previous IS NULL OR _next IS NULL")).orderBy(time, tie)
-    return linked.withColumn("previous", F.coalesce("previous", row_before.over(across))).drop("_hour", "_next")
+    return linked.withColumn("previous", F.coalesce("previous", row_before.over(across))).drop("_block", "_next")
 
 
-def with_latest_before(rows: DataFrame, key: str, time: str, event: Column) -> DataFrame:
-    """An as-of self-join: add ``latest``, the greatest ``event`` of the key at a strictly earlier ``time``.
+def with_latest_before(rows: DataFrame, key: str, time: str, tie: str, event: Column) -> DataFrame:
+    """An as-of self-join: add ``latest``, the key's last non-null ``event`` at a strictly earlier ``time``."""
+    # A row with an event appears a second time to announce it, after all rows of that instant have looked back.
+    order = (time, "_announces", tie)
+    steps = (
+        rows.withColumn("_event", event)
+        .withColumn("_announces", F.expr("explode(if(_event IS NULL, array(false), array(false, true)))"))
+        .withColumn("_event", F.expr("if(_announces, _event, NULL)"))
+    )
+    in_block = Window.partitionBy(key, "_block").orderBy(*order)
+    so_far = F.last("_event", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    scanned = _in_blocks(steps, key, *order).withColumns({"latest": so_far, "_next": F.lead(time).over(in_block)})
 
-    ``event`` is a struct that starts with the time, or null on rows that are no event.
-    """
-    in_hour = f"PARTITION BY {key}, _hour ORDER BY {time}"
-    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    marked = rows.withColumns({"_hour": hour_number(time), "_event": event}).selectExpr(
-        "* EXCEPT (_event)",
-        f"max(_event) OVER ({in_hour} {earlier}) AS latest",
-        f"max(_event) OVER ({in_hour} {whole}) AS _carried",
-        f"row_number() OVER ({in_hour}) = 1 AS _leads",
+    # A block's last row fetches what the earlier blocks ended with, and hands it to the others.
+    across = Window.partitionBy(key, _lane("_next IS NULL")).orderBy("_block")
+    inherited = F.last("latest", ignorenulls=True).over(across.rangeBetween(Window.unboundedPreceding, -1))
+    handed_on = F.first("_inherited", ignorenulls=True).over(Window.partitionBy(key, "_block"))
+    return (
+        scanned.where("NOT _announces OR _next IS NULL")
+        .withColumn("_inherited", inherited)
+        .withColumn("latest", F.coalesce("latest", handed_on))
+        .where("NOT _announces")
+        .select(*rows.columns, "latest")
     )
-    # One row per hour fetches what the earlier hours ended with, and hands it to the others.
-    across = Window.partitionBy(key, _lane("_leads")).orderBy("_hour")
-    fetched = marked.withColumn("_carried", F.max("_carried").over(across.rangeBetween(Window.unboundedPreceding, -1)))
-    handed_on = F.max("_carried").over(Window.partitionBy(key, "_hour"))
-    return fetched.withColumn("latest", F.coalesce("latest", handed_on)).drop("_hour", "_carried", "_leads")
 
 
 def runs(rows: DataFrame, key: str, time: str, tie: str, state: str, sums: Mapping[str, str]) -> DataFrame:
@@ -56,13 +67,13 @@ def runs(rows: DataFrame, key: str, time: str, tie: str, state: str, sums: Mappi
     Returns ``key``, ``state``, first_time, first_tie, last_time, length and is_last, and for
     each entry of ``sums`` the total of that column under that name.
     """
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time, tie)
-    unchanged = F.lag(state).over(in_hour).eqNullSafe(F.col(state))
+    in_block = Window.partitionBy(key, "_block").orderBy(time, tie)
+    unchanged = F.lag(state).over(in_block).eqNullSafe(F.col(state))
     pieces = (
-        rows.withColumn("_hour", hour_number(time))
-        .withColumns({"_opens": ~unchanged, "_next": F.lead(time).over(in_hour)})
-        .withColumn("_piece", F.count_if("_opens").over(in_hour))
-        .groupBy(key, "_hour", "_piece", state)
+        _in_blocks(rows, key, time, tie)
+        .withColumns({"_opens": ~unchanged, "_next": F.lead(time).over(in_block)})
+        .withColumn("_piece", F.count_if("_opens").over(in_block))
+        .groupBy(key, "_block", "_piece", state)
         .agg(
             F.expr(f"min({time}) AS first_time"),
             F.expr(f"min({tie}) FILTER (WHERE _opens) AS first_tie"),
@@ -72,11 +83,12 @@ def runs(rows: DataFrame, key: str, time: str, tie: str, state: str, sums: Mappi
             *(F.expr(f"sum({column}) AS {name}") for name, column in sums.items()),
         )
     )
-    across = Window.partitionBy(key, "_lane").orderBy("_hour", "_piece")
+    # Only a block's first piece can continue a run, that of the last piece of the block before.
+    across = Window.partitionBy(key, "_lane").orderBy("_block", "_piece")
     continues = F.expr("_piece = 1") & F.lag(state).over(across).eqNullSafe(F.col(state))
     return (
         pieces.withColumn("_lane", _lane("_at_edge"))
-        .withColumns({"_opens": ~continues, "_next": F.lead("_hour").over(across)})
+        .withColumns({"_opens": ~continues, "_next": F.lead("_block").over(across)})
         .withColumn("_run", F.count_if("_opens").over(across))
         .groupBy(key, "_lane", "_run", state)
         .agg(

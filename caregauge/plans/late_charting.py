@@ -64,7 +64,7 @@ class StoredAudit:
     """One period's report, kept in ``<folder>/<start>_<end>`` with the cohort and answers behind it.
 
     A merge recomputes and writes only the visits that the new documents can affect. Readers see
-    the version before it until it has finished.
+    the version before it until it has finished. The cohort is fixed by the first version.
     """
 
     def __init__(self, spark: SparkSession, period: Period, folder: str):

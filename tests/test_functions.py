@@ -6,7 +6,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from caregauge.functions.dates import first_window_date, hour_number, minutes_between
+from caregauge.functions.dates import first_window_date, minutes_between
 from caregauge.functions.problem_sets import positions, problem_field, ticked_problem
 from caregauge.functions.text import as_number, as_yes_no, fold
 from caregauge.functions.words import ascii_words, content_words
@@ -55,10 +55,8 @@ def test_every_label_survives_the_trip_through_a_bit_set(spark):
 
 def test_time_arithmetic_ignores_a_change_of_clocks(spark):
     times = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("2015-03-08"), at("2015-03-08 03:30:30"))])
-    worked_out = times.select(
-        minutes_between("a", "b"), hour_number("b") - hour_number("a"), first_window_date("a"), first_window_date("b")
-    )
-    assert rows_of(worked_out) == [(210.5, 3, date(2015, 3, 7), date(2015, 3, 8))]
+    worked_out = times.select(minutes_between("a", "b"), first_window_date("a"), first_window_date("b"))
+    assert rows_of(worked_out) == [(210.5, date(2015, 3, 7), date(2015, 3, 8))]
 
 
 def test_months_are_whole_calendar_months():

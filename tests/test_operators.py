@@ -25,16 +25,18 @@ def real_shuffles(settings):
 
 @pytest.fixture(scope="module")
 def events():
-    """Key, time, id and value, in that order. Many share an hour, and many an instant."""
+    """Key, time, id and value, in that order. Half belong to one key, and half of all to one instant."""
     random = Random(7)
     steps = [at("2015-03-07 22:00") + timedelta(minutes=10 * step) for step in range(90)]
-    times = [time - timedelta(microseconds=tick) for time in steps for tick in (0, 1)]
+    times = [time - timedelta(microseconds=tick) for time in steps for tick in (0, 1)] + [steps[40]] * 180
     keys = [1] * 30 + list(range(2, 30))
     return sorted((random.choice(keys), random.choice(times), id, random.choice([0, 0, 1])) for id in range(900))
 
 
-@pytest.fixture(scope="module")
-def event_rows(spark, events):
+@pytest.fixture(params=[8, 150])
+def event_rows(request, spark, settings, events):
+    """The events in no order, to be cut into a few long blocks or into many that lack an event."""
+    settings({"spark.sql.shuffle.partitions": request.param})
     return frame(spark, "key bigint, time timestamp_ntz, id bigint, value int", Random(8).sample(events, len(events)))
 
 
@@ -84,12 +86,12 @@ def test_latest_event_strictly_before(events, event_rows):
     def latest(key, time):
         return max(((t, id) for k, t, id, value in events if k == key and t < time and value), default=(None, None))[1]
 
-    found = with_latest_before(event_rows, "key", "time", F.expr("if(value = 1, struct(time, id), NULL)"))
+    found = with_latest_before(event_rows, "key", "time", "id", F.expr("if(value = 1, struct(time, id), NULL)"))
     expected = [(id, latest(key, time)) for key, time, id, _ in events]
     assert_same_rows(rows_of(found.selectExpr("id", "latest.id AS latest")), expected)
 
 
-def test_runs_continue_across_hours(events, event_rows):
+def test_runs_continue_across_blocks(events, event_rows):
     last_ids = {key: id for key, _, id, _ in events}
     expected = []
     for (key, value), members in groupby(events, lambda event: (event[0], event[3])):
@@ -98,6 +100,12 @@ def test_runs_continue_across_hours(events, event_rows):
     assert_same_rows(rows_of(runs(event_rows, "key", "time", "id", "value", {"total": "id"})), expected)
 
 
+def test_one_key_at_one_instant_is_still_spread(spark):
+    rows = spark.range(8_000).selectExpr("1 AS key", "TIMESTAMP_NTZ '2015-01-01' AS time", "id")
+    assert fullest_task_share(with_previous(rows, "key", "time", "id", ["id"])) < 0.5
+    assert fullest_task_share(with_latest_before(rows, "key", "time", "id", F.col("id"))) < 0.5
+
+
 def day(number: int) -> date:
     return date(2015, 1, 1) + timedelta(days=number)
 

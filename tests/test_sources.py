@@ -2,6 +2,7 @@ import csv
 import json
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from caregauge.history.summary import visit_summary
 from caregauge.sources import tables
 from caregauge.sources.buckets import load_into_catalog
 from caregauge.sources.csv_files import read_csv, write_csv
-from caregauge.sources.storage import held, materialize, write_table
+from caregauge.sources.storage import checkpoint_folder, held, materialize, write_table
 from caregauge.sources.versioned import VersionedTable
 from tests.records import Records
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -88,6 +89,13 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_folder(unset)
+
+
 def test_held_result_is_removed_after_its_block(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     with held(spark.range(3), "briefly") as numbers:

@@ -116,6 +116,7 @@ def test_merges_add_up_survive_a_stop_and_can_be_repeated(spark, untidy, tmp_pat
     site = Site.from_folder(spark, untidy)
     documents = site["clinical_documents"].selectExpr("*", "pmod(hash(document_id), 12) AS delivery")
     audit = StoredAudit(spark, DEFAULT_PERIOD, str(tmp_path))
+    audit.report.snapshot_every = audit.answers.snapshot_every = 2
     audit.create(site.with_tables(clinical_documents=documents.where("delivery < 10")))
     first = {row[:-1] for row in rows_of(audit.read())}
     audit.merge(site.with_tables(clinical_documents=documents.where("delivery < 11")), documents.where("delivery = 10"))
@@ -134,6 +135,10 @@ def test_merges_add_up_survive_a_stop_and_can_be_repeated(spark, untidy, tmp_pat
         assert_matches_sql(compact(audit.read().drop("revised")), definition("audit_report"), untidy)
         assert all(revised == (tuple(row) not in first) for *row, revised in rows_of(audit.read()))
 
+    needed = [*audit.read().inputFiles(), *audit.report.read(before=1).inputFiles(), *audit.answers.read().inputFiles()]
+    assert len(audit.superseded()) == 5
+    assert not any(old in path for old in audit.superseded() for path in needed)
+
 
 def test_merge_writes_only_the_visits_that_a_document_can_reach(spark, tmp_path):
     records = Records()

@@ -1,6 +1,6 @@
 """Finding questionnaire answers along visit -> document -> entry -> value.
 
-All wanted items are extracted in one pass over each table. Visits, documents, entries and texts
+All wanted items are extracted in one pass over the values. Visits, documents, entries and texts
 are reduced to their different rows before they are joined, so that copies of a row never
 multiply with copies of its children, and both sides of every join come straight from a
 shuffle, which lets adaptive execution split a parent with very many children. No join is keyed
@@ -65,6 +65,7 @@ def record_answers(site: Site, items: Collection[str]) -> DataFrame:
 
 
 def _counted(rows: DataFrame, copies: str, collapse: bool) -> DataFrame:
+    """Add the column ``copies``, into which equal rows are collapsed if asked."""
     if collapse:
         return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {copies}"))
     return rows.selectExpr("*", f"1L AS {copies}")
@@ -161,14 +162,14 @@ def condensed_answers(site: Site, visits: DataFrame, items: Collection[str]) ->
     A checklist is one row with its set of ``problems``, a yes/no question one row per different
     value, and a score or comment one row per different value, document name and time.
     """
-    dated = {SCORE, COMMENT}.intersection(items)
-    details = DOCUMENT_DETAILS if dated else ()
+    details = DOCUMENT_DETAILS if SCORE in items or COMMENT in items else ()
     answers = visit_answers(site, visits, items, document_columns=details)
+    item = F.col("item")
     return answers.groupBy(
         "visit_id",
         "patient_id",
         "admit_ts",
         "item",
-        *(F.expr(f"if(item IN {(SCORE, COMMENT)}, {detail}, NULL) AS {detail}") for detail in details),
-        F.expr(f"if(item IN {CHECKLISTS}, NULL, value) AS value"),
+        *(F.when(item.isin(SCORE, COMMENT), F.col(detail)).alias(detail) for detail in details),
+        F.when(~item.isin(*CHECKLISTS), F.col("value")).alias("value"),
     ).agg(F.bit_or(ticked_problem(items=items)).alias("problems"), F.expr("sum(copies) AS copies"))

@@ -1,7 +1,6 @@
 """Which visits are audited, and under which clinic and specialty they are reported."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +74,19 @@ def service_specialties(site: Site) -> DataFrame:
     return described.select("service_id", "service", "service_subgroup", "specialty")
 
 
+def _in_periods(visits: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Each visit once for every period that holds it, with that period's start as ``period``."""
+    if len({period.start for period in periods}) < len(periods):
+        raise ValueError("periods that are audited together must start on different days")
+    holds = [period.holds("admit_ts") for period in periods]
+    starts = [F.lit(period.start).cast("date") for period in periods]
+    held = visits.where(" OR ".join(holds))
+    if len(periods) == 1:
+        return held.withColumn("period", starts[0])
+    candidates = F.array(*(F.when(F.expr(inside), start) for inside, start in zip(holds, starts)))
+    return held.withColumn("period", F.explode(candidates)).where("period IS NOT NULL")
+
+
 def visit_cohort(site: Site, *periods: Period) -> DataFrame:
     """The eligible visits of each period with their clinic and service names; ``period`` holds its start.
 
@@ -83,12 +95,8 @@ def visit_cohort(site: Site, *periods: Period) -> DataFrame:
     repeated rows in any table multiply. No visit is shuffled.
     """
     site.open(*COHORT_TABLES)
-    starts = ", ".join(f"if({period.holds('admit_ts')}, DATE '{period.start or date.min}', NULL)" for period in periods)
     visits = (
-        eligible_visits(site)
-        .where(" OR ".join(period.holds("admit_ts") for period in periods))
-        .withColumn("period", F.expr(f"explode(array({starts}))" if len(periods) > 1 else starts))
-        .where("period IS NOT NULL")
+        _in_periods(eligible_visits(site), periods)
         .join(site.lookup("locations"), "location_id")
         .join(site.lookup("location_labels"), "location_id")
         .join(_service_codes(site.lookup("services")), "service_id")

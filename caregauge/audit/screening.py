@@ -15,6 +15,7 @@ from caregauge.operators.joins import left_join_spreading_nulls, salted_join
 from caregauge.questionnaire import ATTESTED, CHECKLISTS, COMMENT, DECLINED, SCORE
 
 NUMBER_KEY = ["visit_number", "period"]
+# Cohort rows that agree in these columns are screened as one.
 SCREENED_VISIT = (
     "patient_name",
     "mrn",
@@ -105,4 +106,5 @@ def assemble_screening(cohort: DataFrame, answers: DataFrame, history: DataFrame
 
 
 def visit_screening(base: AuditBase) -> DataFrame:
+    """The screening rows of a base, which it reads several times: pass a materialized one."""
     return assemble_screening(base.cohort, base.cohort_answers(), patient_history(base))

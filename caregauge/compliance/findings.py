@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregauge.functions.problem_sets import for_each_problem, problem_field
 from caregauge.functions.scores import on_scale
-from caregauge.questionnaire import BANDS, PROBLEMS
+from caregauge.questionnaire import BANDS
 
 
 def severity_distribution(score_bands: DataFrame) -> DataFrame:
@@ -26,14 +27,11 @@ def severity_distribution(score_bands: DataFrame) -> DataFrame:
 
 def problem_prevalence(checklist_sets: DataFrame) -> DataFrame:
     """The share of a clinic's answered checklists that tick each problem."""
-    tallies = ", ".join(
-        f"struct('{problem.item}', '{problem.label}', sum(getbit(problems, {problem.position})))"
-        for problem in PROBLEMS
-    )
     return (
         checklist_sets.groupBy("clinic", "item")
-        .agg(F.expr("count(*) AS answered"), F.expr(f"array({tallies}) AS tallies"))
-        .selectExpr("clinic", "item", "answered", "inline(tallies) AS (listed_under, label, ticked)")
-        .where("listed_under = item")
+        .agg(F.expr("count(*) AS answered"), for_each_problem("sum({ticked})").alias("ticks"))
+        .selectExpr("clinic", "item", "answered", "posexplode(ticks) AS (position, ticked)")
+        .where(problem_field("item", "position") == F.col("item"))
+        .withColumn("label", problem_field("label", "position"))
         .selectExpr("clinic", "item", "label", "answered", "ticked", "ticked / answered AS prevalence")
     )

@@ -88,6 +88,7 @@ def daily_screening_calendar(visits: DataFrame, period: Period) -> DataFrame:
     daily = visits.groupBy("current_location", F.expr("to_date(admit_ts) AS day")).agg(
         F.expr("struct(count(*) AS seen, sum(1 - screened) AS missed) AS counts")
     )
+    # A clinic's map has one entry per day of the period, however many visits it has.
     clinics = daily.groupBy("current_location").agg(F.expr("map_from_entries(collect_list((day, counts))) AS days"))
     dates = F.explode(F.sequence(F.lit(period.start).cast("date"), F.lit(period.end).cast("date")))
     calendar = clinics.withColumn("calendar_date", dates).selectExpr(

@@ -43,6 +43,12 @@ def from_indicators(item: str) -> str:
     return " + ".join(f"{problem.column} * {problem.bit}L" for problem in checklist(item))
 
 
+def for_each_problem(template: str) -> Column:
+    """An array with one element per problem: ``template``, with ``{ticked}`` as its 0/1 in the column ``problems``."""
+    elements = (template.format(ticked=f"getbit(problems, {problem.position})") for problem in PROBLEMS)
+    return F.expr(f"array({', '.join(elements)})")
+
+
 def positions(problems: str) -> Column:
     """The positions of the problems in a set, as an ascending array."""
     return F.expr(f"filter(sequence(0, {len(PROBLEMS) - 1}), position -> getbit({problems}, position) = 1)")

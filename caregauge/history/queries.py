@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caregauge.history import coverage, monitoring, progress, summary
+from caregauge.period import DEFAULT_AS_OF
 from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
 
@@ -36,7 +37,7 @@ def lookback_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.lookback_sensitivity(visit_summary(spark, folder), COMPARED_LOOKBACKS)
 
 
-def patients_due(spark: SparkSession, folder: str, as_of: date = date(2016, 1, 1)) -> DataFrame:
+def patients_due(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The patients who are due for a screen on a date."""
     site = Site.from_folder(spark, folder)
     return coverage.patients_due(summary.visit_summary(site), as_of, site.policy.lookback_days)

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregauge.functions.problem_sets import for_each_problem
 from caregauge.questionnaire import PROBLEMS
 from caregauge.sources.storage import materialize
 
@@ -14,9 +15,8 @@ def problem_profile_clusters(visits: DataFrame, clusters: int, seed: int) -> Dat
 
     ``distance`` says how far a patient lies from the mean of their cluster.
     """
-    shares = ", ".join(f"avg(getbit(problems, {problem.position}))" for problem in PROBLEMS)
     patients = visits.groupBy("patient_id").agg(
-        F.expr("count(*) AS problem_visits"), F.expr(f"array({shares}) AS shares")
+        F.expr("count(*) AS problem_visits"), for_each_problem("avg({ticked})").alias("shares")
     )
     patients = materialize(patients, "profiles")
     if patients.isEmpty():
@@ -27,7 +27,7 @@ def problem_profile_clusters(visits: DataFrame, clusters: int, seed: int) -> Dat
         means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=0.01, solver="row")
         assigned = means.fit(vectors).transform(vectors)
 
-    # The model's centres are one step behind its assignments, so the means are taken afresh.
+    # The model's centres are one step behind its assignments, so the means are taken afresh: one row each.
     mean = ", ".join(f"avg(shares[{problem.position}])" for problem in PROBLEMS)
     centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({mean}) AS centre"))
     squares = "zip_with(shares, centre, (share, middle) -> (share - middle) * (share - middle))"

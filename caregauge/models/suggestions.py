@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.audit.base import AuditBase
-from caregauge.functions.problem_sets import problem_field
+from caregauge.functions.problem_sets import for_each_problem, problem_field
 from caregauge.functions.words import content_words
-from caregauge.questionnaire import COMMENT, PROBLEMS
+from caregauge.questionnaire import COMMENT
 from caregauge.sources.storage import materialize
 
 COMMENTED_VISIT = ("visit_id", "mrn", "visit_number", "admit_ts")
@@ -33,8 +33,7 @@ def word_rules(visits: DataFrame) -> DataFrame:
     A rule gives a ``word``, a problem's ``position``, its ``probability`` where the word occurs,
     and the ``lift`` over its usual share. Routine words make nothing more likely and get no rule.
     """
-    ticks = ", ".join(f"sum(getbit(problems, {problem.position}))" for problem in PROBLEMS)
-    tallies = (F.expr("count(*) AS uses"), F.expr(f"array({ticks}) AS ticks"))
+    tallies = (F.expr("count(*) AS uses"), for_each_problem("sum({ticked})").alias("ticks"))
     examples = visits.where("problems <> 0")
     overall = examples.agg(*tallies).first()
     usual = ", ".join(f"{((ticked or 0) + 1) / (overall.uses + 2)}D" for ticked in overall.ticks)

@@ -50,5 +50,7 @@ def months(first: date, last: date) -> list[Period]:
     return found
 
 
-# What the queries cover when they are called without a period.
+# What the query functions cover when they are called without dates. The command line always asks for them.
 DEFAULT_PERIOD = Period(date(2015, 1, 1), date(2015, 12, 31))
+DEFAULT_RUN_DATE = date(2015, 10, 1)
+DEFAULT_AS_OF = date(2016, 1, 1)

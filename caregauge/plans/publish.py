@@ -65,6 +65,8 @@ class ReportArchive:
 
     def add(self, site: Site, periods: Mapping[date, Period]) -> None:
         """Audit all ``periods`` in one pass and file each under its date, replacing only those reports."""
+        for day in periods:
+            files.check_replaceable(self.spark, self.path(day))
         base = AuditBase.of(site, *periods.values()).materialized()
         filing = ", ".join(f"DATE '{period.start}', DATE '{day}'" for day, period in periods.items())
         reports = published(audit_report(base).withColumn(self.column, F.expr(f"map({filing})[period]")), self.column)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caregauge.audit.layout import compact, compact_from_published
-from caregauge.period import DEFAULT_PERIOD, Period
+from caregauge.period import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, Period
 from caregauge.plans.late_charting import StoredAudit, late_documents
 from caregauge.plans.marts import refresh_histories, refresh_scorecards, table_sizes
 from caregauge.plans.publish import backfill_months, export_audit, run_audit, run_weekly
@@ -54,9 +54,9 @@ def audit_monthly_backfill(
 
 
 def audit_last_week(
-    spark: SparkSession, folder: str, run_date: date | None = date(2015, 10, 1), output: str | None = None
+    spark: SparkSession, folder: str, run_date: date | None = DEFAULT_RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """The audit of the seven days before a run date, added to the history of runs. No date means today."""
+    """The audit of the seven days before a run date, added to the history of runs."""
     site = Site.from_folder(spark, folder)
     return compact_from_published(run_weekly(site, output_folder(spark, output, "weekly"), run_date), "run_date")
 
@@ -93,7 +93,7 @@ def scorecard_tables(
 
 
 def history_tables(
-    spark: SparkSession, folder: str, as_of: date = date(2016, 1, 1), output: str | None = None
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Store the visit summary and the follow-up tables made from it, and give the size of each."""
     site = Site.from_folder(spark, folder)

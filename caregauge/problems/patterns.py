@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregauge.functions.problem_sets import positions, problem_field
+from caregauge.functions.problem_sets import for_each_problem, positions, problem_field
 from caregauge.history.progress import consecutive_screens
 from caregauge.operators.itemsets import frequent_itemsets
 from caregauge.questionnaire import PROBLEMS
@@ -32,17 +32,17 @@ def problem_pairs(visits: DataFrame) -> DataFrame:
     no visit is expanded into pairs.
     """
     sets = visits.groupBy("problems").count()
-    row_of_matrix = ", ".join(f"sum(count * getbit(problems, {problem.position}))" for problem in PROBLEMS)
     matrix = (
         _per_problem(sets)
         .groupBy("position", "label")
         .agg(
             F.expr("sum(count) AS visits_a"),
-            F.expr(f"array({row_of_matrix}) AS shared"),
+            for_each_problem("sum(count * {ticked})").alias("shared"),
             # Every visit has one last problem, so these add up to all visits.
             F.expr("sum(if(shiftright(problems, position) = 1, count, 0)) AS last_in"),
         )
     )
+    # The matrix has one row per problem, so these windows over all of it stay tiny.
     cells = matrix.selectExpr(
         "label AS label_a",
         "visits_a",
@@ -81,12 +81,12 @@ def problem_persistence(summary: DataFrame) -> DataFrame:
 
 def top_problems_by_band(summary: DataFrame, top: int) -> DataFrame:
     """The ``top`` most frequent problems among the visits of each clinic and severity band."""
-    tallies = ", ".join(f"struct('{problem.label}', sum(getbit(problems, {problem.position})))" for problem in PROBLEMS)
     counts = (
         summary.where("score IS NOT NULL")
         .groupBy("location_id", "band")
-        .agg(F.expr("count(*) AS band_visits"), F.expr(f"array({tallies}) AS tallies"))
-        .selectExpr("location_id", "band", "band_visits", "inline(tallies) AS (label, visit_count)")
+        .agg(F.expr("count(*) AS band_visits"), for_each_problem("sum({ticked})").alias("ticks"))
+        .selectExpr("location_id", "band", "band_visits", "posexplode(ticks) AS (position, visit_count)")
+        .withColumn("label", problem_field("label", "position"))
         .where("visit_count > 0")
     )
     rank = F.row_number().over(Window.partitionBy("location_id", "band").orderBy(F.desc("visit_count"), "label"))

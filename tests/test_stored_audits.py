@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from caregauge import Period, Site
+from caregauge.audit.base import AuditBase
 from caregauge.audit.layout import HEADINGS, compact
 from caregauge.definitions import definition
 from caregauge.period import DEFAULT_PERIOD
@@ -41,6 +42,11 @@ def test_rerun_keeps_nothing_of_the_earlier_report_and_all_else(spark, site, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_periods_with_one_start_cannot_share_a_pass(site):
+    with pytest.raises(ValueError, match="different days"):
+        AuditBase.of(site, Period(MARCH, APRIL), Period(MARCH, MAY))
+
+
 def test_export_replaces_the_folders_of_all_clinics(site, settings, tmp_path):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     export_audit(site, Period(MARCH, MAY), str(tmp_path))

@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split an oversized join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting once every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Fused code for the report's 71 columns takes the JIT compiler longer than it ever saves.
     "spark.sql.codegen.maxFields": "64",
 }

@@ -96,6 +96,14 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         checkpoint_folder(unset)
 
 
+def test_a_local_session_gets_one_temporary_checkpoint_folder():
+    named = [None]
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: named[-1], setCheckpointDir=named.append)
+    unset = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(checkpoint_folder(unset)).is_dir()
+    assert named == [None, checkpoint_folder(unset)]
+
+
 def test_held_result_is_removed_after_its_block(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     with held(spark.range(3), "briefly") as numbers:

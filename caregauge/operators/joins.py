@@ -24,24 +24,27 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     sized_like: DataFrame | None = None,
+    counted_in: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` with each frequent key of ``rows`` cut into slices.
 
     A key gets slices in proportion to its rows, which ``spread_by`` deals out among them. Only
     the rows of ``other`` with such a key are repeated, once per slice. Keys are counted in
-    ``sized_like`` where that is cheaper to read a second time than ``rows``.
+    ``sized_like`` where that is cheaper to read a second time than ``rows``. If ``other`` is a
+    summary of ``rows`` with one row per key, ``counted_in`` may name its column that has the count.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     if any(rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString() for key in keys):
         raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides, to hash alike")
     key_hash = F.xxhash64(*keys)
+    if counted_in:
+        counts = other.select(key_hash.alias("_key_hash"), F.col(counted_in).alias("count"))
+    else:
+        counts = (rows if sized_like is None else sized_like).groupBy(key_hash.alias("_key_hash")).count()
     hot_keys = (
-        (rows if sized_like is None else sized_like)
-        .groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(f"count > {rows_per_slice}")
+        counts.where(f"count > {rows_per_slice}")
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MOST_HOT_KEYS)
         .selectExpr("_key_hash", f"least(ceil(count / {rows_per_slice}), {MOST_SLICES}) AS _slices")
@@ -53,7 +56,7 @@ def salted_join(
 
     left = sliced(rows, f"coalesce(pmod(xxhash64({', '.join(spread_by)}), _slices), 0)")
     right = sliced(other, "explode(sequence(0L, coalesce(_slices - 1, 0)))")
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
+    return left.join(right.hint("shuffle_hash") if counted_in else right, [*keys, "_slice"], how).drop("_slice")
 
 
 def left_join_spreading_nulls(

@@ -33,6 +33,15 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
 
 
+def make_empty_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` and return its full address. Raise ``FileExistsError`` if it holds anything."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    if len(system.listStatus(location)):
+        raise FileExistsError(f"{folder} is not empty and is left as it is")
+    return system.makeQualified(location).toString()
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise ``FileExistsError`` if ``folder`` holds anything but the files that Spark writes for a table."""
     system, location = _resolve(spark, folder)

@@ -164,6 +164,6 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def packing_manifest(documents: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY) -> DataFrame:
-    """The packed pieces of some documents, with ``ids_crc32`` in the place of their ids, which then needn't be shuffled."""
+    """The packed pieces of some documents, with ``ids_crc32`` for their ids, which then needn't be shuffled."""
     pieces = cut_into_pieces(documents, tokenizer, capacity)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -36,7 +36,7 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, key_bits: int, threshold: float, recall: float, seed: int = 0) -> "Quantiser":
-        """Learn from unit vectors, with as many tables as it takes to retrieve ``recall`` of the pairs at the threshold.
+        """Learn from unit vectors, with enough tables to retrieve ``recall`` of the pairs at the threshold.
 
         A bit differs between two vectors with a chance of their angle, seen from the centre, over pi.
         An empty sample gives a random rotation.

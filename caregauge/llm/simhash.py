@@ -91,9 +91,12 @@ def _classified(documents: DataFrame, shingle_words: int, max_distance: int, blo
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``fingerprint`` in hex, ``component_id``, and whether it is its group's first (``kept``).
+    """For each row: ``doc_id``, ``fingerprint`` in hex, ``component_id``, and ``kept`` for its group's first.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and no link is
     missed. ``component_id`` is the lowest id that links lead to, or null if the group has no id. Null
@@ -108,7 +111,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One whole row for each of the ``near_duplicate_groups``: its first document's, once even if it is repeated."""
     firsts = _classified(documents, shingle_words, max_distance, block_size).select("root.*").distinct()

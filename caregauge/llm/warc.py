@@ -28,6 +28,7 @@ from caregauge.sources.storage import materialize
 ARCHIVE_BYTES = 256 << 20
 MOST_RECORD_BYTES = 512 << 20
 _BUFFER_BYTES = 4 << 20
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEADER_COLUMNS = {
     "record_type": "warc-type",
@@ -63,7 +64,7 @@ def _target(page: dict) -> str:
 
 def _page_record(row: dict, date: str, level: int | None) -> bytes:
     page, original, payload = row["page"], row["original"], row["payload"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, row["fingerprint"]),
@@ -106,7 +107,7 @@ def write_archives(
     level: int | None = 3,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new or empty folder, and list the archives.
+    """Write a record for each row of ``page_id``, ``url`` and ``html`` into an empty folder, and list the archives.
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, that with the lowest id and then address
     is a response, and the others revisit it. Each record is a gzip member, unless ``level`` is None. Null html

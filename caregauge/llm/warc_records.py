@@ -87,7 +87,8 @@ def _plain_record(read: Reader, offset: int, most_bytes: int) -> tuple[Record, i
     record = Record(headers, read(start, length))
     if "warc-block-digest" in headers:
         _check_digest(headers["warc-block-digest"], record.block, "block")
-    if headers["warc-type"] in ("response", "resource") and not {"warc-truncated", "warc-segment-number"} & set(headers):
+    is_partial = "warc-truncated" in headers or "warc-segment-number" in headers
+    if headers["warc-type"] in ("response", "resource") and not is_partial:
         _check_digest(headers.get("warc-payload-digest", ""), record.payload, "payload")
     return record, start + length + len(_END)
 

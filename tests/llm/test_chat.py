@@ -70,8 +70,8 @@ def test_what_the_language_lacks_is_refused_before_any_job_runs(source):
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    source = "a{{ bos ~ 1 }}{% if 1 + 1 > 2 or prompt %}{{ dead }}{% else %}{{ 'B' | lower }}{% endif %}" + each("{{ m }}")
-    text, loop = ChatTemplate(source, bos="<s>", prompt=False).tree
+    source = "a{{ bos ~ 1 }}{% if 1 + 1 > 2 or prompt %}{{ dead }}{% else %}{{ 'B' | lower }}{% endif %}"
+    text, loop = ChatTemplate(source + each("{{ m }}"), bos="<s>", prompt=False).tree
     assert text == Output(Constant("a<s>1b")) and isinstance(loop, For)
 
 

@@ -1,26 +1,38 @@
 """What the two risk models share."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_ITERATIONS = 100
+
+log = logging.getLogger(__name__)
+
 
-def fit_logistic(examples: DataFrame, encoder: Transformer, label: str, shrinkage: float) -> PipelineModel:
+def fit_logistic(
+    examples: DataFrame, encoder: Transformer, label: str, shrinkage: float, max_iterations: int = MAX_ITERATIONS
+) -> PipelineModel:
     """Fit a logistic regression to ``examples``, whose ``weight`` says how many cases each stands for.
 
     ``shrinkage`` is the precision of a normal prior on each coefficient: it holds back features
     that are rarely seen, and fades as cases accumulate. One featureless case of either outcome is
-    added, so that there is a model even without examples.
+    added, so that there is a model even without examples. A fit that hasn't converged after
+    ``max_iterations`` is logged as a warning.
     """
     neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"int(id) AS {label}", "1L AS weight")
     cases = examples.unionByName(neutral, allowMissingColumns=True).fillna(0)
     total = cases.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(
-        labelCol=label, weightCol="weight", regParam=shrinkage / total, standardization=False, maxIter=20, tol=1e-4
+        labelCol=label, weightCol="weight", regParam=shrinkage / total, standardization=False, tol=1e-4
     )
-    return Pipeline(stages=[encoder, regression]).fit(cases)
+    model = Pipeline(stages=[encoder, regression.setMaxIter(max_iterations)]).fit(cases)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        log.warning("the model of %s has not converged after %d iterations", label, max_iterations)
+    return model
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

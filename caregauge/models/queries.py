@@ -9,6 +9,7 @@ from caregauge.audit.base import AuditBase
 from caregauge.audit.extracts import screening_comments
 from caregauge.history.summary import problem_visits, summary_with_problems, visit_summary
 from caregauge.models import high_score, profiles, suggestions, topics, unscored
+from caregauge.models.logistic import MAX_ITERATIONS
 from caregauge.period import DEFAULT_PERIOD, Period
 from caregauge.questionnaire import CHECKLISTS, COMMENT
 from caregauge.sources.storage import materialize, output_folder
@@ -28,6 +29,8 @@ def unscored_visit_model(
     cutoff: date = DEFAULT_CUTOFF,
     output: str | None = None,
     reuse_model: bool = False,
+    feature_slots: int = unscored.FEATURE_SLOTS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The chance that each visit from the cutoff on ends unscored, by a stored model of the visits before it."""
     site = Site.from_folder(spark, folder)
@@ -38,7 +41,7 @@ def unscored_visit_model(
     if reuse_model:
         model = PipelineModel.load(path)
     else:
-        model = unscored.train(earlier)
+        model = unscored.train(earlier, feature_slots, max_iterations)
         model.write().overwrite().save(path)
     return unscored.predict(model, later)
 
@@ -61,10 +64,8 @@ def comment_topics(spark: SparkSession, folder: str, period: Period = DEFAULT_PE
     return topics.comment_topics(screening_comments(base.cohort_answers()), themes)
 
 
-def comment_problem_suggestions(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, per_visit: int = 3
-) -> DataFrame:
+def comment_problem_suggestions(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """For comments written without a ticked problem, the checklist problems that they seem to describe."""
     base = AuditBase.of(Site.from_folder(spark, folder), period, items=[*CHECKLISTS, COMMENT]).materialized()
     visits = materialize(suggestions.commented_visits(base), "commented-visits")
-    return suggestions.suggest_problems(visits.where("problems = 0"), suggestions.word_rules(visits), per_visit)
+    return suggestions.suggest_problems(visits.where("problems = 0"), suggestions.word_rules(visits))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caregauge.audit.base import AuditBase
 from caregauge.functions.problem_sets import for_each_problem, problem_field
 from caregauge.functions.words import content_words
-from caregauge.questionnaire import COMMENT
+from caregauge.questionnaire import COMMENT, PROBLEMS
 from caregauge.sources.storage import materialize
 
 COMMENTED_VISIT = ("visit_id", "mrn", "visit_number", "admit_ts")
@@ -14,6 +14,8 @@ COMMENTED_VISIT = ("visit_id", "mrn", "visit_number", "admit_ts")
 PRIOR_USES = 10
 # A rule needs this many ticks, this many standard errors above the usual share, and this multiple of it.
 MIN_TICKS, MIN_STANDARD_ERRORS, MIN_LIFT = 5, 3, 1.25
+# What it counts for, in log-odds, that a comment uses the very words of a problem's label.
+NAMED_WEIGHT = 4.0
 
 
 def commented_visits(base: AuditBase) -> DataFrame:
@@ -30,8 +32,8 @@ def commented_visits(base: AuditBase) -> DataFrame:
 def word_rules(visits: DataFrame) -> DataFrame:
     """Learn from the ``commented_visits`` that tick a problem which problems each word makes more likely.
 
-    A rule gives a ``word``, a problem's ``position``, its ``probability`` where the word occurs,
-    and the ``lift`` over its usual share. Routine words make nothing more likely and get no rule.
+    A rule gives a ``word``, a problem's ``position``, its ``probability`` where the word occurs, and as
+    ``weight`` the log-odds of that over its usual share. Routine words make nothing more likely and get no rule.
     """
     tallies = (F.expr("count(*) AS uses"), for_each_problem("sum({ticked})").alias("ticks"))
     examples = visits.where("problems <> 0")
@@ -46,20 +48,46 @@ def word_rules(visits: DataFrame) -> DataFrame:
         .withColumn("probability", F.expr(f"(ticked + {PRIOR_USES} * usual) / (uses + {PRIOR_USES})"))
         .where(f"ticked >= {MIN_TICKS}")
         .where(f"ticked - uses * usual >= {MIN_STANDARD_ERRORS} * sqrt(uses * usual * (1 - usual))")
-        .selectExpr("word", "position", "probability", "probability / usual AS lift")
-        .where(f"lift >= {MIN_LIFT}")
+        .where(f"probability >= {MIN_LIFT} * usual")
+        .selectExpr(
+            "word", "position", "probability", "ln(probability / usual * (1 - usual) / (1 - probability)) AS weight"
+        )
     )
 
 
-def suggest_problems(visits: DataFrame, rules: DataFrame, per_visit: int) -> DataFrame:
-    """Each visit's ``per_visit`` most likely problems by ``word_rules``, with the word that is the ``evidence``.
+def _named_problems(visits: DataFrame) -> DataFrame:
+    """A vote for each problem whose label's words are all in a comment; of two around a slash, either will do."""
+    named = []
+    for problem in PROBLEMS:
+        needed = [word.split("/") for word in problem.label.split() if word not in ("in", "of", "to", "with", "have")]
+        found = " AND ".join(f"arrays_overlap(words, array({', '.join(map(repr, choices))}))" for choices in needed)
+        named.append(f"if({found}, {problem.position}, NULL)")
+    votes = visits.selectExpr(*COMMENTED_VISIT, f"explode(array_compact(array({', '.join(named)}))) AS position")
+    return votes.withColumns({"word": problem_field("label", "position"), "weight": F.lit(NAMED_WEIGHT)})
 
-    The strongest word decides, since the words of one phrase aren't independent evidence.
+
+def suggest_problems(visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every problem for which a visit's comments hold evidence, ranked by ``score``; one row of nulls without any.
+
+    Evidence is measured against a problem's usual odds, so that a rare problem that the text describes comes
+    before common ones that merely go with it. All of it counts, each piece half as much as the next stronger,
+    since the words of a phrase aren't independent. ``probability`` is the highest of the problem's ``word_rules``.
     """
-    votes = visits.selectExpr(*COMMENTED_VISIT, "explode(words) AS word").join(materialize(rules, "word-rules"), "word")
-    strongest = F.expr("max(struct(probability, lift, word AS evidence)) AS rule")
-    rank = F.row_number().over(Window.partitionBy("visit_id").orderBy(F.desc("rule"), "position"))
-    ranked = votes.groupBy(*COMMENTED_VISIT, "position").agg(strongest).withColumn("suggestion_rank", rank)
-    problem = (problem_field(field, "position").alias(field) for field in ("label", "category"))
-    best = ranked.where(f"suggestion_rank <= {per_visit}")
-    return best.select(*COMMENTED_VISIT, "suggestion_rank", *problem, "rule.*")
+    words = visits.selectExpr(*COMMENTED_VISIT, "explode(words) AS word")
+    votes = words.join(materialize(rules, "word-rules"), "word").unionByName(
+        _named_problems(visits), allowMissingColumns=True
+    )
+    problems = votes.groupBy("visit_id", "position").agg(
+        F.expr("sort_array(collect_set((weight, word)), false) AS votes"), F.expr("max(probability) AS probability")
+    )
+    score = F.expr("aggregate(reverse(votes.weight), 0D, (weaker, weight) -> weight + weaker / 2)")
+    rank = F.row_number().over(Window.partitionBy("visit_id").orderBy(F.desc("score"), "position"))
+    suggested = problems.withColumn("score", score).select(
+        "visit_id",
+        rank.alias("suggestion_rank"),
+        *(problem_field(field, "position").alias(field) for field in ("label", "category")),
+        "score",
+        "probability",
+        F.expr("array_join(array_distinct(votes.word), ', ') AS evidence"),
+    )
+    return visits.select(*COMMENTED_VISIT).distinct().join(suggested, "visit_id", "left")

@@ -1,108 +1,114 @@
 """Finding the recurring themes of the screening comments.
 
-A comment is a sentence or two, too short for a topic model to settle on it. So themes are
-groups of words that occur together: Spark measures how each word of a bounded vocabulary
-correlates with the others, and that small matrix is split by spectral clustering (Ng, Jordan and
-Weiss, "On Spectral Clustering", 2001).
+A comment is a sentence or two, and two comments on one theme often share no word. So every word is first
+given a random direction, which is then mixed a few times with those of the words that it occurs with (Chen
+et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). The words of a theme
+end up pointing the same way, while routine phrases and names, which go with anything, fade. Comments are
+then clustered by the sum of their words. No word is left out, and the vocabulary is never collected.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer, VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.functions.words import content_words
+from caregauge.operators.joins import salted_join
 from caregauge.sources.storage import materialize
 
-VOCABULARY_SIZE = 1_000
-# A word in fewer of the comments is incidental, and one in more of them is charting routine.
-RAREST_SHARE, ROUTINE_SHARE = 0.002, 0.1
-# Words that correlate more than this are taken for parts of one phrase.
-PHRASE_CORRELATION = 0.2
 TERMS_PER_TOPIC = 10
+UNASSIGNED = -1
+# Words occur together if at most this many lie between them, which keeps a long text's cost linear.
+REACH = 12
+MIXING_STEPS = 4
+# A tie has half its strength when it was seen this often, and every word has a weak tie to itself.
+HALF_TRUST, OWN_TIE = 3, 0.05
+RESTARTS = 3
+_AXES = [f"axis_{number}" for number in range(32)]
+
+
+def _ties(texts: DataFrame, uses: DataFrame, total: int) -> DataFrame:
+    """How much of its direction each ``word`` takes from each ``other``, by how strongly they correlate."""
+    nearby = f"slice(words, greatest(place - {REACH}, 0) + 1, least(place, {REACH}) + {REACH + 1})"
+    pairs = texts.selectExpr("copies", f"inline(transform(words, (word, place) -> (word AS word, {nearby} AS nearby)))")
+    pairs = pairs.selectExpr("copies", "word", "explode(nearby) AS other").groupBy("word", "other")
+    shares = uses.groupBy("word").agg(F.expr(f"sum(copies) / {total + 1} AS p"))
+    correlation = f"(together / {total + 1} - p * q) / sqrt(p * (1 - p) * q * (1 - q))"
+    # The square root keeps the words of one stock phrase from drowning the ties between phrases.
+    strength = f"if(word = other, {OWN_TIE}, sqrt(greatest({correlation}, 0)) * together / (together + {HALF_TRUST}))"
+    ties = pairs.agg(F.expr("sum(copies) AS together")).join(shares, "word").join(shares.toDF("other", "q"), "other")
+    ties = materialize(ties.selectExpr("word", "other", "p", f"{strength} AS strength").where("strength > 0"), "ties")
+    degrees = ties.groupBy("word", "p").agg(F.expr("sum(strength) AS degree"))
+    usual = degrees.selectExpr("sum(p * degree) / sum(p)").first()[0]
+    return materialize(
+        ties.join(degrees, "word").selectExpr("word", "other", f"strength / (degree + {usual}D) AS part"), "ties"
+    )
 
 
-def _vocabulary(comments: DataFrame) -> list[str]:
-    """The words that can carry a theme, most used first. Only lower-case use counts, which keeps names out."""
-    total = comments.count()
-    used = comments.select(F.explode(content_words("comment_text", letters=r"\p{Ll}")).alias("word"))
-    counts = used.groupBy("word").count()
-    recurring = counts.where(F.col("count").between(max(RAREST_SHARE * total, 2), max(ROUTINE_SHARE * total, 10)))
-    return [row.word for row in recurring.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+def _directions(ties: DataFrame) -> DataFrame:
+    random = (f"xxhash64(word, '{axis}') / pow(2, 63) AS {axis}" for axis in _AXES)
+    directions = ties.where("word = other").selectExpr("word", *random)
+    for _ in range(MIXING_STEPS):
+        mixed = ties.join(directions.withColumnRenamed("word", "other"), "other").groupBy("word")
+        directions = mixed.agg(*(F.expr(f"sum(part * {axis}) AS {axis}") for axis in _AXES))
+    return directions
+
+
+def _assign_topics(texts: DataFrame, uses: DataFrame, topics: int) -> DataFrame:
+    """The ``topic_id`` of each ``text_id``."""
+    total = texts.agg(F.sum("copies")).first()[0]
+    one_topic = texts.selectExpr("text_id", "0 AS topic_id")
+    if not total or topics == 1:
+        return one_topic
+    worded = salted_join(uses, _directions(_ties(texts, uses, total)), ["word"], "inner", spread_by=["text_id"])
+    sums = worded.groupBy("text_id", "copies").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in _AXES))
+    vectors = VectorAssembler(inputCols=_AXES, outputCol="sum").transform(materialize(sums, "comment-directions"))
+    vectors = Normalizer(inputCol="sum", outputCol="features").transform(vectors)
+    if sum(vectors.select(Summarizer.variance(F.col("features"))).first()[0]) < 1e-12:
+        return one_topic
+    fits = (
+        KMeans(k=topics, weightCol="copies", predictionCol="topic_id", seed=seed).fit(vectors)
+        for seed in range(RESTARTS)
+    )
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors).select("text_id", "topic_id")
 
 
-def _group_words(correlations: np.ndarray, groups: int) -> list[np.ndarray]:
-    """The indexes of the words in each group. Groups come in the order of their first words."""
-    # The square root keeps the words of one stock phrase from drowning the ties between phrases.
-    affinity = np.sqrt(correlations.clip(0))
-    np.fill_diagonal(affinity, 0)
-    degrees = affinity.sum(axis=1) + affinity.sum(axis=1).mean() + 1e-9
-    places = np.linalg.eigh(affinity / np.sqrt(np.outer(degrees, degrees))).eigenvectors[:, -groups:]
-    places /= np.linalg.norm(places, axis=1, keepdims=True) + 1e-9
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.linalg.norm(places[:, None] - centres, axis=2)
-
-    centres = places[:1]
-    for _ in range(groups - 1):
-        centres = np.vstack([centres, places[distances(centres).min(axis=1).argmax()]])
-    for _ in range(30):
-        nearest = distances(centres).argmin(axis=1)
-        found = [np.flatnonzero(nearest == group) for group in dict.fromkeys(nearest)]
-        centres = np.array([places[members].mean(axis=0) for members in found])
-    return found
-
-
-def _typical_words(correlations: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """A group without the words that go with all other words about as well, and had to be put somewhere."""
-    if len(members) in (1, len(correlations)):
-        return members
-    ties = correlations.clip(max=PHRASE_CORRELATION)
-    np.fill_diagonal(ties, np.nan)
-    preference = np.nanmean(ties[members][:, members], axis=1) - np.delete(ties[members], members, axis=1).mean(axis=1)
-    return members[preference >= min(np.median(preference) / 3, preference.max())]
-
-
-def learn_topics(comments: DataFrame, topics: int) -> list[list[str]]:
-    """Up to ``topics`` themes of the ``comment_text`` column, each as its words, most used first."""
-    vocabulary = _vocabulary(comments)
-    if not vocabulary:
-        return []
-    worded = comments.select(content_words("comment_text").alias("words"))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "uses").transform(materialize(worded, "words"))
-    correlations = np.nan_to_num(Correlation.corr(vectors, "uses").first()[0].toArray())
-    groups = (_typical_words(correlations, members) for members in _group_words(correlations, topics))
-    return [[vocabulary[index] for index in members] for members in groups]
+def _top_terms(uses: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each topic's words that are both frequent in it and rare outside it."""
+    counts = uses.join(assigned, "text_id").groupBy("topic_id", "word").agg(F.expr("sum(copies) AS uses"))
+    scored = counts.selectExpr("topic_id", "word", "uses * pow(uses / sum(uses) OVER (PARTITION BY word), 3) AS score")
+    place = F.row_number().over(Window.partitionBy("topic_id").orderBy(F.desc("score"), "word"))
+    best = scored.withColumn("place", place).where(f"place <= {TERMS_PER_TOPIC}").groupBy("topic_id")
+    return best.agg(F.expr("array_join(sort_array(collect_list((place, word))).word, ', ') AS top_terms"))
 
 
 def comment_topics(comments: DataFrame, topics: int) -> DataFrame:
-    """The themes of ``screening_comments``, with one row per clinic and theme that occurs there.
+    """Up to ``topics`` themes of ``screening_comments``, with one row per clinic and theme that occurs there.
 
-    ``comments`` counts those that touch on the theme. A comment is divided among its themes by
-    its words; ``topic_share`` is the theme's part of the clinic's comments that have any, and
-    ``lift`` is that against the ``overall_share``.
+    Every comment that isn't null counts for one theme, or for the topic ``UNASSIGNED`` if it has no words.
+    ``topic_share`` is the theme's part of the clinic's ``comments``, and ``lift`` is that against the
+    ``overall_share``. A name that recurs can be among the ``top_terms``: treat them like the comments.
     """
-    written = materialize(comments.where("comment_text <> ''").select("clinic", "comment_text"), "comments")
-    themes = learn_topics(written, topics) or [[""]]
-    topic_of = ", ".join(f"'{word}', {topic}" for topic, theme in enumerate(themes) for word in theme)
-    parts = (
-        written.select("clinic", content_words("comment_text").alias("words"))
-        .selectExpr("clinic", f"array_compact(transform(words, word -> map({topic_of})[word])) AS topics")
-        .withColumn("topic_id", F.explode(F.array_distinct("topics")))
-        .withColumn("part", F.expr("1 - size(array_remove(topics, topic_id)) / size(topics)"))
+    written = comments.where("comment_text IS NOT NULL").select("clinic", content_words("comment_text").alias("words"))
+    written = materialize(
+        written.groupBy("clinic", "words").count().withColumn("text_id", F.xxhash64("words")), "comments"
     )
-    shares = parts.groupBy("clinic", "topic_id").agg(F.expr("count(*) AS comments"), F.expr("sum(part) AS mass"))
+    texts = written.where("size(words) > 0").groupBy("text_id", "words").agg(F.expr("sum(count) AS copies"))
+    uses = texts.selectExpr("text_id", "copies", "explode(words) AS word")
+    assigned = materialize(_assign_topics(texts, uses, topics), "topics")
+    counts = written.join(assigned, "text_id", "left").fillna({"topic_id": UNASSIGNED})
+    counts = counts.groupBy("clinic", "topic_id").agg(F.expr("sum(count) AS comments"))
 
     def mass(*per: str) -> Column:
-        return F.sum("mass").over(Window.partitionBy(*per))
+        return F.sum("comments").over(Window.partitionBy(*per))
 
-    names = F.lit([", ".join(theme[:TERMS_PER_TOPIC]) for theme in themes])
-    return shares.select(
+    return counts.join(_top_terms(uses, assigned), "topic_id", "left").select(
         "clinic",
         "topic_id",
-        F.get(names, "topic_id").alias("top_terms"),
+        F.expr("coalesce(top_terms, '') AS top_terms"),
         "comments",
-        (F.col("mass") / mass("clinic")).alias("topic_share"),
+        (F.col("comments") / mass("clinic")).alias("topic_share"),
         (mass("topic_id") / mass()).alias("overall_share"),
-    ).withColumn("lift", F.expr("topic_share / overall_share"))
+        (F.col("comments") / mass("clinic") * mass() / mass("topic_id")).alias("lift"),
+    )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregauge.history.coverage import PATIENT_DAY, dated
-from caregauge.models.logistic import fit_logistic, with_probability
+from caregauge.models.logistic import MAX_ITERATIONS, fit_logistic, with_probability
 from caregauge.operators.calendar import by_day
 
 FEATURES = ("clinic", "provider_name", "care_level_code", "last_screen", "unscored_share")
-# Hashing fixes the model's size however many providers there are, and gives unseen ones no weight.
-HASHED_FEATURES = 2**16
+FEATURE_SLOTS = 2**16
 SHRINKAGE = 5.0
 
 
@@ -48,9 +47,16 @@ def admission_features(summary: DataFrame, lookback_days: int) -> DataFrame:
     )
 
 
-def train(features: DataFrame) -> PipelineModel:
-    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    return fit_logistic(features.selectExpr(*FEATURES, "unscored", "1L AS weight"), encoder, "unscored", SHRINKAGE)
+def train(
+    features: DataFrame, feature_slots: int = FEATURE_SLOTS, max_iterations: int = MAX_ITERATIONS
+) -> PipelineModel:
+    """Features are hashed into ``feature_slots`` weights, which fixes the model's size.
+
+    Providers that fall into one slot share its weight, new ones included: allow several slots per provider.
+    """
+    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=feature_slots)
+    examples = features.selectExpr(*FEATURES, "unscored", "1L AS weight")
+    return fit_logistic(examples, encoder, "unscored", SHRINKAGE, max_iterations)
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:

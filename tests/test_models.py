@@ -1,6 +1,8 @@
 """The models against simple baselines, on visits that they haven't seen."""
 
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -101,7 +103,7 @@ def test_profiles_are_tighter_than_grouping_by_main_category(spark, sample):
 def test_topics_recover_planted_themes_and_their_clinics(spark):
     # Made-up comments: each clinic writes about one theme, with a word on any, a routine phrase and at times a name.
     random, themes = Random(4), ("money", "sleep", "travel")
-    vocabulary = {theme: [theme + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for theme in themes}
+    vocabulary = {theme: [theme + letter for letter in ascii_lowercase] for theme in themes}
 
     def comment(theme: str) -> str:
         words = [*random.sample(vocabulary[theme], 4), random.choice(vocabulary[random.choice(themes)])]
@@ -117,33 +119,68 @@ def test_topics_recover_planted_themes_and_their_clinics(spark):
         assert set(main.top_terms.split(", ")) <= set(vocabulary[theme])
 
 
-def test_suggestions_for_held_out_visits_beat_the_most_common_problems(spark, large_sample):
+def test_topics_lose_no_dominant_theme_rare_word_script_or_clinic(spark, tmp_path):
+    # Made-up comments. Those of clinic B have 1,500 different words, each used once.
+    rare = ["".join(letters) + "x" for letters in product(ascii_lowercase, repeat=3)]
+    written = {
+        1: ["severe pain and nausea after chemo"] * 400,
+        2: [" ".join(rare[start : start + 5]) for start in range(0, 1500, 5)],
+        4: ["WORRIED ABOUT THE RENT"] * 150 + ["睡眠 不好"] * 140,
+        5: ["42", ""] * 5,
+    }
+    records = Records()
+    for location, comments in written.items():
+        for comment in comments:
+            records.document(records.visit(location, location_id=location), comment=comment)
+    found = queries.comment_topics(spark, records.write(tmp_path)).toArrow().to_pandas().set_index("clinic")
+    assert found.groupby("clinic").comments.sum().tolist() == [400, 300, 290, 10]
+    assert found.top_terms["Clinic A"].startswith("chemo, nausea, pain, severe")
+    assert sorted(terms.split(", ")[:2] for terms in found.top_terms["Clinic C"]) == [["rent", "worried"], ["不好", "睡眠"]]
+    assert found[found.topic_id == topics.UNASSIGNED].index.tolist() == ["Clinic D"]
+
+
+def test_suggestions_hold_on_unseen_visits_and_include_what_is_described(spark, large_sample):
     base = AuditBase.of(Site.from_folder(spark, large_sample), DEFAULT_PERIOD).materialized()
-    visits = materialize(suggestions.commented_visits(base).where("problems <> 0"), "visits")
-    held_out = visits.where("month(admit_ts) > 9")
+    visits = materialize(suggestions.commented_visits(base), "visits")
+    held_out = visits.where("month(admit_ts) > 9 AND problems <> 0")
     rules = suggestions.word_rules(visits.where("month(admit_ts) <= 9"))
-    suggested = suggestions.suggest_problems(held_out, rules, per_visit=3).collect()
+    suggested = suggestions.suggest_problems(held_out, rules).where("probability IS NOT NULL").collect()
 
     sets = dict(rows_of(held_out.select("visit_id", "problems")))
     ticked = pd.DataFrame({problem.label: (pd.Series(sets) & problem.bit) > 0 for problem in PROBLEMS})
     precision = np.mean([ticked.at[row.visit_id, row.label] for row in suggested])
-    reached = sorted({row.visit_id for row in suggested})
-    assert len(reached) > 0.6 * len(ticked)
-    assert precision > ticked.loc[reached].mean().nlargest(3).mean() + 0.05
+    assert len({row.visit_id for row in suggested}) > 0.6 * len(ticked)
+    assert precision > 1.75 * ticked.mean()[[row.label for row in suggested]].mean()
     assert precision == pytest.approx(np.mean([row.probability for row in suggested]), abs=0.05)
 
+    described = {"queasiness": "nausea", "numb": "tingling in hands/feet", "faith": "spiritual/religious concerns"}
+    unticked = suggestions.suggest_problems(
+        visits.where("problems = 0"), suggestions.word_rules(visits)
+    ).dropna().collect()
+    for word, label in described.items():
+        assert label in {row.label for row in unticked if word in row.evidence}
+
 
-def test_suggestions_go_only_to_comments_without_a_problem(spark, tmp_path):
+def test_a_rare_described_problem_comes_before_common_ones_that_go_with_it(spark, tmp_path):
     records = Records()
     # Made-up comments, in which one word gives the problem away.
     for patient in range(40):
-        records.document(records.visit(patient), comment="Talked about the rent.", practical="housing")
-        records.document(records.visit(patient), comment="Talked about insomnia.", physical="sleep")
-    wanting = records.visit(1)
+        ticks = dict(physical=["fatigue", "pain"], emotional="worry", practical="housing" if patient % 4 else None)
+        records.document(records.visit(patient), comment="Talked about the rent.", **ticks)
+        for other in (["fatigue", "pain"], ["fatigue", "sleep"], ["pain"], ["eating"]):
+            records.document(
+                records.visit(patient), comment="Talked.", physical=other, emotional=["worry"] * (len(other) - 1)
+            )
+    wanting, naming, silent = records.visit(1), records.visit(2), records.visit(3)
     records.document(wanting, comment="filler " * 3000 + "Behind with the RENT.", practical="other")
-    records.document(records.visit(2), comment=["Talked about the weather.", "", None])
-    suggested = queries.comment_problem_suggestions(spark, records.write(tmp_path))
-    assert rows_of(suggested.select("visit_id", "label", "evidence")) == [(wanting["visit_id"], "housing", "rent")]
+    records.document(naming, comment="Feet keep tingling.")
+    records.document(silent, comment=["Talked about the weather.", "", None])
+    suggested = queries.comment_problem_suggestions(spark, records.write(tmp_path)).where("nvl(suggestion_rank, 1) = 1")
+    assert sorted(rows_of(suggested.select("visit_id", "label", "evidence"))) == [
+        (wanting["visit_id"], "housing", "rent"),
+        (naming["visit_id"], "tingling in hands/feet", "tingling in hands/feet"),
+        (silent["visit_id"], None, None),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -152,7 +189,7 @@ def test_suggestions_go_only_to_comments_without_a_problem(spark, tmp_path):
         (queries.unscored_visit_model, 1),
         (queries.high_score_model, 1),
         (queries.problem_profile_clusters, 1),
-        (queries.comment_topics, 0),
+        (queries.comment_topics, 1),
     ],
 )
 def test_one_visit_and_nothing_to_learn_from(spark, tmp_path, query, rows):

@@ -5,35 +5,37 @@ with the logarithm of a chain's length, and the number of edges never grows. An
 a ``node`` and its lower ``neighbour``.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from caregauge.operators.joins import ROWS_PER_SLICE, salted_join
-from caregauge.sources.storage import materialize
+from caregauge.sources.storage import held, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
-def _with_lowest(edges: DataFrame, has_hubs: bool) -> DataFrame:
+def _with_lowest(edges: DataFrame, has_hubs: bool, tables: ExitStack) -> DataFrame:
     """Add the ``lowest`` of each node and its neighbours: by a window, unless some node has too many for one task."""
     if not has_hubs:
         return edges.selectExpr("*", "least(node, min(neighbour) OVER (PARTITION BY node)) AS lowest")
-    edges = materialize(edges, "edges")
+    edges = tables.enter_context(held(edges, "edges"))
     lowest = edges.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS lowest"))
     return salted_join(edges, lowest, ["node"], "inner", spread_by=["neighbour"])
 
 
-def _large_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
+def _large_star(edges: DataFrame, has_hubs: bool, tables: ExitStack) -> DataFrame:
     """Attach each node's higher neighbours to the lowest node around it."""
-    upward = _with_lowest(_both_ways(edges), has_hubs).where("neighbour > node")
+    upward = _with_lowest(_both_ways(edges), has_hubs, tables).where("neighbour > node")
     return upward.selectExpr("neighbour AS node", "lowest AS neighbour")
 
 
-def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
+def _small_star(edges: DataFrame, has_hubs: bool, tables: ExitStack) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    downward = _with_lowest(edges, has_hubs)
+    downward = _with_lowest(edges, has_hubs, tables)
     return downward.selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour").distinct()
 
 
@@ -46,12 +48,16 @@ def _measure(edges: DataFrame) -> Row:
 def connected_components(links: DataFrame, hub_degree: int = ROWS_PER_SLICE) -> DataFrame:
     """For links between the non-null ids in two columns: each ``node`` and the lowest id connected to it, ``root``.
 
-    A root has no row of its own. Every pass is written out, so a lost executor costs one pass.
+    A root has no row of its own. Every pass is written out, so a lost executor costs one pass,
+    and is removed once the next is written.
     """
     one, other = links.columns
     edges = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS neighbour")
-    edges = materialize(edges.where("node <> neighbour").distinct(), "edges")
-    while (graph := _measure(edges)).unsettled:
-        has_hubs = graph.degree > hub_degree
-        edges = materialize(_small_star(_large_star(edges, has_hubs), has_hubs), "edges")
-    return edges.withColumnRenamed("neighbour", "root")
+    with ExitStack() as tables:
+        edges = tables.enter_context(held(edges.where("node <> neighbour").distinct(), "edges"))
+        while (graph := _measure(edges)).unsettled:
+            has_hubs = graph.degree > hub_degree
+            with tables.pop_all() as superseded:
+                edges = _small_star(_large_star(edges, has_hubs, superseded), has_hubs, superseded)
+                edges = tables.enter_context(held(edges, "edges"))
+        return materialize(edges.withColumnRenamed("neighbour", "root"), "roots")

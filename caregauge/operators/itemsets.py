@@ -1,13 +1,12 @@
 """Frequent itemsets over bit sets, by size (Agrawal and Srikant's Apriori, 1994).
 
-Each task counts all candidates in its own rows, so the work divides evenly and memory doesn't
-grow with the rows. FP-growth would instead gather all rows of a frequent item in one task's tree.
+Candidates are made in a table, and counted in tiles: a block of them against a block of the different
+baskets. So the work divides evenly, and no task's memory grows with either. FP-growth would instead
+gather all rows of a frequent item in one task's tree.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,53 +15,56 @@ from pyspark.sql import functions as F
 
 from caregauge.sources.storage import materialize
 
-# Bounds what is sent to the tasks. Several sizes share a pass if they fit, and a large size takes several.
-CANDIDATES_PER_PASS = 20_000
+BASKETS_PER_BLOCK = 50_000
+CANDIDATES_PER_BLOCK = 5_000
 
 
-def _count(baskets: DataFrame, candidates: Sequence[int], items: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, blocks: int, name: str) -> DataFrame:
+    block = F.pmod(F.xxhash64(rows.columns[0]), F.lit(blocks)).alias(f"{name}_block")
+    return rows.groupBy(block).agg(F.collect_list(F.struct("*")).alias(name))
+
+
+def _count(baskets: DataFrame, basket_blocks: int, candidates: DataFrame, candidate_blocks: int) -> DataFrame:
     """Each ``itemset`` among the candidates that occurs, with its number of ``baskets``."""
-    itemsets = np.array(candidates)
-    listed = [[item for item in range(items) if itemset >> item & 1] for itemset in candidates]
-    widest = max(map(len, listed))
-    members = np.array([own + own[:1] * (widest - len(own)) for own in listed], np.int8)
 
-    def count_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(members), np.int64)
+    def count_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # One bitmap of baskets per item; the baskets of an itemset are the AND of its items' bitmaps.
-            sets = np.pad(batch.column(0).to_numpy(), (0, -batch.num_rows % 64))
-            bitmaps = np.packbits((sets >> np.arange(items)[:, None]) & 1, axis=1).view(np.uint64)
-            for start in range(0, len(members), 256):
-                shared = np.bitwise_and.reduce(bitmaps[members[start : start + 256]], axis=1)
-                counts[start : start + 256] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-        yield pa.record_batch({"itemset": itemsets[counts > 0], "baskets": counts[counts > 0]})
-
-    partial = baskets.mapInArrow(count_in_partition, "itemset bigint, baskets bigint")
+            for some_baskets, some_candidates in zip(batch["baskets"], batch["candidates"]):
+                sets, weights = (field.to_numpy() for field in some_baskets.values.flatten())
+                itemsets = some_candidates.values.field(0).to_numpy()
+                counts = np.array([weights[sets & itemset == itemset].sum() for itemset in itemsets])
+                yield pa.record_batch({"itemset": itemsets[counts > 0], "baskets": counts[counts > 0]})
+
+    def for_each(blocks: DataFrame, other: str, count: int) -> DataFrame:
+        return blocks.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}))"))
+
+    tile = ["baskets_block", "candidates_block"]
+    candidates = for_each(_in_blocks(candidates, candidate_blocks, "candidates"), "baskets_block", basket_blocks)
+    tiles = for_each(baskets, "candidates_block", candidate_blocks).repartition(basket_blocks * candidate_blocks, *tile)
+    partial = tiles.join(candidates.hint("shuffle_hash"), tile).mapInArrow(
+        count_in_tiles, "itemset bigint, baskets bigint"
+    )
     return partial.groupBy("itemset").agg(F.expr("sum(baskets) AS baskets"))
 
 
-def _one_larger(itemsets: Sequence[int], items: int) -> list[int]:
+def _one_larger(itemsets: DataFrame, items: int) -> DataFrame:
     """The sets with one more item, all of whose subsets of this size are among ``itemsets``."""
-    subsets = Counter(itemset | 1 << item for itemset in itemsets for item in range(items) if not itemset >> item & 1)
-    return [itemset for itemset, found in subsets.items() if found == itemset.bit_count()]
+    extended = itemsets.withColumn("item", F.expr(f"explode(sequence(0, {items - 1}))")).where(
+        "getbit(itemset, item) = 0"
+    )
+    subsets = extended.groupBy(F.expr("itemset | shiftleft(1L, item) AS itemset")).count()
+    return subsets.where("count = bit_count(itemset)").select("itemset")
 
 
 def frequent_itemsets(baskets: DataFrame, items: int, at_least: int) -> DataFrame:
     """Every ``itemset`` of the lowest ``items`` bits that ``at_least`` baskets contain, with their number.
 
-    ``baskets`` has one non-null bigint column, and is read once per pass: give it a materialized one.
+    ``baskets`` has a non-null set and the number of baskets that it stands for. It is read twice.
     """
-    found = []
-    largest = _one_larger([0], items)
-    while largest:
-        candidates = list(largest)
-        while (ahead := _one_larger(largest, items)) and len(candidates) + len(ahead) <= CANDIDATES_PER_PASS:
-            candidates += ahead
-            largest = ahead
-        passes = (_count(baskets, some, items) for some in batched(candidates, CANDIDATES_PER_PASS))
-        frequent = [materialize(counted.where(f"baskets >= {at_least}"), "itemsets") for counted in passes]
-        found += frequent
-        frontier = reduce(DataFrame.union, frequent).where(f"bit_count(itemset) = {largest[0].bit_count()}")
-        largest = _one_larger([row.itemset for row in frontier.collect()], items) if ahead else []
+    basket_blocks = baskets.count() // BASKETS_PER_BLOCK + 1
+    blocks = materialize(_in_blocks(baskets, basket_blocks, "baskets"), "baskets")
+    found, frequent = [], baskets.sparkSession.range(1).toDF("itemset")
+    while count := (candidates := _one_larger(frequent, items)).count():
+        counted = _count(blocks, basket_blocks, candidates, count // CANDIDATES_PER_BLOCK + 1)
+        found.append(frequent := materialize(counted.where(f"baskets >= {at_least}"), "itemsets"))
     return reduce(DataFrame.union, found)

@@ -96,8 +96,8 @@ def top_problems_by_band(summary: DataFrame, top: int) -> DataFrame:
 
 def frequent_problem_sets(visits: DataFrame, min_visits: int, min_percent: int) -> DataFrame:
     """Every set of problems that is ticked at ``min_visits`` and at ``min_percent`` of the ``problem_visits``."""
-    sets = materialize(visits.select("problems"), "problem-sets")
-    base = sets.count()
+    sets = materialize(visits.groupBy("problems").count(), "problem-sets")
+    base = sets.agg(F.sum("count")).first()[0] or 0
     needed = max(min_visits, math.ceil(Fraction(base * min_percent, 100)))
     labels = F.sort_array(F.transform(positions("itemset"), lambda position: problem_field("label", position)))
     return frequent_itemsets(sets, len(PROBLEMS), needed).select(

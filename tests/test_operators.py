@@ -151,11 +151,20 @@ def test_components_of_long_chains_stars_and_rings(spark, hub_degree):
     assert_same_rows(rows_of(connected_components(frame(spark, "a bigint, b bigint", links), hub_degree)), expected)
 
 
-def test_frequent_itemsets_in_several_passes_per_level(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 25)
+def test_frequent_itemsets_in_several_tiles_per_level(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_BLOCK", 25)
+    monkeypatch.setattr(itemsets, "BASKETS_PER_BLOCK", 50)
     random, used = Random(6), [0, 1, 7, 8, 31, 32, 39]
     baskets = [sorted(random.sample(used, random.randrange(7))) for _ in range(333)]
     counts = Counter(subset for basket in baskets for size in range(1, 8) for subset in combinations(basket, size))
     sets = frame(spark, "basket bigint", [(sum(1 << item for item in basket),) for basket in baskets])
     expected = [(sum(1 << item for item in subset), count) for subset, count in counts.items() if count >= 30]
-    assert_same_rows(rows_of(itemsets.frequent_itemsets(sets, 40, 30)), expected)
+    assert_same_rows(rows_of(itemsets.frequent_itemsets(sets.groupBy("basket").count(), 40, 30)), expected)
+
+
+def test_all_subsets_of_sixteen_items_that_three_percent_of_baskets_share(spark):
+    shared = sum(1 << item for item in range(8, 40, 2))
+    baskets = frame(spark, "basket bigint, copies bigint", [(shared, 30), (1, 951), (2, 19)])
+    found = dict(rows_of(itemsets.frequent_itemsets(baskets, 40, 20)))
+    assert found.pop(1) == 951 and len(found) == 65_535
+    assert all(itemset & shared == itemset and count == 30 for itemset, count in found.items())

@@ -4,7 +4,7 @@ from functools import partial
 
 from caregauge.session import concurrently
 from caregauge.sources.schemas import TABLES
-from caregauge.sources.tables import Site
+from caregauge.sources.tables import POLICY_TABLE, Site
 
 
 def load_into_catalog(site: Site, database: str, buckets: int) -> Site:
@@ -25,4 +25,6 @@ def load_into_catalog(site: Site, database: str, buckets: int) -> Site:
     site.open(*TABLES)
     site.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     concurrently(site.spark, [partial(copy, name) for name in TABLES])
-    return Site.from_catalog(site.spark, database, site.policy)
+    policy = site.spark.sql("SELECT ? AS policy", [site.policy.to_json()])
+    policy.write.format("parquet").saveAsTable(f"{database}.{POLICY_TABLE}")
+    return Site.from_catalog(site.spark, database)

@@ -4,6 +4,7 @@ They go through Hadoop, so a path may name any store that the cluster can reach.
 """
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,12 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"{folder} holds other files than an earlier result and is left as it is")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as file:
+        file.write(text.encode())
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Length of a file in bytes."""
     system, location = _resolve(spark, path)

@@ -15,7 +15,7 @@ from caregauge.sources.schemas import TABLES
 
 # Lookup tables up to this size on disk are broadcast.
 BROADCAST_BYTES = 4 * 1024 * 1024
-POLICY_FILE = "policy.json"
+POLICY_FILE, POLICY_TABLE = "policy.json", "audit_policy"
 
 
 class SourceError(ValueError):
@@ -59,14 +59,21 @@ class Site:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, policy: Policy | None = None) -> "Site":
-        """Tables stored as ``<folder>/<table>.parquet``, by default with the ``policy.json`` beside them, if any."""
+        """Tables stored as ``<folder>/<table>.parquet``, by default with the ``policy.json`` beside them, if any.
+
+        ``catalog:<database>`` stands for the tables of that database instead.
+        """
+        if folder.startswith("catalog:"):
+            return cls.from_catalog(spark, folder.removeprefix("catalog:"), policy)
         policy = policy or _stored_policy(spark, folder)
         return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)), policy)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str, policy: Policy = Policy()) -> "Site":
-        """Tables registered as ``<database>.<table>``."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"), policy)
+    def from_catalog(cls, spark: SparkSession, database: str, policy: Policy | None = None) -> "Site":
+        """Tables registered as ``<database>.<table>``, by default with the policy that was loaded with them, if any."""
+        if policy is None and spark.catalog.tableExists(f"{database}.{POLICY_TABLE}"):
+            policy = Policy.from_json(spark.table(f"{database}.{POLICY_TABLE}").first()[0])
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"), policy or Policy())
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

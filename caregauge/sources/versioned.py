@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caregauge.operators.joins import keys_of
+from caregauge.operators.joins import keys_of, prefiltered
 from caregauge.sources import files
 from caregauge.sources.storage import held, write_table
 
@@ -41,16 +41,17 @@ class VersionedTable:
                     break
         return layers
 
-    def _load(self, layers: Sequence[str]) -> DataFrame:
+    def _load(self, layers: Sequence[str], near: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _version bigint")
-        return reader.parquet(*(f"{self.folder}/{name}" for name in layers))
+        rows = reader.parquet(*(f"{self.folder}/{name}" for name in layers))
+        return rows if near is None else prefiltered(rows, near, *near.columns)
 
-    def _merge(self, layers: Sequence[str]) -> DataFrame:
+    def _merge(self, layers: Sequence[str], near: DataFrame | None = None) -> DataFrame:
         if not layers:
             return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
-        rows = self._load(layers[:1])
+        rows = self._load(layers[:1], near)
         if len(layers) > 1:
-            changes = self._load(layers[1:])
+            changes = self._load(layers[1:], near)
             unchanged = rows.join(keys_of(changes, *self.keys), self.keys, "left_anti")
             if len(layers) > 2:
                 newest = F.max("_version").over(Window.partitionBy(*self.keys))
@@ -63,9 +64,13 @@ class VersionedTable:
         layers = self._layers()
         return int(layers[-1].partition("-")[0]) if layers else None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that held before version ``before``."""
-        return self._merge(self._layers(before))
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that held before version ``before``.
+
+        With ``near``, whose columns must never change for a key, most rows that match none of its rows
+        are dropped at the scan, so that looking up a few keys doesn't shuffle the table.
+        """
+        return self._merge(self._layers(before), near)
 
     def commit(self, changes: DataFrame, version: int) -> DataFrame:
         """Store ``changes`` as ``version`` and return them as stored. They are computed once.
@@ -82,15 +87,21 @@ class VersionedTable:
             write_table(self._merge(layers), f"{self.folder}/{version:010}-snapshot")
         return self._merge([name])
 
-    def combine(self, rows: DataFrame, version: int, unite: Callable[[DataFrame], DataFrame]) -> None:
-        """Commit what ``unite`` makes of ``rows`` together with the rows that their keys held before."""
-        layers = self._layers(before=version)
-        if not layers:
-            self.commit(unite(rows), version)
-            return
+    def combine(self, rows: DataFrame, version: int, unite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Commit and return what ``unite`` makes of ``rows`` together with the rows that their keys held before."""
+        if not self._layers(before=version):
+            return self.commit(unite(rows), version)
         with held(rows, "arrived") as arrived:
-            stored = self._merge(layers).join(arrived, self.keys, "left_semi").select(*arrived.columns)
-            self.commit(unite(arrived.union(stored)), version)
+            stored = self.read(version, near=arrived.select(*self.keys)).join(arrived, self.keys, "left_semi")
+            return self.commit(unite(arrived.union(stored.select(*arrived.columns))), version)
+
+    def add_new(self, rows: DataFrame, version: int) -> DataFrame:
+        """Commit and return the different ones of ``rows`` whose keys no earlier version has."""
+        if not self._layers(before=version):
+            return self.commit(rows.distinct(), version)
+        with held(rows.distinct(), "arrived") as arrived:
+            known = self.read(version, near=arrived.select(*self.keys))
+            return self.commit(arrived.join(known, self.keys, "left_anti"), version)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer needs, for a retention job to remove."""

@@ -1,6 +1,6 @@
 """Tables kept current as picked values arrive."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from caregauge.audit.answers import ENTRY_TABLES, clinic_records, item_entries
 from caregauge.functions.scores import on_scale
 from caregauge.functions.text import as_number
 from caregauge.operators.calendar import merge_spans
-from caregauge.questionnaire import ITEMS_BY_NAME, SCORE, SEVERE
-from caregauge.sources.storage import materialize
+from caregauge.operators.joins import prefiltered
+from caregauge.questionnaire import ITEMS_BY_NAME, SCALE, SCORE, SEVERE
+from caregauge.sources import files
+from caregauge.sources.storage import materialize, write_table
 from caregauge.sources.tables import Site
 from caregauge.streaming.feed import Feed
 
@@ -31,44 +33,52 @@ def _visit_entries(site: Site, items: Collection[str]) -> DataFrame:
     return record_entries(site, items).join(visits, ["visit_id", "patient_id"])
 
 
-def _arriving_scores(feed: Feed) -> DataFrame:
-    """The patient_id, created_ts and ``score`` of each arriving value that is a valid score."""
+def with_entries(values: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join a batch of values to the stored ``entries``, of which little more than the batch's own are shuffled."""
+    return values.join(prefiltered(entries, values, "entry_id"), ENTRY_KEY)
+
+
+def _run_on_scores(feed: Feed, store: Callable[[DataFrame, int], object], lowest: int = SCALE.low) -> None:
+    """Hand ``store`` the patient_id, created_ts and ``score`` of each batch's valid scores from ``lowest`` up."""
     entries = materialize(_visit_entries(feed.site, [SCORE]).select(*ENTRY_KEY), "score-entries")
     values = feed.arriving("list_values").select(*ENTRY_KEY, "created_ts", as_number("value").alias("score"))
-    valid = values.where(on_scale(F.col("score"))).where("created_ts IS NOT NULL")
-    return valid.join(entries, ENTRY_KEY).drop("entry_id")
+    valid = values.where(on_scale(F.col("score"))).where(f"created_ts IS NOT NULL AND score >= {lowest}")
+    feed.run(valid, lambda rows, batch: store(with_entries(rows, entries).drop("entry_id"), batch))
 
 
 def keep_answers(feed: Feed) -> DataFrame:
-    """Append each arriving answer on a clinic record to a long table. The stream needs no state."""
+    """Append each arriving answer on a clinic record to a long table, with a folder per batch."""
     entries = materialize(_visit_entries(feed.site, ITEMS_BY_NAME), "entries")
-    answers = (
-        feed.arriving("list_values")
-        .join(entries, ENTRY_KEY)
-        .select("visit_id", "patient_id", "admit_ts", "document_id", "entry_id", "item", "value", "created_ts")
+    values, table = feed.arriving("list_values"), f"{feed.output}/answers"
+    columns = ["visit_id", "patient_id", "admit_ts", "document_id", "entry_id", "item", "value", "created_ts"]
+    feed.run(
+        values, lambda rows, batch: write_table(with_entries(rows, entries).select(*columns), f"{table}/batch={batch}")
     )
-    table = f"{feed.output}/answers"
-    feed.run(answers.writeStream.format("parquet").option("path", table))
-    return feed.site.spark.read.schema(answers.schema).parquet(table)
+    spark = feed.site.spark
+    batches = (f"{table}/{name}" for name in files.subfolders(spark, table))
+    reader = spark.read.schema(values.join(entries, ENTRY_KEY).select(*columns).schema)
+    return reader.parquet(*(batch for batch in batches if files.is_finished(spark, batch)))
 
 
 def keep_latest_scores(feed: Feed) -> DataFrame:
     """Keep each patient's latest and highest score. Both are maxima, so repeats and order don't matter."""
     schema = "patient_id bigint, latest_ts timestamp_ntz, latest_score int, valid_until date, highest_score int"
     table = feed.table("latest_scores", schema, ["patient_id"])
-    latest = (
-        _arriving_scores(feed)
-        .groupBy("patient_id")
-        .agg(F.expr("max(struct(created_ts, score)) AS latest"), F.expr("max(score) AS highest_score"))
-        .selectExpr(
-            "patient_id",
-            "latest.created_ts AS latest_ts",
-            "latest.score AS latest_score",
-            f"date_add(to_date(latest.created_ts), {feed.site.policy.lookback_days}) AS valid_until",
-            "highest_score",
+
+    def unite(rows: DataFrame) -> DataFrame:
+        maxima = F.expr("max(struct(latest_ts, latest_score)) AS latest"), F.expr("max(highest_score) AS highest_score")
+        valid_until = f"date_add(to_date(latest.latest_ts), {feed.site.policy.lookback_days}) AS valid_until"
+        return rows.groupBy("patient_id").agg(*maxima).selectExpr(
+            "patient_id", "latest.*", valid_until, "highest_score"
         )
-    )
-    feed.run_batches(latest, table.commit)
+
+    def store(scores: DataFrame, batch: int) -> None:
+        rows = scores.selectExpr(
+            "patient_id", "created_ts AS latest_ts", "score AS latest_score", "score AS highest_score"
+        )
+        table.combine(unite(rows), batch, unite)
+
+    _run_on_scores(feed, store)
     return table.read()
 
 
@@ -96,5 +106,5 @@ def keep_high_score_alerts(feed: Feed) -> DataFrame:
         )
         table.combine(daily.drop("day"), batch, unite)
 
-    feed.run_batches(_arriving_scores(feed).where(f"score >= {SEVERE.low}"), store)
+    _run_on_scores(feed, store, lowest=SEVERE.low)
     return table.read().drop("last_high_ts")

@@ -1,36 +1,28 @@
 """Reading source tables as they grow, and keeping a stream's results in stored tables.
 
 No stream here has a watermark: charting can be months late, and no row may be dropped for it.
-Each batch is committed to its tables under the batch's own number, so a batch that is repeated
-after a stop replaces itself.
+What a stream must remember therefore grows for good, and is kept in stored tables and not in the
+executors' memory. Each batch is committed to its tables under the batch's own number, so a batch
+that is repeated after a stop replaces itself.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from caregauge.session import is_local, setting
 from caregauge.sources import files
 from caregauge.sources.schemas import TABLES, ddl
 from caregauge.sources.tables import Site, table_path
 from caregauge.sources.versioned import VersionedTable
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes in files. It catches up and ends or, with ``every`` such as "1 minute", keeps polling.
-
-    ``state_partitions`` is fixed by the first run. It defaults to the session's shuffle partitions,
-    which on a single machine are held to its cores, as each one writes files in every batch.
-    """
+    """How a stream takes in files. It catches up and ends or, with ``every`` such as "1 minute", keeps polling."""
 
     files_per_batch: int | None = None
     every: str | None = None
-    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -63,25 +55,12 @@ class Feed:
     def table(self, name: str, schema: str, keys: Sequence[str]) -> VersionedTable:
         return VersionedTable(self.site.spark, f"{self.output}/{name}", schema, keys)
 
-    def _state_partitions(self) -> int:
-        spark = self.site.spark
-        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        if is_local(spark):
-            usual = min(usual, spark.sparkContext.defaultParallelism)
-        return self.pace.state_partitions or usual
-
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run a stream until it has caught up or, if it polls, until it is stopped."""
-        every = self.pace.every
+    def run(self, arriving: DataFrame, store: Callable[[DataFrame, int], object]) -> None:
+        """Hand each batch to ``store`` with its number, until the stream has caught up or, if it polls, is stopped."""
+        writer, every = arriving.writeStream.foreachBatch(store), self.pace.every
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # A stream copies the session's settings as it starts.
-        with setting(self.site.spark, SHUFFLE_PARTITIONS, self._state_partitions()):
-            query = writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
+        query = writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def run_batches(self, changes: DataFrame, store: Callable[[DataFrame, int], object]) -> None:
-        """Hand each batch of new or changed rows to ``store``, with its number."""
-        self.run(changes.writeStream.outputMode("update").foreachBatch(store))

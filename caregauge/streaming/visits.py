@@ -16,7 +16,7 @@ def _arriving_visits(feed: Feed) -> DataFrame:
 def keep_daily_visits(feed: Feed) -> DataFrame:
     """Keep the number of eligible visits and of patients per clinic and day.
 
-    A stream can't count distinct values. So each row announces its visit and its patient, the
+    Counts of different values don't add up. So each row announces its visit and its patient, the
     announcements made before are dropped, and the others are counted.
     """
     day = ["location_id", "admit_date"]
@@ -26,52 +26,60 @@ def keep_daily_visits(feed: Feed) -> DataFrame:
         "to_date(admit_ts) AS admit_date",
         "stack(2, true, visit_id, false, patient_id) AS (is_visit, id)",
     )
-    counts = (
-        announced.where("id IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(*day)
-        .agg(F.expr("count_if(is_visit) AS visit_count"), F.expr("count_if(NOT is_visit) AS patients"))
-    )
-    feed.run_batches(counts, table.commit)
+    seen = feed.table("seen", "location_id bigint, admit_date date, is_visit boolean, id bigint", announced.columns)
+
+    def unite(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*day).agg(F.expr("sum(visit_count) AS visit_count"), F.expr("sum(patients) AS patients"))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        new = seen.add_new(rows, batch).selectExpr(
+            *day, "int(is_visit) AS visit_count", "int(NOT is_visit) AS patients"
+        )
+        table.combine(unite(new), batch, unite)
+
+    feed.run(announced.where("id IS NOT NULL"), store)
     return table.read()
 
 
 def keep_visit_documentation(feed: Feed) -> DataFrame:
     """Keep for each eligible visit whether its clinic record came on time, late or not at all.
 
-    The two streams meet in one aggregation per visit. Unlike an outer join of streams, it needs
-    no time limit, and it holds one small row per visit.
+    The two streams meet in a stored tally per visit and patient. Unlike an outer join of streams,
+    it needs no time limit: a record waits there for its visit as long as it takes.
     """
-    schema = (
-        "visit_id bigint, location_id bigint, admit_ts timestamp_ntz, "
-        "record_count bigint, first_record_ts timestamp_ntz, status string"
-    )
-    table = feed.table("documentation", schema, ["visit_id"])
+    facts = "location_id bigint, admit_ts timestamp_ntz, record_count bigint, first_record_ts timestamp_ntz"
+    table = feed.table("documentation", f"visit_id bigint, {facts}, status string", ["visit_id"])
+    tallies = feed.table("tallies", f"visit_id bigint, patient_id bigint, {facts}", ["visit_id"])
     visits = _arriving_visits(feed).select("visit_id", "patient_id", "location_id", "admit_ts")
     records = (
         clinic_records(feed.site, feed.arriving("clinical_documents"))
         .where("visit_id IS NOT NULL AND patient_id IS NOT NULL")
-        .select("visit_id", "patient_id", "document_id", "created_ts")
-        .dropDuplicates(["document_id"])
+        .selectExpr("document_id", "visit_id", "patient_id", "created_ts AS first_record_ts")
     )
+    seen = feed.table("seen", records.schema.toDDL(), ["document_id"])
     status = """CASE
         WHEN record_count = 0 THEN 'missing'
         WHEN first_record_ts <= cast(date_add(to_date(admit_ts), 1) AS timestamp_ntz) THEN 'on_time'
         ELSE 'late'
     END AS status"""
-    documented = (
-        visits.unionByName(records, allowMissingColumns=True)
-        .groupBy("visit_id", "patient_id")
-        .agg(
+
+    def unite(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("visit_id", "patient_id").agg(
             F.expr("max(location_id) AS location_id"),
             F.expr("max(admit_ts) AS admit_ts"),
-            F.expr("count(document_id) AS record_count"),
-            F.expr("min(created_ts) AS first_record_ts"),
+            F.expr("coalesce(sum(record_count), 0) AS record_count"),
+            F.expr("min(first_record_ts) AS first_record_ts"),
         )
-        .where("admit_ts IS NOT NULL")
-        .selectExpr("* EXCEPT (patient_id)", status)
-    )
-    feed.run_batches(documented, table.commit)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        new = seen.add_new(rows.where("document_id IS NOT NULL").select(*records.columns), batch)
+        news = rows.where("document_id IS NULL").unionByName(
+            new.selectExpr("*", "1L AS record_count"), allowMissingColumns=True
+        )
+        changed = tallies.combine(unite(news), batch, unite).where("admit_ts IS NOT NULL")
+        table.commit(changed.selectExpr("* EXCEPT (patient_id)", status), batch)
+
+    feed.run(visits.unionByName(records, allowMissingColumns=True), store)
     return table.read()
 
 
@@ -83,6 +91,7 @@ def keep_care_episodes(feed: Feed) -> DataFrame:
     """
     schema = "patient_id bigint, first_admit_ts timestamp_ntz, last_admit_ts timestamp_ntz, visit_count bigint"
     table = feed.table("episodes", schema, ["patient_id"])
+    seen = feed.table("seen", "visit_id bigint, patient_id bigint, admit_ts timestamp_ntz", ["visit_id"])
     longest_pause = f"INTERVAL {feed.site.policy.lookback_days} DAY"
 
     def unite(spans: DataFrame) -> DataFrame:
@@ -90,7 +99,8 @@ def keep_care_episodes(feed: Feed) -> DataFrame:
         return merge_spans(spans, "patient_id", "first_admit_ts", "last_admit_ts", longest_pause, total)
 
     def store(visits: DataFrame, batch: int) -> None:
-        daily = visits.groupBy("patient_id", F.expr("to_date(admit_ts) AS day")).agg(
+        new = seen.add_new(visits, batch)
+        daily = new.groupBy("patient_id", F.expr("to_date(admit_ts) AS day")).agg(
             F.expr("min(admit_ts) AS first_admit_ts"),
             F.expr("max(admit_ts) AS last_admit_ts"),
             F.expr("count(*) AS visit_count"),
@@ -98,5 +108,5 @@ def keep_care_episodes(feed: Feed) -> DataFrame:
         table.combine(daily.drop("day"), batch, unite)
 
     visits = _arriving_visits(feed).where("patient_id IS NOT NULL").select("visit_id", "patient_id", "admit_ts")
-    feed.run_batches(visits.dropDuplicates(["visit_id"]), store)
+    feed.run(visits, store)
     return table.read()

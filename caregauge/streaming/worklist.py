@@ -5,34 +5,43 @@ from pyspark.sql import functions as F
 
 from caregauge.functions.dates import first_window_date, last_window_date
 from caregauge.functions.scores import answer_number
-from caregauge.history.summary import VISIT_IDS, can_decide_outcome, outcome_aggregates, patient_visits
+from caregauge.history.summary import VISIT_IDS, can_decide_outcome, patient_visits
 from caregauge.operators.calendar import merge_spans
 from caregauge.operators.joins import salted_join
-from caregauge.questionnaire import NUMERIC_ITEMS
+from caregauge.questionnaire import ATTESTED, DECLINED, NUMERIC_ITEMS, SCALE, SCORE
 from caregauge.sources.schemas import ddl
-from caregauge.sources.storage import held, materialize
+from caregauge.sources.storage import materialize
 from caregauge.sources.versioned import REMOVED
-from caregauge.streaming.answers import ENTRY_KEY, record_entries
+from caregauge.streaming.answers import ENTRY_KEY, record_entries, with_entries
 from caregauge.streaming.feed import Feed
 
 _DETAILS = {"location_id": "bigint", "provider_name": "string", "admit_ts": "timestamp_ntz"}
 _LISTED = {"visit_id": "bigint", "patient_id": "bigint", **_DETAILS}
+_OUTCOME = {"score": "int", "attested": "int", "declined": "int"}
 
 
-def _changed_visits(feed: Feed) -> DataFrame:
-    """A stream of each visit's details and outcome, sent again whenever a row for it arrives.
-
-    Answers that come before their visit wait in the aggregation's state.
-    """
-    entries = materialize(record_entries(feed.site, NUMERIC_ITEMS).drop("document_id"), "entries")
-    answers = feed.arriving("list_values").where(can_decide_outcome()).join(entries, ENTRY_KEY)
+def _arrivals(feed: Feed) -> DataFrame:
+    """One stream of the visits, and of the values that can decide an outcome; only those have an entry_id."""
+    values = feed.arriving("list_values").where(can_decide_outcome()).where("entry_id IS NOT NULL").drop("created_ts")
     visits = patient_visits(feed.site, feed.arriving("visits")).select(*_LISTED)
-    return (
-        visits.unionByName(answers.withColumn("number", answer_number()), allowMissingColumns=True)
-        .groupBy(*VISIT_IDS)
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in _DETAILS), *outcome_aggregates())
-        .where("admit_ts IS NOT NULL")
+    return visits.unionByName(values, allowMissingColumns=True)
+
+
+def _facts(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+    """What a batch says about each visit. Every fact is a maximum, so repeats and order don't matter."""
+    answers = with_entries(arrivals.where("entry_id IS NOT NULL").select(*ENTRY_KEY, "value"), entries)
+    answers = answers.withColumn("number", answer_number()).selectExpr(
+        *VISIT_IDS,
+        f"if(item = '{SCORE}' AND number BETWEEN {SCALE.low} AND {SCALE.high}, number, NULL) AS score",
+        f"if(item = '{ATTESTED}', number, NULL) AS attested",
+        f"if(item = '{DECLINED}' AND number = 1, number, NULL) AS declined",
     )
+    visits = arrivals.where("entry_id IS NULL").select(*_LISTED)
+    return _unite_facts(visits.unionByName(answers, allowMissingColumns=True))
+
+
+def _unite_facts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*VISIT_IDS).agg(*(F.max(name).alias(name) for name in _DETAILS | _OUTCOME))
 
 
 def _covered_dates(visits: DataFrame, lookback_days: int) -> DataFrame:
@@ -57,23 +66,26 @@ def _judge(visits: DataFrame, coverage: DataFrame) -> DataFrame:
 def keep_missed_screens(feed: Feed) -> DataFrame:
     """Keep the visits that are neither attested nor declined and have no score in their lookback window.
 
-    A second table holds the stretches of dates that each patient's scores cover, a few per
-    year. A batch judges the visits that changed and the listed visits of the patients with a new score.
+    One more table holds what is known of each visit, where answers wait that come before their visit,
+    and another the stretches of dates that each patient's scores cover, a few per year. A batch judges
+    the visits that changed and the listed visits of the patients with a new score.
     """
+    entries = materialize(record_entries(feed.site, NUMERIC_ITEMS).drop("document_id"), "entries")
+    facts = feed.table("facts", ddl(_LISTED | _OUTCOME), ["visit_id"])
     worklist = feed.table("worklist", ddl(_LISTED), ["visit_id"])
     coverage = feed.table("coverage", "patient_id bigint, first_date date, last_date date", ["patient_id"])
 
-    def store(batch_rows: DataFrame, batch: int) -> None:
-        with held(batch_rows, "changed-visits") as changed:
-            newly_covered = _covered_dates(changed, feed.site.policy.lookback_days)
-            coverage.combine(newly_covered.distinct(), batch, _unite_dates)
+    def store(arrivals: DataFrame, batch: int) -> None:
+        changed = facts.combine(_facts(arrivals, entries), batch, _unite_facts).where("admit_ts IS NOT NULL")
+        newly_covered = _covered_dates(changed, feed.site.policy.lookback_days)
+        coverage.combine(newly_covered.distinct(), batch, _unite_dates)
 
-            listed = worklist.read(before=batch).join(changed, "visit_id", "left_anti")
-            rescored = newly_covered.select("patient_id").distinct()
-            reopened = salted_join(listed, rescored, ["patient_id"], "left_semi", spread_by=["visit_id"])
-            visits = changed.selectExpr(*_LISTED, "attested = 1 OR declined = 1 AS excused")
-            visits = visits.unionByName(reopened.withColumn("excused", F.lit(False)))
-            worklist.commit(_judge(visits, coverage.read()), batch)
+        rescored = newly_covered.select("patient_id").distinct()
+        listed = worklist.read(before=batch, near=rescored).join(changed, "visit_id", "left_anti")
+        reopened = salted_join(listed, rescored, ["patient_id"], "left_semi", spread_by=["visit_id"])
+        visits = changed.selectExpr(*_LISTED, "attested = 1 OR declined = 1 AS excused")
+        visits = visits.unionByName(reopened.withColumn("excused", F.lit(False)))
+        worklist.commit(_judge(visits, coverage.read(near=changed.select("patient_id"))), batch)
 
-    feed.run_batches(_changed_visits(feed), store)
+    feed.run(_arrivals(feed), store)
     return worklist.read()

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from caregauge.audit.cohort import VISIT_ARCHIVE
 from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.text import text_equals
-from caregauge.operators.joins import keys_of
+from caregauge.operators.joins import keys_of, prefiltered
 from caregauge.questionnaire import CHECKLISTS, COMMENT, ITEMS_BY_CHART, SCORE
+from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
 
 ENTRY_TABLES = ("observation_entries", "observation_items")
@@ -46,11 +47,20 @@ def clinic_records(site: Site, documents: DataFrame | None = None) -> DataFrame:
     return rows.where(text_equals("document_name", site.policy.clinic_record))
 
 
-def focus_on(site: Site, visits: DataFrame) -> Site:
-    """The site with only the entries of ``visits``. Pays off when these are a small part of all visits."""
-    documents = site["clinical_documents"].join(keys_of(visits, "visit_id"), "visit_id", "left_semi")
-    entries = site["observation_entries"].join(keys_of(documents, "document_id"), "document_id", "left_semi")
-    return site.with_tables(observation_entries=entries)
+def focus_on(site: Site, visits: DataFrame, items: Collection[str]) -> Site:
+    """The site with only the entries of ``visits``, and with few values of others left to be shuffled.
+
+    Pays off when these are a small part of all visits.
+    """
+    documents = prefiltered(site["clinical_documents"], visits, "visit_id")
+    documents = documents.join(keys_of(visits, "visit_id"), "visit_id", "left_semi")
+    entries = prefiltered(item_entries(site, items).drop("item"), documents, "document_id")
+    entries = materialize(entries.join(keys_of(documents, "document_id"), "document_id", "left_semi"), "entries")
+    links = {"list_values": "entry_id", "text_observations": "observation_id"}
+    values = {
+        name: prefiltered(site[name], entries, link) for name, link in links.items() if name in answer_tables(items)
+    }
+    return site.with_tables(observation_entries=entries, **values)
 
 
 def record_answers(site: Site, items: Collection[str]) -> DataFrame:

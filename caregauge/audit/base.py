@@ -33,7 +33,7 @@ class AuditBase:
         site.open(*COHORT_TABLES, *answer_tables(items))
         visits = history_visits(site, *periods)
         short = sum(period.days for period in periods) <= SHORT_AUDIT_DAYS
-        answers = condensed_answers(focus_on(site, visits) if short else site, visits, items)
+        answers = condensed_answers(focus_on(site, visits, items) if short else site, visits, items)
         return cls(visit_cohort(site, *periods), answers, site.policy)
 
     def materialized(self) -> "AuditBase":

@@ -1,13 +1,15 @@
 """Which visits are audited, and under which clinic and specialty they are reported."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.text import fold, text_contains, text_equals
 from caregauge.period import Period
-from caregauge.policy import Policy
+from caregauge.policy import CohortFilter, Policy
 from caregauge.sources.tables import Site
 
 ELIGIBILITY_TABLES = ("visits", "audited_clinics")
@@ -87,6 +89,18 @@ def _in_periods(visits: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return held.withColumn("period", F.explode(candidates)).where("period IS NOT NULL")
 
 
+def passes(limits: CohortFilter) -> Column:
+    """Whether a cohort row stays under these limits."""
+    stays = F.lit(True)
+    if limits.kept_care_levels:
+        stays &= reduce(or_, (text_equals("care_level_code", level) for level in limits.kept_care_levels))
+    for prefix in limits.dropped_visit_prefixes:
+        stays &= ~fold("visit_number").startswith(prefix.lower())
+    for service in limits.dropped_services:
+        stays &= ~text_equals("service", service)
+    return stays
+
+
 def visit_cohort(site: Site, *periods: Period) -> DataFrame:
     """The eligible visits of each period with their clinic and service names; ``period`` holds its start.
 
@@ -101,7 +115,8 @@ def visit_cohort(site: Site, *periods: Period) -> DataFrame:
         .join(site.lookup("location_labels"), "location_id")
         .join(_service_codes(site.lookup("services")), "service_id")
     )
-    return _describe_services(visits, site).selectExpr(
+    visits = _describe_services(visits, site).where(passes(site.policy.cohort_filter))
+    return visits.selectExpr(
         "mrn",
         "visit_number",
         "to_date(admit_ts) AS admit_date",

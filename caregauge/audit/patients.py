@@ -59,12 +59,13 @@ def score_spans(base: AuditBase) -> DataFrame:
 def sum_over_windows(cohort: DataFrame, spans: DataFrame, *measures: str) -> DataFrame:
     """Sum the measures of the ``spans`` that cover each cohort row, for the patients who have any.
 
-    The sum grows with the square of a patient's visits. One that no bigint can hold is given as
-    the largest, so that a shared record with billions of visits doesn't stop the audit.
+    The sum grows with the square of a patient's visits. One that no bigint can hold, which takes
+    billions of visits on one record, stops the job with an error that names the record.
     """
     counted = spans.withColumn("spans", F.lit(1))
     daily = covering_totals(cohort, counted, "patient_id", "admit_date", ["spans", *measures]).where("spans > 0")
-    totals = (F.expr(f"coalesce(try_sum({name}), {2**63 - 1}) AS {name}") for name in measures)
+    too_large = "raise_error(printf('the lookback count of record %s is too large for a bigint', mrn))"
+    totals = (F.expr(f"coalesce(try_sum({name}), {too_large}) AS {name}") for name in measures)
     return cohort.join(daily, ["patient_id", "admit_date"]).groupBy(*PATIENT_KEY).agg(*totals)
 
 

@@ -6,21 +6,34 @@ from pyspark.sql import functions as F
 from caregauge.audit.base import AuditBase
 from caregauge.audit.cohort import clinic_label
 from caregauge.audit.layout import REPORT_COLUMNS
-from caregauge.audit.screening import NUMBER_KEY, SCREENED_VISIT, visit_screening
+from caregauge.audit.patients import patient_history
+from caregauge.audit.screening import NUMBER_KEY, SCREENED_VISIT, assemble_screening, crowded_numbers
 from caregauge.functions.scores import band_flags
 from caregauge.functions.text import as_number
 from caregauge.operators.joins import left_join_spreading_nulls
+from caregauge.operators.products import LargeProducts
 from caregauge.policy import Policy
+from caregauge.sources.storage import materialize
 
 
-def assemble_report(cohort: DataFrame, screening: DataFrame, policy: Policy) -> DataFrame:
+def _paired(cohort: DataFrame, findings: DataFrame, crowded: LargeProducts | None) -> DataFrame:
+    if crowded is None:
+        return left_join_spreading_nulls(cohort, findings, NUMBER_KEY, spread_by=["visit_id"])
+    findings = materialize(findings, "screening")
+    ordinary = _paired(crowded.others(cohort), crowded.others(findings), None)
+    return ordinary.unionByName(crowded.multiply(findings, cohort))
+
+
+def assemble_report(
+    cohort: DataFrame, screening: DataFrame, policy: Policy, crowded: LargeProducts | None
+) -> DataFrame:
     """Pair cohort and screening rows by visit number, and add the report's own columns.
 
     A visit without a number matches nothing and is reported as missed. "Completed" and the bands
     describe the patient's first screen, not the row's own score.
     """
     findings = screening.drop(*(name for name in SCREENED_VISIT if name not in NUMBER_KEY))
-    rows = left_join_spreading_nulls(cohort, findings, NUMBER_KEY, spread_by=["visit_id"])
+    rows = _paired(cohort, findings, crowded)
     location = clinic_label("clinic", "specialty", policy)
     derived = {
         "current_location": location,
@@ -34,7 +47,12 @@ def assemble_report(cohort: DataFrame, screening: DataFrame, policy: Policy) ->
     return rows.withColumn("first_number", as_number("first_score")).withColumns(derived)
 
 
-def audit_report(base: AuditBase) -> DataFrame:
-    """The report of a base, which it reads several times: pass a materialized one."""
-    report = assemble_report(base.cohort, visit_screening(base), base.policy)
-    return report.select(*REPORT_COLUMNS, "visit_id", "period")
+def audit_report(base: AuditBase, history: DataFrame | None = None) -> DataFrame:
+    """The report of a base, which it reads several times: pass a materialized one.
+
+    If the base has only some of its patients' visits, pass the ``patient_history`` of all.
+    """
+    answers = base.cohort_answers()
+    crowded = crowded_numbers(base.cohort, answers)
+    screening = assemble_screening(base.cohort, answers, patient_history(base) if history is None else history, crowded)
+    return assemble_report(base.cohort, screening, base.policy, crowded).select(*REPORT_COLUMNS, "visit_id", "period")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from caregauge.audit.base import VISIT_KEY, AuditBase
 from caregauge.audit.patients import FIRST_SCREEN_COLUMNS, PATIENT_KEY, patient_history
-from caregauge.functions.scores import flag
 from caregauge.functions.text import as_yes_no
 from caregauge.operators.joins import left_join_spreading_nulls, salted_join
+from caregauge.operators.products import LargeProducts
 from caregauge.questionnaire import ATTESTED, CHECKLISTS, COMMENT, DECLINED, SCORE
+from caregauge.sources.storage import materialize
 
 NUMBER_KEY = ["visit_number", "period"]
 # Cohort rows that agree in these columns are screened as one.
@@ -28,67 +29,83 @@ SCREENED_VISIT = (
     "care_level_code",
     "period",
 )
-PICKED_ITEMS = (SCORE, ATTESTED, DECLINED, *CHECKLISTS)
+_IDENTITY = ["visit_number", "admit_ts", "mrn", "patient_name"]
+# For each item: its column in a screening row, and its value in a row of ``answer_choices``.
+_ANSWER_COLUMNS = {
+    SCORE: ("score", "text"),
+    ATTESTED: ("attested", "int(code)"),
+    DECLINED: ("declined", "int(code)"),
+    **{item: (item, "code") for item in CHECKLISTS},
+    COMMENT: ("comment_text", "text"),
+}
 
 
-def picked_answer_sets(answers: DataFrame) -> DataFrame:
-    """Per visit number, an array named after each picked item, with its different answers.
+def answer_choices(answers: DataFrame) -> DataFrame:
+    """The different answers to each ``item`` per visit number, as a ``text`` or a ``code``; null is one of them.
 
-    An answer is wrapped in a struct, so that null is one of them. The arrays stay short: they
-    hold values from a pick list, and each element multiplies the number's rows in the report.
+    Scores, refusals and comments each count. The other items first come to one value per visit.
     """
-    yes_no = as_yes_no("value")
-    # Scores and refusals each keep a row. The other items come to one value per visit.
+    yes_no, item = as_yes_no("value"), F.col("item")
+    text, refusal = F.when(item.isin(SCORE, COMMENT), F.col("value")), F.when(item == DECLINED, yes_no)
     per_visit = (
         answers.where("visit_number IS NOT NULL")
-        .groupBy(
-            *VISIT_KEY,
-            F.expr(f"if(item = '{SCORE}', struct(value), NULL) AS {SCORE}"),
-            F.when(F.expr(f"item = '{DECLINED}'"), F.struct(yes_no.alias("value"))).alias(DECLINED),
-        )
-        .agg(
-            F.expr(f"any(item = '{ATTESTED}') AS has_attestation"),
-            F.max(F.when(F.expr(f"item = '{ATTESTED}'"), yes_no)).alias(ATTESTED),
-            *(F.expr(f"bit_or(problems) FILTER (WHERE item = '{item}') AS {item}") for item in CHECKLISTS),
-        )
-        .selectExpr(
-            *NUMBER_KEY,
-            SCORE,
-            DECLINED,
-            f"if(has_attestation, struct({ATTESTED} AS value), NULL) AS {ATTESTED}",
-            *(f"if({item} IS NULL, NULL, struct({item} AS value)) AS {item}" for item in CHECKLISTS),
-        )
+        .groupBy(*VISIT_KEY, "item", text.alias("text"), refusal.alias("refusal"))
+        .agg(F.max(F.when(item == ATTESTED, yes_no)).alias("attested"), F.expr("bit_or(problems) AS problems"))
     )
-    return per_visit.groupBy(*NUMBER_KEY).agg(*(F.expr(f"collect_set({item}) AS {item}") for item in PICKED_ITEMS))
+    return per_visit.selectExpr(*NUMBER_KEY, "item", "text", "coalesce(refusal, attested, problems) AS code").distinct()
 
 
-def comment_texts(answers: DataFrame) -> DataFrame:
-    """The different comments per visit number. Free texts have no bound, so they stay rows."""
-    return answers.where(f"item = '{COMMENT}'").selectExpr(*NUMBER_KEY, "value AS comment_text").distinct()
+def crowded_numbers(cohort: DataFrame, answers: DataFrame) -> LargeProducts | None:
+    """The visit numbers whose report rows are too many for one task, estimated from their different answers."""
+    visits = cohort.selectExpr(*NUMBER_KEY, "explode(array('screened visit', 'cohort row')) AS factor")
+    choices = answers.select(*NUMBER_KEY, "item", F.xxhash64("value", "problems")).distinct()
+    factors = visits.union(choices.select(*NUMBER_KEY, "item"))
+    return LargeProducts.among(factors.where("visit_number IS NOT NULL"), NUMBER_KEY)
 
 
-def answer_combinations(answers: DataFrame) -> DataFrame:
-    """One row per visit number and combination of its answers; a checklist's column holds its set of problems."""
-    combinations = picked_answer_sets(answers)
-    for item in PICKED_ITEMS:
-        combinations = combinations.withColumn(item, F.expr(f"explode_outer({item}.value)"))
-    no_problem = " AND ".join(f"coalesce({item}, 0) = 0" for item in CHECKLISTS)
-    return combinations.join(comment_texts(answers), NUMBER_KEY, "left").withColumn(
-        "comment_without_problem", flag(f"comment_text IS NOT NULL AND {no_problem}")
+def _combinations(choices: DataFrame) -> DataFrame:
+    """One row per visit number and combination of its answers, for numbers that have few enough to gather."""
+    listed = (
+        F.expr(f"collect_list(struct({value} AS value)) FILTER (WHERE item = '{item}') AS {name}")
+        for item, (name, value) in _ANSWER_COLUMNS.items()
     )
+    combinations = choices.groupBy(*NUMBER_KEY).agg(*listed)
+    for name, _ in _ANSWER_COLUMNS.values():
+        combinations = combinations.withColumn(name, F.expr(f"explode_outer({name}.value)"))
+    return combinations
+
+
+def _with_answers(visits: DataFrame, choices: DataFrame, crowded: LargeProducts | None) -> DataFrame:
+    if crowded is None:
+        return left_join_spreading_nulls(visits, _combinations(choices), NUMBER_KEY, spread_by=_IDENTITY)
+    visits, choices = materialize(visits, "visits"), materialize(choices, "choices")
+    product = crowded.only(visits).select(*NUMBER_KEY).distinct()
+    for item, (name, value) in _ANSWER_COLUMNS.items():
+        product = crowded.multiply(
+            product, choices.where(f"item = '{item}'").selectExpr(*NUMBER_KEY, f"{value} AS {name}")
+        )
+    ordinary = _with_answers(crowded.others(visits), crowded.others(choices), None)
+    return ordinary.unionByName(crowded.multiply(product, visits))
 
 
-def assemble_screening(cohort: DataFrame, answers: DataFrame, history: DataFrame) -> DataFrame:
+def visits_with_history(cohort: DataFrame, history: DataFrame) -> DataFrame:
+    """The cohort's different visits, each with its patient's row of ``history``."""
+    visits = cohort.select(*SCREENED_VISIT).distinct()
+    return salted_join(visits, history, PATIENT_KEY, "left", spread_by=_IDENTITY, sized_like=cohort)
+
+
+def assemble_screening(
+    cohort: DataFrame, answers: DataFrame, history: DataFrame, crowded: LargeProducts | None
+) -> DataFrame:
     """Extend the cohort's different visits with ``answers`` by number and ``history`` by patient.
 
     A visit counts as screened if it has a score, is attested or declined, or its patient has a
     lookback count. The first screen attaches only to visits at the clinic where it took place.
-    Every factor is free of repeats, so the wide result needs no deduplication.
+    Every factor is free of repeats, so the wide result needs no deduplication. The rows of the
+    ``crowded_numbers`` are made by many tasks, one factor at a time.
     """
-    visits = cohort.select(*SCREENED_VISIT).distinct()
-    identity = ["visit_number", "admit_ts", "mrn", "patient_name"]
-    visits = salted_join(visits, history, PATIENT_KEY, "left", spread_by=identity, sized_like=cohort)
-    visits = left_join_spreading_nulls(visits, answer_combinations(answers), NUMBER_KEY, spread_by=identity)
+    visits = _with_answers(visits_with_history(cohort, history), answer_choices(answers), crowded)
+    no_problem = " AND ".join(f"coalesce({item}, 0) = 0" for item in CHECKLISTS)
     return visits.selectExpr(
         *SCREENED_VISIT,
         "score",
@@ -98,7 +115,7 @@ def assemble_screening(cohort: DataFrame, answers: DataFrame, history: DataFrame
         *CHECKLISTS,
         "comment_text",
         "int(comment_text IS NOT NULL) AS commented",
-        "coalesce(comment_without_problem, 0) AS comment_without_problem",
+        f"int(comment_text IS NOT NULL AND {no_problem}) AS comment_without_problem",
         "attested",
         "declined",
         *(f"if(first_clinic = clinic, {name}, NULL) AS {name}" for name in FIRST_SCREEN_COLUMNS),
@@ -107,4 +124,5 @@ def assemble_screening(cohort: DataFrame, answers: DataFrame, history: DataFrame
 
 def visit_screening(base: AuditBase) -> DataFrame:
     """The screening rows of a base, which it reads several times: pass a materialized one."""
-    return assemble_screening(base.cohort, base.cohort_answers(), patient_history(base))
+    answers = base.cohort_answers()
+    return assemble_screening(base.cohort, answers, patient_history(base), crowded_numbers(base.cohort, answers))

@@ -7,8 +7,7 @@ from caregauge.audit.answers import answer_tables, visit_answers
 from caregauge.audit.base import AuditBase
 from caregauge.audit.cohort import COHORT_TABLES, visit_cohort
 from caregauge.audit.patients import FIRST_SCREEN, score_spans, sum_over_windows
-from caregauge.audit.report import assemble_report
-from caregauge.audit.screening import visit_screening
+from caregauge.audit.verdicts import cohort_verdicts
 from caregauge.functions.dates import first_window_date, last_window_date
 from caregauge.functions.scores import answer_number
 from caregauge.history.coverage import COVERED, with_window_totals
@@ -86,10 +85,9 @@ def compliance_overstatement(base: AuditBase) -> DataFrame:
     summary = materialize(with_unanswered.groupBy(*VISIT_IDS, "admit_ts").agg(*outcome_aggregates()), "summary")
     own_window = with_window_totals(summary, "patient_id", base.policy.lookback_days).selectExpr("visit_id", COVERED)
 
-    report = assemble_report(base.cohort, visit_screening(base), base.policy)
-    audited = report.groupBy("visit_id", "clinic").agg(F.expr("max(screened) AS screened"))
+    audited = cohort_verdicts(base).groupBy("visit_id", "current_location").agg(F.expr("max(screened) AS screened"))
     verdicts = audited.join(own_window, "visit_id")
-    return verdicts.groupBy("clinic").agg(
+    return verdicts.groupBy("current_location").agg(
         F.expr("count(*) AS visit_count"),
         F.expr("sum(screened) AS screened_visits"),
         F.expr("sum(covered) AS covered_visits"),

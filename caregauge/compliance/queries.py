@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from caregauge.audit.base import AuditBase
 from caregauge.audit.extracts import checklist_sets, stress_scores
 from caregauge.audit.patients import score_bands, screened_patients
-from caregauge.audit.report import audit_report
-from caregauge.compliance import alternatives, findings, scorecards, worklists
+from caregauge.audit.verdicts import cohort_verdicts
+from caregauge.compliance import alternatives, filters, findings, scorecards, worklists
 from caregauge.period import DEFAULT_PERIOD, Period
+from caregauge.policy import CohortFilter
 from caregauge.questionnaire import CHECKLISTS, COMMENT, ITEMS, NUMERIC_ITEMS, SCORE
+from caregauge.sources.storage import output_folder
 from caregauge.sources.tables import Site
 
 
@@ -19,8 +21,8 @@ def _base(spark: SparkSession, folder: str, period: Period, items: Collection[st
 
 
 def _outcomes(spark: SparkSession, folder: str, period: Period) -> DataFrame:
-    """The report without checklists and comments, which repeat its rows but decide no outcome."""
-    return audit_report(_base(spark, folder, period, NUMERIC_ITEMS).materialized())
+    """The verdicts without checklists and comments, which repeat report rows but decide no outcome."""
+    return cohort_verdicts(_base(spark, folder, period, NUMERIC_ITEMS).materialized())
 
 
 def _visits(spark: SparkSession, folder: str, period: Period) -> DataFrame:
@@ -29,7 +31,7 @@ def _visits(spark: SparkSession, folder: str, period: Period) -> DataFrame:
 
 def visit_compliance(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One row per visit and clinic, with the ground on which it counts as screened."""
-    return scorecards.visit_compliance(audit_report(_base(spark, folder, period, ITEMS).materialized()))
+    return scorecards.visit_compliance(cohort_verdicts(_base(spark, folder, period, ITEMS).materialized()))
 
 
 def clinic_monthly_compliance(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -101,3 +103,22 @@ def same_chart_scores(spark: SparkSession, folder: str, period: Period = DEFAULT
 def compliance_overstatement(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """By how much each clinic's screened rate exceeds the share of visits covered in their own window."""
     return alternatives.compliance_overstatement(_base(spark, folder, period, NUMERIC_ITEMS).materialized())
+
+
+def audit_filter_impact(
+    spark: SparkSession,
+    folder: str,
+    period: Period = DEFAULT_PERIOD,
+    care_levels: tuple[str, ...] = ("MedicalOncology",),
+    visit_prefixes: tuple[str, ...] = ("3-", "R-"),
+    services: tuple[str, ...] = ("Obstetrics/Gynecology", "Medicine", "Pediatrics", "Breast Care Center", "Surgery"),
+    output: str | None = None,
+) -> DataFrame:
+    """Per optional cohort filter and clinic, the visits that stay and whose verdict changes; stores those affected."""
+    tried = {
+        "care_level": CohortFilter(kept_care_levels=care_levels),
+        "visit_prefix": CohortFilter(dropped_visit_prefixes=visit_prefixes),
+        "service_group": CohortFilter(dropped_services=services),
+    }
+    base = _base(spark, folder, period, NUMERIC_ITEMS).materialized()
+    return filters.filter_impact(base, tried, output_folder(spark, output, "filtered_visits"))

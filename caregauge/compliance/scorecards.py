@@ -10,12 +10,11 @@ from caregauge.sources.storage import materialize
 REPORTED_VISIT = ("mrn", "visit_number", "admit_ts", "current_location", "provider_name", "service", "specialty")
 
 
-def visit_compliance(report: DataFrame) -> DataFrame:
-    """One row per visit and clinic of a report, with the ground on which it counts as screened."""
-    visits = report.groupBy(*REPORTED_VISIT).agg(
-        F.expr("count(*) AS report_rows"),
-        F.expr("int(any(score IS NOT NULL)) AS scored"),
-        *(F.expr(f"int(any({name} <=> 1)) AS {name}") for name in ("declined", "attested", "screened", "completed")),
+def visit_compliance(verdicts: DataFrame, *apart_by: str) -> DataFrame:
+    """One row per visit and clinic of ``cohort_verdicts``, with the ground on which it counts as screened."""
+    visits = verdicts.groupBy(*apart_by, *REPORTED_VISIT).agg(
+        F.expr("try_multiply(count(*), max(report_rows)) AS report_rows"),
+        *(F.max(name).alias(name) for name in ("scored", "declined", "attested", "screened", "completed")),
     )
     basis = """CASE 1
         WHEN scored THEN 'score' WHEN declined THEN 'declined' WHEN attested THEN 'attested'

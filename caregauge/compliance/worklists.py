@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from caregauge.audit.base import AuditBase
 from caregauge.audit.extracts import stress_scores
 from caregauge.audit.patients import PATIENT_KEY, screened_patients
-from caregauge.audit.screening import NUMBER_KEY, answer_combinations
+from caregauge.audit.screening import NUMBER_KEY, answer_choices
 from caregauge.operators.joins import salted_join
 from caregauge.operators.ranking import number_rows
+from caregauge.questionnaire import CHECKLISTS, COMMENT
 from caregauge.sources.storage import materialize
 
 # Place and wording of the screening question on the wider audit scorecard.
@@ -16,10 +17,10 @@ QUESTION_ORDER = 16
 QUESTION = "Was the screening completed?"
 
 
-def missed_screen_worklist(report: DataFrame) -> DataFrame:
-    """The missed visits of a report, numbered in order of patient name."""
+def missed_screen_worklist(verdicts: DataFrame) -> DataFrame:
+    """The missed visits among ``cohort_verdicts``, numbered in order of patient name."""
     columns = ["patient_name", "mrn", "admit_ts", "visit_number", "current_location", "provider_name"]
-    missed = report.where("missed = 1").select(*columns).distinct()
+    missed = verdicts.where("missed = 1").select(*columns).distinct()
     return number_rows(missed, columns, "list_position").orderBy("list_position")
 
 
@@ -38,14 +39,21 @@ def audit_question_rows(base: AuditBase) -> DataFrame:
 
 def comment_review_queue(base: AuditBase) -> DataFrame:
     """The comments written where no problem was ticked; ``copied`` if the patient had the same text before."""
-    commented = answer_combinations(base.cohort_answers()).where("comment_text IS NOT NULL")
+    choices = materialize(answer_choices(base.cohort_answers()), "choices")
+    # A number has a report row without a problem if each checklist is unanswered, or was once left empty.
+    empty = (f"(count_if(item = '{item}') = 0 OR count_if(item = '{item}' AND code = 0) > 0)" for item in CHECKLISTS)
+    numbers = choices.groupBy(*NUMBER_KEY).agg(F.expr(" AND ".join(empty)).alias("without_problem"))
+    commented = choices.where(f"item = '{COMMENT}' AND text IS NOT NULL").selectExpr(
+        *NUMBER_KEY, "text AS comment_text"
+    )
+    commented = commented.join(numbers, NUMBER_KEY)
     comment = ["mrn", "visit_number", "admit_ts", "comment_text"]
-    uses = base.cohort.select("mrn", "admit_ts", *NUMBER_KEY).distinct().join(commented, NUMBER_KEY).groupBy(*comment)
-    uses = materialize(uses.agg(F.expr("any(comment_without_problem = 1) AS to_review")), "comments")
+    visits = base.cohort.where("visit_number IS NOT NULL").select("mrn", "admit_ts", *NUMBER_KEY).distinct()
+    uses = materialize(salted_join(visits, commented, NUMBER_KEY, "inner", spread_by=["mrn", "admit_ts"]), "comments")
 
     text = ["mrn", "comment_text"]
     first_uses = uses.groupBy(*text).agg(F.expr("min(admit_ts) AS first_used_ts"))
-    queue = salted_join(uses.where("to_review"), first_uses, text, "left", spread_by=["visit_number", "admit_ts"])
+    queue = salted_join(uses.where("without_problem"), first_uses, text, "left", spread_by=["visit_number", "admit_ts"])
     return queue.selectExpr(
         *comment, "coalesce(first_used_ts, admit_ts) AS first_used_ts", "if(first_used_ts < admit_ts, 1, 0) AS copied"
     )

@@ -1,7 +1,8 @@
 """What a site decides for itself: which visits are audited and how its clinics are reported."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,18 @@ class SpecialtyRule:
             raise ValueError(f"specialty rule {self.label!r} needs either service or subgroup_contains")
 
 
+@dataclass(frozen=True)
+class CohortFilter:
+    """Optional limits on the audited visits. One that is set also drops the visits that lack its column.
+
+    Visits that it drops still count as a patient's history.
+    """
+
+    kept_care_levels: Sequence[str] = ()
+    dropped_visit_prefixes: Sequence[str] = ()
+    dropped_services: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Policy:
     """Site settings. Their texts are compared ignoring case and trailing spaces.
@@ -44,6 +57,7 @@ class Policy:
         SpecialtyRule("Pediatrics", service="Pediatrics"),
         SpecialtyRule("Transplant", subgroup_contains="Transplant"),
     )
+    cohort_filter: CohortFilter = CohortFilter()
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
@@ -55,4 +69,8 @@ class Policy:
         settings = json.loads(text)
         if "specialty_rules" in settings:
             settings["specialty_rules"] = tuple(SpecialtyRule(**rule) for rule in settings["specialty_rules"])
-        return cls(**settings)
+        limits = {name: tuple(values) for name, values in settings.pop("cohort_filter", {}).items()}
+        return cls(**settings, cohort_filter=CohortFilter(**limits))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.audit.base import AuditBase
-from caregauge.audit.screening import NUMBER_KEY, PICKED_ITEMS, SCREENED_VISIT, comment_texts, picked_answer_sets
+from caregauge.audit.screening import NUMBER_KEY, SCREENED_VISIT, answer_choices
+from caregauge.audit.verdicts import SCREENING_ROWS, VISIT, choices_of
 from caregauge.functions.text import text_equals
 from caregauge.period import Period
+from caregauge.questionnaire import COMMENT, DECLINED, SCORE
 from caregauge.sources.tables import Site
 
 
@@ -77,28 +79,21 @@ def report_row_fanout(base: AuditBase) -> DataFrame:
     """The visit numbers that take several report rows, and the factors that make them.
 
     The rows are counted by multiplying the factors, so this also works for a number that is
-    shared too widely for the report to be built.
+    shared too widely for the report to be built. ``report_rows`` is null if no bigint can hold it.
     """
     numbered = base.cohort.where("visit_number IS NOT NULL")
     counts = numbered.groupBy(*NUMBER_KEY).agg(
         F.expr("count(*) AS cohort_rows"), F.expr("count(DISTINCT visit_id) AS visit_count")
     )
-    told_apart = numbered.select(*SCREENED_VISIT).distinct().groupBy(*NUMBER_KEY).agg(F.expr("count(*) AS variants"))
-    answers = base.cohort_answers()
-    comments = comment_texts(answers).groupBy(*NUMBER_KEY).agg(F.expr("count(*) AS comments"))
-    choices = {item: f"bigint(greatest(array_size({item}), 1))" for item in PICKED_ITEMS}
+    visits = numbered.select(*SCREENED_VISIT).distinct().selectExpr(*NUMBER_KEY, f"'{VISIT}' AS item")
+    factors = visits.union(answer_choices(base.cohort_answers()).select(*NUMBER_KEY, "item")).groupBy(*NUMBER_KEY)
+    shown = {"scores": SCORE, "declined_values": DECLINED, "comment_texts": COMMENT}
+    factors = factors.agg(
+        F.expr(f"{SCREENING_ROWS} AS rows"), *(F.expr(f"{choices_of(item)} AS {name}") for name, item in shown.items())
+    )
     return (
-        counts.join(told_apart, NUMBER_KEY)
-        .join(picked_answer_sets(answers), NUMBER_KEY, "left")
-        .join(comments, NUMBER_KEY, "left")
-        .selectExpr(
-            "visit_number",
-            f"cohort_rows * variants * coalesce(comments, 1) * {' * '.join(choices.values())} AS report_rows",
-            "cohort_rows",
-            "visit_count",
-            f"{choices['score']} AS scores",
-            f"{choices['declined']} AS declined_values",
-            "coalesce(comments, 1) AS comment_texts",
-        )
-        .where("report_rows > 1")
+        counts.join(factors, NUMBER_KEY)
+        .withColumn("report_rows", F.try_multiply("cohort_rows", "rows"))
+        .where("report_rows IS DISTINCT FROM 1")
+        .select("visit_number", "report_rows", "cohort_rows", "visit_count", *shown)
     )

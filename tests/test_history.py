@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from caregauge.audit.patients import sum_over_windows
 from caregauge.history import coverage, monitoring, progress
@@ -66,8 +67,10 @@ def test_case_mix_excuses_a_provider_whose_kind_of_visit_is_seldom_screened(summ
     assert dict(rows_of(signals)) == {"draws blood": 0, "lax": -1, "keen": 1}
 
 
-def test_lookback_count_too_large_for_a_bigint_does_not_stop_the_audit(spark):
+def test_lookback_count_too_large_for_a_bigint_names_its_record(spark):
     day = START.date()
     cohort = frame(spark, "patient_id bigint, admit_date date, mrn string, period date", [(1, day, "M1", day)] * 3)
     spans = frame(spark, "patient_id bigint, first_date date, last_date date, scores bigint", [(1, day, day, 2**62)])
-    assert rows_of(sum_over_windows(cohort, spans, "scores")) == [("M1", day, 2**63 - 1)]
+    assert rows_of(sum_over_windows(cohort.limit(1), spans, "scores")) == [("M1", day, 2**62)]
+    with pytest.raises(PySparkException, match="record M1 is too large"):
+        sum_over_windows(cohort, spans, "scores").collect()

@@ -9,7 +9,11 @@ from caregauge.audit.base import AuditBase
 from caregauge.audit.report import audit_report
 from caregauge.history import coverage, progress
 from caregauge.history.summary import visit_summary
-from caregauge.period import DEFAULT_PERIOD, months
+from caregauge.period import DEFAULT_PERIOD, DEFAULT_RUN_DATE, Period, months
+from caregauge.questionnaire import SCORE
+from caregauge.sources.storage import materialize
+from caregauge.sources.versioned import VersionedTable
+from caregauge.streaming.answers import record_entries, with_entries
 from tests.support import physical_plan
 
 
@@ -55,3 +59,28 @@ def test_no_rows_are_paired_in_loops_or_sent_to_python(site):
     for plan in map(physical_plan, results):
         assert not re.search("Cartesian|NestedLoop|Python", plan)
         assert not re.search(r"Left keys \[1\]: \[patient_id", plan)
+
+
+def filtered_where_read(result, columns: str) -> bool:
+    """Whether every scan that starts with ``columns`` meets the Bloom filter before it meets a shuffle."""
+    steps = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    readers = [place for place, step in enumerate(steps) if re.search(rf"FileScan parquet \[{columns}", step)]
+    above = [next(step for step in steps[place::-1] if "Exchange" in step or "Join" in step) for place in readers]
+    return bool(above) and all("BroadcastHashJoin" in step and "_bits" in step for step in above)
+
+
+def test_a_weeks_audit_drops_the_other_values_before_any_shuffle(site):
+    answers = AuditBase.of(site, Period.week_before(DEFAULT_RUN_DATE)).answers
+    assert filtered_where_read(answers, r"entry_id\S+,patient_id\S+,value")
+    assert filtered_where_read(answers, r"observation_id\S+,value_text")
+
+
+def test_a_batch_shuffles_neither_all_entries_nor_a_whole_stored_table(site, tmp_path):
+    batch = site["list_values"].where("entry_id % 50 = 0")
+    entries = materialize(record_entries(site, [SCORE]).select("item", "entry_id", "patient_id"), "entries")
+    assert filtered_where_read(with_entries(batch, entries), "item")
+    table = VersionedTable(site.spark, str(tmp_path), entries.schema.toDDL(), ["entry_id"])
+    table.commit(entries, 0)
+    nearby = table.read(near=batch.select("entry_id"))
+    assert filtered_where_read(nearby, "item")
+    assert nearby.count() == entries.join(batch, "entry_id", "left_semi").count() < entries.count()

@@ -14,7 +14,9 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from caregauge.session import start_session
+from caregauge.sources.buckets import load_into_catalog
 from caregauge.sources.storage import output_folder, write_table
+from caregauge.sources.tables import Site
 
 PACKAGES = (
     "plans",
@@ -50,10 +52,15 @@ OPTION_HELP = {
     "reuse_model": "score with the stored model instead of training",
     "clusters": "number of profiles",
     "themes": "most themes to look for",
-    "per_visit": "most problems to suggest per visit",
+    "feature_slots": "weights that the model's features are hashed into",
+    "max_iterations": "most passes of the fit",
+    "months_per_pass": "months that share one pass over the sources; a stop loses at most these",
+    "care_levels": "the care levels that the first filter keeps",
+    "visit_prefixes": "the starts of the visit numbers that the second filter drops",
+    "services": "the services that the third filter drops",
+    "secret": "the study's key for pseudonyms",
     "files_per_batch": "take in at most this many files at a time",
     "every": 'keep running and poll at this interval, such as "1 minute"',
-    "state_partitions": "partitions of the stream's state; fixed by its first run",
 }
 
 
@@ -84,6 +91,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         add(type=date.fromisoformat, required=parameter.name != "run_date", metavar="YYYY-MM-DD")
     elif parameter.name == "output":
         add(required=True, metavar="FOLDER")
+    elif parameter.name == "secret":
+        add(required=True)
+    elif isinstance(parameter.default, tuple):
+        add(nargs="+", default=parameter.default)
     elif parameter.default is None:
         add(type=kind)
     else:
@@ -105,11 +116,15 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in commands().items():
         summary = inspect.getdoc(function)
         command = choices.add_parser(name, help=summary, description=summary)
-        command.add_argument("--data", required=True, metavar="FOLDER", help="the folder of source tables")
+        command.add_argument("--data", required=True, metavar="FOLDER", help="the source tables, or catalog:DATABASE")
         for parameter in _parameters(function):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help=f"write the result as Parquet to FOLDER/results/{name}")
         command.add_argument("--show", type=int, metavar="ROWS", help="print some rows; they may identify patients")
+    load = choices.add_parser("load_catalog", help="Copy the tables into a catalog database, the largest one bucketed.")
+    load.add_argument("--data", required=True, metavar="FOLDER", help="the source tables")
+    load.add_argument("--database", required=True, help="later commands read it as --data catalog:DATABASE")
+    load.add_argument("--buckets", required=True, type=int, help="about as many as there are shuffle partitions")
     return parser
 
 
@@ -117,9 +132,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("caregauge").setLevel(logging.INFO)
-    function = commands()[options.command]
     spark = start_session(f"caregauge {options.command}")
     try:
+        if options.command == "load_catalog":
+            load_into_catalog(Site.from_folder(spark, options.data), options.database, options.buckets)
+            return 0
+        function = commands()[options.command]
         result = function(spark, options.data, **_arguments(function, options))
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"caregauge: {error}", file=sys.stderr)

@@ -13,6 +13,7 @@ from caregauge.questionnaire import MODERATE
 
 # A slope smaller than this is rounding error.
 FLAT_SLOPE = 1e-9
+SHORTEST_STREAK = 3
 
 
 def consecutive_screens(summary: DataFrame, *columns: str) -> DataFrame:

@@ -9,8 +9,6 @@ from caregauge.period import DEFAULT_AS_OF
 from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
 
-COMPARED_LOOKBACKS = (0, 14, 30, 45, 60, 90)
-
 
 def visit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One clean row per eligible visit, with its own score, band, attestation and refusal."""
@@ -34,7 +32,7 @@ def attestation_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookback_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Each clinic's coverage under shorter and longer lookbacks."""
-    return coverage.lookback_sensitivity(visit_summary(spark, folder), COMPARED_LOOKBACKS)
+    return coverage.lookback_sensitivity(visit_summary(spark, folder), coverage.COMPARED_LOOKBACKS)
 
 
 def patients_due(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -60,7 +58,7 @@ def last_score_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return progress.last_score_as_of(visit_summary(spark, folder))
 
 
-def unscored_streaks(spark: SparkSession, folder: str, shortest: int = 3) -> DataFrame:
+def unscored_streaks(spark: SparkSession, folder: str, shortest: int = progress.SHORTEST_STREAK) -> DataFrame:
     """Runs of visits in a row at which a patient gave no score."""
     return progress.unscored_streaks(visit_summary(spark, folder), shortest)
 

@@ -57,12 +57,19 @@ def visit_summary(site: Site) -> DataFrame:
 
 
 def summary_with_problems(site: Site) -> DataFrame:
-    """``visit_summary`` with each visit's set of ticked ``problems``, from the same single pass."""
+    """``visit_summary`` with each visit's set of ticked ``problems``, from the same single pass.
+
+    ``has_<item>`` is true if the visit has any answer to that checklist.
+    """
     items = (*NUMERIC_ITEMS, *CHECKLISTS)
     site.open(*ELIGIBILITY_TABLES, *answer_tables(items))
     answers = visit_answers(site, patient_visits(site), items).withColumn("number", answer_number())
-    outcomes = answers.groupBy(*VISIT_IDS).agg(*outcome_aggregates(), F.bit_or(ticked_problem()).alias("problems"))
-    return _attach(site, outcomes, F.expr("coalesce(problems, 0) AS problems"))
+    answered = (F.expr(f"any(item = '{item}') AS has_{item}") for item in CHECKLISTS)
+    ticked = F.bit_or(ticked_problem()).alias("problems")
+    outcomes = answers.groupBy(*VISIT_IDS).agg(*outcome_aggregates(), ticked, *answered)
+    return _attach(
+        site, outcomes, F.expr("coalesce(problems, 0) AS problems"), *(F.col(f"has_{item}") for item in CHECKLISTS)
+    )
 
 
 def problem_visits(site: Site) -> DataFrame:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregauge.history.summary import visit_summary
 from caregauge.identity import persons
+from caregauge.identity.record_history import RecordHistory
+from caregauge.period import DEFAULT_PERIOD, Period
+from caregauge.sources.storage import output_folder
 from caregauge.sources.tables import Site
 
 
@@ -16,3 +19,15 @@ def merged_patient_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """The visits that look unscreened only because the person's history is split over patient ids."""
     site = Site.from_folder(spark, folder)
     return persons.merged_patient_lookback(visit_summary(site), site["visits"], site.policy.lookback_days)
+
+
+def patient_record_history(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, output: str | None = None
+) -> DataFrame:
+    """Merge all visits into the dated history of each patient's record; a new history starts with the period."""
+    visits = Site.from_folder(spark, folder)["visits"]
+    history = RecordHistory(spark, output_folder(spark, output, "record_history"))
+    if not history.exists():
+        history.merge(visits.where(visits["admit_ts"].cast("date").between(period.start, period.end)))
+    history.merge(visits)
+    return history.read()

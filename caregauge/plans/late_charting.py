@@ -10,8 +10,8 @@ from caregauge.audit.base import AuditBase
 from caregauge.audit.cohort import history_visits
 from caregauge.audit.layout import REPORT_COLUMNS, REPORT_SCHEMA
 from caregauge.audit.patients import PATIENT_KEY, patient_history
-from caregauge.audit.report import assemble_report, audit_report
-from caregauge.audit.screening import NUMBER_KEY, assemble_screening
+from caregauge.audit.report import audit_report
+from caregauge.audit.screening import NUMBER_KEY
 from caregauge.operators.joins import keys_of, salted_join
 from caregauge.period import Period
 from caregauge.questionnaire import ITEMS, SCORE
@@ -97,14 +97,13 @@ class StoredAudit:
         version = self.report.version() + 1
         log.info("merging documents into %s as version %d", self.folder, version)
         visits = _rows_of_visits(history_visits(site, self.period), documents)
-        changed = self.answers.commit(condensed_answers(focus_on(site, documents), visits, ITEMS), version)
+        changed = self.answers.commit(condensed_answers(focus_on(site, documents, ITEMS), visits, ITEMS), version)
 
         cohort, answers = self.spark.read.parquet(f"{self.folder}/cohort"), self.answers.read()
         affected = AuditBase(materialize(affected_visits(cohort, changed), "affected"), answers, site.policy)
         # A patient's history is counted over all their visits, affected or not.
         patients = AuditBase(materialize(_rows_of_patients(cohort, affected.cohort), "patients"), answers, site.policy)
-        screening = assemble_screening(affected.cohort, affected.cohort_answers(), patient_history(patients))
-        rows = assemble_report(affected.cohort, screening, site.policy)
+        rows = audit_report(affected, patient_history(patients))
         self.report.commit(mark_revised(rows, _rows_of_visits(self.report.read(before=1), affected.cohort)), version)
 
     def read(self) -> DataFrame:

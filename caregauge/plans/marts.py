@@ -1,7 +1,8 @@
 """Refreshing a whole family of reporting tables from one pass over the sources.
 
 Finding the answers is most of the cost of any scorecard or history. A scheduled run does it
-once, stores that base, and derives the other tables from it side by side.
+once, stores that base, and derives the other tables from it side by side. They are
+published together: readers find them in the folder's ``current_edition``.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,12 +12,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from caregauge.audit.base import AuditBase
-from caregauge.audit.report import audit_report
+from caregauge.audit.verdicts import cohort_verdicts
 from caregauge.compliance import scorecards
 from caregauge.history import coverage, monitoring, progress
 from caregauge.history.summary import visit_summary
 from caregauge.period import Period
 from caregauge.session import concurrently
+from caregauge.sources.editions import next_edition
 from caregauge.sources.storage import write_table
 from caregauge.sources.tables import Site
 
@@ -24,18 +26,19 @@ from caregauge.sources.tables import Site
 def _refresh(
     folder: str, base_name: str, base: DataFrame, derived: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> dict[str, DataFrame]:
-    stored = write_table(base, f"{folder}/{base_name}")
+    with next_edition(base.sparkSession, folder) as edition:
+        stored = write_table(base, f"{edition}/{base_name}")
 
-    def derive(name: str) -> DataFrame:
-        return write_table(derived[name](stored), f"{folder}/{name}")
+        def derive(name: str) -> DataFrame:
+            return write_table(derived[name](stored), f"{edition}/{name}")
 
-    tables = concurrently(base.sparkSession, [partial(derive, name) for name in derived])
+        tables = concurrently(base.sparkSession, [partial(derive, name) for name in derived])
     return {base_name: stored, **dict(zip(derived, tables))}
 
 
 def refresh_scorecards(site: Site, period: Period, folder: str) -> dict[str, DataFrame]:
-    """Replace each of the period's scorecards in ``<folder>/<start>_<end>/<name>``, and return them by name."""
-    visits = scorecards.visit_compliance(audit_report(AuditBase.of(site, period).materialized()))
+    """Publish the period's scorecards in ``<folder>/<start>_<end>``, and return them by name."""
+    visits = scorecards.visit_compliance(cohort_verdicts(AuditBase.of(site, period).materialized()))
     derived = {
         "clinic_monthly_compliance": scorecards.clinic_monthly_compliance,
         "provider_compliance_ranking": scorecards.provider_compliance_ranking,
@@ -47,13 +50,18 @@ def refresh_scorecards(site: Site, period: Period, folder: str) -> dict[str, Dat
 
 
 def refresh_histories(site: Site, as_of: date, folder: str) -> dict[str, DataFrame]:
-    """Replace each table that follows patients and clinics over time in ``<folder>/<name>``, and return them."""
+    """Publish every table that follows patients and clinics over time, and return them by name."""
     days = site.policy.lookback_days
     derived = {
         "visit_lookback": partial(coverage.visit_lookback, lookback_days=days),
         "attestation_check": partial(coverage.attestation_check, lookback_days=days),
         "patients_due": partial(coverage.patients_due, as_of=as_of, lookback_days=days),
         "coverage_intervals": partial(coverage.coverage_intervals, lookback_days=days),
+        "lookback_sensitivity": lambda summary: coverage.lookback_sensitivity(summary, coverage.COMPARED_LOOKBACKS),
+        "required_screen_schedule": partial(coverage.required_screen_schedule, lookback_days=days),
+        "unscored_streaks": lambda summary: progress.unscored_streaks(summary, progress.SHORTEST_STREAK),
+        "time_to_first_score": progress.time_to_first_score,
+        "band_transitions": progress.band_transitions,
         "last_score_as_of": progress.last_score_as_of,
         "score_trajectory": progress.score_trajectory,
         "high_score_followup": partial(progress.high_score_followup, within_days=days),

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregauge.audit.layout import compact, compact_from_published
 from caregauge.period import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, Period
+from caregauge.plans.curation import load_curated
 from caregauge.plans.late_charting import StoredAudit, late_documents
 from caregauge.plans.marts import refresh_histories, refresh_scorecards, table_sizes
 from caregauge.plans.publish import backfill_months, export_audit, run_audit, run_weekly
+from caregauge.plans.research import release_histories
 from caregauge.plans.stages import StagedAudit
 from caregauge.sources.schemas import TABLES
 from caregauge.sources.storage import materialize, output_folder
@@ -47,10 +49,12 @@ def audit_monthly_backfill(
     last_month: date = DEFAULT_PERIOD.end,
     output: str | None = None,
     rerun: bool = False,
+    months_per_pass: int = 12,
 ) -> DataFrame:
     """An audit of its own for each month of a range; months that are already stored are kept."""
     site, target = Site.from_folder(spark, folder), output_folder(spark, output, "monthly")
-    return compact_from_published(backfill_months(site, first_month, last_month, target, rerun=rerun), "report_month")
+    reports = backfill_months(site, first_month, last_month, target, rerun=rerun, months_per_pass=months_per_pass)
+    return compact_from_published(reports, "report_month")
 
 
 def audit_last_week(
@@ -98,3 +102,15 @@ def history_tables(
     """Store the visit summary and the follow-up tables made from it, and give the size of each."""
     site = Site.from_folder(spark, folder)
     return table_sizes(refresh_histories(site, as_of, output_folder(spark, output, "histories")))
+
+
+def curated_source_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the sources into clean tables, quarantine repeated, orphaned and misfiled rows, and count both."""
+    return load_curated(Site.from_folder(spark, folder), output_folder(spark, output, "curated"))
+
+
+def research_extract(
+    spark: SparkSession, folder: str, secret: str = "sample-study", output: str | None = None
+) -> DataFrame:
+    """Release each patient's screening history under a pseudonym, without names, dates or free text."""
+    return release_histories(Site.from_folder(spark, folder), secret, output_folder(spark, output, "research"))

@@ -9,3 +9,8 @@ UNION ALL SELECT 'score_trajectory', count(*) FROM score_trajectory
 UNION ALL SELECT 'high_score_followup', count(*) FROM high_score_followup
 UNION ALL SELECT 'screening_control_chart', count(*) FROM screening_control_chart
 UNION ALL SELECT 'provider_case_mix', count(*) FROM provider_case_mix
+UNION ALL SELECT 'lookback_sensitivity', count(*) FROM lookback_sensitivity
+UNION ALL SELECT 'required_screen_schedule', count(*) FROM required_screen_schedule
+UNION ALL SELECT 'unscored_streaks', count(*) FROM unscored_streaks
+UNION ALL SELECT 'time_to_first_score', count(*) FROM time_to_first_score
+UNION ALL SELECT 'band_transitions', count(*) FROM band_transitions

@@ -12,8 +12,9 @@ from caregauge.audit.base import VISIT_KEY, AuditBase
 from caregauge.audit.cohort import visit_cohort
 from caregauge.audit.layout import COMPACT_COLUMNS, NO_PROBLEM_VALUES, compact
 from caregauge.audit.report import assemble_report
-from caregauge.audit.screening import assemble_screening
+from caregauge.audit.screening import NUMBER_KEY, assemble_screening, crowded_numbers
 from caregauge.functions.problem_sets import from_indicators
+from caregauge.operators.products import LargeProducts
 from caregauge.period import Period
 from caregauge.questionnaire import ATTESTED, CHECKLISTS, COMMENT, DECLINED, SCORE
 from caregauge.session import concurrently
@@ -133,9 +134,13 @@ class StagedAudit:
             case "first_screen":
                 return patients.first_screen(self._input("visit_cohort"), self._input("stress_scores"))
             case "visit_screening":
-                return compact(assemble_screening(self._input("visit_cohort"), self._answers(), self._history()))
+                cohort, answers = self._input("visit_cohort"), self._answers()
+                return compact(assemble_screening(cohort, answers, self._history(), crowded_numbers(cohort, answers)))
             case "audit_report":
-                report = assemble_report(self._input("visit_cohort"), self._input("visit_screening"), self.site.policy)
+                cohort, screening = self._input("visit_cohort"), self._input("visit_screening")
+                factors = cohort.selectExpr(*NUMBER_KEY, "1 AS factor").union(screening.selectExpr(*NUMBER_KEY, "2"))
+                crowded = LargeProducts.among(factors.where("visit_number IS NOT NULL"), NUMBER_KEY)
+                report = assemble_report(cohort, screening, self.site.policy, crowded)
                 return report.select(*COMPACT_COLUMNS).fillna({"problem_values": NO_PROBLEM_VALUES})
             case _:
                 return extracts.checklist_indicators(base.cohort_answers(), _ITEM_OF[stage])

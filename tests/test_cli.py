@@ -22,13 +22,34 @@ def test_audit_is_written_where_asked(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "results/audit_report")).count() == 1
 
 
+def test_commands_read_a_loaded_catalog_with_its_policy(tmp_path, capsys):
+    records = Records()
+    records.visit(1, care_level_code="LabOnly")
+    records.visit(2)
+    folder = records.write(tmp_path)
+    (tmp_path / "policy.json").write_text('{"cohort_filter": {"kept_care_levels": ["labonly"]}}')
+    assert main(["load_catalog", "--data", folder, "--database", "loaded_by_command", "--buckets", "2"]) == 0
+    assert main(
+        ["visit_cohort", "--data", "catalog:loaded_by_command", "--start", "2015-03-01", "--end", "2015-03-31"]
+    ) == 0
+    assert capsys.readouterr().out == "visit_cohort: 1 rows\n"
+
+
 def test_missing_table_is_reported_without_a_traceback(tmp_path, capsys):
     assert main(["identifier_conflicts", "--data", str(tmp_path)]) == 1
     assert "caregauge: table visits cannot be read" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", [["visit_cohort"], ["patients_due"], ["audit_monthly_backfill", "--output", "out"]])
-def test_dates_have_no_defaults(command):
+@pytest.mark.parametrize(
+    "command",
+    [
+        ["visit_cohort"],
+        ["patients_due"],
+        ["audit_monthly_backfill", "--output", "o"],
+        ["research_extract", "--output", "o"],
+    ],
+)
+def test_dates_and_secrets_have_no_defaults(command):
     with pytest.raises(SystemExit):
         build_parser().parse_args([*command, "--data", "site"])
 

@@ -3,6 +3,7 @@
 import pytest
 
 from caregauge.cli import commands
+from caregauge.compliance.definitions import FILTER_IMPACT
 from caregauge.definitions import definition
 from caregauge.plans.definitions import LAST_WEEKS_REPORT, MONTHLY_REPORTS, REVISED_REPORT, STAGE_SIZES
 from caregauge.quality.definitions import COLUMN_PROFILES, LINK_COUNTS
@@ -26,6 +27,7 @@ NAMED_OTHERWISE = {
     "audit_last_week": LAST_WEEKS_REPORT,
     "audit_report_export": definition("audit_report"),
     "audit_late_charting_merge": REVISED_REPORT,
+    "audit_filter_impact": FILTER_IMPACT,
     "source_validation": COLUMN_PROFILES,
     "broken_links": LINK_COUNTS,
     "approx_comment_terms": definition("frequent_comment_terms"),
@@ -64,6 +66,7 @@ def test_sample_site_without_automatic_broadcasts(spark, settings, sample, name)
         "service_compliance_rollup",
         "frequent_problem_sets",
         "stream_answer_extract",
+        "curated_source_load",
     ],
 )
 def test_site_without_visits(spark, empty, name):

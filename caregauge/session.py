@@ -42,12 +42,15 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def concurrently[T](spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:

@@ -15,6 +15,7 @@ from caregauge.llm.documents import DIGEST, DOCUMENT, digest_of, identified, tex
 from caregauge.llm.edit_distance import bound, edit_distance
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
+from caregauge.session import setting
 from caregauge.sources.storage import materialize
 
 MAX_EDITS = 3
@@ -24,6 +25,8 @@ BLOCK_SIZE = 256
 CHARACTERS_PER_WEIGHT = 4096
 # Each pass over a crowded bucket looks at this many times as much of its index as the one before.
 GROWTH = 16
+# Spark walks a string to find a character in it. In UTF-32, with this many bytes for each, it need not.
+_WIDTH = 4
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -32,51 +35,57 @@ def _narrowest_band(max_edits: int) -> int:
     return max_edits.bit_length() + 1
 
 
-def _band(length: str, max_edits: int) -> str:
-    """The lowest length of a band: the length without its lower bits. Bands are up to a quarter of it wide."""
+def _segment_bytes(length: str, max_edits: int) -> str:
+    """A segment's size in a length's band, which begins at that length without its lower bits."""
     bits = f"greatest(length(bin({length})) - 3, {_narrowest_band(max_edits)})"
-    return f"shiftleft(shiftright({length}, {bits}), {bits})"
+    return f"int(shiftleft(shiftright({length}, {bits}), {bits}) div {max_edits + 1}) * {_WIDTH}"
 
 
-def _signatures(band: str, max_edits: int, moved: bool) -> str:
-    """The hashes of a line's segments for one band, or those of the substrings to which they may have ``moved``."""
-    size, hashes = f"int({band} div {max_edits + 1})", []
+def _signatures(size: str, max_edits: int, moved: bool) -> str:
+    """The hashes of a line's segments of this size, or those of the substrings to which they may have ``moved``."""
+    hashes = []
     for segment in range(max_edits + 1):
         later = max_edits - segment
-        start = f"{segment} * {size}" if segment <= later else f"length - {later + 1} * {size}"
+        start = f"{segment} * {size}" if segment <= later else f"length(wide) - {later + 1} * {size}"
         reach = min(segment, later)
-        shifts = [shift for shift in range(-reach, reach + 1) if bool(shift) == moved]
-        hashes += [f"xxhash64({band}, {segment}, substring(line, {start} + {shift + 1}, {size}))" for shift in shifts]
+        starts = [f"{start} + {shift * _WIDTH + 1}" for shift in range(-reach, reach + 1) if bool(shift) == moved]
+        hashes += [f"xxhash64({segment}, substring(wide, {start}, {size}))" for start in starts]
     return f"CAST(array({', '.join(hashes)}) AS array<long>)"
 
 
 def _signed_lines(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each line that isn't blank, without its text: ``place``, digest, ``length``, ``segments`` and ``probes``."""
-    lines = identified(documents).select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    """Each line that isn't blank, without its text. Its first ``signatures`` are those of its ``segments``."""
+    # The version is exploded along with the lines, or the generated code would hash the text again for each one.
+    lines = identified(documents).withColumn("line", F.split("text", "\n"))
+    lines = lines.withColumn("version", F.array_repeat("version", F.size("line")))
+    lines = lines.selectExpr("doc", "posexplode(arrays_zip(version, line))").selectExpr("doc", "pos AS number", "col.*")
     lines = lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "").withColumn("length", F.length("line"))
     # A line near the start of its band also takes part in the band below, where its shorter partners are.
     lines = lines.selectExpr(
-        "*", f"{_band('length', max_edits)} AS band", f"{_band(f'length - {max_edits}', max_edits)} AS band_below"
+        "*",
+        "encode(line, 'UTF-32') AS wide",
+        f"{_segment_bytes('length', max_edits)} AS size",
+        f"{_segment_bytes(f'length - {max_edits}', max_edits)} AS size_below",
     )
 
     def in_its_bands(moved: bool) -> Column:
-        own, below = _signatures("band", max_edits, moved), _signatures("band_below", max_edits, moved)
-        return F.expr(f"if(length < {min_length}, NULL, concat({own}, if(band_below < band, {below}, array())))")
+        own, below = _signatures("size", max_edits, moved), _signatures("size_below", max_edits, moved)
+        return F.expr(f"if(length < {min_length}, NULL, concat({own}, if(size_below < size, {below}, array())))")
 
     return lines.select(
         F.struct(*DOCUMENT, "number").alias("place"),
         *digest_of("line"),
         "length",
-        in_its_bands(moved=False).alias("segments"),
-        in_its_bands(moved=True).alias("probes"),
+        F.array_union(in_its_bands(moved=False), in_its_bands(moved=True)).alias("signatures"),
+        F.expr(f"if(size_below < size, 2, 1) * {max_edits + 1} AS segments"),
     )
 
 
 def _entries(different: DataFrame) -> DataFrame:
     """A line seeks in the buckets of all its signatures, and is ``indexed`` in those of its segments."""
-    signed = different.selectExpr("*", "posexplode(array_union(segments, probes)) AS (nth, bucket)")
+    signed = different.selectExpr("*", "posexplode(signatures) AS (nth, bucket)")
     return signed.selectExpr(
-        "bucket", "key", "nth < size(segments) AS indexed", f"int(1 + length div {CHARACTERS_PER_WEIGHT}) AS weight"
+        "bucket", "key", "nth < segments AS indexed", f"int(1 + length div {CHARACTERS_PER_WEIGHT}) AS weight"
     )
 
 
@@ -84,7 +93,9 @@ def _candidate_lines(documents: DataFrame, different: DataFrame, members: DataFr
     """Fetch the text of the lines that share a bucket, each from the document where it first occurs."""
     wanted = different.join(members.select("key"), "key", "left_semi")
     wanted = wanted.groupBy("first.doc", "first.version").agg(
-        F.collect_list(F.struct("key", "first", "length", "copies")).alias("wanted")
+        F.collect_list(
+            F.struct("key", "first", "length", "copies", F.expr("slice(signatures, 1, segments) AS segments"))
+        ).alias("wanted")
     )
     found = bound(
         F.split("text", "\n"),
@@ -96,11 +107,16 @@ def _candidate_lines(documents: DataFrame, different: DataFrame, members: DataFr
 
 
 def _matched_in(tiles: DataFrame, max_edits: int) -> DataFrame:
-    """The ``key`` of each left line for which its tile has an earlier right line within the edits."""
+    """The ``key`` of each left line for which its tile has an earlier right line within the edits.
+
+    Two lines that share several segments are verified only in the lowest of those buckets.
+    """
 
     def repeats(line: Column, other: Column) -> Column:
         possible = (F.abs(line["length"] - other["length"]) <= max_edits) & (other["first"] < line["first"])
-        return F.when(possible, edit_distance(line["line"], other["line"], max_edits) <= max_edits).otherwise(False)
+        met_elsewhere = F.arrays_overlap(line["lower_buckets"], other["lower_buckets"])
+        within = edit_distance(line["line"], other["line"], max_edits) <= max_edits
+        return F.when(possible & ~met_elsewhere, within).otherwise(False)
 
     def matched(index: Column) -> Column:
         return F.filter("members", lambda line: line["left"] & F.exists(index, lambda other: repeats(line, other)))
@@ -136,7 +152,10 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
             F.expr("sum(weight) FILTER (WHERE right) AS right_size"),
         )
         placed = buckets.in_grid(buckets.with_bucket_facts(active, store(sizes.dropna(), "sizes")), block_size)
-        placed = placed.join(lines, "key").select(*buckets.TILE, "first", "key", "length", "left", "right", "line")
+        lower = F.expr("filter(segments, segment -> segment < bucket) AS lower_buckets")
+        placed = placed.join(lines, "key").select(
+            *buckets.TILE, "first", "key", "length", "left", "right", lower, "line"
+        )
         found = _matched_in(buckets.gather_tiles(placed), max_edits)
         matched = store((found if matched is None else found.union(matched)).distinct(), "matched")
         start, end = end, end * GROWTH
@@ -156,13 +175,15 @@ def remove_repeated_lines(
     if max_edits < 0 or min_length - max_edits < 1 << _narrowest_band(max_edits):
         raise ValueError(f"lines of {min_length} characters cannot be compared up to {max_edits} edits")
     with workspace(documents.sparkSession) as store:
-        lines = store(_signed_lines(documents, max_edits, min_length), "lines")
-        different = lines.groupBy(*DIGEST).agg(
-            F.min("place").alias("first"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("length", "segments", "probes")),
-        )
-        different = store(different.withColumn("key", F.monotonically_increasing_id()), "different")
+        # Hashes don't repeat enough for Parquet's dictionaries to pay.
+        with setting(documents.sparkSession, "parquet.enable.dictionary", "false"):
+            lines = store(_signed_lines(documents, max_edits, min_length), "lines")
+            different = lines.groupBy(*DIGEST).agg(
+                F.min("place").alias("first"),
+                F.count("*").alias("copies"),
+                *(F.first(name).alias(name) for name in ("length", "signatures", "segments")),
+            )
+            different = store(different.withColumn("key", F.monotonically_increasing_id()), "different")
         members = store(buckets.shared_buckets(_entries(different), store, having=F.bool_or("indexed")), "members")
         candidates = store(_candidate_lines(documents, different, members), "candidates")
         edited = _edited_repeats(members, candidates, max_edits, block_size, store).withColumn("edited", F.lit(True))

@@ -58,7 +58,7 @@ def problem_profile_clusters(spark: SparkSession, folder: str, clusters: int = 5
     return profiles.problem_profile_clusters(problem_visits(Site.from_folder(spark, folder)), clusters, seed)
 
 
-def comment_topics(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, themes: int = 8) -> DataFrame:
+def comment_topics(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, themes: int = 16) -> DataFrame:
     """The recurring themes of the screening comments, and their share at each clinic."""
     base = AuditBase.of(Site.from_folder(spark, folder), period, items=[COMMENT])
     return topics.comment_topics(screening_comments(base.cohort_answers()), themes)

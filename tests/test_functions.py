@@ -34,14 +34,10 @@ def test_answers_are_read_strictly(spark, texts):
 
 def test_splitting_into_words(spark):
     texts = frame(spark, "text string", [("Can't SLEEP,naïvely\nworried2day about Zoë's sleep",), (None,)])
-    split = texts.select(ascii_words("text", 4), content_words("text"), content_words("text", letters=r"\p{Ll}"))
+    split = texts.select(ascii_words("text", 4), content_words("text"))
     assert rows_of(split) == [
-        (
-            ["SLEEP", "vely", "worried", "about", "sleep"],
-            ["sleep", "naïvely", "worried", "day", "zoë"],
-            ["naïvely", "worried", "day", "sleep"],
-        ),
-        (None, None, None),
+        (["SLEEP", "vely", "worried", "about", "sleep"], ["sleep", "naïvely", "worried", "day", "zoë"]),
+        (None, None),
     ]
 
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from caregauge.cli import commands
-from tests.records import Records
+from tests.records import Records, at
 from tests.support import assert_same_rows, rows_of
 
 A, B = "Clinic A", "Clinic B"
@@ -14,7 +14,9 @@ EXPECTED = {
     "cohort_attrition": (
         "visit_count > 0", "reason visit_count", [("outside_period", 1), ("cancelled", 1), ("kept", 8)]
     ),
-    "identifier_conflicts": ("true", "kind identifier partners visit_count", [("mrn", "M1", 2, 6)]),
+    "identifier_conflicts": (
+        "true", "kind identifier partners visit_count", [("mrn", "M1", 2, 6), ("patient_id", "4", 2, 2)]
+    ),
     "report_row_fanout": ("true", "visit_number report_rows comment_texts", [("F", 2, 2)]),
     "visit_compliance": (
         "true",
@@ -64,6 +66,41 @@ EXPECTED = {
         [(1, "9-10", 0, 0), (1, "0-4", 0, 0), (1, None, 1, 0), (3, None, 0, 1)],
     ),
     "visit_lookback": ("covered = 0", "patient_id month(admit_ts)", [(1, 8), (2, 1), (2, 1), (4, 1)]),
+    "attestation_check": ("true", "provider_name attested_visits unsupported_visits", [("Provider 1", 1, 1)]),
+    "lookback_sensitivity": (
+        "location_id = 1", "lookback_days covered_visits", [(0, 2), (14, 2), (30, 2), (45, 3), (60, 4), (90, 4)]
+    ),
+    "patients_due": ("true", "patient_id days_overdue visits_since", [(1, 266, 3), (3, None, 1), (4, None, 1)]),
+    "score_trajectory": ("true", "patient_id screens largest_step slope_per_30_days", [(1, 2, -6, -4.0)]),
+    "band_transitions": ("true", "from_band to_band transitions mean_days", [("9-10", "0-4", 1, 45.0)]),
+    "high_score_followup": ("true", "followup_visits next_score days_to_next outcome", [(1, 3, 45, "rescreened")]),
+    "patient_identity_clusters": (
+        "true", "patient_id person_id person_mrns", [(1, 1, 2), (2, 2, 1), (3, 3, 0), (4, 1, 2)]
+    ),
+    "merged_patient_lookback": ("newly_covered = 1", "patient_id person_id own_scores person_scores", [(4, 1, 0, 1)]),
+    "severity_distribution": ("true", "first_clinic patients patients_0_4 median_score", [(A, 1, 1, 3.0)]),
+    "problem_prevalence": ("ticked > 0", "clinic label answered ticked", [(A, "pain", 2, 2), (A, "sleep", 2, 1)]),
+    "same_chart_scores": (
+        "true", "patient_id admit_date other_documents own_documents", [(4, date(2015, 1, 20), 1, 0)]
+    ),
+    "malformed_answers": ("true", "value fault", [("7/10", "not_a_number"), ("", "blank"), ("11", "out_of_range")] * 2),
+    "answer_label_inventory": (
+        "true",
+        "label value_rows spellings patients listed",
+        [("pain", 4, 2, 2, 1), ("sleep", 1, 1, 1, 1), ("other", 2, 1, 1, 0)],
+    ),
+    "document_match_losses": ("name_match = 0", "item chart_match entries", [("score", 0, 1), ("physical", 0, 1)]),
+    "duplicate_documents": ("true", "patient_id answers document_id>original_id", [(4, 5, True)]),
+    "broken_links": (
+        "null_rows + orphan_rows > 0",
+        "child_column null_rows orphan_rows",
+        [("service_id", 0, 1), ("observation_id", 10, 0)],
+    ),
+    "source_validation": (
+        "table_name IN ('visits', 'text_observations') AND null_rows + blank_rows > 0",
+        "column_name null_rows blank_rows",
+        [("mrn", 1, 0), ("visit_number", 1, 0), ("provider_name", 1, 0), ("value_text", 0, 1)],
+    ),
     "visit_problems": ("true", "label score", [("pain", 9), ("sleep", 9), ("pain", 3)]),
     "problem_pairs": ("true", "label_a label_b lift jaccard", [("pain", "sleep", 1.0, 0.5)]),
     "problem_persistence": ("true", "label persisted resolved appeared", [("pain", 1, 0, 0), ("sleep", 0, 1, 0)]),
@@ -92,7 +129,11 @@ def site(tmp_path_factory) -> str:
     records.visit(2, "2016-01-01 00:00:01")
     records.document(records.visit(3, "2015-03-01 09:00", visit_number=None, mrn=None, location_id=2), declined="Yes")
     records.visit(4, "2015-01-20 09:00", visit_number="G", mrn="M1")
-    records.visit(5, visit_status="can ")
+    # Faulty answers, saved twice at the same midnight under a cancelled visit.
+    cancelled = records.visit(4, visit_status="can ", service_id=99)
+    faulty = dict(score=["7/10", "", "11"], physical=["PAIN ", "other"], created_ts=at("2015-01-21"))
+    records.document(cancelled, **faulty)
+    records.document(cancelled, **faulty, document_name="Nursing Note", chart_id=1)
     return records.write(tmp_path_factory.mktemp("worked"))
 
 

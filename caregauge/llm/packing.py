@@ -22,6 +22,7 @@ from caregauge.sources.storage import materialize
 
 CAPACITY = 2048
 PIECES_PER_SLICE = 100_000
+FEWEST_SLICES = 64
 
 
 class Slot(NamedTuple):
@@ -140,7 +141,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_slice: int = PI
     histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     plan = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slot._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Slot._fields, plan.T))))
-    ranked = _ranked(rows, max(histogram.values(), default=0) // pieces_per_slice + 1)
+    ranked = _ranked(rows, max(histogram.values(), default=0) // pieces_per_slice + FEWEST_SLICES)
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",

@@ -35,15 +35,15 @@ def _count(baskets: DataFrame, basket_blocks: int, candidates: DataFrame, candid
                 counts = np.array([weights[sets & itemset == itemset].sum() for itemset in itemsets])
                 yield pa.record_batch({"itemset": itemsets[counts > 0], "baskets": counts[counts > 0]})
 
-    def for_each(blocks: DataFrame, other: str, count: int) -> DataFrame:
-        return blocks.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}))"))
-
     tile = ["baskets_block", "candidates_block"]
-    candidates = for_each(_in_blocks(candidates, candidate_blocks, "candidates"), "baskets_block", basket_blocks)
-    tiles = for_each(baskets, "candidates_block", candidate_blocks).repartition(basket_blocks * candidate_blocks, *tile)
-    partial = tiles.join(candidates.hint("shuffle_hash"), tile).mapInArrow(
-        count_in_tiles, "itemset bigint, baskets bigint"
-    )
+
+    def in_tiles(blocks: DataFrame, other: str, count: int) -> DataFrame:
+        repeated = blocks.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}))"))
+        return repeated.repartition(basket_blocks * candidate_blocks + 1, *tile)
+
+    candidates = in_tiles(_in_blocks(candidates, candidate_blocks, "candidates"), "baskets_block", basket_blocks)
+    tiles = in_tiles(baskets, "candidates_block", candidate_blocks).join(candidates.hint("shuffle_hash"), tile)
+    partial = tiles.mapInArrow(count_in_tiles, "itemset bigint, baskets bigint")
     return partial.groupBy("itemset").agg(F.expr("sum(baskets) AS baskets"))
 
 

@@ -22,6 +22,23 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def character_parities(text: Column) -> Column:
+    """For each of 64 classes of characters, a bit that says whether the text has an odd number of them."""
+
+    def flipped(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character)))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), flipped)
+
+
+def may_be_within(parities: Column, other_parities: Column, excess: Column, limit: int) -> Column:
+    """False only if two texts, whose lengths differ by ``excess``, are over ``limit`` edits apart.
+
+    A substitution flips at most two ``character_parities``, and an edit that changes the length flips one.
+    """
+    return F.bit_count(parities.bitwiseXOR(other_parities)) + F.abs(excess) <= 2 * limit
+
+
 def _longest(most: Column, holds: Callable[[Column], Column]) -> Column:
     """By bisection, the highest number up to ``most`` for which a condition holds, as it does for all below."""
 

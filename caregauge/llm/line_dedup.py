@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caregauge.llm import buckets
 from caregauge.llm.documents import DIGEST, DOCUMENT, digest_of, identified, texts_for, with_findings
-from caregauge.llm.edit_distance import bound, edit_distance
+from caregauge.llm.edit_distance import bound, character_parities, edit_distance, may_be_within
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
 from caregauge.session import setting
@@ -90,7 +90,10 @@ def _entries(different: DataFrame) -> DataFrame:
 
 
 def _candidate_lines(documents: DataFrame, different: DataFrame, members: DataFrame) -> DataFrame:
-    """Fetch the text of the lines that share a bucket, each from the document where it first occurs."""
+    """Fetch the text of the lines that share a bucket, each from the document where it first occurs.
+
+    A very long line isn't worth splitting into characters: its ``parities`` are null, and rule out no pair.
+    """
     wanted = different.join(members.select("key"), "key", "left_semi")
     wanted = wanted.groupBy("first.doc", "first.version").agg(
         F.collect_list(
@@ -103,7 +106,9 @@ def _candidate_lines(documents: DataFrame, different: DataFrame, members: DataFr
             "wanted", lambda one: one.withField("line", lines[one["first"]["number"]].cast("binary"))
         ),
     )
-    return texts_for(documents, wanted).select(F.inline(found)).dropDuplicates(["key"])
+    lines = texts_for(documents, wanted).select(F.inline(found)).dropDuplicates(["key"])
+    parities = character_parities(F.col("line").cast("string"))
+    return lines.withColumn("parities", F.when(F.col("length") <= CHARACTERS_PER_WEIGHT, parities))
 
 
 def _matched_in(tiles: DataFrame, max_edits: int) -> DataFrame:
@@ -113,10 +118,11 @@ def _matched_in(tiles: DataFrame, max_edits: int) -> DataFrame:
     """
 
     def repeats(line: Column, other: Column) -> Column:
-        possible = (F.abs(line["length"] - other["length"]) <= max_edits) & (other["first"] < line["first"])
+        excess = line["length"] - other["length"]
+        possible = (F.abs(excess) <= max_edits) & may_be_within(line["parities"], other["parities"], excess, max_edits)
         met_elsewhere = F.arrays_overlap(line["lower_buckets"], other["lower_buckets"])
         within = edit_distance(line["line"], other["line"], max_edits) <= max_edits
-        return F.when(possible & ~met_elsewhere, within).otherwise(False)
+        return F.when(~possible | (other["first"] >= line["first"]) | met_elsewhere, False).otherwise(within)
 
     def matched(index: Column) -> Column:
         return F.filter("members", lambda line: line["left"] & F.exists(index, lambda other: repeats(line, other)))
@@ -143,9 +149,8 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
             active = active.withColumn("left", F.lit(True))
         else:
             active = active.join(matched.withColumn("left", F.lit(False)), "key", "left").fillna(True, "left")
-        active = active.withColumn(
-            "right", F.expr(f"(turn >= {start} AND turn < {end}) IS TRUE")
-        ).where("left OR right")
+        in_portion = F.expr(f"(turn >= {start} AND turn < {end}) IS TRUE")
+        active = active.withColumn("right", in_portion).where("left OR right")
         sizes = active.groupBy("bucket").agg(
             F.sum("weight").alias("size"),
             F.expr("sum(weight) FILTER (WHERE left) AS left_size"),
@@ -154,7 +159,7 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
         placed = buckets.in_grid(buckets.with_bucket_facts(active, store(sizes.dropna(), "sizes")), block_size)
         lower = F.expr("filter(segments, segment -> segment < bucket) AS lower_buckets")
         placed = placed.join(lines, "key").select(
-            *buckets.TILE, "first", "key", "length", "left", "right", lower, "line"
+            *buckets.TILE, "first", "key", "length", "left", "right", lower, "parities", "line"
         )
         found = _matched_in(buckets.gather_tiles(placed), max_edits)
         matched = store((found if matched is None else found.union(matched)).distinct(), "matched")

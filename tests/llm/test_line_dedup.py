@@ -1,10 +1,12 @@
 import random
+import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from caregauge.llm import batches
-from caregauge.llm.edit_distance import edit_distance
+from caregauge.llm.edit_distance import character_parities, edit_distance, may_be_within
 from caregauge.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import CLASHING, by_id, corpus, prose, records, table
 
@@ -57,6 +59,18 @@ def test_the_band_gives_the_levenshtein_distance_up_to_the_limit(spark, limit):
     assert pairs.where(~edit_distance(F.col("one"), F.col("other"), limit).eqNullSafe(expected)).take(3) == []
 
 
+def test_parities_rule_out_most_distant_pairs_and_no_close_one(spark):
+    draw = random.Random(0)
+    texts = [prose(n, 8) + "".join(draw.choices(string.printable, k=20)) for n in range(1000)]
+    rows = [(text, edited(text, draw.randint(0, 3), draw), True) for text in texts]
+    rows += [(one[:40], other[:40], False) for one, other in pairwise(text[::-1] for text in texts)]
+    one, other = F.col("one"), F.col("other")
+    passes = may_be_within(character_parities(one), character_parities(other), F.length(one) - F.length(other), 3)
+    pairs = table(spark, "one string, other string, close boolean", rows)
+    passed = dict(pairs.groupBy("close").agg(F.count_if(passes)).collect())
+    assert passed[True] == 1000 and passed[False] < 10
+
+
 @pytest.mark.parametrize("edits, min_length, block_size", [(3, 40, 256), (2, 12, 3)])
 def test_every_repeat_is_found_as_by_comparing_all_lines(spark, edits, min_length, block_size):
     draw = random.Random(edits)

@@ -59,6 +59,30 @@ def in_grid(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def in_triangle(members: DataFrame, block_size: int) -> DataFrame:
+    """Place members in tiles so that every two of a bucket meet in exactly one, unless both are ``in_core``.
+
+    ``core_size`` is the core's part of the bucket's ``size``, and less than all of it. A tile whose row
+    equals its column has the same members on both sides.
+    """
+    others = [name for name in members.columns if name not in ("in_core", "core_size", "size")]
+    blocks = members.selectExpr(
+        "*", f"ceil((size - core_size) / {block_size}) AS strays", f"ceil(core_size / {block_size}) AS cores"
+    )
+    blocks = blocks.selectExpr(
+        "*",
+        "if(in_core, strays + pmod(xxhash64(key), cores), pmod(xxhash64(key), strays)) AS own",
+        "explode(sequence(0L, strays + if(in_core, 0, cores) - 1)) AS facing",
+    )
+    return blocks.selectExpr(
+        *others,
+        "least(own, facing) AS row",
+        "greatest(own, facing) AS column",
+        "own <= facing AS left",
+        "own >= facing AS right",
+    )
+
+
 def in_overlapping_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Make each bucket one tile if it fits, and else place each member in two random tiles, on both sides.
 

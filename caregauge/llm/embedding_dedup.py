@@ -3,6 +3,7 @@
 Equal vectors are counted once. Every different one is entered in each Hamming table (see ``quantiser``), with
 its code but without its components. Those that find a close code in a bucket then fetch their vectors to be
 reranked there. A pair counts only in the first table where it meets, and no row is ever made for a pair.
+The members of a tight crowd (see ``cliques``) are compared only with the vectors outside it.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from caregauge.llm import buckets
 from caregauge.llm.batches import Columns, map_batches, map_partitions
+from caregauge.llm.cliques import NO_CLIQUE, Cliques
 from caregauge.llm.clusters import leaders, roots_of
 from caregauge.llm.documents import DIGEST, digest_of, id_or_last, id_or_null
 from caregauge.llm.quantiser import Quantiser
@@ -31,8 +33,8 @@ _NODE = "struct<id: long, key: long>"
 class EmbeddingIndex:
     """Vectors are linked from a cosine of ``threshold``, and ``recall`` is the share found of the pairs right there.
 
-    The rotation is fitted on at most ``sample_size`` different vectors. Keys get longer as the table grows, so
-    that a bucket has about ``bucket_size`` vectors, and tables are added to make up for it.
+    The rotation and the cliques' centres are fitted on at most ``sample_size`` different vectors. Keys get longer
+    as the table grows, so that a bucket has about ``bucket_size`` vectors, and tables are added to make up for it.
     """
 
     threshold: float = 0.9
@@ -66,53 +68,60 @@ def _by_dimension(vectors: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _coded(different: DataFrame, index: EmbeddingIndex) -> DataFrame:
-    """Each vector's ``code``. Vectors of each dimension have a quantiser of their own."""
+    """Each vector's ``code`` and ``clique``. Vectors of each dimension have a quantiser and cliques of their own."""
     count = different.count()
-    fit = partial(Quantiser.fit, key_bits=index.key_bits(count), threshold=index.threshold, recall=index.recall)
+
+    def fit(vectors: np.ndarray) -> tuple[Quantiser, Cliques]:
+        quantiser = Quantiser.fit(vectors, index.key_bits(count), index.threshold, index.recall)
+        return quantiser, Cliques.fit(vectors, index.threshold)
+
     sample = different.where(f"pmod(digest, {count // index.sample_size + 1}) = 0").orderBy(*DIGEST)
     sample = sample.select("embedding").limit(index.sample_size).toArrow()["embedding"].combine_chunks()
     fitted = {dimension: fit(_unit(_matrix(sample, rows))) for dimension, rows in _by_dimension(sample)}
+    carried = ("key", "node", "copies")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for dimension, rows in _by_dimension(batch["embedding"]):
-                quantiser = fitted.get(dimension) or fit(np.empty((0, dimension)))
-                codes = quantiser.codes(_unit(_matrix(batch["embedding"], rows)))
-                yield {
-                    "key": batch["key"].take(rows),
+                quantiser, cliques = fitted.get(dimension) or fit(np.empty((0, dimension)))
+                vectors = _unit(_matrix(batch["embedding"], rows))
+                codes = quantiser.codes(vectors)
+                yield {name: batch[name].take(rows) for name in carried} | {
                     "dimension": np.full(len(rows), dimension),
                     "radius": np.full(len(rows), quantiser.radius),
+                    "clique": cliques.numbers(vectors),
                     "code": pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1]),
                 }
 
-    return map_partitions(
-        different.select("key", "embedding"), encode, "key long, dimension int, radius int, code array<int>"
-    )
+    schema = f"key long, node {_NODE}, copies long, dimension int, radius int, clique int, code array<int>"
+    return map_partitions(different.select(*carried, "embedding"), encode, schema)
 
 
-def _candidates(tiles: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each tile with any: its row, its two sides, and which pairs have close codes and meet here first."""
+def _candidates(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile with any: its two sides, and which pairs have close codes, share no clique and meet here first."""
     members = tiles["members"].flatten()
-    codes, radius = members.field("code"), members.field("radius").to_numpy()
+    codes = members.field("code")
+    radius, clique = (members.field(name).to_numpy() for name in ("radius", "clique"))
     tables, mirrored = tiles["bucket"].field("table").to_numpy(), np.equal(tiles["row"], tiles["column"])
     for tile, (left, right) in enumerate(buckets.sides(tiles)):
         if len(left) and len(right):
             distance = np.zeros((len(left), len(right)), np.uint16)
             new = left[:, None] < right if mirrored[tile] else np.ones(distance.shape, bool)
+            new &= (clique[left, None] != clique[right]) | (clique[right] == NO_CLIQUE)
             for table, (own, other) in enumerate(zip(_matrix(codes, left).T, _matrix(codes, right).T.copy())):
                 differing = np.bitwise_count(own[:, None] ^ other)
                 distance += differing
                 if table < tables[tile]:
                     new &= differing > 0
             if (close := new & (distance <= radius[left[0]])).any():
-                yield tile, left, right, close
+                yield left, right, close
 
 
 def _retrieved(tiles: pa.RecordBatch) -> Columns:
     """The members that have a candidate in their tile."""
     members = tiles["members"].flatten()
     wanted = np.zeros(len(members), bool)
-    for _, left, right, close in _candidates(tiles):
+    for left, right, close in _candidates(tiles):
         wanted[left[close.any(axis=1)]] = wanted[right[close.any(axis=0)]] = True
     owner = np.repeat(np.arange(len(tiles)), tiles["members"].value_lengths().to_numpy())[wanted]
     places = {name: tiles[name].take(owner) for name in buckets.TILE}
@@ -124,7 +133,7 @@ def _reranked(threshold: float, tiles: pa.RecordBatch) -> Columns:
     members = tiles["members"].flatten()
     vectors, copies = members.field("embedding"), members.field("copies").to_numpy()
     links, leader = np.zeros(len(members), np.int64), [np.empty((2, 0), np.int64)]
-    for _, left, right, close in _candidates(tiles):
+    for left, right, close in _candidates(tiles):
         linked = close & (_unit(_matrix(vectors, left)) @ _unit(_matrix(vectors, right)).T >= threshold)
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked
@@ -136,21 +145,40 @@ def _reranked(threshold: float, tiles: pa.RecordBatch) -> Columns:
     return {"node": members.field("node").take(member), "root": members.field("node").take(leader), "links": counted}
 
 
-def _linked(different: DataFrame, index: EmbeddingIndex, store: Store) -> DataFrame:
-    coded = store(_coded(different, index), "codes").selectExpr("*", "posexplode(code) AS (table, value)")
-    entries = coded.selectExpr("struct(value, table, dimension) AS bucket", "key", "code", "radius")
-    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
-    members = buckets.with_bucket_facts(entries, sizes)
-    members = members.selectExpr("*", "true AS left", "true AS right", "size AS left_size", "size AS right_size")
-    placed = buckets.in_grid(members, index.block_size).where("row <= column")
+def _in_tiles(coded: DataFrame, block_size: int, store: Store) -> DataFrame:
+    """Enter the codes in the Hamming tables. A bucket's largest clique is its core, if it fills more than a block."""
+    entries = coded.selectExpr("*", "posexplode(code) AS (table, value)")
+    entries = entries.selectExpr("struct(value, table, dimension) AS bucket", "key", "code", "radius", "clique")
+    is_core = f"clique <> {NO_CLIQUE} AND count > {block_size}"
+    parts = entries.groupBy("bucket", "clique").count()
+    sizes = parts.groupBy("bucket").agg(
+        F.sum("count").alias("size"), F.expr(f"max(struct(count, clique)) FILTER (WHERE {is_core}) AS core")
+    )
+    sizes = store(sizes.where("size > coalesce(core.count, 1)"), "buckets")
+    members = buckets.with_bucket_facts(entries, sizes).selectExpr(
+        "* EXCEPT (core)", "clique <=> core.clique AS in_core", "coalesce(core.count, 0) AS core_size"
+    )
+    return buckets.in_triangle(members, block_size)
 
+
+def _links_within_cliques(coded: DataFrame) -> DataFrame:
+    """Link each member to all others. There are fewer cliques than sampled vectors, which bounds the broadcast."""
+    members = coded.where(f"clique <> {NO_CLIQUE}")
+    cliques = members.groupBy("dimension", "clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    members = members.join(F.broadcast(cliques), ["dimension", "clique"])
+    return members.selectExpr("node", "root", "total - copies AS links")
+
+
+def _linked(different: DataFrame, index: EmbeddingIndex, store: Store) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and a part of its number of ``links``."""
+    coded = store(_coded(different, index), "codes")
+    placed = _in_tiles(coded, index.block_size, store)
     places = placed.select(*buckets.TILE, "key", "left", "right").schema.toDDL()
     retrieved = map_batches(buckets.gather_tiles(placed), _retrieved, places)
-    vectors = different.join(coded.where("table = 0"), "key").select(
-        "key", "node", "copies", "embedding", "code", "radius"
-    )
+    vectors = different.select("key", "embedding").join(coded.drop("dimension"), "key")
     tiles = buckets.gather_tiles(retrieved.join(vectors, "key"))
-    return map_batches(tiles, partial(_reranked, index.threshold), f"node {_NODE}, root {_NODE}, links long")
+    reranked = map_batches(tiles, partial(_reranked, index.threshold), f"node {_NODE}, root {_NODE}, links long")
+    return reranked.union(_links_within_cliques(coded))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, index: EmbeddingIndex = EmbeddingIndex()) -> DataFrame:

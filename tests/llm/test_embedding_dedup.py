@@ -1,9 +1,11 @@
 import math
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from caregauge.llm import quantiser
+from caregauge.llm import buckets, quantiser
+from caregauge.llm.cliques import NO_CLIQUE, Cliques
 from caregauge.llm.embedding_dedup import EmbeddingIndex, near_duplicate_vectors
 from caregauge.llm.quantiser import Quantiser
 from tests.llm.corpora import by_id, lowest_linked, records, table, with_clashing_columns
@@ -67,6 +69,42 @@ def test_a_crowd_over_many_tiles_counts_each_link_once(spark):
     assert [result[n]["n_links"] for n in range(len(vectors))] == (linked.sum(axis=1) - 1).tolist()
 
 
+def test_a_clique_holds_a_whole_tight_crowd_and_no_pair_below_the_threshold():
+    draw = np.random.default_rng(4)
+    centres = unit(draw.standard_normal((500, 64)))
+    vectors = np.vstack([at_cosine(centres[[0] * 900 + [1] * 200], 0.99, draw), centres[2:]])
+    assert Cliques.fit(vectors[::10], 0.9).numbers(vectors).tolist() == [0] * 900 + [1] * 200 + [NO_CLIQUE] * 498
+
+    on_a_circle = unit(draw.standard_normal((2000, 2)))
+    numbers = Cliques.fit(on_a_circle, 0.9).numbers(on_a_circle)
+    together = (numbers[:, None] == numbers) & (numbers != NO_CLIQUE)
+    assert 0.9 <= (on_a_circle @ on_a_circle.T)[together].min() < 0.902
+
+
+def test_tiles_pair_every_two_members_once_but_none_within_the_core(spark):
+    members = spark.range(70).selectExpr("0 AS bucket", "id AS key", "id >= 10 AS in_core")
+    members = members.selectExpr("*", "70 AS size", "60 AS core_size")
+    met = []
+    for tile in records(buckets.gather_tiles(buckets.in_triangle(members, 4))):
+        left, right = ([member["key"] for member in tile["members"] if member[side]] for side in ("left", "right"))
+        met += combinations(left, 2) if tile["row"] == tile["column"] else product(left, right)
+    assert sorted(tuple(sorted(pair)) for pair in met) == [pair for pair in combinations(range(70), 2) if pair[0] < 10]
+
+
+def test_links_in_between_and_around_cliques_are_those_of_comparing_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    centres = unit(draw.standard_normal((30, 32)))
+    centres[1] = at_cosine(centres[:1], 0.88, draw)
+    crowds, halo = at_cosine(centres[[0] * 300 + [1] * 100], 0.99, draw), at_cosine(centres[[0] * 40], 0.91, draw)
+    vectors = np.vstack([crowds, halo, centres, crowds[:20]])[draw.permutation(490)]
+    index = EmbeddingIndex(recall=0.999999, block_size=32, sample_size=200)
+    result = by_id(near_duplicate_vectors(embeddings(spark, [*enumerate(vectors.tolist())]), index), "vec_id")
+    linked = vectors @ vectors.T >= 0.9
+    lowest = lowest_linked(range(len(vectors)), lambda one, other: linked[one, other])
+    found = [(result[n]["n_links"], result[n]["component_id"]) for n in range(len(vectors))]
+    assert found == [*zip((linked.sum(axis=1) - 1).tolist(), lowest)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e200, 4e200]), (22, [3e-200, 4e-200])]

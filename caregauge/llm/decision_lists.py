@@ -82,9 +82,8 @@ def _best_condition(examples: Examples, bad: np.ndarray, rows: np.ndarray) -> Co
         if not len(cuts):
             continue
         gaps, bad_below = (values[cuts + 1] - values[cuts]) / np.ptp(values), np.cumsum(bad[order])[cuts]
-        for comparison, caught, covered in (
-            ("<=", bad_below, cuts + 1), (">", all_bad - bad_below, len(rows) - cuts - 1)
-        ):
+        sides = {"<=": (bad_below, cuts + 1), ">": (all_bad - bad_below, len(rows) - cuts - 1)}
+        for comparison, (caught, covered) in sides.items():
             gains = caught * np.log2(np.maximum(caught, 1) / covered * len(rows) / all_bad)
             cut = np.lexsort([gaps, gains])[-1]
             if (gains[cut], gaps[cut]) > best_score:

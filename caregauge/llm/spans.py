@@ -37,9 +37,8 @@ def _cut(texts: pa.Array, packed: pa.ListArray) -> Columns:
     for text in np.flatnonzero(counts):
         own = removed[words.offsets[text] : words.offsets[text + 1]]
         runs = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
-        new_texts[text], merged[text] = _without(words, text, runs + words.offsets[text]), list(
-            map(tuple, runs.tolist())
-        )
+        new_texts[text] = _without(words, text, runs + words.offsets[text])
+        merged[text] = list(map(tuple, runs.tolist()))
     repeated = sums(words.covered(starts, ends), words.offsets)
     return {"text": new_texts, "repeated_words": repeated, "removed_words": counts, "removed_spans": merged}
 

@@ -63,9 +63,8 @@ def _suffixes(min_words: int, documents: pa.RecordBatch) -> Columns:
     position = position + np.repeat(words.offsets[:-1], documents["wanted"].value_lengths().to_numpy())
     windows = ranges((position - left)[crowded], (left + seed_words + right - min_words + 1)[crowded])
     sparse, nothing = position[~crowded], np.zeros_like(windows)
-    position, left, right = np.append(sparse, windows), np.append(left[~crowded], nothing), np.append(
-        right[~crowded], nothing
-    )
+    position = np.append(sparse, windows)
+    left, right = np.append(left[~crowded], nothing), np.append(right[~crowded], nothing)
     seed, check = (
         np.append(words.hashes(seed_words, half)[sparse], words.hashes(min_words, half)[windows]) for half in (0, 1)
     )

@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--resume]
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the
 last return the columns that they were given, with ``n_chars`` brought up to date where the text changed.
@@ -22,6 +22,7 @@ from caregauge.llm.quality import drop_low_quality, learn_quality_rules
 from caregauge.llm.queries import read_table
 from caregauge.llm.simhash import drop_near_duplicates
 from caregauge.session import start_session
+from caregauge.sources import files
 from caregauge.sources.storage import output_folder, write_table
 
 
@@ -66,15 +67,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
     Each result is written as Parquet and read again: to a subfolder of ``output`` named after its stage, or
-    else to the shared checkpoint folder, until the application ends.
+    else to the shared checkpoint folder, until the application ends. ``resume`` goes on with a stopped run over
+    the same corpus: it keeps each result that is complete and not older than the one that it is made from.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, input_finished = read_table(spark, sf_dir, "documents"), 0
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), output_folder(spark, output, name))
+        folder = output_folder(spark, output, name)
+        finished = files.finished_at(spark, folder)
+        resume = resume and finished is not None and finished >= input_finished
+        docs = spark.read.parquet(folder) if resume else write_table(stage(spark, docs, sf_dir), folder)
+        input_finished = finished
     return docs
 
 
@@ -82,5 +88,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="where each stage's result is kept")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
     options = parser.parse_args()
-    print(f"{run(start_session('corpus pipeline'), options.corpus, options.output).count()} pieces packed")
+    pieces = run(start_session("corpus pipeline"), options.corpus, options.output, options.resume)
+    print(f"{pieces.count()} pieces packed")

@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import by_id, prose, records, table, with_clashing_columns
 
@@ -7,9 +9,8 @@ from tests.llm.corpora import by_id, prose, records, table, with_clashing_column
 def corpus_folder(spark, folder: Path, rows: list[tuple], labels: list[tuple]) -> str:
     documents = table(spark, "doc_id long, text string", rows)
     documents = documents.selectExpr("*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars")
-    with_clashing_columns(documents).selectExpr("*", "'mine' AS removed_lines").write.parquet(
-        f"{folder}/documents.parquet"
-    )
+    documents = with_clashing_columns(documents).selectExpr("*", "'mine' AS removed_lines")
+    documents.write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
@@ -38,13 +39,36 @@ def test_each_stage_acts_on_what_the_one_before_it_left(spark, tmp_path, library
     assert set(filtered) == set(clean | planted) - {30}
     assert (without_lines[31]["text"], without_lines[32]["text"]) == (planted[31], prose(32, 40))
     assert set(without_copies) == set(filtered) - {33} and stored[2].count() == len(without_copies)
-    assert {
-        n for n in final if final[n]["text"] != (clean | planted)[n]
-    } == {32, 35} and passage not in final[35]["text"]
+    assert {n for n in final if final[n]["text"] != (clean | planted)[n]} == {32, 35}
+    assert passage not in final[35]["text"]
     assert all(row["n_chars"] == len(row["text"]) and row["removed_lines"] == "mine" for row in final.values())
     tokens = sum(len(library_tokenizer.encode(row["text"], add_special_tokens=False).ids) + 1 for row in final.values())
     assert {piece["doc_id"] for piece in pieces} == set(final) and sum(piece["length"] for piece in pieces) == tokens
 
 
+def test_resuming_keeps_finished_stages_but_nothing_left_from_an_earlier_run(spark, tmp_path, monkeypatch):
+    ran, broken = [], set()
+
+    def stage(name: str):
+        def apply(spark, docs, folder):
+            if name in broken:
+                raise RuntimeError("stopped")
+            ran.append(name)
+            return docs.selectExpr("doc_id", f"concat(text, '{name}') AS text")
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, "abc")])
+    old, new = (corpus_folder(spark, tmp_path / text, [(1, text)], []) for text in ("old", "new"))
+    corpus_pipeline.run(spark, old, f"{tmp_path}/out")
+    broken.add("b")
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, new, f"{tmp_path}/out")
+    broken.clear()
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, new, f"{tmp_path}/out", resume=True).first().text == "newabc"
+    assert ran == [*"abc", "a", *"bc"]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [])).collect() == []

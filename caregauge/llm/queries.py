@@ -1,14 +1,17 @@
 """The jobs on a corpus folder, with their production settings. Each reads whole tables stored as ``<name>.parquet``."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregauge.llm import bpe, packing, quality, warc
+from caregauge.llm import bpe, chat, packing, quality, warc
 from caregauge.llm.embedding_dedup import near_duplicate_vectors
 from caregauge.llm.line_dedup import remove_repeated_lines
 from caregauge.llm.paragraph_dedup import remove_repeated_paragraphs
 from caregauge.llm.simhash import near_duplicate_groups
 from caregauge.llm.suffix_dedup import remove_repeated_passages
+from caregauge.llm.templates import ChatTemplate
 from caregauge.sources.storage import output_folder
 from caregauge.sources.tables import table_path
 
@@ -26,6 +29,17 @@ def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None =
     return packing.packing_manifest(_texts(spark, folder), bpe.Tokenizer.load(vocabulary))
 
 
+def training_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The training sequences themselves: their ids, and where each document's piece begins."""
+    pieces = packing.cut_into_pieces(_texts(spark, folder), bpe.Tokenizer.load(vocabulary))
+    return packing.assemble_sequences(packing.pack(pieces))
+
+
+def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The token ids of each document."""
+    return bpe.encode(_texts(spark, folder), bpe.Tokenizer.load(vocabulary)).drop("text")
+
+
 def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests by which to compare the outcome with another tokenizer's."""
     return bpe.round_trip(_texts(spark, folder), bpe.Tokenizer.load(vocabulary)).selectExpr(
@@ -51,8 +65,21 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     archives = output_folder(spark, output, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives)
     found = warc.read_archives(spark, archives).withColumn("payload_bytes", F.length("payload").cast("long"))
-    found = found.select("page_id", "payload_bytes", "payload_digest", "record_type", "record_id", "original_id")
-    return warc.resolve_revisits(found, ["payload_bytes", "payload_digest"]).drop("record_id", "original_id")
+    inherited = ["payload_bytes", "payload_digest"]
+    pages = warc.recover(found.drop("payload"), inherited, output_folder(spark, output, "quarantine"))
+    return pages.select("page_id", *inherited, "record_type", "refers_to")
+
+
+def salvaged_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every intact record of the WARC archives under a folder, with its payload. Gaps are logged in ``quarantine``."""
+    return warc.recover(warc.read_archives(spark, folder), ["payload"], output_folder(spark, output, "quarantine"))
+
+
+def formatted_chats(spark: SparkSession, folder: str, template: str | None = None) -> DataFrame:
+    """Each conversation as training text, with the spans on which the loss is taken."""
+    source = Path(template).read_text(encoding="utf-8") if template else chat.CHAT_MARKUP
+    turns = read_table(spark, folder, "conversations")
+    return chat.format_conversations(turns, ChatTemplate(source, add_generation_prompt=False))
 
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:

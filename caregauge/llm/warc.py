@@ -3,6 +3,7 @@
 Tasks stream the files through Arrow's file systems, so a folder may be on a shared disk, HDFS, S3 or GCS.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -23,7 +24,9 @@ from caregauge.llm.warc_records import Found, Reader, digest, encode_record, sal
 from caregauge.llm.workspace import workspace
 from caregauge.operators.joins import salted_join
 from caregauge.sources import files
-from caregauge.sources.storage import materialize
+from caregauge.sources.storage import materialize, write_table
+
+log = logging.getLogger(__name__)
 
 ARCHIVE_BYTES = 256 << 20
 MOST_RECORD_BYTES = 512 << 20
@@ -121,9 +124,8 @@ def write_archives(
     rows = rows.withColumn("fingerprint", F.unhex(F.sha2("payload", 256)))
     with workspace(pages.sparkSession) as store:
         firsts = rows.where(f"length(payload) >= {revisit_from_bytes}").groupBy("fingerprint")
-        firsts = store(
-            firsts.agg(F.min("page").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "firsts"
-        )
+        firsts = firsts.agg(F.min("page").alias("first"), F.count("*").alias("copies"))
+        firsts = store(firsts.where("copies > 1"), "firsts")
         rows = salted_join(rows, firsts, ["fingerprint"], "left", spread_by=["page"], counted_in="copies")
         rows = rows.selectExpr("page", "payload", "fingerprint", "if(first <> page, first, NULL) AS original")
         rows = rows.sortWithinPartitions("page.rank", "page", "fingerprint")
@@ -154,9 +156,8 @@ def _row(archive: str, found: Found) -> tuple:
         else:
             payload = found.record.payload
             payload_digest = digest(payload)
-    return archive, found.offset, found.length, found.fault, *map(
-        headers.get, _HEADER_COLUMNS.values()
-    ), payload, payload_digest
+    named = map(headers.get, _HEADER_COLUMNS.values())
+    return archive, found.offset, found.length, found.fault, *named, payload, payload_digest
 
 
 def _read(most_bytes: int, listing: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -196,10 +197,19 @@ def resolve_revisits(found: DataFrame, inherited: list[str]) -> DataFrame:
     """The records among the rows of ``read_archives``, each revisit with the ``inherited`` columns of its original.
 
     ``refers_to`` is the original's ``page_id``. It and the inherited columns are null if the original is lost.
+    ``found`` is read several times, and so is best stored first.
     """
-    records = materialize(found.where("record_id IS NOT NULL"), "records")
-    revisits, others = records.where("record_type = 'revisit'"), records.where("record_type <> 'revisit'")
+    revisits, others = found.where("record_type = 'revisit'"), found.where("record_type <> 'revisit'")
     originals = others.selectExpr("record_id AS original_id", "page_id AS refers_to", *inherited)
     originals = originals.dropDuplicates(["original_id"])
     revisits = salted_join(revisits.drop(*inherited), originals, ["original_id"], "left", spread_by=["record_id"])
     return others.unionByName(revisits, allowMissingColumns=True)
+
+
+def recover(found: DataFrame, inherited: list[str], quarantine: str) -> DataFrame:
+    """``resolve_revisits`` from one pass over the archives, with the ``quarantine_log`` written to a folder."""
+    found = materialize(found, "records")
+    gaps, lost = write_table(quarantine_log(found), quarantine).agg(F.count("*"), F.sum("length")).first()
+    if gaps:
+        log.warning("%d bytes in %d gaps could not be read; see %s", lost, gaps, quarantine)
+    return resolve_revisits(found.drop("fault"), inherited)

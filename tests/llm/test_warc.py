@@ -68,12 +68,10 @@ def test_a_gap_is_logged_with_its_place_and_fault(level, old, new, fault):
 
 def test_whole_file_compression_nested_records_and_oversized_members():
     nesting = record(record(b"inner", None), None)
-    assert [
-        one.record.block for one in salvaged(gzip.compress(nesting + record(b"next", None)))
-    ] == [record(b"inner", None), b"next"]
-    assert [
-        one.fault for one in salvaged(record(bytes(5000), 9) + record(b"small", 9), 1000)
-    ] == ["oversized member", None]
+    in_one_member = salvaged(gzip.compress(nesting + record(b"next", None)))
+    assert [one.record.block for one in in_one_member] == [record(b"inner", None), b"next"]
+    after_a_large_one = salvaged(record(bytes(5000), 9) + record(b"small", 9), 1000)
+    assert [one.fault for one in after_a_large_one] == ["oversized member", None]
 
 
 @pytest.mark.parametrize("level", [None, 3])
@@ -95,9 +93,8 @@ def test_odd_pages_come_back(spark, tmp_path, level):
     assert sum(archive["records"] for archive in archives) == len(rows) > len(archives) > 2
     found = records(warc.resolve_revisits(warc.read_archives(spark, folder), ["payload"]))
     expected = [(n, (html or "").encode(), sha1(html), 3 if n in (7, None) else None) for n, _, html in rows]
-    assert sorted(
-        ((r["page_id"], r["payload"], r["payload_digest"], r["refers_to"]) for r in found), key=repr
-    ) == sorted(expected, key=repr)
+    read = [(row["page_id"], row["payload"], row["payload_digest"], row["refers_to"]) for row in found]
+    assert sorted(read, key=repr) == sorted(expected, key=repr)
     assert {"about:blank", "http://example.test/a%20b%0D%0AWARC-Type:%20x"} < {row["url"] for row in found}
 
 
@@ -129,6 +126,5 @@ def test_the_sample_pages_come_back(spark, sample):
         n, html = page["page_id"], page["html"] or ""
         kind = ("response", None) if first.setdefault(html, n) == n else ("revisit", first[html])
         expected[n] = n, len(html.encode()), sha1(html), *kind
-    assert {
-        n: tuple(row.values()) for n, row in by_id(queries.archived_pages(spark, sample), "page_id").items()
-    } == expected
+    found = by_id(queries.archived_pages(spark, sample), "page_id")
+    assert {n: tuple(row.values()) for n, row in found.items()} == expected

@@ -4,12 +4,10 @@ Equal paragraphs are counted once. The different ones are compared where a band
 collides, linked by their exact Jaccard similarity, and of each connected component only the first stays.
 
 A passage pasted into the middle of a paragraph doesn't make that paragraph similar to its source. So the
-text is also cut into excerpts that depend only on their own words (closed syncmers; Edgar, 2021). They
-are counted together with the paragraphs but not banded: one changed word takes so short a text below any
-useful threshold.
+text is also cut into ``stretches``, whose bounds depend only on their words. Those that collide are counted
+and fetched together with the paragraphs, and verified word for word.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,9 +20,10 @@ from pyspark.sql import functions as F
 from caregauge.llm.batches import Columns, map_batches, offsets_of, ranges
 from caregauge.llm.buckets import shared_buckets
 from caregauge.llm.clusters import similar_roots
-from caregauge.llm.documents import DIGEST, DOCUMENT, identified, identities, texts_for
-from caregauge.llm.spans import cut_spans
-from caregauge.llm.words import Words, chained, sliding
+from caregauge.llm.documents import DIGEST, identified, identities, texts_for
+from caregauge.llm.spans import PLACE, cut_spans
+from caregauge.llm.stretches import colliding, shared_windows, stretches_of
+from caregauge.llm.words import Words, chained
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
 
@@ -63,11 +62,6 @@ class ParagraphRules:
         if not 0 < self.shingle_words <= min(self.min_words, self.passage_words - 1) or not 0 < self.threshold <= 1:
             raise ValueError("a shingle must fit into a paragraph and a passage, and the threshold be a similarity")
 
-    @property
-    def excerpt_words(self) -> int:
-        """The longest excerpts of which every passage holds a whole one."""
-        return math.ceil((self.passage_words + self.shingle_words) / 2)
-
 
 def _band_hashes(shingles: np.ndarray, offsets: np.ndarray, rules: ParagraphRules) -> np.ndarray:
     """A row of band hashes for the shingles between each two offsets."""
@@ -84,16 +78,8 @@ def _band_hashes(shingles: np.ndarray, offsets: np.ndarray, rules: ParagraphRule
     return hashes.view(np.int64)
 
 
-def _excerpt_starts(words: Words, shingles: np.ndarray, rules: ParagraphRules) -> np.ndarray:
-    """An excerpt is a run of words whose lowest shingle is its first or its last."""
-    starts, last = words.windows(rules.excerpt_words), rules.excerpt_words - rules.shingle_words
-    lowest = sliding(shingles, last + 1, np.minimum)
-    closed = (lowest == shingles[: len(lowest)]) | (lowest == shingles[last:])
-    return starts[closed[starts]]
-
-
 def _units(rules: ParagraphRules, documents: pa.RecordBatch) -> Columns:
-    """The paragraphs, with their ``bands``, and the excerpts, with none."""
+    """The paragraphs, which have ``bands``, and the stretches, which have a ``seed``."""
     words = Words(documents["text"])
     shingles, lines, singly = words.hashes(rules.shingle_words), words.line_offsets(), words.hashes()
     long = np.diff(lines) >= rules.min_words
@@ -101,18 +87,16 @@ def _units(rules: ParagraphRules, documents: pa.RecordBatch) -> Columns:
     counts = ends - starts - rules.shingle_words + 1
     bands = _band_hashes(shingles[ranges(starts, counts)], offsets_of(counts), rules)
     digests = b"".join(xxhash.xxh3_128_digest(singly[start:end]) for start, end in zip(starts.data, ends.data))
-    digests = np.frombuffer(digests, "<u8").reshape(-1, 2)
-
-    excerpts = _excerpt_starts(words, shingles, rules)
-    halves = [np.append(digests[:, half], words.hashes(rules.excerpt_words, half)[excerpts]) for half in (0, 1)]
-    starts, ends = np.append(starts, excerpts), np.append(ends, excerpts + rules.excerpt_words)
-    owner = words.text_of[starts]
-    band_offsets = np.minimum(np.arange(len(starts) + 1) * bands.shape[1], bands.size)
-    return {
-        "place": identities(documents, owner) | {"start": starts - words.offsets[owner]},
-        "words": ends - starts,
-        "digest": halves[0].view(np.int64),
-        "check": halves[1].view(np.int64),
+    halves = dict(zip(DIGEST, np.frombuffer(digests, "<u8").reshape(-1, 2).T))
+    paragraphs = {"start": starts, "words": ends - starts, "seed": np.zeros(len(starts), np.uint64)} | halves
+
+    stretches = stretches_of(words, rules.passage_words)
+    units = {name: np.append(paragraphs[name], stretches[name]).view(np.int64) for name in paragraphs}
+    owner = words.text_of[units["start"]]
+    band_offsets = np.minimum(np.arange(len(owner) + 1) * bands.shape[1], bands.size)
+    return units | {
+        "place": identities(documents, owner) | {"start": units["start"] - words.offsets[owner]},
+        "seed": pa.array(units["seed"], mask=np.arange(len(owner)) < len(starts)),
         "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
     }
 
@@ -123,7 +107,7 @@ def _quoted(documents: pa.RecordBatch) -> Columns:
     first += wanted.field("node").field("start").to_numpy()
     bounds = zip(words.starts[first], words.ends[first + wanted.field("words").to_numpy() - 1])
     texts = [words.data[start:end].tobytes() for start, end in bounds]
-    return {"key": wanted.field("key"), "node": wanted.field("node"), "text": texts}
+    return {name: wanted.field(name) for name in ("key", "node", "varies")} | {"text": texts}
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -154,43 +138,57 @@ def _jaccard_verifier(rules: ParagraphRules, members: pa.StructArray):
     return similar
 
 
-def _similar_paragraphs(documents: DataFrame, different: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
-    """The first places of linked paragraphs: each ``node`` and its component's ``root``."""
+def _different(units: DataFrame) -> DataFrame:
+    """One row for equal units, with their first place (``node``), their ``copies`` and a short ``key``."""
+    different = units.groupBy(*DIGEST).agg(
+        F.min("place").alias("node"),
+        F.expr("min(place) < max(place) AS recurs"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("words", "varies", "bands")),
+    )
+    return different.withColumn("key", F.monotonically_increasing_id())
+
+
+def _band_members(different: DataFrame, store: Store) -> DataFrame:
+    """The entries of the paragraphs that share a band."""
     entries = different.selectExpr(
         "explode(bands) AS bucket", "key", f"int(1 + words div {WORDS_PER_WEIGHT}) AS weight"
     )
-    members = store(shared_buckets(entries, store), "members")
-    wanted = different.join(members.select("key"), "key", "left_semi").groupBy("node.doc", "node.version")
-    wanted = wanted.agg(F.collect_list(F.struct("key", "node", "words")).alias("wanted"))
-    schema = f"key long, node {dict(different.dtypes)['node']}, text binary"
-    texts = store(map_batches(texts_for(documents, wanted), _quoted, schema).dropDuplicates(["key"]), "paragraphs")
-    return similar_roots(members, texts, partial(_jaccard_verifier, rules), rules.block_size, store)
+    return store(shared_buckets(entries, store), "members")
+
+
+def _candidate_texts(documents: DataFrame, different: DataFrame, members: DataFrame) -> DataFrame:
+    """Fetch the ``text`` of the units that need verifying, each from the document where it first occurs."""
+    paragraphs = different.where("NOT varies").join(members.select("key"), "key", "left_semi")
+    wanted = paragraphs.unionByName(different.where("varies")).groupBy("node.doc", "node.version")
+    wanted = wanted.agg(F.collect_list(F.struct("key", "node", "words", "varies")).alias("wanted"))
+    schema = f"key long, node {PLACE}, varies boolean, text binary"
+    return map_batches(texts_for(documents, wanted), _quoted, schema)
 
 
 def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
-    """``documents`` with only the first paragraph of each group of similar ones, and the first of equal excerpts.
+    """``documents`` with only the first paragraph of each group of similar ones, and the first of equal passages.
 
-    "First" goes by document and then by position, so repeats within a document go as well. Of a passage
-    inside a paragraph, the few words before its first excerpt and after its last remain. A null text stays
+    "First" goes by document and then by position, so repeats within a document go as well. A passage is cut
+    from its first word to its last, and a shorter repeat that is no paragraph stays. A null text stays
     null, and a document that loses all its words stays with an empty text. See ``cut_spans`` for the added
     columns, and ``documents`` for odd rows.
     """
-    schema = "place struct<doc: long, version: long, start: int>, words int, digest long, check long, bands array<long>"
+    schema = f"place {PLACE}, words int, digest long, check long, seed long, bands array<long>"
     with workspace(documents.sparkSession) as store:
         units = store(map_batches(identified(documents), partial(_units, rules), schema), "units")
-        different = units.groupBy(*DIGEST).agg(
-            F.min("place").alias("node"),
-            F.expr("min(place) < max(place) AS recurs"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("words", "bands")),
-        )
-        different = different.where("recurs OR size(bands) > 0").withColumn("key", F.monotonically_increasing_id())
-        different = store(different, "different")
-        roots = _similar_paragraphs(documents, different, rules, store)
+        paragraphs = units.where("seed IS NULL").withColumn("varies", F.lit(False))
+        units = paragraphs.unionByName(colliding(units.where("seed IS NOT NULL"), store))
+        different = store(_different(units), "different")
+        members = _band_members(different, store)
+        texts = store(_candidate_texts(documents, different, members), "texts")
+
+        # A repeated row brings its paragraphs again.
+        candidates = texts.where("NOT varies").drop("varies").dropDuplicates(["key"])
+        roots = similar_roots(members, candidates, partial(_jaccard_verifier, rules), rules.block_size, store)
         roots = roots.union(roots.select("root", "root").distinct())
-
         repeated = different.join(roots, "node", "left").where("recurs OR root IS NOT NULL")
         repeated = store(repeated.selectExpr(*DIGEST, "copies", "coalesce(root, node) AS root"), "repeated")
-        units = salted_join(units.drop("bands"), repeated, DIGEST, "inner", spread_by=["place"], counted_in="copies")
+        units = salted_join(units, repeated, DIGEST, "inner", spread_by=["place"], counted_in="copies")
         spans = units.selectExpr("place.*", "place.start + words AS end", "place <> root AS later")
-        return cut_spans(documents, spans.select(*DOCUMENT, "start", "end", "later"))
+        return cut_spans(documents, spans.union(shared_windows(texts.where("varies"), rules.passage_words, store)))

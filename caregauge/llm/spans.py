@@ -6,13 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.llm.batches import Columns, computed, sums
-from caregauge.llm.documents import DOCUMENT, with_findings
+from caregauge.llm.documents import DIGEST, DOCUMENT, with_findings
 from caregauge.llm.words import Words
+from caregauge.llm.workspace import Store
+from caregauge.operators.joins import salted_join
 from caregauge.sources.storage import materialize
 
+# Where a run of words begins. The lower of two places is the earlier.
+PLACE = "struct<doc: long, version: long, start: int>"
 _RESULT = "text string, repeated_words long, removed_words long, removed_spans array<struct<start: int, end: int>>"
 
 
+def repeated_windows(windows: DataFrame, words: int, store: Store) -> DataFrame:
+    """The spans of those stored ``windows``, each a ``place`` and a digest, that occur in several places.
+
+    They need no sorting: an aggregate finds the first of any number.
+    """
+    firsts = windows.groupBy(*DIGEST).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("copies")
+    )
+    firsts = store(firsts.where("first < last").drop("last"), "firsts")
+    repeats = salted_join(windows, firsts, DIGEST, "inner", spread_by=["place"], counted_in="copies")
+    return repeats.selectExpr("place.*", f"place.start + {words} AS end", "place <> first AS later")
+
+
 def _without(words: Words, text: int, spans: np.ndarray) -> str:
     """A text without some ranges of words. Of the gaps on either side of one, that with more line breaks stays."""
     parts, resumes_at, ends_at = [], words.text_starts[text], words.text_starts[text + 1] - 1

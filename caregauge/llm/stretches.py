@@ -1,0 +1,58 @@
+"""Passages that are pasted into the middle of a paragraph, or run across several.
+
+Every window of a passage's length has one MinHash, its ``seed``: the lowest hash among its shingles of half
+that length. A stretch is a run of windows that take their seed from the same shingle. Equal windows have
+equal seeds, so only stretches whose seeds collide can hold a repeat. Equal stretches repeat as a whole, and
+those that collide but differ, as at the edges of a passage, are verified window by window.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caregauge.llm.batches import Columns, map_batches
+from caregauge.llm.documents import DIGEST, identities
+from caregauge.llm.spans import PLACE, repeated_windows
+from caregauge.llm.words import Words, chained
+from caregauge.llm.workspace import Store
+from caregauge.operators.joins import salted_join
+
+
+def stretches_of(words: Words, passage_words: int) -> dict[str, np.ndarray]:
+    """Each stretch's ``start``, its number of ``words``, its ``seed`` and the two halves of its digest."""
+    kept = words.minimisers(passage_words, (passage_words + 1) // 2)
+    lengths = kept.last_window + passage_words - kept.first_window
+    stretches = {"start": kept.first_window, "words": lengths, "seed": kept.seed}
+    for half, name in enumerate(DIGEST):
+        # A stretch is shorter than two windows, so its first and last cover it.
+        windows = words.hashes(passage_words, half)
+        ends = chained(windows[kept.first_window], windows[kept.last_window])
+        stretches[name] = chained(ends, lengths.view(np.uint64))
+    return stretches
+
+
+def colliding(stretches: DataFrame, store: Store) -> DataFrame:
+    """The stored ``stretches`` that share their seed, and whether the text around that seed ``varies``."""
+    seeds = stretches.groupBy("seed").agg(F.expr("count(*) AS uses"), F.expr("min(digest) < max(digest) AS varies"))
+    seeds = store(seeds.where("uses > 1"), "seeds")
+    shared = salted_join(stretches, seeds, ["seed"], "inner", spread_by=["place"], counted_in="uses")
+    return store(shared.drop("uses"), "stretches")
+
+
+def _windows(passage_words: int, stretches: pa.RecordBatch) -> Columns:
+    words = Words(stretches["text"])
+    starts = words.windows(passage_words)
+    owner = words.text_of[starts]
+    in_document = stretches["start"].to_numpy()[owner] + starts - words.offsets[owner]
+    digests = {name: words.hashes(passage_words, half)[starts].view(np.int64) for half, name in enumerate(DIGEST)}
+    return digests | {"place": identities(stretches, owner) | {"start": in_document}}
+
+
+def shared_windows(stretches: DataFrame, passage_words: int, store: Store) -> DataFrame:
+    """The spans that different stretches, each a first place (``node``) and its ``text``, have in common."""
+    schema = f"digest long, check long, place {PLACE}"
+    windows = map_batches(stretches.select("node.*", "text"), partial(_windows, passage_words), schema)
+    return repeated_windows(store(windows, "windows"), passage_words, store)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from caregauge.llm.batches import Columns, as_binary, bytes_of, map_batches, map_partitions, offsets_of, ranges
 from caregauge.llm.documents import DOCUMENT, identified, identities, texts_for
-from caregauge.llm.spans import cut_spans
-from caregauge.llm.words import Words, chained, sliding
-from caregauge.llm.workspace import Store, workspace
+from caregauge.llm.spans import cut_spans, repeated_windows
+from caregauge.llm.words import Words, chained
+from caregauge.llm.workspace import workspace
 from caregauge.operators.joins import salted_join
 
 MIN_WORDS = 50
@@ -37,17 +37,13 @@ def _seed_words(min_words: int) -> int:
 def _minimisers(min_words: int, documents: pa.RecordBatch) -> Columns:
     """Each kept suffix's ``seed``, and how far its windows reach beyond the seed to the ``left`` and ``right``."""
     words, slack = Words(documents["text"]), min_words - _seed_words(min_words)
-    seeds, windows = words.hashes(_seed_words(min_words)), words.windows(min_words)
-    ranked = seeds >> 32 << 32 | np.arange(len(seeds), dtype=np.uint64)
-    chosen = (sliding(ranked, slack + 1, np.minimum)[windows] & 0xFFFFFFFF).astype(np.int64)
-    changes = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
-    kept, first_window, last_window = chosen[changes[:-1]], windows[changes[:-1]], windows[changes[1:] - 1]
-    owner = words.text_of[kept]
+    kept = words.minimisers(min_words, _seed_words(min_words))
+    owner = words.text_of[kept.position]
     return identities(documents, owner) | {
-        "position": kept - words.offsets[owner],
-        "seed": seeds[kept].view(np.int64),
-        "left": kept - first_window,
-        "right": last_window + slack - kept,
+        "position": kept.position - words.offsets[owner],
+        "seed": kept.seed.view(np.int64),
+        "left": kept.position - kept.first_window,
+        "right": kept.last_window + slack - kept.position,
     }
 
 
@@ -134,19 +130,6 @@ def _matches(min_words: int, suffixes: pa.RecordBatch) -> Columns:
     return identities(suffixes, rows) | {"start": starts[later, rows], "end": ends[later, rows], "later": later == 1}
 
 
-def _crowded_matches(windows: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """Windows with equal seeds are equal. They need no sorting, and an aggregate finds the first of any number."""
-    windows = windows.select("seed", "check", F.struct(*_PLACE).alias("place"))
-    firsts = windows.groupBy("seed", "check").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("copies")
-    )
-    firsts = store(firsts.where("first < last").drop("last"), "windows")
-    repeats = salted_join(windows, firsts, ["seed", "check"], "inner", spread_by=["place"], counted_in="copies")
-    return repeats.selectExpr(
-        "place.doc", "place.version", "place.position", f"place.position + {min_words}", "place <> first"
-    )
-
-
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, most_per_seed: int = MOST_SUFFIXES_PER_SEED
 ) -> DataFrame:
@@ -181,4 +164,7 @@ def remove_repeated_passages(
             lambda batches: map(partial(_matches, min_words), _whole_seeds(batches)),
             "doc long, version long, start int, end int, later boolean",
         )
-        return cut_spans(documents, spans.union(_crowded_matches(suffixes.where("crowded"), min_words, store)))
+        windows = suffixes.where("crowded").selectExpr(
+            "seed AS digest", "check", "struct(doc, version, position AS start) AS place"
+        )
+        return cut_spans(documents, spans.union(repeated_windows(windows, min_words, store)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,15 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
     return values
 
 
+class Minimisers(NamedTuple):
+    """Where each chosen seed begins, its hash, and where the first and last windows that chose it begin."""
+
+    position: np.ndarray
+    seed: np.ndarray
+    first_window: np.ndarray
+    last_window: np.ndarray
+
+
 class Words:
     """All words of some texts, numbered through. A null text has none.
 
@@ -83,6 +93,15 @@ class Words:
         """The words at which ``width`` words of one text begin."""
         return np.flatnonzero(np.arange(width, len(self) + width) <= np.repeat(self.offsets[1:], self.counts))
 
+    def minimisers(self, width: int, seed_words: int) -> Minimisers:
+        """Let each window choose its run of ``seed_words`` with the lowest hash, the leftmost of equal ones."""
+        seeds, windows = self.hashes(seed_words), self.windows(width)
+        ranked = seeds >> 32 << 32 | np.arange(len(seeds), dtype=np.uint64)
+        chosen = (sliding(ranked, width - seed_words + 1, np.minimum)[windows] & 0xFFFFFFFF).astype(np.int64)
+        changes = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
+        kept = chosen[changes[:-1]]
+        return Minimisers(kept, seeds[kept], windows[changes[:-1]], windows[changes[1:] - 1])
+
     def line_offsets(self) -> np.ndarray:
         """The first word of each line that has one, and the number of words."""
         return np.unique(np.append(0, np.searchsorted(self.starts, np.flatnonzero(self.data == 10))))

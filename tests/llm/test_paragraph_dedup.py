@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -7,6 +8,8 @@ from tests.llm.corpora import by_id, corpus, lowest_linked, prose, records, with
 
 # No text of these tests has a verbatim run this long, so the bands alone decide.
 BANDS_ONLY = 10_000
+# No line is this long where only passages are to be found.
+PASSAGES_ONLY = 10_000
 
 
 def shingles(text: str) -> set[tuple]:
@@ -53,9 +56,38 @@ def test_a_passage_pasted_into_another_paragraph_is_cut_out_of_it(spark):
     rows = [(n, f"{prose((n, 0), 60)} {passages[n % 100]} {prose((n, 1), 60)}") for n in range(200)]
     result = by_id(remove_repeated_paragraphs(corpus(spark, rows)))
     for n in range(100):
-        (span,) = result[n + 100]["removed_spans"]
-        assert 60 <= span["start"] <= span["end"] - 28 <= 110 - 28
-        assert (result[n]["text"], result[n]["repeated_words"]) == (rows[n][1], span["end"] - span["start"])
+        assert result[n + 100]["removed_spans"] == [{"start": 60, "end": 110}]
+        assert (result[n]["text"], result[n]["repeated_words"]) == (rows[n][1], 50)
+
+
+def test_a_repeat_one_word_short_of_a_passage_stays(spark):
+    rows = [(n, f"{prose((n, 0), 60)} a{n} {prose(n % 50, 49)} z{n} {prose((n, 1), 60)}") for n in range(100)]
+    result = by_id(remove_repeated_paragraphs(corpus(spark, rows)))
+    assert [(n, result[n]["text"]) for n in range(100)] == rows
+    assert not any(row["repeated_words"] for row in result.values())
+
+
+@pytest.mark.parametrize("passage_words", [7, 12])
+def test_passages_are_cut_as_by_comparing_all_windows(spark, passage_words):
+    # Two or three different words make overlapping, periodic and nested repeats common.
+    draw = random.Random(passage_words)
+    texts = [draw.choices("ab" if n % 2 else "abc", k=draw.randrange(70)) for n in range(80)]
+    texts += [["c"] * 40, texts[3], ["d", "e"] * 20]
+    places = defaultdict(list)
+    for n, words in enumerate(texts):
+        for start in range(len(words) - passage_words + 1):
+            places[tuple(words[start : start + passage_words])].append((n, start))
+
+    def covered(skipped: int) -> set[tuple[int, int]]:
+        repeats = (place for same in places.values() if len(same) > 1 for place in same[skipped:])
+        return {(n, word) for n, start in repeats for word in range(start, start + passage_words)}
+
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    rules = ParagraphRules(min_words=PASSAGES_ONLY, passage_words=passage_words)
+    result = by_id(remove_repeated_paragraphs(corpus(spark, rows + rows[:10]), rules))
+    spans = [(n, span) for n, row in result.items() for span in row["removed_spans"]]
+    assert {(n, word) for n, span in spans for word in range(span["start"], span["end"])} == covered(skipped=1)
+    assert Counter({n: row["repeated_words"] for n, row in result.items()}) == Counter(n for n, _ in covered(skipped=0))
 
 
 def test_odd_rows(spark):

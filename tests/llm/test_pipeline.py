@@ -40,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_it_left(spark, tmp_path, library
     assert (without_lines[31]["text"], without_lines[32]["text"]) == (planted[31], prose(32, 40))
     assert set(without_copies) == set(filtered) - {33} and stored[2].count() == len(without_copies)
     assert {n for n in final if final[n]["text"] != (clean | planted)[n]} == {32, 35}
-    assert passage not in final[35]["text"]
+    assert final[35]["text"] == f"{prose(35, 200)} {prose(-35, 200)}"
     assert all(row["n_chars"] == len(row["text"]) and row["removed_lines"] == "mine" for row in final.values())
     tokens = sum(len(library_tokenizer.encode(row["text"], add_special_tokens=False).ids) + 1 for row in final.values())
     assert {piece["doc_id"] for piece in pieces} == set(final) and sum(piece["length"] for piece in pieces) == tokens

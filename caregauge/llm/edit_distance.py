@@ -8,7 +8,8 @@ bit for each of them, and a few operations on it move the whole band on by a cha
 
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,24 @@ def may_be_within(parities: Column, other_parities: Column, excess: Column, limi
     return F.bit_count(parities.bitwiseXOR(other_parities)) + F.abs(excess) <= 2 * limit
 
 
+def projections(text: Column, limit: int) -> Column:
+    """Hashes of which two texts within ``limit`` edits share at least one.
+
+    The characters fall into ``2 * limit + 2`` classes, and each hash covers those of two classes, each class in
+    its order. An edit touches two classes at most, so two classes stay as they were.
+    """
+    classes = 2 * limit + 2
+
+    def of_class(codes: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.filter(codes, lambda code: code % classes == number))
+
+    numbers = F.sequence(F.lit(0), F.lit(classes - 1))
+    code_points = F.transform(F.split(text, ""), F.ascii)
+    singly = bound(code_points, lambda codes: F.transform(numbers, partial(of_class, codes)))
+    pairs = list(combinations(range(classes), 2))
+    return bound(singly, lambda hashes: F.array(*(F.xxhash64(hashes[one], hashes[other]) for one, other in pairs)))
+
+
 def _longest(most: Column, holds: Callable[[Column], Column]) -> Column:
     """By bisection, the highest number up to ``most`` for which a condition holds, as it does for all below."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caregauge.llm import buckets
 from caregauge.llm.documents import DIGEST, DOCUMENT, digest_of, identified, texts_for, with_findings
-from caregauge.llm.edit_distance import bound, character_parities, edit_distance, may_be_within
+from caregauge.llm.edit_distance import bound, character_parities, edit_distance, may_be_within, projections
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
 from caregauge.session import setting
@@ -131,11 +131,35 @@ def _matched_in(tiles: DataFrame, max_edits: int) -> DataFrame:
     return tiles.select(F.explode(bound(earliest_first, matched)["key"]).alias("key"))
 
 
+def _side_sizes(active: DataFrame, store: Store) -> DataFrame:
+    """The weight of the lines that seek (``left``) and that are indexed (``right``), in each bucket that has both."""
+    sizes = active.groupBy("bucket").agg(
+        F.sum("weight").alias("size"),
+        F.expr("sum(weight) FILTER (WHERE left) AS left_size"),
+        F.expr("sum(weight) FILTER (WHERE right) AS right_size"),
+    )
+    return store(sizes.dropna(), "sizes")
+
+
+def _split_by_projections(crowds: DataFrame, lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
+    """Deal each bucket's lines out to smaller buckets, so that those within the edits still meet in one.
+
+    Lines made from one template all share its segments. Their ``projections`` cover the parts that are filled in.
+    """
+    projected = lines.join(crowds.select("key"), "key", "left_semi")
+    projected = projected.select("key", projections(F.col("line").cast("string"), max_edits).alias("projections"))
+    entries = crowds.join(projected, "key").withColumn("projection", F.explode("projections"))
+    entries = entries.selectExpr("xxhash64(bucket, projection) AS bucket", "segment", "key", "weight", "left", "right")
+    members = store(buckets.shared_buckets(store(entries, "projections"), store).drop("size"), "split")
+    return buckets.with_bucket_facts(members, _side_sizes(members, store))
+
+
 def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_size: int, store: Store) -> DataFrame:
     """The ``key`` of each line that is within the edits of an earlier, different line.
 
     One partner is enough. So a crowded bucket's index is searched in growing portions, the lines with most
     copies first, and only by the lines that have none yet: a crowd of similar lines costs a linear search.
+    A bucket in which many blocks of lines seek is also split, so that dissimilar ones seldom meet.
     """
     members = members.join(lines.select("key", "copies"), "key").selectExpr(
         "bucket", "key", "weight", "size", "if(indexed, pmod(xxhash64(key, bucket), size) div copies, NULL) AS turn"
@@ -149,15 +173,16 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
             active = active.withColumn("left", F.lit(True))
         else:
             active = active.join(matched.withColumn("left", F.lit(False)), "key", "left").fillna(True, "left")
-        in_portion = F.expr(f"(turn >= {start} AND turn < {end}) IS TRUE")
-        active = active.withColumn("right", in_portion).where("left OR right")
-        sizes = active.groupBy("bucket").agg(
-            F.sum("weight").alias("size"),
-            F.expr("sum(weight) FILTER (WHERE left) AS left_size"),
-            F.expr("sum(weight) FILTER (WHERE right) AS right_size"),
-        )
-        placed = buckets.in_grid(buckets.with_bucket_facts(active, store(sizes.dropna(), "sizes")), block_size)
-        lower = F.expr("filter(segments, segment -> segment < bucket) AS lower_buckets")
+        in_portion = f"(turn >= {start} AND turn < {end}) IS TRUE"
+        active = active.selectExpr("bucket", "bucket AS segment", "key", "weight", "left", f"{in_portion} AS right")
+        active = active.where("left OR right")
+        sizes = _side_sizes(active, store)
+        active, is_crowded = buckets.with_bucket_facts(active, sizes), F.col("left_size") > GROWTH * block_size
+        if not sizes.where(is_crowded).isEmpty():
+            split = _split_by_projections(active.where(is_crowded), lines, max_edits, store)
+            active = active.where(~is_crowded).unionByName(split)
+        placed = buckets.in_grid(active, block_size)
+        lower = F.expr("filter(segments, own -> own < segment) AS lower_buckets")
         placed = placed.join(lines, "key").select(
             *buckets.TILE, "first", "key", "length", "left", "right", lower, "parities", "line"
         )

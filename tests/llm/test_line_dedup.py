@@ -1,3 +1,4 @@
+import math
 import random
 import string
 from itertools import pairwise
@@ -5,8 +6,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from caregauge.llm import batches
-from caregauge.llm.edit_distance import character_parities, edit_distance, may_be_within
+from caregauge.llm import batches, line_dedup
+from caregauge.llm.edit_distance import character_parities, edit_distance, may_be_within, projections
 from caregauge.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import CLASHING, by_id, corpus, prose, records, table
 
@@ -71,6 +72,34 @@ def test_parities_rule_out_most_distant_pairs_and_no_close_one(spark):
     assert passed[True] == 1000 and passed[False] < 10
 
 
+@pytest.mark.parametrize("limit", [0, 1, 3])
+def test_close_texts_always_share_a_projection_and_distant_ones_rarely(spark, limit):
+    draw = random.Random(limit)
+    texts = ["".join(draw.choices(string.ascii_letters + LETTERS, k=40)) for _ in range(1000)]
+    rows = [(text, edited(text, limit, draw), True) for text in texts] + [(*pair, False) for pair in pairwise(texts)]
+    meet = F.arrays_overlap(projections(F.col("one"), limit), projections(F.col("other"), limit))
+    pairs = table(spark, "one string, other string, close boolean", rows)
+    met = dict(pairs.groupBy("close").agg(F.count_if(meet)).collect())
+    assert met[True] == 1000 and met[False] < 10
+
+
+def test_lines_from_one_template_are_not_all_compared_and_lose_no_repeat(spark, monkeypatch):
+    draw, compared, matched_in = random.Random(0), [], line_dedup._matched_in
+
+    def counting(tiles, max_edits):
+        sides = (F.size(F.filter(f"members.{side}", lambda is_on_it: is_on_it)) for side in ("left", "right"))
+        compared.append(tiles.agg(F.sum(math.prod(sides))).first()[0] or 0)
+        return matched_in(tiles, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_matched_in", counting)
+    lines = [f"This page was printed for {''.join(draw.choices(string.ascii_letters, k=30))}" for _ in range(240)]
+    lines += [edited(line, draw.randint(1, 5), draw) for line in lines[:80]]
+    rows = list(enumerate(draw.sample(lines, len(lines))))
+    result = by_id(remove_repeated_lines(corpus(spark, rows), block_size=4))
+    assert {doc_id: row["text"] for doc_id, row in result.items()} == deduplicated(rows, 3, 40)
+    assert sum(compared) < len(rows) ** 2 / 20
+
+
 @pytest.mark.parametrize("edits, min_length, block_size", [(3, 40, 256), (2, 12, 3)])
 def test_every_repeat_is_found_as_by_comparing_all_lines(spark, edits, min_length, block_size):
     draw = random.Random(edits)

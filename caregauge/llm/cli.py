@@ -15,7 +15,11 @@ JOBS = (
     queries.simhash_duplicates,
     queries.deduplicated_paragraphs,
     queries.deduplicated_passages,
+    queries.document_languages,
     queries.embedding_duplicates,
+    queries.embedding_clusters,
+    queries.whitened_embeddings,
+    queries.whitening_report,
     queries.encoded_documents,
     queries.token_digests,
     queries.packed_sequences,
@@ -28,6 +32,12 @@ OPTION_HELP = {
     "vocabulary": "a tokenizers JSON file, instead of the default one in TOKENIZER_DIR",
     "template": "a chat template, instead of the built-in one",
 }
+NUMBER_HELP = {
+    "clusters": "number of centroids",
+    "dimensions": "length of the embeddings to cluster",
+    "rounds": "most times that the centroids are moved",
+    "components": "most principal axes to keep",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -39,9 +49,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, metavar="FOLDER", help="what the job reads")
         command.add_argument("--output", required=True, metavar="FOLDER", help=f"gets the subfolder {job.__name__}")
-        for name in inspect.signature(job).parameters:
+        for name, parameter in inspect.signature(job).parameters.items():
             if name in OPTION_HELP:
                 command.add_argument(f"--{name}", metavar="FILE", help=OPTION_HELP[name])
+            elif name in NUMBER_HELP:
+                command.add_argument(f"--{name}", type=int, default=parameter.default, help=NUMBER_HELP[name])
     return parser
 
 

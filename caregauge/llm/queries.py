@@ -1,17 +1,22 @@
 """The jobs on a corpus folder, with their production settings. Each reads whole tables stored as ``<name>.parquet``."""
 
+import hashlib
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.llm import bpe, chat, packing, quality, warc
+from caregauge.llm.centroids import cluster_vectors
 from caregauge.llm.embedding_dedup import near_duplicate_vectors
+from caregauge.llm.languages import identify_languages, learn_languages
 from caregauge.llm.line_dedup import remove_repeated_lines
 from caregauge.llm.paragraph_dedup import remove_repeated_paragraphs
 from caregauge.llm.simhash import near_duplicate_groups
 from caregauge.llm.suffix_dedup import remove_repeated_passages
 from caregauge.llm.templates import ChatTemplate
+from caregauge.llm.vectors import finite_vectors, on_grid, usual_length
+from caregauge.llm.whitening import fit_whitening
 from caregauge.sources.storage import output_folder
 from caregauge.sources.tables import table_path
 
@@ -102,3 +107,68 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of fifty words or more that occur earlier in the corpus."""
     return remove_repeated_passages(_texts(spark, folder))
+
+
+def embedding_clusters(
+    spark: SparkSession, folder: str, clusters: int = 8, dimensions: int = 64, rounds: int = 10
+) -> DataFrame:
+    """Each embedding's cluster and squared distance to its centroid, with the sums of those and the centroid's digest."""
+    clustering = cluster_vectors(read_table(spark, folder, "embeddings"), clusters, dimensions, rounds, seed=3)
+    inertias = clustering.inertias()
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    return clustering.assignments.withColumns(
+        {
+            "cluster_inertia": F.lit(inertias).cast("array<long>")[F.col("cluster")],
+            "inertia": F.lit(sum(inertias)).cast("long"),
+            "centroid_sha256": F.lit(digests).cast("array<string>")[F.col("cluster")],
+        }
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Each embedding along the leading principal axes, scaled to a variance of one."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return fit_whitening(embeddings, components).apply(embeddings).drop("embedding")
+
+
+def _exact_deviation(vectors: DataFrame, count: int, origin: int) -> Column:
+    """``count`` squared times a whole-numbered embedding's squared distance from the mean; null beyond 64 bits."""
+    entries = vectors.select(F.posexplode("embedding"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.sum(F.col("col") - origin)).collect())]
+    offsets = F.zip_with(
+        F.col("embedding").cast("array<long>"),
+        F.lit(sums).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(entry - origin, F.lit(count)), total),
+    )
+    return F.aggregate(offsets, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+
+
+def whitening_report(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """A row per embedding and whitened component, with figures by which to check the whitening.
+
+    The embeddings are put on a grid far from the origin, where a covariance that isn't centred first loses its digits.
+    """
+    origin = 1_000_000
+    vectors = finite_vectors(read_table(spark, folder, "embeddings"))
+    dimensions = usual_length(vectors)
+    vectors = vectors.where(F.size("embedding") == dimensions).withColumn("embedding", on_grid(64, origin))
+    whitening = fit_whitening(vectors, components, dimensions)
+    rows = whitening.apply(vectors).withColumn("deviation", _exact_deviation(vectors, whitening.count, origin))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of them. The others are marked as held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    documents = documents.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    identified = identify_languages(documents, learn_languages(documents.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "lang_family")

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caregauge.sources.storage import materialize
+
 
 def _in_blocks(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``_block``, which rises with the order. Its bounds are fixed once per job, so a repeated task agrees."""
@@ -24,6 +26,40 @@ def _lane(at_edge: str) -> Column:
     return F.expr(f"if({at_edge}, NULL, _block)")
 
 
+def with_past(
+    rows: DataFrame, key: str, order: Sequence[str], first: Sequence[str] = (), last: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``position`` among its key's, from 1, and what the rows before it hold.
+
+    ``first_<name>`` is the first value that isn't null in those earlier rows, for each column in ``first``, and
+    ``last_<name>`` the last. The blocks are stored now, so that both passes over them see the same bounds.
+    """
+    blocks = materialize(_in_blocks(rows, key, *order), "blocks")
+    carried = [(f"first_{name}", name, "min_by", F.first) for name in first]
+    carried += [(f"last_{name}", name, "max_by", F.last) for name in last]
+    ends = (
+        F.expr(f"{end}({name}, struct({', '.join(order)})) FILTER (WHERE {name} IS NOT NULL) AS {column}")
+        for column, name, end, _ in carried
+    )
+    before_block = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = blocks.groupBy(key, "_block").agg(F.expr("count(*) AS _rows"), *ends).select(
+        key,
+        "_block",
+        F.sum("_rows").over(before_block).alias("_rows"),
+        *(pick(column, ignorenulls=True).over(before_block).alias(column) for column, _, _, pick in carried),
+    )
+    in_block = Window.partitionBy(key, "_block").orderBy(*order)
+    before_row = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    past = {"position": F.expr("coalesce(_rows, 0)") + F.row_number().over(in_block)}
+    for name in first:
+        past[f"first_{name}"] = F.coalesce(f"first_{name}", F.first(name, ignorenulls=True).over(before_row))
+    for name in last:
+        past[f"last_{name}"] = F.coalesce(F.last(name, ignorenulls=True).over(before_row), f"last_{name}")
+    # Only a block's first key can have rows in earlier blocks, so this is at most a row per shuffle partition.
+    inherited = F.broadcast(inherited.where("_rows > 0"))
+    return blocks.join(inherited, [key, "_block"], "left").withColumns(past).select(*rows.columns, *past)
+
+
 def with_previous(rows: DataFrame, key: str, time: str, tie: str, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous`` with ``columns`` of the key's row before."""
     row_before = F.lag(F.struct(*columns))

@@ -4,10 +4,10 @@ All wanted items are extracted in one pass over the values. Visits, documents, e
 are reduced to their different rows before they are joined, so that copies of a row never
 multiply with copies of its children, and both sides of every join come straight from a
 shuffle, which lets adaptive execution split a parent with very many children. No join is keyed
-by patient alone.
+by patient alone. Where a site's tables are bucketed by visit, none of these joins shuffles.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from caregauge.audit.cohort import VISIT_ARCHIVE
 from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.text import text_equals
-from caregauge.operators.joins import keys_of, prefiltered
+from caregauge.operators.bloom import prefiltered
+from caregauge.operators.joins import keys_of
 from caregauge.questionnaire import CHECKLISTS, COMMENT, ITEMS_BY_CHART, SCORE
+from caregauge.sources.schemas import PARENTS
 from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
 
@@ -43,24 +45,29 @@ def item_entries(site: Site, items: Collection[str]) -> DataFrame:
 
 def clinic_records(site: Site, documents: DataFrame | None = None) -> DataFrame:
     """The documents that the questionnaire belongs on, out of ``documents`` or else the site's table."""
-    rows = site["clinical_documents"] if documents is None else documents
-    return rows.where(text_equals("document_name", site.policy.clinic_record))
+    if documents is None:
+        return site.matching("clinical_documents", "document_name", site.policy.clinic_record)
+    return documents.where(text_equals("document_name", site.policy.clinic_record))
 
 
 def focus_on(site: Site, visits: DataFrame, items: Collection[str]) -> Site:
-    """The site with only the entries of ``visits``, and with few values of others left to be shuffled.
+    """The site with few of the documents, entries and values left that don't belong to ``visits``.
 
-    Pays off when these are a small part of all visits.
+    Bloom filters hand the wanted ids down from table to table, so that the other rows are never shuffled. That pays
+    off when these are a small part of all visits, unless the site is bucketed and shuffles nothing anyway.
     """
-    documents = prefiltered(site["clinical_documents"], visits, "visit_id")
-    documents = documents.join(keys_of(visits, "visit_id"), "visit_id", "left_semi")
-    entries = prefiltered(item_entries(site, items).drop("item"), documents, "document_id")
-    entries = materialize(entries.join(keys_of(documents, "document_id"), "document_id", "left_semi"), "entries")
-    links = {"list_values": "entry_id", "text_observations": "observation_id"}
+    if any(part.carried for part in site.parts()):
+        return site
+    documents = materialize(prefiltered(site["clinical_documents"], visits, "visit_id"), "documents")
+    entries = prefiltered(item_entries(site, items).drop("item"), documents, "document_id", count=documents.count())
+    entries = materialize(entries, "entries")
+    count = entries.count()
     values = {
-        name: prefiltered(site[name], entries, link) for name, link in links.items() if name in answer_tables(items)
+        name: prefiltered(site[name], entries, link, count=count)
+        for name, (parent, link) in PARENTS.items()
+        if parent == "observation_entries" and name in answer_tables(items)
     }
-    return site.with_tables(observation_entries=entries, **values)
+    return site.with_tables(clinical_documents=documents, observation_entries=entries, **values)
 
 
 def record_answers(site: Site, items: Collection[str]) -> DataFrame:
@@ -68,10 +75,14 @@ def record_answers(site: Site, items: Collection[str]) -> DataFrame:
 
     For callers that aggregate per visit first, and then match the visits on these two ids.
     """
-    entries = item_entries(site, items).select("entry_id", "document_id", "item").distinct()
-    records = clinic_records(site).select("document_id", "visit_id", "patient_id").distinct()
-    values = site["list_values"].join(entries, "entry_id").join(records, ["document_id", "patient_id"])
-    return values.select("visit_id", "patient_id", "item", "value")
+
+    def linked(part: Site) -> DataFrame:
+        entries = item_entries(part, items).select("entry_id", "document_id", "item", *part.carried).distinct()
+        records = clinic_records(part).select("document_id", "visit_id", "patient_id").distinct()
+        values = part.join(part.join(part["list_values"], entries, ["entry_id"]), records, ["document_id", "patient_id"])
+        return values.select("visit_id", "patient_id", "item", "value")
+
+    return reduce(DataFrame.union, map(linked, site.parts()))
 
 
 def _counted(rows: DataFrame, copies: str, collapse: bool) -> DataFrame:
@@ -95,29 +106,51 @@ def _filed_documents(
     else:
         documents, visits = clinic_records(site).select(*of_document), visits.select(*of_visit)
         marks = ["true AS is_record", "false AS in_chart"]
-    filed = _counted(documents, "documents", collapse).join(
-        _counted(visits, "visits", collapse), ["visit_id", "patient_id"]
-    )
+    documents, visits = _counted(documents, "documents", collapse), _counted(visits, "visits", collapse)
+    filed = site.join(documents, visits, ["visit_id", "patient_id"])
     return filed.selectExpr(*of_document, "admit_ts", *marks, "documents * visits AS document_copies")
 
 
-def _document_values(site: Site, items: Collection[str], collapse: bool) -> DataFrame:
-    """Picked values and free texts by document_id. Only picked values name a patient."""
-    entry = ["entry_id", "document_id", "item"]
+def _document_values(site: Site, items: Collection[str], collapse: bool) -> list[DataFrame]:
+    """Picked values and free texts by document_id. Only picked values name a patient.
+
+    They come as one table, unless that would cost them their buckets.
+    """
+    entry = ["entry_id", "document_id", "item", *site.carried]
     parts = []
     if picked_items := [item for item in items if item != COMMENT]:
         entries = _counted(item_entries(site, picked_items).select(*entry), "entries", collapse)
-        picked = site["list_values"].join(entries, "entry_id")
+        picked = site.join(site["list_values"], entries, ["entry_id"])
         parts.append(picked.selectExpr(*entry, "value", "patient_id AS value_patient_id", "entries AS value_copies"))
     if COMMENT in items:
         entries = _counted(item_entries(site, [COMMENT]).select(*entry, "observation_id"), "entries", collapse)
-        written = entries.join(_counted(site["text_observations"], "texts", collapse), "observation_id")
+        written = site.join(entries, _counted(site["text_observations"], "texts", collapse), ["observation_id"])
         parts.append(
             written.selectExpr(
                 *entry, "value_text AS value", "bigint(NULL) AS value_patient_id", "entries * texts AS value_copies"
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return parts if site.carried else [reduce(DataFrame.unionByName, parts)]
+
+
+def _answers_apart(
+    site: Site, visits: DataFrame, items: Collection[str], document_columns: Sequence[str], collapse: bool
+) -> Iterator[DataFrame]:
+    """The ``visit_answers`` in one table or a few. All answers of a visit to an item are in the same."""
+    by_chart = any(item in ITEMS_BY_CHART for item in items)
+    right_document = F.when(F.col("item").isin(*ITEMS_BY_CHART), F.col("in_chart")).otherwise(F.col("is_record"))
+    for part in site.parts():
+        documents = _filed_documents(part, visits, by_chart, document_columns, collapse)
+        for values in _document_values(part, items, collapse):
+            yield (
+                part.join(values, documents, ["document_id"])
+                .where(right_document)
+                .where(f"item = '{COMMENT}' OR value_patient_id = patient_id")
+                .selectExpr(
+                    *("visit_id", "patient_id", "admit_ts", "document_id", *document_columns),
+                    *("entry_id", "item", "value", "document_copies * value_copies AS copies"),
+                )
+            )
 
 
 def visit_answers(
@@ -137,26 +170,7 @@ def visit_answers(
     ``copies`` says how many combinations of repeated source rows a row stands for. With
     ``collapse`` off, each of them is a row of its own.
     """
-    by_chart = any(item in ITEMS_BY_CHART for item in items)
-    documents = _filed_documents(site, visits, by_chart, document_columns, collapse)
-    right_document = F.when(F.col("item").isin(*ITEMS_BY_CHART), F.col("in_chart")).otherwise(F.col("is_record"))
-    return (
-        _document_values(site, items, collapse)
-        .join(documents, "document_id")
-        .where(right_document)
-        .where(f"item = '{COMMENT}' OR value_patient_id = patient_id")
-        .selectExpr(
-            "visit_id",
-            "patient_id",
-            "admit_ts",
-            "document_id",
-            *document_columns,
-            "entry_id",
-            "item",
-            "value",
-            "document_copies * value_copies AS copies",
-        )
-    )
+    return reduce(DataFrame.union, _answers_apart(site, visits, items, document_columns, collapse))
 
 
 def answer_rows(site: Site, items: Collection[str]) -> DataFrame:
@@ -173,13 +187,12 @@ def condensed_answers(site: Site, visits: DataFrame, items: Collection[str]) ->
     value, and a score or comment one row per different value, document name and time.
     """
     details = DOCUMENT_DETAILS if SCORE in items or COMMENT in items else ()
-    answers = visit_answers(site, visits, items, document_columns=details)
     item = F.col("item")
-    return answers.groupBy(
-        "visit_id",
-        "patient_id",
-        "admit_ts",
-        "item",
+    kept_apart = [
+        *("visit_id", "patient_id", "admit_ts", "item"),
         *(F.when(item.isin(SCORE, COMMENT), F.col(detail)).alias(detail) for detail in details),
         F.when(~item.isin(*CHECKLISTS), F.col("value")).alias("value"),
-    ).agg(F.bit_or(ticked_problem(items=items)).alias("problems"), F.expr("sum(copies) AS copies"))
+    ]
+    united = F.bit_or(ticked_problem(items=items)).alias("problems"), F.expr("sum(copies) AS copies")
+    tables = _answers_apart(site, visits, items, details, collapse=True)
+    return reduce(DataFrame.union, (answers.groupBy(*kept_apart).agg(*united) for answers in tables))

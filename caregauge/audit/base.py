@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from caregauge.audit.answers import answer_tables, condensed_answers, focus_on
-from caregauge.audit.cohort import COHORT_TABLES, history_visits, visit_cohort
+from caregauge.audit.cohort import COHORT_TABLES, history_visits, visit_cohort, within_reach
 from caregauge.period import Period
 from caregauge.policy import Policy
 from caregauge.questionnaire import ITEMS
@@ -31,9 +31,10 @@ class AuditBase:
     @classmethod
     def of(cls, site: Site, *periods: Period, items: Collection[str] = ITEMS) -> "AuditBase":
         site.open(*COHORT_TABLES, *answer_tables(items))
-        visits = history_visits(site, *periods)
+        reach = within_reach(site, *periods)
+        visits = history_visits(reach, *periods)
         short = sum(period.days for period in periods) <= SHORT_AUDIT_DAYS
-        answers = condensed_answers(focus_on(site, visits, items) if short else site, visits, items)
+        answers = condensed_answers(focus_on(reach, visits, items) if short else reach, visits, items)
         return cls(visit_cohort(site, *periods), answers, site.policy)
 
     def materialized(self) -> "AuditBase":

@@ -24,10 +24,12 @@ def eligible_visits(site: Site, visits: DataFrame | None = None) -> DataFrame:
 
     Filters ``visits``, which may be a stream, or else the site's table. Repeated rows stay.
     """
-    rows = site["visits"] if visits is None else visits
-    outpatient = text_equals("type_code", site.policy.visit_type)
+    if visits is None:
+        outpatient = site.matching("visits", "type_code", site.policy.visit_type)
+    else:
+        outpatient = visits.where(text_equals("type_code", site.policy.visit_type))
     cancelled = text_equals("visit_status", site.policy.cancelled_status)
-    return rows.where(outpatient & ~cancelled).join(site.lookup("audited_clinics"), "location_id", "left_semi")
+    return outpatient.where(~cancelled).join(site.lookup("audited_clinics"), "location_id", "left_semi")
 
 
 def clinic_label(clinic: str, specialty: str, policy: Policy) -> Column:
@@ -110,7 +112,7 @@ def visit_cohort(site: Site, *periods: Period) -> DataFrame:
     """
     site.open(*COHORT_TABLES)
     visits = (
-        _in_periods(eligible_visits(site), periods)
+        _in_periods(eligible_visits(site.within(*periods)), periods)
         .join(site.lookup("locations"), "location_id")
         .join(site.lookup("location_labels"), "location_id")
         .join(_service_codes(site.lookup("services")), "service_id")
@@ -138,6 +140,11 @@ def visit_cohort(site: Site, *periods: Period) -> DataFrame:
     )
 
 
+def within_reach(site: Site, *periods: Period) -> Site:
+    """The site narrowed to the ``history_visits`` of the periods, as far as its layout allows."""
+    return site.within(*periods, days_before=site.policy.lookback_days, days_after=1)
+
+
 def history_visits(site: Site, *periods: Period) -> DataFrame:
     """The eligible visits that can lie in the lookback window of a visit of the periods.
 

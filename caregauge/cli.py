@@ -58,6 +58,10 @@ OPTION_HELP = {
     "care_levels": "the care levels that the first filter keeps",
     "visit_prefixes": "the starts of the visit numbers that the second filter drops",
     "services": "the services that the third filter drops",
+    "ranges": "into how many runs of admission days the tables are clustered; by default it suits their size",
+    "load_from": "the first day of admission to load",
+    "baseline_months": "how many months a month is compared with",
+    "threshold": "a month has drifted if more than this share of its rows would have to change their value",
     "secret": "the study's key for pseudonyms",
     "files_per_batch": "take in at most this many files at a time",
     "every": 'keep running and poll at this interval, such as "1 minute"',
@@ -121,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help=f"write the result as Parquet to FOLDER/results/{name}")
         command.add_argument("--show", type=int, metavar="ROWS", help="print some rows; they may identify patients")
-    load = choices.add_parser("load_catalog", help="Copy the tables into a catalog database, the largest one bucketed.")
+    load = choices.add_parser("load_catalog", help="Copy the tables into a catalog database, bucketed by visit.")
     load.add_argument("--data", required=True, metavar="FOLDER", help="the source tables")
     load.add_argument("--database", required=True, help="later commands read it as --data catalog:DATABASE")
     load.add_argument("--buckets", required=True, type=int, help="about as many as there are shuffle partitions")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregauge.history import coverage, monitoring, progress, summary
+from caregauge.history import acute_care, coverage, monitoring, progress, summary
 from caregauge.period import DEFAULT_AS_OF
 from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
@@ -93,3 +93,9 @@ def screening_control_chart(spark: SparkSession, folder: str) -> DataFrame:
 def provider_case_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each provider's scored visits against those expected of their clinics and kinds of appointment."""
     return monitoring.provider_case_mix(visit_summary(spark, folder))
+
+
+def acute_care_by_distress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clinic and severity band, the days with an emergency or inpatient admission per 1,000 patient-days."""
+    site = Site.from_folder(spark, folder)
+    return acute_care.acute_care_by_distress(summary.visit_summary(site), site["visits"], site.policy)

@@ -36,7 +36,7 @@ def outcome_aggregates() -> list[Column]:
 
 def _attach(site: Site, outcomes: DataFrame, *more: Column) -> DataFrame:
     visits = patient_visits(site).select(*VISIT_COLUMNS).distinct()
-    return visits.join(outcomes, VISIT_IDS, "left").select(
+    return site.join(visits, outcomes, VISIT_IDS, "left").select(
         *VISIT_COLUMNS,
         "score",
         band_name("score").alias("band"),

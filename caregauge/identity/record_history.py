@@ -1,95 +1,76 @@
 """A dated history of each patient's record number, name and chart, kept up to date as visits are loaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.functions.text import fold
-from caregauge.history.coverage import PATIENT_DAY, dated
-from caregauge.operators.calendar import by_day
 from caregauge.operators.joins import keys_of
+from caregauge.operators.sequences import with_past
 from caregauge.sources.storage import materialize
-from caregauge.sources.versioned import REMOVED, VersionedTable
+from caregauge.sources.versioned import VersionedTable
 
 TRACKED = ("mrn", "patient_name", "chart_id")
 _TRACKED_TYPES = "mrn string, patient_name string, chart_id bigint"
+_VALIDITY = "valid_from timestamp_ntz, valid_to timestamp_ntz, visit_count bigint"
+VERSION_SCHEMA = f"patient_id bigint, version int, {_TRACKED_TYPES}, {_VALIDITY}"
 _VERSION = ["patient_id", "version"]
 
 
-def _compared(prefix: str = "") -> Column:
-    mrn, name, chart = (f"{prefix}{column}" for column in TRACKED)
-    return F.struct(F.col(mrn).alias("mrn"), fold(name).alias("name"), F.col(chart).alias("chart"))
-
-
-def _daily_pieces(visits: DataFrame) -> DataFrame:
-    """Cut each patient's day wherever a version opens. Piece 0 goes on from the day before.
-
-    Only one row per day passes through a patient's window, so no task sorts all visits of a shared record.
-    """
-    closing = (
-        F.expr(f"max_by({name}, (admit_ts, visit_id)) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in TRACKED
-    )
-    earlier = by_day("patient_id").rowsBetween(Window.unboundedPreceding, -1)
-    days = visits.groupBy(*PATIENT_DAY).agg(*closing)
-    days = days.select(
-        *PATIENT_DAY,
-        (F.count("*").over(earlier) > 0).alias("returns"),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(f"known_{name}") for name in TRACKED),
-    )
-    in_day = Window.partitionBy(*PATIENT_DAY).orderBy("admit_ts", "visit_id")
-    filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(in_day), f"known_{name}") for name in TRACKED}
-    before = F.coalesce(F.lag(_compared()).over(in_day), F.when(F.col("returns"), _compared("known_")))
-    return (
-        visits.join(days, PATIENT_DAY)
-        .withColumns(filled)
-        .withColumn("opens", ~_compared().eqNullSafe(before))
-        .withColumn("piece", F.count_if("opens").over(in_day))
-        .groupBy(*PATIENT_DAY, "piece")
-        .agg(F.min(F.struct("admit_ts", "visit_id", *TRACKED)).alias("first"), F.expr("count(*) AS visit_count"))
-    )
-
-
 def record_versions(visits: DataFrame) -> DataFrame:
     """The versions of the records of some patients, given each of their visits once.
 
     A null is filled with the patient's last known value. A version starts wherever a value then changes,
     names being compared without case and trailing spaces, and is valid until the next one starts.
     """
-    pieces = materialize(_daily_pieces(dated(visits)), "pieces")
-    days = pieces.groupBy(*PATIENT_DAY).agg(F.expr("max(piece) AS opened"))
-    days = days.withColumn("earlier", F.sum("opened").over(by_day("patient_id")) - F.col("opened"))
-    versions = pieces.join(days, PATIENT_DAY).groupBy("patient_id", F.expr("int(earlier + piece) AS version"))
-    versions = versions.agg(F.expr("min(first) AS first"), F.expr("sum(visit_count) AS visit_count"))
-    ends = versions.selectExpr("patient_id", "version - 1 AS version", "first.admit_ts AS valid_to")
-    return versions.join(ends, _VERSION, "left").selectExpr(
-        *_VERSION, *(f"first.{name}" for name in TRACKED), "first.admit_ts AS valid_from", "valid_to", "visit_count"
+    changes = F.expr("position = 1")
+    for name in TRACKED:
+        compared = fold if name == "patient_name" else F.col
+        changes |= F.isnotnull(name) & ~compared(name).eqNullSafe(compared(f"last_{name}"))
+    starts = with_past(visits, "patient_id", ["admit_ts", "visit_id"], last=TRACKED).where(changes)
+    filled = (f"coalesce({name}, last_{name}) AS {name}" for name in TRACKED)
+    starts = starts.selectExpr("patient_id", "position AS start", "admit_ts AS valid_from", *filled)
+    # A start beyond a patient's last visit closes their last version.
+    beyond = visits.groupBy("patient_id").agg(F.expr("count(*) + 1 AS start"))
+    starts = with_past(starts.unionByName(beyond, allowMissingColumns=True), "patient_id", ["start"])
+    ends = starts.selectExpr("patient_id", "position - 1 AS position", "start AS stop", "valid_from AS valid_to")
+    return starts.join(ends, ["patient_id", "position"]).selectExpr(
+        "patient_id", "int(position) AS version", *TRACKED, "valid_from", "valid_to", "stop - start AS visit_count"
     )
 
 
+def of_patients(table: VersionedTable, patients: DataFrame, before: int | None = None) -> DataFrame:
+    """The rows of some patients in a table that is bucketed by patient_id."""
+    wanted = keys_of(patients, "patient_id")
+    rows = table.read(before, near=wanted)
+    return rows.join(wanted, "patient_id", "left_semi").select(*rows.columns)
+
+
 class RecordHistory:
     """The stored versions, and the visits behind them, which a visit from the past needs to find its place."""
 
     def __init__(self, spark: SparkSession, folder: str):
         visits = f"visit_id bigint, patient_id bigint, admit_ts timestamp_ntz, {_TRACKED_TYPES}"
-        validity = "valid_from timestamp_ntz, valid_to timestamp_ntz, visit_count bigint"
-        versions = f"patient_id bigint, version int, {_TRACKED_TYPES}, {validity}"
-        self.visits = VersionedTable(spark, f"{folder}/visits", visits, ["visit_id"])
-        self.versions = VersionedTable(spark, f"{folder}/versions", versions, _VERSION)
+        self.visits = VersionedTable(spark, f"{folder}/visits", visits, ["visit_id"], bucket_by=["patient_id"])
+        self.versions = VersionedTable(spark, f"{folder}/versions", VERSION_SCHEMA, _VERSION, bucket_by=["patient_id"])
 
     def exists(self) -> bool:
         return self.versions.version() is not None
 
+    def take_in(self, visits: DataFrame, number: int) -> DataFrame:
+        """Store, under a merge's number, the visits that have a place in a history and are new, and return them."""
+        visits = visits.select("visit_id", "patient_id", "admit_ts", *TRACKED).dropna(subset=["patient_id", "admit_ts"])
+        return self.visits.add_new(visits, number)
+
     def merge(self, visits: DataFrame) -> None:
         """Take in visits of any date, and write the versions that they add, change or remove.
 
-        Known visits change nothing. Readers see the old history until the merge is complete.
+        Known visits change nothing, and only the buckets of the visits' patients are read. Readers see the old
+        history until the merge is complete.
         """
-        number = self.versions.version() + 1 if self.exists() else 0
-        visits = visits.select("visit_id", "patient_id", "admit_ts", *TRACKED).dropna(subset=["patient_id", "admit_ts"])
-        patients = keys_of(self.visits.add_new(visits, number), "patient_id")
-        new = materialize(record_versions(self.visits.read().join(patients, "patient_id", "left_semi")), "versions")
-        old = self.read().join(patients, "patient_id", "left_semi")
-        surplus = old.join(new, _VERSION, "left_anti").withColumn(REMOVED, F.lit(True))
-        self.versions.commit(new.exceptAll(old).unionByName(surplus, allowMissingColumns=True), number)
+        number = self.versions.next_version()
+        added = self.take_in(visits, number)
+        new = materialize(record_versions(of_patients(self.visits, added)), "versions")
+        self.versions.exchange(of_patients(self.versions, added), new, number)
 
     def read(self) -> DataFrame:
         return self.versions.read()

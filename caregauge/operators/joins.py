@@ -14,8 +14,6 @@ MOST_SLICES = 65_536
 # Bounds the broadcast to this many pairs of numbers. A key left off the list holds less than
 # this fraction of the rows, and is joined whole.
 MOST_HOT_KEYS = 10_000
-# Bounds the broadcast of ``prefiltered`` to this many pairs of numbers, which hold 134 million bits.
-MOST_FILTER_WORDS = 1 << 21
 
 
 def salted_join(
@@ -80,13 +78,12 @@ def keys_of(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.selectExpr(f"struct({', '.join(keys)}) AS keys").distinct().select("keys.*")
 
 
-def prefiltered(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` without most of those whose keys ``wanted`` lacks, dropped where they are read.
+def join_within(rows: DataFrame, other: DataFrame, group: str, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``group`` and on whole-numbered ``keys``, for sides that are partitioned alike by ``group`` alone.
 
-    The wanted keys become a broadcast Bloom filter with one hash. It lets through about one other row in a
-    hundred for each million keys, and nearly all beyond a few hundred million, so an exact join must follow.
+    Spark shuffles unless the sides are partitioned by all the keys that it sees. So only the group is put as an
+    equality, and the keys are tested on each pair of its rows: a group must be small on one side.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    word, bit = f"pmod(shiftright({key_hash}, 6), {MOST_FILTER_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND _bits & {bit} <> 0"), "left_semi")
+    others = {name: f"_other_{name}" for name in (group, *keys)}
+    matches = [f"{group} = {others[group]}", *(f"({key} ^ {others[key]}) = 0" for key in keys if key != group)]
+    return rows.join(other.withColumnsRenamed(others), F.expr(" AND ".join(matches)), how).drop(*others.values())

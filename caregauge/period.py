@@ -40,6 +40,13 @@ class Period:
         closes = f"TIMESTAMP_NTZ '{self.end}' + INTERVAL {days_after + 1} DAY"
         return f"({column} >= {opens} AND {column} <= {closes})"
 
+    def overlaps(self, first: str, last: str, days_before: int = 0, days_after: int = 0) -> str:
+        """SQL for whether the period, widened by the given days, ``holds`` any time on the dates from first to last."""
+        if self.start is None or self.end is None:
+            return "false"
+        opens, closes = f"date_sub(DATE '{self.start}', {days_before})", f"date_add(DATE '{self.end}', {days_after + 1})"
+        return f"({last} >= {opens} AND {first} <= {closes})"
+
 
 def months(first: date, last: date) -> list[Period]:
     """The calendar months from that of ``first`` through that of ``last``."""

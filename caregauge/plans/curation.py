@@ -1,92 +1,127 @@
-"""Loading raw extracts into clean tables, with a quarantine for every row that doesn't belong there."""
+"""Loading raw extracts into clean tables, with a quarantine for every row that doesn't belong there.
 
-from functools import partial, reduce
+Each source table is scanned once, and all counts are taken on the way. What a visit hands down to the rows below it
+is its patient, against whom they are checked, and its range of admission, by which they are filed.
+"""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.operators.joins import keys_of
-from caregauge.session import concurrently
+from caregauge.session import concurrently, setting
 from caregauge.sources import files
+from caregauge.sources.admission_ranges import RANGE, suitable_ranges, with_ranges
 from caregauge.sources.editions import next_edition
-from caregauge.sources.schemas import TABLES
-from caregauge.sources.storage import materialize, write_table
+from caregauge.sources.schemas import PARENTS, TABLES, ddl
+from caregauge.sources.storage import materialize, write_folders, write_table
 from caregauge.sources.tables import POLICY_FILE, Site, SourceError, table_path
-
-OUTCOMES = ("repeat", "no_parent", "wrong_patient", "loaded")
+from caregauge.sources.tallies import Tally
+
+REJECTIONS = ("repeat", "no_parent", "wrong_patient")
+# Within a range, rows are sorted by what audits filter on, so that Parquet can skip the others.
+_ORDER = {
+    "visits": ("type_code", "admit_ts"),
+    "clinical_documents": ("document_name", "visit_id"),
+    "observation_entries": ("item_id", "document_id"),
+    "list_values": ("entry_id",),
+    "text_observations": ("observation_id",),
+}
 _COPIES_PER_ARRAY = 10_000
 
 
-def _different(site: Site, name: str) -> DataFrame:
-    return site[name].groupBy(*TABLES[name]).agg(F.expr("count(*) AS copies"))
+def _counted_copies(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")), name)
+
+
+def _handed_down(parents: DataFrame, link: str) -> DataFrame:
+    """For each ``link`` that loaded parents have: the patient whose visit it hangs on, as ``owner``, and its range."""
+    loaded = parents.where(f"outcome = 'loaded' AND {link} IS NOT NULL")
+    if link != "observation_id":
+        return loaded.select(link, "owner", *RANGE)
+    # A text may belong to entries of several patients and ranges. It is then filed under none, and read by every audit.
+    one_range = (F.expr(f"if(min({bound}) = max({bound}), min({bound}), NULL) AS {bound}") for bound in RANGE)
+    return keys_of(loaded.groupBy(link).agg(*one_range), link, *RANGE)
 
 
-def _judged(rows: DataFrame, parents: DataFrame, link: str, name: str) -> DataFrame:
-    """Add the ``outcome``, and the patient whose visit the row hangs on as its ``owner``."""
-    names_patient = "patient_id" in rows.columns
-    # A text may belong to the entries of several patients, and nothing hangs on it.
-    owner = "bigint(NULL) AS owner" if link == "observation_id" else "owner"
-    loaded = keys_of(parents.where("outcome = 'loaded'").selectExpr(link, owner), link, "owner")
+def _judged(rows: DataFrame, parents: DataFrame, link: str) -> DataFrame:
     outcome = f"""CASE
         WHEN has_parent IS NULL THEN 'no_parent'
-        WHEN {"patient_id = owner" if names_patient else "true"} THEN 'loaded'
+        WHEN {"patient_id = owner" if "patient_id" in rows.columns else "true"} THEN 'loaded'
         ELSE 'wrong_patient'
     END"""
-    linked = rows.join(loaded.withColumn("has_parent", F.lit(True)), link, "left")
-    return materialize(linked.withColumn("outcome", F.expr(outcome)), name)
-
-
-def _judge_all(site: Site) -> dict[str, DataFrame]:
-    visits = materialize(
-        _different(site, "visits").selectExpr("*", "'loaded' AS outcome", "patient_id AS owner"), "visits"
-    )
-    documents = _judged(_different(site, "clinical_documents"), visits, "visit_id", "documents")
-    entries = _judged(_different(site, "observation_entries"), documents, "document_id", "entries")
-    return {
-        "visits": visits,
-        "clinical_documents": documents,
-        "observation_entries": entries,
-        # Picked values have no id, so equal ones aren't known to be copies.
-        "list_values": _judged(site["list_values"].selectExpr("*", "1L AS copies"), entries, "entry_id", "values"),
-        "text_observations": _judged(_different(site, "text_observations"), entries, "observation_id", "texts"),
-    }
-
-
-def _repeats(judged: DataFrame) -> DataFrame:
-    """Each copy of a row beyond the first, made in two steps so that no array is large."""
-    runs = judged.where("copies > 1").selectExpr("*", f"explode(sequence(1L, copies - 1, {_COPIES_PER_ARRAY})) AS run")
-    return runs.withColumn(
-        "outcome", F.expr(f"explode(array_repeat('repeat', int(least(copies - run, {_COPIES_PER_ARRAY}))))")
-    )
-
-
-def _store(site: Site, name: str, judged: DataFrame, edition: str) -> DataFrame:
-    """Write a table and its quarantine, and count their rows as stored."""
-    columns = list(TABLES[name])
-    loaded = write_table(judged.where("outcome = 'loaded'").select(*columns), table_path(edition, name))
-    rejected = judged.where("outcome <> 'loaded'").select(*columns, "outcome")
-    rejected = write_table(rejected.union(_repeats(judged).select(*rejected.columns)), f"{edition}/quarantine/{name}")
-    stored = rejected.union(loaded.withColumn("outcome", F.lit("loaded"))).groupBy("outcome", *columns).count()
-    even_if_none = site.spark.range(1).select(F.explode(F.lit(list(OUTCOMES))), F.lit(0))
-    counts = stored.select("outcome", "count").union(even_if_none).groupBy(F.lit(name).alias("table_name"), "outcome")
-    counts = counts.agg(F.expr("sum(count) AS row_count"), F.expr("count_if(count > 0) AS distinct_rows"))
-    counts = write_table(counts, f"{edition}/counts/{name}")
-    if counts.agg(F.sum("row_count")).first()[0] != site[name].count():
+    linked = rows.join(_handed_down(parents, link).withColumn("has_parent", F.lit(True)), link, "left")
+    return linked.withColumn("outcome", F.expr(outcome)).drop("has_parent")
+
+
+def _judge_all(site: Site, scanned: dict[str, Tally], ranges: int | None) -> dict[str, DataFrame]:
+    """The different rows of each table, with their number of ``copies`` and the ``outcome`` of the first."""
+    visits = _counted_copies(scanned["visits"].of(site["visits"]), "visits")
+    visits = with_ranges(visits, suitable_ranges(scanned["visits"]["rows"]) if ranges is None else ranges)
+    judged = {"visits": visits.selectExpr("*", "'loaded' AS outcome", "patient_id AS owner")}
+    # Copies have one link, so the join's shuffle also brings them together, unless it has to split a crowded link.
+    with setting(site.spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
+        for name, (parent, link) in PARENTS.items():
+            judged[name] = _counted_copies(_judged(scanned[name].of(site[name]), judged[parent], link), name)
+    return judged
+
+
+def _with_repeats_apart(judged: DataFrame) -> DataFrame:
+    repeats = judged.where("copies > 1").withColumns({"outcome": F.lit("repeat"), "copies": F.col("copies") - 1})
+    return judged.withColumn("copies", F.lit(1).cast("long")).union(repeats)
+
+
+def _every_copy(rows: DataFrame) -> DataFrame:
+    """A row for each ``copy``, numbered from 1. They are made in two steps, so that no array is large."""
+    runs = rows.selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_PER_ARRAY})) AS run")
+    return runs.selectExpr("*", f"explode(sequence(run, least(run + {_COPIES_PER_ARRAY - 1}, copies))) AS copy")
+
+
+def _tally(*outcomes: str) -> Tally:
+    every = {outcome: f"outcome = '{outcome}'" for outcome in outcomes}
+    return Tally(**every, **{f"distinct_{outcome}": f"{condition} AND copy = 1" for outcome, condition in every.items()})
+
+
+def _store(site: Site, name: str, judged: DataFrame, scanned: Tally, edition: str) -> list[dict]:
+    """Write a table and its quarantine, make sure that no row is lost, and give the counts of what is stored."""
+    columns, table = list(TABLES[name]), table_path(edition, name)
+    # Picked values have no id, so equal ones aren't known to be copies.
+    rows = _every_copy(judged if name == "list_values" else _with_repeats_apart(judged))
+    kept, rejected = _tally("loaded"), _tally(*REJECTIONS)
+    loaded = rows.where("outcome = 'loaded'").select(*columns, *RANGE, "outcome", "copy")
+    write_folders(loaded, table, RANGE, _ORDER[name], lambda dealt: kept.of(dealt).drop("outcome", "copy"))
+    if not kept["loaded"]:
+        write_table(judged.select(*columns).limit(0), table)
+    quarantine = rejected.of(rows.where("outcome <> 'loaded'")).select(*columns, "outcome")
+    quarantine = write_table(quarantine, f"{edition}/quarantine/{name}")
+
+    counts = [
+        dict(table_name=name, outcome=outcome, row_count=tally[outcome], distinct_rows=tally[f"distinct_{outcome}"])
+        for outcome, tally in (dict.fromkeys(REJECTIONS, rejected) | {"loaded": kept}).items()
+    ]
+    in_footers = site.spark.read.schema(ddl(TABLES[name])).parquet(table).select().union(quarantine.select()).count()
+    # The scan's tally is too high if tasks were repeated, so only a second look at the source can prove a loss.
+    complete = in_footers == scanned["rows"] or in_footers == site[name].count()
+    if not complete or in_footers != sum(count["row_count"] for count in counts):
         raise SourceError(f"table {name}: the loaded and quarantined rows don't add up to the input")
     return counts
 
 
-def load_curated(site: Site, folder: str) -> DataFrame:
+def load_curated(site: Site, folder: str, ranges: int | None = None) -> DataFrame:
     """Publish a data folder without repeated, orphaned and misfiled rows, and count the rows by table and outcome.
 
-    A row is orphaned if its parent wasn't loaded, so all that hangs on a rejected row is rejected too. Audits read
+    A row is orphaned if its parent wasn't loaded, so all that hangs on a rejected row is rejected too. The five tables
+    are clustered into ``ranges`` of admission days, by default as many as suit the number of visits. Audits read
     the folder's ``current_edition``, which changes only once every table is written and accounted for.
     """
     site.open(*TABLES)
-    judged = _judge_all(site)
+    scanned = {name: Tally(rows="true") for name in _ORDER}
     with next_edition(site.spark, folder) as edition:
-        loads = [partial(_store, site, name, rows, edition) for name, rows in judged.items()]
+        judged = _judge_all(site, scanned, ranges)
+        loads = [partial(_store, site, name, rows, scanned[name], edition) for name, rows in judged.items()]
         copies = [partial(write_table, site[name], table_path(edition, name)) for name in TABLES if name not in judged]
-        counts = concurrently(site.spark, loads + copies)[: len(loads)]
+        counts = [count for table in concurrently(site.spark, loads + copies)[: len(loads)] for count in table]
         files.write_text(site.spark, f"{edition}/{POLICY_FILE}", site.policy.to_json())
-    return reduce(DataFrame.union, counts)
+        return write_table(site.spark.createDataFrame(pa.Table.from_pylist(counts)).coalesce(1), f"{edition}/counts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caregauge.audit.answers import CONDENSED_SCHEMA, condensed_answers, focus_on
 from caregauge.audit.base import AuditBase
-from caregauge.audit.cohort import history_visits
+from caregauge.audit.cohort import history_visits, within_reach
 from caregauge.audit.layout import REPORT_COLUMNS, REPORT_SCHEMA
 from caregauge.audit.patients import PATIENT_KEY, patient_history
 from caregauge.audit.report import audit_report
@@ -94,8 +94,9 @@ class StoredAudit:
         """Bring in ``documents``, of which only visit_id is read. ``site`` must hold them already."""
         if not self.exists():
             raise FileNotFoundError(f"{self.folder} holds no audit to merge into")
-        version = self.report.version() + 1
+        version = self.report.next_version()
         log.info("merging documents into %s as version %d", self.folder, version)
+        site = within_reach(site, self.period)
         visits = _rows_of_visits(history_visits(site, self.period), documents)
         changed = self.answers.commit(condensed_answers(focus_on(site, documents, ITEMS), visits, ITEMS), version)
 
@@ -112,4 +113,4 @@ class StoredAudit:
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may remove. The first report stays: ``revised`` is measured against it."""
-        return [*self.answers.superseded(), *self.report.superseded()[1:]]
+        return [*self.answers.superseded(), *self.report.superseded(also_kept=[0])]

@@ -16,8 +16,10 @@ from caregauge.period import Period, months
 from caregauge.session import concurrently
 from caregauge.sources import files
 from caregauge.sources.csv_files import read_csv, write_csv
+from caregauge.sources.editions import next_edition
 from caregauge.sources.storage import write_table
 from caregauge.sources.tables import Site
+from caregauge.sources.tallies import Tally
 
 log = logging.getLogger(__name__)
 
@@ -25,18 +27,21 @@ log = logging.getLogger(__name__)
 def run_audit(site: Site, start: date | None, end: date | None, folder: str) -> DataFrame:
     """Audit ``start`` to ``end`` and return the published report as stored.
 
-    Replaces ``<folder>/report`` and ``<folder>/unreadable_answers``.
+    The tables ``report`` and ``unreadable_answers`` become the folder's ``current_edition`` together. Until then the
+    earlier ones stay readable, and if another run publishes first, this one is refused.
     """
-    base = AuditBase.of(site, Period(start, end)).materialized()
-    report, unreadable = concurrently(
-        site.spark,
-        [
-            lambda: write_table(published(audit_report(base)), f"{folder}/report"),
-            lambda: write_table(unreadable_answers(base.cohort_answers()), f"{folder}/unreadable_answers").count(),
-        ],
-    )
-    if unreadable:
-        log.warning("%d answers can't be read as numbers; see %s/unreadable_answers", unreadable, folder)
+    with next_edition(site.spark, folder) as edition:
+        base, faulty = AuditBase.of(site, Period(start, end)).materialized(), Tally(answers="true")
+        faults = f"{edition}/unreadable_answers"
+        report, _ = concurrently(
+            site.spark,
+            [
+                lambda: write_table(published(audit_report(base)), f"{edition}/report"),
+                lambda: write_table(faulty.of(unreadable_answers(base.cohort_answers())), faults),
+            ],
+        )
+    if faulty["answers"]:
+        log.warning("%d answers can't be read as numbers; see %s", faulty["answers"], faults)
     return report
 
 

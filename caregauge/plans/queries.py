@@ -1,6 +1,6 @@
 """Audit runs over a folder of source tables. Each stores its result under ``output`` and returns it as stored."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,14 @@ from caregauge.plans.marts import refresh_histories, refresh_scorecards, table_s
 from caregauge.plans.publish import backfill_months, export_audit, run_audit, run_weekly
 from caregauge.plans.research import release_histories
 from caregauge.plans.stages import StagedAudit
+from caregauge.plans.star_schema import ScreeningMart
 from caregauge.sources.schemas import TABLES
 from caregauge.sources.storage import materialize, output_folder
 from caregauge.sources.tables import Site
 
+# Known to everyone, and therefore good only for a trial release that isn't kept.
+TRIAL_SECRET = "sample-study"
+
 
 def audit_report(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, output: str | None = None
@@ -104,13 +108,29 @@ def history_tables(
     return table_sizes(refresh_histories(site, as_of, output_folder(spark, output, "histories")))
 
 
-def curated_source_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def screening_data_mart(
+    spark: SparkSession, folder: str, load_from: date = DEFAULT_RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Load the visits from a day on into a star schema for dashboards; a new one first gets all earlier visits."""
+    site, mart = Site.from_folder(spark, folder), ScreeningMart(spark, output_folder(spark, output, "mart"))
+    if not mart.loads():
+        mart.load(site, last_day=load_from - timedelta(days=1))
+    mart.load(site, first_day=load_from)
+    return mart.visits()
+
+
+def curated_source_load(
+    spark: SparkSession, folder: str, output: str | None = None, ranges: int | None = None
+) -> DataFrame:
     """Load the sources into clean tables, quarantine repeated, orphaned and misfiled rows, and count both."""
-    return load_curated(Site.from_folder(spark, folder), output_folder(spark, output, "curated"))
+    return load_curated(Site.from_folder(spark, folder), output_folder(spark, output, "curated"), ranges)
 
 
 def research_extract(
-    spark: SparkSession, folder: str, secret: str = "sample-study", output: str | None = None
+    spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Release each patient's screening history under a pseudonym, without names, dates or free text."""
+    secret = TRIAL_SECRET if secret is None else secret
+    if output and secret == TRIAL_SECRET:
+        raise ValueError("a release that is kept needs a secret of its own")
     return release_histories(Site.from_folder(spark, folder), secret, output_folder(spark, output, "research"))

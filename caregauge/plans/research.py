@@ -2,13 +2,12 @@
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.functions.problem_sets import positions, problem_field
-from caregauge.history.coverage import PATIENT_DAY, dated
 from caregauge.history.summary import summary_with_problems
-from caregauge.operators.calendar import by_day
+from caregauge.operators.sequences import with_past
 from caregauge.questionnaire import CHECKLISTS
 from caregauge.sources.storage import materialize, write_table
 from caregauge.sources.tables import Site
@@ -37,17 +36,13 @@ def release_histories(site: Site, secret: str, folder: str) -> DataFrame:
     a pseudonym to its patient, and must stay with the site. Releases with one secret can be linked.
     """
     subject = pseudonym("patient_id", secret).alias("subject_key")
-    visits = dated(materialize(summary_with_problems(site), "summary"))
-    # Counting per day first keeps a patient with very many visits out of a single task.
-    earlier = F.sum("count").over(by_day("patient_id")) - F.col("count")
-    study_day = F.datediff("admit_date", F.min("admit_date").over(by_day("patient_id")))
-    days = visits.groupBy(*PATIENT_DAY).count().withColumns({"earlier": earlier, "study_day": study_day})
-    on_its_day = F.row_number().over(Window.partitionBy(*PATIENT_DAY).orderBy("admit_ts", "visit_id"))
+    visits = materialize(summary_with_problems(site), "summary")
     labels = F.sort_array(F.transform(positions("problems"), lambda position: problem_field("label", position)))
-    release = visits.join(days, PATIENT_DAY).select(
+    release = with_past(visits, "patient_id", ["admit_ts", "visit_id"], first=["admit_ts"]).select(
         subject,
-        (F.col("earlier") + on_its_day).alias("visit_order"),
-        *("study_day", "care_level_code", "score", "attested", "declined"),
+        F.col("position").alias("visit_order"),
+        F.expr("datediff(to_date(admit_ts), to_date(coalesce(first_admit_ts, admit_ts))) AS study_day"),
+        *("care_level_code", "score", "attested", "declined"),
         F.array_join(labels, "|").alias("problems"),
         F.concat_ws(
             "|", *(F.when(F.col(f"has_{item}"), item) for item in sorted(CHECKLISTS))

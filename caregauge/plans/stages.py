@@ -1,26 +1,27 @@
 """The audit run step by step, with each intermediate kept as a table of its own."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.audit import extracts, patients
+from caregauge.audit.answers import answer_tables
 from caregauge.audit.base import VISIT_KEY, AuditBase
-from caregauge.audit.cohort import visit_cohort
+from caregauge.audit.cohort import COHORT_TABLES, visit_cohort
 from caregauge.audit.layout import COMPACT_COLUMNS, NO_PROBLEM_VALUES, compact
 from caregauge.audit.report import assemble_report
 from caregauge.audit.screening import NUMBER_KEY, assemble_screening, crowded_numbers
 from caregauge.functions.problem_sets import from_indicators
 from caregauge.operators.products import LargeProducts
 from caregauge.period import Period
-from caregauge.questionnaire import ATTESTED, CHECKLISTS, COMMENT, DECLINED, SCORE
+from caregauge.questionnaire import ATTESTED, CHECKLISTS, COMMENT, DECLINED, ITEMS_BY_NAME, SCORE
 from caregauge.session import concurrently
-from caregauge.sources import files
-from caregauge.sources.storage import materialize, write_table
-from caregauge.sources.tables import Site
+from caregauge.sources.provenance import Stamp, fingerprint, read_stamp, write_stage
+from caregauge.sources.storage import materialize
+from caregauge.sources.tables import Site, SourceError
 
 log = logging.getLogger(__name__)
 
@@ -42,16 +43,29 @@ STAGES: dict[str, tuple[str, ...]] = {
     "visit_screening": ("visit_cohort", *_ITEM_OF, "period_screen_count", "first_screen"),
     "audit_report": ("visit_cohort", "visit_screening"),
 }
+# The source tables that a stage reads, beyond those of the stages before it.
+_SOURCES = {"visit_cohort": COHORT_TABLES, **{stage: answer_tables([item]) for stage, item in _ITEM_OF.items()}}
+# The stages that read a setting of the policy. Any other setting counts for the cohort, and so for every stage.
+_READERS = {
+    "clinic_record": [stage for stage, item in _ITEM_OF.items() if item in ITEMS_BY_NAME],
+    "lookback_days": ["lookback_screen_count"],
+    "multispecialty_clinic": ["audit_report"],
+}
 
 
 class StagedAudit:
-    """The stages of one period's audit, stored in ``<folder>/<start>_<end>/<stage>``."""
+    """The stages of one period's audit, stored in ``<folder>/<start>_<end>/<stage>``.
+
+    Each is stamped with the source files, settings and stages that it was made from, and is finished for as long as
+    those stay the same. A source that can no longer be read, such as an extract that was archived, isn't held against it.
+    """
 
     def __init__(self, site: Site, period: Period, folder: str):
         self.site = site
         self.period = period
         self.folder = f"{folder}/{period}"
         self._opened: dict[str, DataFrame] = {}
+        self._sources: dict[str, str | None] = {}
 
     def table(self, stage: str) -> DataFrame:
         if stage not in self._opened:
@@ -63,18 +77,47 @@ class StagedAudit:
         for stage in STAGES.keys() - self.unfinished():
             self.table(stage).createOrReplaceTempView(stage)
 
+    def _stamps(self, stages: Iterable[str]) -> dict[str, Stamp | None]:
+        return {stage: read_stamp(self.site.spark, f"{self.folder}/{stage}") for stage in stages}
+
+    def _source(self, name: str) -> str | None:
+        if name not in self._sources:
+            try:
+                self._sources[name] = self.site.fingerprint(name)
+            except SourceError:
+                log.warning("table %s can't be read, and the stages made from it are taken as they are", name)
+                self._sources[name] = None
+        return self._sources[name]
+
+    def _inputs(self, stage: str, stamps: Mapping[str, Stamp]) -> dict[str, str | None]:
+        """The fingerprints of all that a stage would now be made from."""
+        inputs = {f"table {name}": self._source(name) for name in _SOURCES.get(stage, ())}
+        for name, value in vars(self.site.policy).items():
+            if stage in _READERS.get(name, ["visit_cohort"]):
+                inputs[f"setting {name}"] = fingerprint(value)
+        return inputs | {f"stage {name}": stamps[name].id for name in STAGES[stage]}
+
+    def reasons_to_run(self) -> dict[str, str]:
+        """The stages that are missing, half written or out of date, each with the reason."""
+        stamps, reasons = self._stamps(STAGES), {}
+        for stage, stamp in stamps.items():
+            if not stamp:
+                reasons[stage] = "not stored"
+            elif waiting := [name for name in STAGES[stage] if name in reasons]:
+                reasons[stage] = f"follows {', '.join(waiting)}"
+            elif changed := stamp.changed(self._inputs(stage, stamps)):
+                reasons[stage] = f"{', '.join(changed)} changed"
+        return reasons
+
     def unfinished(self) -> list[str]:
-        """The stages that are missing, half written, or older than a stage they were made from."""
-        finished: dict[str, int] = {}
-        for stage, inputs in STAGES.items():
-            written = files.finished_at(self.site.spark, f"{self.folder}/{stage}")
-            if written is not None and all(name in finished and finished[name] <= written for name in inputs):
-                finished[stage] = written
-        return [stage for stage in STAGES if stage not in finished]
+        return list(self.reasons_to_run())
 
     def run(self, *, rerun: bool = False) -> None:
         """Make the unfinished stages, or with ``rerun`` all of them. Independent stages run side by side."""
-        pending = list(STAGES) if rerun else self.unfinished()
+        reasons = dict.fromkeys(STAGES, "asked for") if rerun else self.reasons_to_run()
+        for stage, reason in reasons.items():
+            log.info("%s will run: %s", stage, reason)
+        pending = list(reasons)
         while pending:
             ready = [stage for stage in pending if not set(STAGES[stage]).intersection(pending)]
             self._store(ready)
@@ -102,13 +145,15 @@ class StagedAudit:
 
     def _store(self, stages: Sequence[str]) -> None:
         log.info("storing %s", ", ".join(stages))
-        base = None
+        stamps = self._stamps({name for stage in stages for name in STAGES[stage]})
+        inputs, base = {stage: self._inputs(stage, stamps) for stage in stages}, None
         if items := sorted({_ITEM_OF[stage] for stage in stages if stage in _ITEM_OF}):
             answers = materialize(AuditBase.of(self.site, self.period, items=items).answers, "answers")
             base = AuditBase(self._input("visit_cohort"), answers, self.site.policy)
 
         def store(stage: str) -> None:
-            self._opened[stage] = write_table(self._compute(stage, base).drop("period"), f"{self.folder}/{stage}")
+            rows = self._compute(stage, base).drop("period")
+            self._opened[stage] = write_stage(rows, f"{self.folder}/{stage}", inputs[stage])
 
         concurrently(self.site.spark, [partial(store, stage) for stage in stages])
 

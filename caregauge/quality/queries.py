@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregauge.audit.base import AuditBase
 from caregauge.period import DEFAULT_PERIOD, Period
-from caregauge.quality import answers, tables, visits
+from caregauge.quality import answers, drift, tables, visits
 from caregauge.sources.storage import output_folder, write_table
 from caregauge.sources.tables import Site
 
@@ -54,3 +54,11 @@ def document_match_losses(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that were saved again on the same visit with the same answers."""
     return answers.duplicate_documents(Site.from_folder(spark, folder))
+
+
+def source_drift_monitor(
+    spark: SparkSession, folder: str, baseline_months: int = 3, threshold: float = 0.1, output: str | None = None
+) -> DataFrame:
+    """Compare each month's mix of codes and names with earlier months, and store a report of what changed."""
+    site, report = Site.from_folder(spark, folder), output_folder(spark, output, "drift_warnings")
+    return drift.monitor_drift(site, report, baseline_months, threshold)

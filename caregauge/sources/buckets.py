@@ -1,30 +1,83 @@
-"""Laying the source tables out for a site that runs many jobs on them."""
+"""Laying the source tables out for a site that runs many jobs on them.
 
-from functools import partial
+The way from a visit to its answers changes its key at every step, and each change is a shuffle. Here the visit's id is
+carried down to its entries, values and texts once, and all five tables are bucketed by it. After that, one task finds
+all answers of a bucket's visits. Within a bucket, rows lie in order of admission, for Parquet to skip by.
 
+A bucket can't be split. So the rows of a visit that has very many are kept loose, beside those that hang on no
+visit, and are joined in the ordinary way.
+"""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+
+from caregauge.operators.joins import keys_of
 from caregauge.session import concurrently
-from caregauge.sources.schemas import TABLES
-from caregauge.sources.tables import POLICY_TABLE, Site
+from caregauge.sources.admission_ranges import RANGE
+from caregauge.sources.schemas import PARENTS, TABLES
+from caregauge.sources.storage import materialize
+from caregauge.sources.tables import BY_VISIT, CROWDED_TABLE, LOOSE, POLICY_TABLE, Site
+
+MOST_ROWS_PER_VISIT = 2_000
+
+
+def _with_their_visits(site: Site) -> dict[str, DataFrame]:
+    """The five tables with ``_visit`` and ``_day``: the id and date of the visit that a row hangs on, if any.
+
+    A text comes once for each visit that has it.
+    """
+    traced = {"visits": site["visits"].selectExpr("*", "visit_id AS _visit", "to_date(admit_ts) AS _day")}
+    for name, (parent, link) in PARENTS.items():
+        parents = keys_of(traced[parent].where(f"_visit IS NOT NULL AND {link} IS NOT NULL"), link, "_visit", "_day")
+        traced[name] = materialize(site[name].join(parents, link, "left"), name)
+    return traced
+
 
+def _crowded(traced: dict[str, DataFrame], most_rows: int) -> DataFrame:
+    below = reduce(DataFrame.union, (traced[name].select("_visit") for name in PARENTS))
+    return materialize(below.dropna().groupBy("_visit").count().where(f"count > {most_rows}"), "crowded")
 
-def load_into_catalog(site: Site, database: str, buckets: int) -> Site:
+
+def load_into_catalog(site: Site, database: str, buckets: int, most_rows_per_visit: int = MOST_ROWS_PER_VISIT) -> Site:
     """Copy the tables into ``database``, which must not have them yet, and return the site that reads them there.
 
-    list_values is the largest table, and nearly every job joins all of it by entry_id. Bucketed
-    by that id, it is shuffled here once and never again. Choose ``buckets`` like the number of
-    shuffle partitions. A bucket can't be split, so check with ``broken_links`` first that no
-    placeholder id holds a large part of the values.
+    Every table is still there under its own name with all its rows, repeated and orphaned ones too; three of them
+    as views of a bucketed and a loose part. Choose ``buckets`` like the number of shuffle partitions.
     """
+    spark = site.spark
+    site.open(*TABLES)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if present := [name for name in TABLES if spark.catalog.tableExists(f"{database}.{name}")]:
+        raise FileExistsError(f"{database} already has {', '.join(present)} and is left as it is")
+    traced = _with_their_visits(site)
+    crowded = _crowded(traced, most_rows_per_visit)
+
+    def save(rows: DataFrame, table: str) -> None:
+        rows.write.format("parquet").saveAsTable(f"{database}.{table}")
+
+    def save_bucketed(rows: DataFrame, name: str, table: str) -> None:
+        carried = [] if "visit_id" in TABLES[name] else ["_visit AS visit_id"]
+        rows = rows.selectExpr(*TABLES[name], *carried, *(f"_day AS {bound}" for bound in RANGE))
+        writer = rows.repartition(buckets, "visit_id").write.bucketBy(buckets, "visit_id").sortBy(RANGE[0], "visit_id")
+        writer.format("parquet").saveAsTable(f"{database}.{table}")
 
     def copy(name: str) -> None:
-        writer = site[name].write
-        if name == "list_values":
-            writer = site[name].repartition(buckets, "entry_id").write.bucketBy(buckets, "entry_id").sortBy("entry_id")
-        writer.format("parquet").saveAsTable(f"{database}.{name}")
+        if name in BY_VISIT:
+            ordinary = traced[name].where("_visit IS NOT NULL").join(crowded, "_visit", "left_anti")
+            save_bucketed(ordinary, name, BY_VISIT[name])
+        if name in LOOSE:
+            orphans, crowding = traced[name].where("_visit IS NULL"), traced[name].join(crowded, "_visit", "left_semi")
+            save(orphans.unionByName(crowding).select(*TABLES[name]), LOOSE[name])
+            parts = (f"SELECT {', '.join(TABLES[name])} FROM {database}.{part[name]}" for part in (BY_VISIT, LOOSE))
+            spark.sql(f"CREATE VIEW {database}.{name} AS {' UNION ALL '.join(parts)}")
+        else:
+            save(site[name], name)
 
-    site.open(*TABLES)
-    site.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    concurrently(site.spark, [partial(copy, name) for name in TABLES])
-    policy = site.spark.sql("SELECT ? AS policy", [site.policy.to_json()])
-    policy.write.format("parquet").saveAsTable(f"{database}.{POLICY_TABLE}")
-    return Site.from_catalog(site.spark, database)
+    concurrently(spark, [partial(copy, name) for name in TABLES if name != "visits"])
+    if not crowded.isEmpty():
+        save(crowded.toDF("visit_id", "row_count"), CROWDED_TABLE)
+    save(spark.sql("SELECT ? AS policy", [site.policy.to_json()]), POLICY_TABLE)
+    # Last, so that no audit can run on a load that has stopped.
+    save_bucketed(traced["visits"], "visits", "visits")
+    return Site.from_catalog(spark, database)

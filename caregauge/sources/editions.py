@@ -1,5 +1,10 @@
-"""Replacing several tables at once."""
+"""Replacing one table or several at once, whenever a job stops and however many run.
 
+Each run writes to a folder of its own. It publishes that folder by creating the next numbered file in ``commits``,
+which the file system lets only one run do.
+"""
+
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -7,26 +12,51 @@ from pyspark.sql import SparkSession
 
 from caregauge.sources import files
 
-_SIDES = ("blue", "green")
+log = logging.getLogger(__name__)
+
+
+class ConcurrentWriteError(FileExistsError):
+    """Another run has published in the same folder since this one began."""
 
 
-def _published(spark: SparkSession, folder: str) -> int:
-    return max(map(int, files.subfolders(spark, f"{folder}/published")), default=0)
+def _latest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The highest number that is taken, and the name of the current edition. A commit that was cut off names none."""
+    numbers = sorted((int(name) for name in files.names(spark, f"{folder}/commits") if name.isdigit()), reverse=True)
+    commits = (files.read_text(spark, f"{folder}/commits/{number:010}") for number in numbers)
+    return max(numbers, default=0), next((commit.strip() for commit in commits if commit.endswith("\n")), None)
 
 
 def current_edition(spark: SparkSession, folder: str) -> str:
     """The subfolder with the tables that were published last."""
-    if not (number := _published(spark, folder)):
+    if not (name := _latest(spark, folder)[1]):
         raise FileNotFoundError(f"nothing has been published in {folder}")
-    return f"{folder}/{_SIDES[number % 2]}"
+    return f"{folder}/{name}"
 
 
 @contextmanager
 def next_edition(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A subfolder to write tables to, which becomes the ``current_edition`` in one step if the block succeeds.
+    """A new subfolder to write tables to, which becomes the ``current_edition`` in one step if the block succeeds.
 
-    Two subfolders take turns, so readers never see old and new tables mixed, wherever a job stops.
+    Of runs that overlap, the first to finish publishes, and the others raise ``ConcurrentWriteError``. A run that
+    fails or is refused takes its own subfolder away, and has touched no other.
     """
-    number = _published(spark, folder) + 1
-    yield f"{folder}/{_SIDES[number % 2]}"
-    files.make_empty_folder(spark, f"{folder}/published/{number}")
+    number, base = _latest(spark, folder)
+    edition = files.TemporaryFolder(spark, folder, f"edition-{number + 1:010}")
+    try:
+        yield edition.path
+    except BaseException:
+        edition.remove()
+        raise
+    edition.keep()
+    commit, name = f"{folder}/commits/{number + 1:010}", edition.path.rpartition("/")[2]
+    if _latest(spark, folder)[1] != base or not files.create_exclusively(spark, commit, f"{name}\n"):
+        edition.remove()
+        raise ConcurrentWriteError(f"another run has published in {folder} meanwhile; this one's tables are discarded")
+    log.info("published %s", edition.path)
+
+
+def superseded_editions(spark: SparkSession, folder: str) -> list[str]:
+    """For a retention job: the editions before the current one, and what killed runs have left that can't follow it."""
+    number, current = _latest(spark, folder)
+    editions = (name for name in files.subfolders(spark, folder) if name.startswith("edition-") and name != current)
+    return [f"{folder}/{name}" for name in editions if int(name.split("-")[1]) <= number]

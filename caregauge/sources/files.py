@@ -3,9 +3,12 @@
 They go through Hadoop, so a path may name any store that the cluster can reach.
 """
 
+import json
 import uuid
+from collections.abc import Collection, Mapping
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
@@ -34,6 +37,23 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of all that is directly inside ``folder``; none if it doesn't exist."""
+    system, location = _resolve(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(location)) if system.exists(location) else []
+
+
+def describe(spark: SparkSession, paths: Collection[str]) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of those files that exist, from one listing per folder."""
+    wanted, found = set(paths), []
+    for folder in {path.rpartition("/")[0] for path in paths}:
+        system, location = _resolve(spark, next(iter(paths)) if len(paths) == 1 else folder)
+        for status in system.listStatus(location) if system.exists(location) else ():
+            if (path := f"{folder}/{status.getPath().getName()}") in wanted:
+                found.append((path, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def make_empty_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` and return its full address. Raise ``FileExistsError`` if it holds anything."""
     system, location = _resolve(spark, folder)
@@ -58,20 +78,43 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def create_exclusively(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a file unless it exists, and say whether it was written. Of several that try at once, one succeeds.
+
+    That holds on disks and HDFS, and on object stores whose connector is set to create files conditionally.
+    """
+    system, location = _resolve(spark, path)
+    system.mkdirs(location.getParent())
+    try:
+        if system.getUri().getScheme() == "file":
+            # On a disk, Hadoop would look first and create afterwards.
+            file = open(system.makeQualified(location).toUri().getPath(), "xb")
+        else:
+            file = system.create(location, False)
+    except (FileExistsError, Py4JJavaError):
+        if system.exists(location):
+            return False
+        raise
+    with closing(file):
+        file.write(text.encode())
+    return True
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Length of a file in bytes."""
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).getLen()
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When the write into ``folder`` was committed, in epoch milliseconds; None if it never was."""
-    system, marker = _resolve(spark, f"{folder}/{_MARKER}")
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
-
-
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    return finished_at(spark, folder) is not None
+    """Whether the write into ``folder`` was committed."""
+    return exists(spark, f"{folder}/{_MARKER}")
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
@@ -80,8 +123,23 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.createNewFile(marker)
 
 
+def write_note(spark: SparkSession, folder: str, name: str, note: Mapping) -> None:
+    """Leave a note in a finished table's folder. Its name must start with an underscore, for readers to pass it by."""
+    write_text(spark, f"{folder}/{name}", json.dumps(note))
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> dict | None:
+    """A table's note; None unless both the table and the note were written to their end."""
+    if not is_finished(spark, folder) or not exists(spark, f"{folder}/{name}"):
+        return None
+    try:
+        return json.loads(read_text(spark, f"{folder}/{name}"))
+    except json.JSONDecodeError:
+        return None
+
+
 class TemporaryFolder:
-    """A newly made folder with a random name, which is removed when the application ends at the latest.
+    """A newly made folder with a random name. Unless it is kept, it is removed when the application ends at the latest.
 
     It is the only thing that the library ever removes.
     """
@@ -93,6 +151,9 @@ class TemporaryFolder:
             raise OSError(f"cannot create the new folder {self.path}")
         self._system.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -57,6 +57,14 @@ SETTING_TABLES = {
 
 TABLES = SOURCE_TABLES | SETTING_TABLES
 
+# The tables below the visits, parents first: what each hangs on, and by which column.
+PARENTS = {
+    "clinical_documents": ("visits", "visit_id"),
+    "observation_entries": ("clinical_documents", "document_id"),
+    "list_values": ("observation_entries", "entry_id"),
+    "text_observations": ("observation_entries", "observation_id"),
+}
+
 
 def ddl(columns: dict[str, str]) -> str:
     """A schema in the text form that Spark's readers accept."""

@@ -1,7 +1,7 @@
 """Writing tables, and holding intermediate results where lost executors can't take them along."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,23 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_folders(
+    rows: DataFrame,
+    folder: str,
+    split_by: Sequence[str],
+    order: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Replace the Parquet table in ``folder`` with one that has a subfolder for each value of ``split_by``.
+
+    A subfolder gets as many files as suit its size, each sorted by ``order``. ``finish`` is applied after the shuffle.
+    """
+    files.check_replaceable(rows.sparkSession, folder)
+    dealt = finish(rows.hint("rebalance", *split_by)).sortWithinPartitions(*split_by, *order)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(folder)
+    files.mark_finished(rows.sparkSession, folder)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once, now, for several readers.
 

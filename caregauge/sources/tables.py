@@ -1,6 +1,7 @@
 """Validated access to a site's input tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
@@ -8,14 +9,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregauge.functions.text import text_equals
+from caregauge.operators.joins import join_within
+from caregauge.period import Period
 from caregauge.policy import Policy
 from caregauge.session import concurrently
 from caregauge.sources import files
-from caregauge.sources.schemas import TABLES
+from caregauge.sources.admission_ranges import skip_outside
+from caregauge.sources.provenance import files_fingerprint, fingerprint
+from caregauge.sources.schemas import PARENTS, TABLES
+from caregauge.sources.spellings import spelled_as
 
 # Lookup tables up to this size on disk are broadcast.
 BROADCAST_BYTES = 4 * 1024 * 1024
 POLICY_FILE, POLICY_TABLE = "policy.json", "audit_policy"
+# Where ``load_into_catalog`` keeps the rows of ordinary visits, all other rows, and the ids of any crowded visits.
+BY_VISIT = {name: f"{name}_by_visit" for name in PARENTS}
+LOOSE = {name: f"{name}_loose" for name in PARENTS if name != "text_observations"}
+CROWDED_TABLE = "crowded_visits"
 
 
 class SourceError(ValueError):
@@ -27,8 +38,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Reduce ``rows`` to the declared columns of table ``name``, or say what is wrong with them."""
+def conform(rows: DataFrame, name: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Reduce ``rows`` to the declared columns of table ``name`` and any ``carried``, or say what is wrong with them."""
     found = {column.lower(): kind for column, kind in rows.dtypes}
     faults = [
         f"column {column} is {found[column]}, not {kind}" if column in found else f"column {column} is missing"
@@ -37,7 +48,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     ]
     if faults:
         raise SourceError(f"table {name}: {'; '.join(faults)}")
-    return rows if rows.columns == list(TABLES[name]) else rows.select(*TABLES[name])
+    columns = list(dict.fromkeys([*TABLES[name], *carried]))
+    return rows if rows.columns == columns else rows.select(*columns)
 
 
 def _stored_policy(spark: SparkSession, folder: str) -> Policy:
@@ -47,15 +59,26 @@ def _stored_policy(spark: SparkSession, folder: str) -> Policy:
     return Policy.from_json(spark.read.text(path, wholetext=True).first().value)
 
 
+@dataclass(eq=False)
 class Site:
-    """One site's tables and policy. ``site["visits"]`` opens and validates a table on first use."""
+    """One site's tables and policy. ``site["visits"]`` opens and validates a table on first use.
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], policy: Policy = Policy()):
-        self.spark = spark
-        self.policy = policy
-        self._load = load
+    ``carried`` names a column that all tables below the visits have and are bucketed by, if there is one.
+    """
+
+    spark: SparkSession
+    load: Callable[[str], DataFrame]
+    policy: Policy = Policy()
+    carried: tuple[str, ...] = ()
+    _parts: tuple["Site", ...] = ()
+    _exchanged: frozenset[str] = frozenset()
+
+    def __post_init__(self) -> None:
+        self._opened: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
         self._lookups: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
+        self._matches: dict[tuple[str, str, str], DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, policy: Policy | None = None) -> "Site":
@@ -71,17 +94,34 @@ class Site:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, policy: Policy | None = None) -> "Site":
         """Tables registered as ``<database>.<table>``, by default with the policy that was loaded with them, if any."""
-        if policy is None and spark.catalog.tableExists(f"{database}.{POLICY_TABLE}"):
-            policy = Policy.from_json(spark.table(f"{database}.{POLICY_TABLE}").first()[0])
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"), policy or Policy())
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
+        def has(table: str) -> bool:
+            return spark.catalog.tableExists(f"{database}.{table}")
+
+        def reading(renamed: Mapping[str, str], **layout) -> Site:
+            return cls(spark, lambda name: spark.table(f"{database}.{renamed.get(name, name)}"), policy, **layout)
+
+        if policy is None and has(POLICY_TABLE):
+            policy = Policy.from_json(spark.table(f"{database}.{POLICY_TABLE}").first()[0])
+        policy, parts = policy or Policy(), []
+        if has(BY_VISIT["list_values"]):
+            parts.append(reading(BY_VISIT, carried=("visit_id",)))
+            if has(CROWDED_TABLE):
+                parts.append(reading(LOOSE))
+        return reading({}, _parts=tuple(parts))
+
+    def _stored(self, name: str) -> DataFrame:
+        """A table with all the columns that its layout gives it."""
+        if name not in self._opened:
             try:
-                rows = self._load(name)
+                self._opened[name] = self.load(name)
             except AnalysisException as error:
                 raise SourceError(f"table {name} cannot be read: {error.getMessage()}") from error
-            self._tables[name] = conform(rows, name)
+        return self._opened[name]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = conform(self._stored(name), name, self.carried if name in PARENTS else ())
         return self._tables[name]
 
     def open(self, *names: str) -> None:
@@ -96,6 +136,48 @@ class Site:
             self._lookups[name] = F.broadcast(rows) if 0 < stored <= BROADCAST_BYTES else rows
         return self._lookups[name]
 
+    def matching(self, name: str, column: str, literal: str) -> DataFrame:
+        """A table's rows in which a column has some text, but for case and trailing spaces, filtered by Parquet."""
+        if (key := (name, column, literal)) not in self._matches:
+            rows = self[name]
+            equal = text_equals(column, literal) if name in self._exchanged else spelled_as(rows, column, literal)
+            self._matches[key] = rows.where(equal)
+        return self._matches[key]
+
+    def fingerprint(self, name: str) -> str:
+        """A digest that changes with a table's files. For one that is computed, it holds only in this application."""
+        if name not in self._fingerprints:
+            stored_as = files_fingerprint(self[name])
+            computed = name in self._exchanged or not stored_as
+            self._fingerprints[name] = fingerprint([stored_as, self[name].semanticHash()]) if computed else stored_as
+        return self._fingerprints[name]
+
+    def parts(self) -> tuple["Site", ...]:
+        """Sites that between them have all that hangs on the visits, with all of one visit's rows in the same."""
+        return self._parts or (self,)
+
+    def join(self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows that hang on the same visit. If they keep the ``carried`` column, buckets spare them a shuffle."""
+        if all(part.carried for part in self.parts()):
+            return join_within(rows, other, "visit_id", keys, how)
+        return rows.join(other, list(keys), how)
+
+    def within(self, *periods: Period, days_before: int = 0, days_after: int = 0) -> "Site":
+        """The site with at least the visits that the widened periods hold, and all that hangs on them.
+
+        Of tables that are clustered by admission, little else is read.
+        """
+        return replace(
+            self,
+            load=lambda name: skip_outside(self._stored(name), periods, days_before, days_after),
+            _parts=tuple(part.within(*periods, days_before=days_before, days_after=days_after) for part in self._parts),
+        )
+
     def with_tables(self, **tables: DataFrame) -> "Site":
         """The same site with some tables exchanged, for instance to audit an earlier state."""
-        return Site(self.spark, lambda name: tables[name] if name in tables else self[name], self.policy)
+        return replace(
+            self,
+            load=lambda name: tables[name] if name in tables else self._stored(name),
+            _parts=(),
+            _exchanged=self._exchanged.union(tables),
+        )

@@ -1,110 +1,195 @@
-"""Replacing rows by key in plain Parquet."""
+"""Replacing and looking up rows by key in plain Parquet."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caregauge.operators.joins import keys_of, prefiltered
+from caregauge.operators.bloom import prefiltered
+from caregauge.operators.joins import keys_of
 from caregauge.sources import files
-from caregauge.sources.storage import held, write_table
+from caregauge.sources.storage import held, write_folders
 
 REMOVED = "_removed"
+# A new table gets a bucket per shuffle partition up to the greater number, or the lesser if the session sets none.
+USUAL_BUCKETS, MOST_BUCKETS = 16, 1024
+_CONTENTS = "_contents.json"
+
+
+class _Contents(NamedTuple):
+    """What a version consists of: for each bucket, the ``layers`` that hold rows of it, oldest first."""
+
+    version: int
+    layers: list[list[str]]
+    made_from: Mapping[str, str] | None
 
 
 class VersionedTable:
     """A table made of numbered folders of changes, each of which replaces all rows of the keys it names.
 
-    A commit writes only what changed and counts once its folder is complete, so readers always
-    see a whole version, and committing the last version again is harmless. After
-    ``snapshot_every`` changes the table is written out whole, which keeps reads short.
-    Keys must not be null, and a key should have few rows.
+    Every folder is divided into the same buckets, by a hash of ``bucket_by``: the keys, or any SQL expressions
+    that never change for a key. A lookup opens only the buckets that it asks for, so it pays to choose what the rows of
+    one batch have in common, such as their day. A bucket with over ``compact_after`` layers is merged into one.
+    Buckets take turns at that, and no commit rewrites more than one in ``compact_after`` of them, rounded up.
+
+    A commit counts once its list of contents is written, so readers always see a whole version, and committing the
+    last version again replaces it. There must be one writer at a time. Keys must not be null and should have few rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+        compact_after: int = 16,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.bucket_by = list(bucket_by or keys)
+        self.compact_after = compact_after
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or USUAL_BUCKETS)
+        self._buckets_if_new = buckets or min(partitions, MOST_BUCKETS)
 
-    def _layers(self, before: int | None = None) -> list[str]:
-        """The finished folders that make up a version: the newest snapshot and the changes since."""
-        layers: list[str] = []
+    def _contents(self, before: int | None = None) -> _Contents | None:
         for name in reversed(files.subfolders(self.spark, self.folder)):
             number, _, kind = name.partition("-")
-            if not number.isdigit() or (before is not None and int(number) >= before):
-                continue
-            if files.is_finished(self.spark, f"{self.folder}/{name}"):
-                layers.insert(0, name)
-                if kind == "snapshot":
-                    break
-        return layers
-
-    def _load(self, layers: Sequence[str], near: DataFrame | None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _version bigint")
-        rows = reader.parquet(*(f"{self.folder}/{name}" for name in layers))
-        return rows if near is None else prefiltered(rows, near, *near.columns)
-
-    def _merge(self, layers: Sequence[str], near: DataFrame | None = None) -> DataFrame:
-        if not layers:
+            if kind == "changes" and (before is None or int(number) < before):
+                if listed := files.read_note(self.spark, f"{self.folder}/{name}", _CONTENTS):
+                    return _Contents(**listed)
+        return None
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(f"pmod(xxhash64({', '.join(self.bucket_by)}), {buckets})")
+
+    def _paths(self, layers: Iterable[tuple[int, Sequence[str]]]) -> list[list[str]]:
+        return [[f"{self.folder}/{name}/bucket={bucket}" for name in names] for bucket, names in layers if names]
+
+    def _merge(self, stacks: Sequence[Sequence[str]], sieve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows that hold in some buckets, each given as the paths of its layers."""
+
+        def load(paths: Sequence[str]) -> DataFrame:
+            rows = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _version bigint").parquet(*paths)
+            return sieve(rows) if sieve else rows
+
+        if not stacks:
             return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
-        rows = self._load(layers[:1], near)
-        if len(layers) > 1:
-            changes = self._load(layers[1:], near)
+        rows = load([stack[0] for stack in stacks])
+        if later := [path for stack in stacks for path in stack[1:]]:
+            changes = load(later)
             unchanged = rows.join(keys_of(changes, *self.keys), self.keys, "left_anti")
-            if len(layers) > 2:
+            if any(len(stack) > 2 for stack in stacks):
                 newest = F.max("_version").over(Window.partitionBy(*self.keys))
                 changes = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
             rows = changes.unionByName(unchanged)
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_version")
 
+    def _write(self, rows: DataFrame, name: str, buckets: int) -> list[int]:
+        """Store a layer, and say which buckets it has rows of."""
+        write_folders(rows.withColumn("bucket", self._bucket(buckets)), f"{self.folder}/{name}", ["bucket"], self.keys)
+        return [int(found.partition("=")[2]) for found in files.subfolders(self.spark, f"{self.folder}/{name}")]
+
     def version(self) -> int | None:
         """The newest committed version, if any."""
-        layers = self._layers()
-        return int(layers[-1].partition("-")[0]) if layers else None
+        contents = self._contents()
+        return contents and contents.version
+
+    def next_version(self) -> int:
+        newest = self.version()
+        return 0 if newest is None else newest + 1
+
+    def made_from(self) -> Mapping[str, str] | None:
+        """What the newest commit noted about its inputs."""
+        contents = self._contents()
+        return contents and contents.made_from
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that held before version ``before``.
 
-        With ``near``, whose columns must never change for a key, most rows that match none of its rows
-        are dropped at the scan, so that looking up a few keys doesn't shuffle the table.
+        With ``near``, which has the columns that ``bucket_by`` needs, only the buckets of its rows are opened. Most of
+        what is there but matches no row of it is dropped at the scan: by the keys if it has them, else by its columns.
         """
-        return self._merge(self._layers(before), near)
-
-    def commit(self, changes: DataFrame, version: int) -> DataFrame:
+        contents = self._contents(before)
+        if contents is None or near is None:
+            return self._merge(self._paths(enumerate(contents.layers if contents else [])))
+        kinds = dict(self._merge([]).dtypes)
+        near = near.selectExpr(*(f"cast({name} AS {kinds[name]}) AS {name}" for name in near.columns if name in kinds))
+        asked = dict(near.groupBy(self._bucket(len(contents.layers))).count().collect())
+        matched = self.keys if set(self.keys) <= set(near.columns) else near.columns
+        stacks = self._paths((bucket, contents.layers[bucket]) for bucket in asked)
+        return self._merge(stacks, lambda rows: prefiltered(rows, near, *matched, count=sum(asked.values())))
+
+    def commit(self, changes: DataFrame, version: int, made_from: Mapping[str, str] | None = None) -> DataFrame:
         """Store ``changes`` as ``version`` and return them as stored. They are computed once.
 
         A row that is true in the optional column ``_removed`` only removes its key's older rows.
         """
-        newest = self.version()
-        if newest is not None and version < newest:
-            raise ValueError(f"{self.folder} is at version {newest} and cannot go back to version {version}")
+        base = self._contents()
+        if base and version < base.version:
+            raise ValueError(f"{self.folder} is at version {base.version} and cannot go back to version {version}")
+        if base and version == base.version:
+            base = self._contents(before=version)
+        layers = base.layers if base else [[] for _ in range(self._buckets_if_new)]
         name = f"{version:010}-changes"
-        write_table(changes.selectExpr("*", f"{version}L AS _version"), f"{self.folder}/{name}")
-        layers = [*self._layers(before=version), name]
-        if len(layers) > self.snapshot_every:
-            write_table(self._merge(layers), f"{self.folder}/{version:010}-snapshot")
-        return self._merge([name])
+        changed = self._write(changes.selectExpr("*", f"{version}L AS _version"), name, len(layers))
+        for bucket in changed:
+            layers[bucket].append(name)
+        contents = _Contents(version, self._compacted(layers, f"{version:010}-compacted"), made_from)
+        files.write_note(self.spark, f"{self.folder}/{name}", _CONTENTS, contents._asdict())
+        return self._merge(self._paths((bucket, [name]) for bucket in changed))
+
+    def _compacted(self, layers: list[list[str]], name: str) -> list[list[str]]:
+        """Merge the buckets whose turn it is into the layer ``name``, the deepest first."""
+        deep = [bucket for bucket, names in enumerate(layers) if len(names) > self.compact_after]
+        due = set(sorted(deep, key=lambda bucket: -len(layers[bucket]))[: math.ceil(len(layers) / self.compact_after)])
+        if not due:
+            return layers
+        filled = self._write(self._merge(self._paths((bucket, layers[bucket]) for bucket in due)), name, len(layers))
+        merged = {bucket: [name] if bucket in filled else [] for bucket in due}
+        return [merged.get(bucket, names) for bucket, names in enumerate(layers)]
 
     def combine(self, rows: DataFrame, version: int, unite: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit and return what ``unite`` makes of ``rows`` together with the rows that their keys held before."""
-        if not self._layers(before=version):
+        if not self._contents(before=version):
             return self.commit(unite(rows), version)
         with held(rows, "arrived") as arrived:
-            stored = self.read(version, near=arrived.select(*self.keys)).join(arrived, self.keys, "left_semi")
+            stored = self.read(version, near=arrived).join(arrived, self.keys, "left_semi")
             return self.commit(unite(arrived.union(stored.select(*arrived.columns))), version)
 
     def add_new(self, rows: DataFrame, version: int) -> DataFrame:
         """Commit and return the different ones of ``rows`` whose keys no earlier version has."""
-        if not self._layers(before=version):
+        if not self._contents(before=version):
             return self.commit(rows.distinct(), version)
         with held(rows.distinct(), "arrived") as arrived:
-            known = self.read(version, near=arrived.select(*self.keys))
-            return self.commit(arrived.join(known, self.keys, "left_anti"), version)
-
-    def superseded(self) -> list[str]:
-        """The folders that the current version no longer needs, for a retention job to remove."""
-        layers = self._layers()
-        names = files.subfolders(self.spark, self.folder) if layers else []
-        return [f"{self.folder}/{name}" for name in names if name[0].isdigit() and name < layers[0]]
+            return self.commit(arrived.join(self.read(version, near=arrived), self.keys, "left_anti"), version)
+
+    def exchange(self, old: DataFrame, new: DataFrame, version: int) -> DataFrame:
+        """Commit and return only what it takes to turn the stored rows ``old`` into ``new``. A key has one row."""
+        surplus = old.join(new, self.keys, "left_anti").withColumn(REMOVED, F.lit(True))
+        differing = new.select(*old.columns).subtract(old)
+        return self.commit(differing.unionByName(surplus, allowMissingColumns=True), version)
+
+    def superseded(self, also_kept: Iterable[int] = ()) -> list[str]:
+        """The folders that a retention job may remove.
+
+        It must leave the current version, those ``also_kept``, and the one before, on which a repeated commit builds.
+        """
+        if (newest := self.version()) is None:
+            return []
+        kept = list(filter(None, (self._contents(before=version + 1) for version in (newest, newest - 1, *also_kept))))
+        needed = {path for contents in kept for stack in self._paths(enumerate(contents.layers)) for path in stack}
+        in_use = {path.rpartition("/")[0] for path in needed}
+        in_use |= {f"{self.folder}/{contents.version:010}-changes" for contents in kept}
+        folders = []
+        for name in files.subfolders(self.spark, self.folder):
+            if (layer := f"{self.folder}/{name}") in in_use:
+                folders += [f"{layer}/{bucket}" for bucket in files.subfolders(self.spark, layer)]
+            elif name[:10].isdigit() and int(name[:10]) <= newest:
+                folders.append(layer)
+        return [folder for folder in folders if folder not in needed]

@@ -9,55 +9,73 @@ from caregauge.audit.answers import ENTRY_TABLES, clinic_records, item_entries
 from caregauge.functions.scores import on_scale
 from caregauge.functions.text import as_number
 from caregauge.operators.calendar import merge_spans
-from caregauge.operators.joins import prefiltered
 from caregauge.questionnaire import ITEMS_BY_NAME, SCALE, SCORE, SEVERE
 from caregauge.sources import files
-from caregauge.sources.storage import materialize, write_table
+from caregauge.sources.schemas import ddl
+from caregauge.sources.storage import write_table
 from caregauge.sources.tables import Site
+from caregauge.sources.versioned import VersionedTable
 from caregauge.streaming.feed import Feed
 
 ENTRY_KEY = ["entry_id", "patient_id"]
+_RECORD_TABLES = ("clinical_documents", *ENTRY_TABLES)
+_ENTRY = {
+    "visit_id": "bigint",
+    "patient_id": "bigint",
+    "admit_ts": "timestamp_ntz",
+    "document_id": "bigint",
+    "entry_id": "bigint",
+    "item": "string",
+}
+_ANSWER = _ENTRY | {"value": "string", "created_ts": "timestamp_ntz"}
 
 
 def record_entries(site: Site, items: Collection[str]) -> DataFrame:
     """Each entry for ``items`` on a clinic record once, with the record's visit_id and patient_id."""
-    site.open("clinical_documents", *ENTRY_TABLES)
+    site.open(*_RECORD_TABLES)
     records = clinic_records(site).select("document_id", "visit_id", "patient_id").distinct()
     return item_entries(site, items).select("entry_id", "document_id", "item").distinct().join(records, "document_id")
 
 
-def _visit_entries(site: Site, items: Collection[str]) -> DataFrame:
-    """The ``record_entries`` whose visit exists and is the patient's, with its admit_ts."""
-    site.open("visits", "clinical_documents", *ENTRY_TABLES)
-    visits = site["visits"].select("visit_id", "patient_id", "admit_ts").distinct()
-    return record_entries(site, items).join(visits, ["visit_id", "patient_id"])
+def entry_index(feed: Feed, items: Collection[str]) -> VersionedTable:
+    """The ``record_entries`` by entry_id, whether or not their visit has come. They have no admit_ts."""
+    return feed.index("entries", ddl(_ENTRY), "entry_id", _RECORD_TABLES, lambda site: record_entries(site, items))
 
 
-def with_entries(values: DataFrame, entries: DataFrame) -> DataFrame:
-    """Join a batch of values to the stored ``entries``, of which little more than the batch's own are shuffled."""
-    return values.join(prefiltered(entries, values, "entry_id"), ENTRY_KEY)
+def _visit_entry_index(feed: Feed, items: Collection[str]) -> VersionedTable:
+    """The ``record_entries`` whose visit exists and is the patient's, by entry_id and with the visit's admit_ts."""
+
+    def build(site: Site) -> DataFrame:
+        visits = site["visits"].select("visit_id", "patient_id", "admit_ts").distinct()
+        return record_entries(site, items).join(visits, ["visit_id", "patient_id"])
+
+    return feed.index("entries", ddl(_ENTRY), "entry_id", ("visits", *_RECORD_TABLES), build)
+
+
+def with_entries(values: DataFrame, entries: VersionedTable) -> DataFrame:
+    """Join a batch of values to their entries. It reads only their buckets, and shuffles little more than its own."""
+    return values.join(entries.read(near=values.select("entry_id").dropna()), ENTRY_KEY)
 
 
 def _run_on_scores(feed: Feed, store: Callable[[DataFrame, int], object], lowest: int = SCALE.low) -> None:
     """Hand ``store`` the patient_id, created_ts and ``score`` of each batch's valid scores from ``lowest`` up."""
-    entries = materialize(_visit_entries(feed.site, [SCORE]).select(*ENTRY_KEY), "score-entries")
+    entries = _visit_entry_index(feed, [SCORE])
     values = feed.arriving("list_values").select(*ENTRY_KEY, "created_ts", as_number("value").alias("score"))
     valid = values.where(on_scale(F.col("score"))).where(f"created_ts IS NOT NULL AND score >= {lowest}")
-    feed.run(valid, lambda rows, batch: store(with_entries(rows, entries).drop("entry_id"), batch))
+    columns = ("patient_id", "created_ts", "score")
+    feed.run(valid, lambda rows, batch: store(with_entries(rows, entries).select(*columns), batch))
 
 
 def keep_answers(feed: Feed) -> DataFrame:
     """Append each arriving answer on a clinic record to a long table, with a folder per batch."""
-    entries = materialize(_visit_entries(feed.site, ITEMS_BY_NAME), "entries")
+    entries = _visit_entry_index(feed, ITEMS_BY_NAME)
     values, table = feed.arriving("list_values"), f"{feed.output}/answers"
-    columns = ["visit_id", "patient_id", "admit_ts", "document_id", "entry_id", "item", "value", "created_ts"]
     feed.run(
-        values, lambda rows, batch: write_table(with_entries(rows, entries).select(*columns), f"{table}/batch={batch}")
+        values, lambda rows, batch: write_table(with_entries(rows, entries).select(*_ANSWER), f"{table}/batch={batch}")
     )
     spark = feed.site.spark
     batches = (f"{table}/{name}" for name in files.subfolders(spark, table))
-    reader = spark.read.schema(values.join(entries, ENTRY_KEY).select(*columns).schema)
-    return reader.parquet(*(batch for batch in batches if files.is_finished(spark, batch)))
+    return spark.read.schema(ddl(_ANSWER)).parquet(*(batch for batch in batches if files.is_finished(spark, batch)))
 
 
 def keep_latest_scores(feed: Feed) -> DataFrame:

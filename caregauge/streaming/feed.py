@@ -3,7 +3,7 @@
 No stream here has a watermark: charting can be months late, and no row may be dropped for it.
 What a stream must remember therefore grows for good, and is kept in stored tables and not in the
 executors' memory. Each batch is committed to its tables under the batch's own number, so a batch
-that is repeated after a stop replaces itself.
+that is repeated after a stop replaces itself. A batch reads only the buckets of those tables that its rows fall in.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from caregauge.sources import files
+from caregauge.sources.provenance import fingerprint
 from caregauge.sources.schemas import TABLES, ddl
 from caregauge.sources.tables import Site, table_path
 from caregauge.sources.versioned import VersionedTable
@@ -50,10 +51,24 @@ class Feed:
         # By default, a file is ignored if it is dated a week before the newest.
         reader = reader.option("maxFileAge", "36500d")
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(path if is_folder else f"{path[:-1]}[{path[-1]}]")
+        return reader.parquet(path if is_folder else f"{path[:-1]}[{path[-1]}]").select(*TABLES[name])
 
-    def table(self, name: str, schema: str, keys: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.site.spark, f"{self.output}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self.site.spark, f"{self.output}/{name}", schema, keys, bucket_by)
+
+    def index(
+        self, name: str, schema: str, key: str, sources: Sequence[str], build: Callable[[Site], DataFrame]
+    ) -> VersionedTable:
+        """What ``build`` makes of the complete tables ``sources``, stored for batches to look up by ``key``.
+
+        It is kept from run to run, and built again only if the files of a source or the policy have changed.
+        """
+        self.site.open(*sources)
+        inputs = {source: self.site.fingerprint(source) for source in sources} | {"policy": fingerprint(self.site.policy)}
+        table = self.table(name, schema, [key])
+        if table.made_from() != inputs:
+            table.commit(build(self.site), 0, made_from=inputs)
+        return table
 
     def run(self, arriving: DataFrame, store: Callable[[DataFrame, int], object]) -> None:
         """Hand each batch to ``store`` with its number, until the stream has caught up or, if it polls, is stopped."""

@@ -8,6 +8,9 @@ from caregauge.audit.cohort import eligible_visits
 from caregauge.operators.calendar import merge_spans
 from caregauge.streaming.feed import Feed
 
+# Rows arrive roughly in order of time, so that a batch falls in few buckets of days, but in all buckets of ids.
+_BY_DAY = ["to_date(admit_ts)"]
+
 
 def _arriving_visits(feed: Feed) -> DataFrame:
     return eligible_visits(feed.site, feed.arriving("visits")).where("admit_ts IS NOT NULL")
@@ -26,7 +29,8 @@ def keep_daily_visits(feed: Feed) -> DataFrame:
         "to_date(admit_ts) AS admit_date",
         "stack(2, true, visit_id, false, patient_id) AS (is_visit, id)",
     )
-    seen = feed.table("seen", "location_id bigint, admit_date date, is_visit boolean, id bigint", announced.columns)
+    announcement = "location_id bigint, admit_date date, is_visit boolean, id bigint"
+    seen = feed.table("seen", announcement, announced.columns, bucket_by=day)
 
     def unite(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*day).agg(F.expr("sum(visit_count) AS visit_count"), F.expr("sum(patients) AS patients"))
@@ -48,7 +52,7 @@ def keep_visit_documentation(feed: Feed) -> DataFrame:
     it needs no time limit: a record waits there for its visit as long as it takes.
     """
     facts = "location_id bigint, admit_ts timestamp_ntz, record_count bigint, first_record_ts timestamp_ntz"
-    table = feed.table("documentation", f"visit_id bigint, {facts}, status string", ["visit_id"])
+    table = feed.table("documentation", f"visit_id bigint, {facts}, status string", ["visit_id"], _BY_DAY)
     tallies = feed.table("tallies", f"visit_id bigint, patient_id bigint, {facts}", ["visit_id"])
     visits = _arriving_visits(feed).select("visit_id", "patient_id", "location_id", "admit_ts")
     records = (
@@ -56,7 +60,7 @@ def keep_visit_documentation(feed: Feed) -> DataFrame:
         .where("visit_id IS NOT NULL AND patient_id IS NOT NULL")
         .selectExpr("document_id", "visit_id", "patient_id", "created_ts AS first_record_ts")
     )
-    seen = feed.table("seen", records.schema.toDDL(), ["document_id"])
+    seen = feed.table("seen", records.schema.toDDL(), ["document_id"], bucket_by=["to_date(first_record_ts)"])
     status = """CASE
         WHEN record_count = 0 THEN 'missing'
         WHEN first_record_ts <= cast(date_add(to_date(admit_ts), 1) AS timestamp_ntz) THEN 'on_time'
@@ -91,7 +95,7 @@ def keep_care_episodes(feed: Feed) -> DataFrame:
     """
     schema = "patient_id bigint, first_admit_ts timestamp_ntz, last_admit_ts timestamp_ntz, visit_count bigint"
     table = feed.table("episodes", schema, ["patient_id"])
-    seen = feed.table("seen", "visit_id bigint, patient_id bigint, admit_ts timestamp_ntz", ["visit_id"])
+    seen = feed.table("seen", "visit_id bigint, patient_id bigint, admit_ts timestamp_ntz", ["visit_id"], _BY_DAY)
     longest_pause = f"INTERVAL {feed.site.policy.lookback_days} DAY"
 
     def unite(spans: DataFrame) -> DataFrame:

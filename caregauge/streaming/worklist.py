@@ -10,9 +10,8 @@ from caregauge.operators.calendar import merge_spans
 from caregauge.operators.joins import salted_join
 from caregauge.questionnaire import ATTESTED, DECLINED, NUMERIC_ITEMS, SCALE, SCORE
 from caregauge.sources.schemas import ddl
-from caregauge.sources.storage import materialize
-from caregauge.sources.versioned import REMOVED
-from caregauge.streaming.answers import ENTRY_KEY, record_entries, with_entries
+from caregauge.sources.versioned import REMOVED, VersionedTable
+from caregauge.streaming.answers import ENTRY_KEY, entry_index, with_entries
 from caregauge.streaming.feed import Feed
 
 _DETAILS = {"location_id": "bigint", "provider_name": "string", "admit_ts": "timestamp_ntz"}
@@ -27,7 +26,7 @@ def _arrivals(feed: Feed) -> DataFrame:
     return visits.unionByName(values, allowMissingColumns=True)
 
 
-def _facts(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+def _facts(arrivals: DataFrame, entries: VersionedTable) -> DataFrame:
     """What a batch says about each visit. Every fact is a maximum, so repeats and order don't matter."""
     answers = with_entries(arrivals.where("entry_id IS NOT NULL").select(*ENTRY_KEY, "value"), entries)
     answers = answers.withColumn("number", answer_number()).selectExpr(
@@ -70,9 +69,9 @@ def keep_missed_screens(feed: Feed) -> DataFrame:
     and another the stretches of dates that each patient's scores cover, a few per year. A batch judges
     the visits that changed and the listed visits of the patients with a new score.
     """
-    entries = materialize(record_entries(feed.site, NUMERIC_ITEMS).drop("document_id"), "entries")
+    entries = entry_index(feed, NUMERIC_ITEMS)
     facts = feed.table("facts", ddl(_LISTED | _OUTCOME), ["visit_id"])
-    worklist = feed.table("worklist", ddl(_LISTED), ["visit_id"])
+    worklist = feed.table("worklist", ddl(_LISTED), ["visit_id"], bucket_by=["patient_id"])
     coverage = feed.table("coverage", "patient_id bigint, first_date date, last_date date", ["patient_id"])
 
     def store(arrivals: DataFrame, batch: int) -> None:

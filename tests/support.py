@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from caregauge.session import setting
 from caregauge.sources.schemas import TABLES
 from tests.records import ARROW_TYPES
 
@@ -29,7 +30,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        pattern = path / "**/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}', hive_partitioning = false)")
     return connection
 
 
@@ -49,6 +51,17 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(result: DataFrame, table: str = "") -> int:
+    """Compute ``result``, and say how many rows came out of the files of a table, or of all tables."""
+    with setting(result.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        run = result.select("*")
+        run.collect()
+        leaves = run._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if leaves.apply(at).nodeName().startswith("Scan parquet")]
+    wanted = (scan for scan in scans if not table or f"/{table}.parquet" in str(scan.relation().location().rootPaths()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in wanted)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows as often, in any order; floats may differ by rounding."""
     extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from caregauge.cli import build_parser, commands, main
+from caregauge.sources.editions import current_edition
 from tests.records import Records
 
 
@@ -18,7 +19,7 @@ def test_audit_is_written_where_asked(spark, tmp_path, capsys):
     places = ["--data", records.write(tmp_path / "site"), "--output", str(tmp_path), "--save", str(tmp_path)]
     assert main(["audit_report", *places, "--start", "2020-03-01", "--end", "2020-03-31"]) == 0
     assert capsys.readouterr().out == "audit_report: 1 rows\n"
-    assert len(spark.read.parquet(str(tmp_path / "audit/report")).columns) == 71
+    assert len(spark.read.parquet(f"{current_edition(spark, f'{tmp_path}/audit')}/report").columns) == 71
     assert spark.read.parquet(str(tmp_path / "results/audit_report")).count() == 1
 
 

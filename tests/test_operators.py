@@ -8,13 +8,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from caregauge import Site
+from caregauge.identity.record_history import record_versions
 from caregauge.operators import itemsets
 from caregauge.operators.calendar import covering_totals, merge_spans
 from caregauge.operators.components import connected_components
 from caregauge.operators.joins import left_join_spreading_nulls, salted_join
 from caregauge.operators.ranking import number_rows
-from caregauge.operators.sequences import runs, with_latest_before, with_previous
-from tests.records import at
+from caregauge.operators.sequences import runs, with_latest_before, with_past, with_previous
+from caregauge.plans.research import release_histories
+from tests.records import Records, at
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -82,6 +85,18 @@ def test_previous_row(events, event_rows):
     assert_same_rows(rows_of(linked), [(id, before.get(id)) for _, _, id, _ in events])
 
 
+def test_position_and_the_first_and_last_values_before_it(events, event_rows):
+    expected = []
+    for _, members in groupby(events, lambda event: event[0]):
+        marks = []
+        for position, (_, _, id, value) in enumerate(members, 1):
+            expected.append((id, position, *((marks[0], marks[-1]) if marks else (None, None))))
+            marks += [id] * (value and id % 4 == 0)
+    marked = event_rows.selectExpr("*", "if(value = 1 AND id % 4 = 0, id, NULL) AS mark")
+    found = with_past(marked, "key", ["time", "id"], first=["mark"], last=["mark"])
+    assert_same_rows(rows_of(found.select("id", "position", "first_mark", "last_mark")), expected)
+
+
 def test_latest_event_strictly_before(events, event_rows):
     def latest(key, time):
         return max(((t, id) for k, t, id, value in events if k == key and t < time and value), default=(None, None))[1]
@@ -104,6 +119,20 @@ def test_one_key_at_one_instant_is_still_spread(spark):
     rows = spark.range(8_000).selectExpr("1 AS key", "TIMESTAMP_NTZ '2015-01-01' AS time", "id")
     assert fullest_task_share(with_previous(rows, "key", "time", "id", ["id"])) < 0.5
     assert fullest_task_share(with_latest_before(rows, "key", "time", "id", F.col("id"))) < 0.5
+    assert fullest_task_share(with_past(rows, "key", ["time", "id"])) < 0.5
+
+
+def test_a_patient_with_all_visits_on_one_day_is_ordered_by_many_tasks(spark, tmp_path):
+    records = Records()
+    for number in range(2_000):
+        records.visit(1, mrn=f"M{number // 2}")
+    site = Site.from_folder(spark, records.write(tmp_path / "site"))
+    release = release_histories(site, "made up for the test", str(tmp_path))
+    per_task = [count for _, count in release.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_task) < 1_000 and sorted(rows_of(release.select("visit_order"))) == list(zip(range(1, 2_001)))
+    versions = record_versions(site["visits"])
+    assert fullest_task_share(versions) < 0.5
+    assert_same_rows(rows_of(versions.select("version", "mrn", "visit_count")), [(n + 1, f"M{n}", 2) for n in range(1_000)])
 
 
 def day(number: int) -> date:

@@ -78,9 +78,9 @@ def test_a_weeks_audit_drops_the_other_values_before_any_shuffle(site):
 def test_a_batch_shuffles_neither_all_entries_nor_a_whole_stored_table(site, tmp_path):
     batch = site["list_values"].where("entry_id % 50 = 0")
     entries = materialize(record_entries(site, [SCORE]).select("item", "entry_id", "patient_id"), "entries")
-    assert filtered_where_read(with_entries(batch, entries), "item")
     table = VersionedTable(site.spark, str(tmp_path), entries.schema.toDDL(), ["entry_id"])
     table.commit(entries, 0)
+    assert filtered_where_read(with_entries(batch, table), "item")
     nearby = table.read(near=batch.select("entry_id"))
     assert filtered_where_read(nearby, "item")
     assert nearby.count() == entries.join(batch, "entry_id", "left_semi").count() < entries.count()

@@ -11,11 +11,10 @@ from caregauge.definitions import definition
 from caregauge.history import progress
 from caregauge.identity.record_history import RecordHistory
 from caregauge.period import DEFAULT_AS_OF, DEFAULT_PERIOD
-from caregauge.plans import curation, marts, research
-from caregauge.problems import queries as problems
+from caregauge.plans import marts, queries, research
 from caregauge.sources.editions import current_edition
 from tests.records import Records, at
-from tests.support import assert_matches_sql, database, rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def stop(*_):
@@ -41,11 +40,11 @@ def test_stored_histories_stay_whole_when_the_next_refresh_stops(spark, untidy,
     assert_stored_as_defined(spark, str(tmp_path), tables, untidy)
 
 
-def test_a_curated_load_gives_the_same_answers_and_has_nothing_left_to_quarantine(spark, untidy, tmp_path):
-    curation.load_curated(Site.from_folder(spark, untidy), str(tmp_path))
-    load = current_edition(spark, str(tmp_path))
-    assert_matches_sql(problems.visit_problems(spark, load), definition("visit_problems"), untidy)
-    assert {row[1] for row in database(load).sql(definition("curated_source_load")).fetchall() if row[2]} == {"loaded"}
+@pytest.mark.parametrize("secret", [None, queries.TRIAL_SECRET, ""])
+def test_a_release_that_is_kept_needs_a_secret_of_its_own(spark, untidy, tmp_path, secret):
+    with pytest.raises(ValueError, match="secret"):
+        queries.research_extract(spark, untidy, secret, str(tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("secret", ["made-up sécret", "made up and long " * 9])

@@ -1,6 +1,5 @@
 import csv
 import json
-import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,12 +9,9 @@ import pytest
 
 from caregauge import Policy, Site, SourceError
 from caregauge.history.queries import visit_lookback
-from caregauge.history.summary import visit_summary
 from caregauge.sources import tables
-from caregauge.sources.buckets import load_into_catalog
 from caregauge.sources.csv_files import read_csv, write_csv
 from caregauge.sources.storage import checkpoint_folder, held, materialize, write_table
-from caregauge.sources.versioned import VersionedTable
 from tests.records import Records
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -49,15 +45,6 @@ def test_tables_can_come_from_a_catalog(spark):
     assert rows_of(Site.from_catalog(spark, "global_temp").lookup("audited_clinics")) == [(4,)]
 
 
-def test_bucketed_values_give_the_same_result_without_being_shuffled(spark, settings, untidy):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plain = Site.from_folder(spark, untidy)
-    summaries = [visit_summary(site) for site in (plain, load_into_catalog(plain, "bucketed", buckets=8))]
-    shuffles = [len(re.findall(r"hashpartitioning\(entry_id#\w+, 8", physical_plan(summary))) for summary in summaries]
-    assert shuffles == [2, 1]
-    assert_same_rows(*map(rows_of, summaries))
-
-
 @pytest.mark.parametrize("limit, join", [(tables.BROADCAST_BYTES, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch, untidy, limit, join):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -130,44 +117,3 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
         with path.open(encoding="utf-8", newline="") as file:
             read_by_others += [(row["text"],) for row in csv.DictReader(file)]
     assert_same_rows(read_by_others, [(text or "",) for text in AWKWARD_TEXTS])
-
-
-class TestVersionedTable:
-    SCHEMA = "key int, value string"
-
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        return VersionedTable(spark, str(tmp_path), self.SCHEMA, ["key"], snapshot_every=3)
-
-    def commit(self, table, version, *rows):
-        changes = frame(table.spark, self.SCHEMA, rows).selectExpr("*", "value IS NULL AS _removed")
-        table.commit(changes, version)
-
-    def test_starts_empty(self, table):
-        assert (table.version(), table.read().dtypes) == (None, [("key", "int"), ("value", "string")])
-        assert rows_of(table.read()) == []
-
-    def test_changes_replace_and_remove_whole_keys(self, table):
-        self.commit(table, 0, (1, "a"), (1, "b"), (2, "c"), (3, "d"))
-        self.commit(table, 1, (1, "e"), (2, None))
-        self.commit(table, 2, (1, "f"), (1, "f"))
-        assert_same_rows(rows_of(table.read()), [(1, "f"), (1, "f"), (3, "d")])
-        assert_same_rows(rows_of(table.read(before=2)), [(1, "e"), (3, "d")])
-        assert table.superseded() == []
-
-        self.commit(table, 3, (2, "g"))
-        self.commit(table, 4, (3, None))
-        assert_same_rows(rows_of(table.read()), [(1, "f"), (1, "f"), (2, "g")])
-        assert len(table.superseded()) == 4
-        assert not any(old in path for old in table.superseded() for path in table.read().inputFiles())
-
-    def test_half_written_version_is_unseen_and_can_be_repeated(self, table):
-        self.commit(table, 0, (1, "a"))
-        self.commit(table, 1, (1, "b"))
-        max(Path(table.folder).glob("*/_SUCCESS")).unlink()
-        assert rows_of(table.read()) == [(1, "a")]
-        for _ in range(2):
-            self.commit(table, 1, (1, "b"))
-            assert rows_of(table.read()) == [(1, "b")]
-        with pytest.raises(ValueError, match="cannot go back"):
-            self.commit(table, 0, (1, "c"))

@@ -5,16 +5,19 @@ from pathlib import Path
 
 import pytest
 
-from caregauge import Period, Site
+from caregauge import Period, Policy, Site
 from caregauge.audit.base import AuditBase
 from caregauge.audit.layout import HEADINGS, compact
 from caregauge.definitions import definition
 from caregauge.period import DEFAULT_PERIOD
+from caregauge.plans import publish
 from caregauge.plans.late_charting import StoredAudit
 from caregauge.plans.publish import ReportArchive, backfill_months, export_audit, run_audit, run_weekly
 from caregauge.plans.stages import STAGES, StagedAudit
-from tests.records import Records
+from caregauge.sources.editions import ConcurrentWriteError, current_edition, next_edition
+from tests.records import Records, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.test_versioned_tables import assert_superseded_is_all_but
 
 MARCH, APRIL, MAY = date(2015, 3, 1), date(2015, 4, 1), date(2015, 5, 1)
 
@@ -38,10 +41,35 @@ def test_rerun_keeps_nothing_of_the_earlier_report_and_all_else(spark, site, tmp
     (tmp_path / "notes.txt").write_text("kept")
     assert run_audit(site, MARCH, MAY, str(tmp_path)).count() == 3
     assert run_audit(site, MARCH, None, str(tmp_path)).count() == 0
-    assert spark.read.parquet(str(tmp_path / "report")).columns == list(HEADINGS.values())
+    report = spark.read.parquet(f"{current_edition(spark, str(tmp_path))}/report")
+    assert report.columns == list(HEADINGS.values()) and report.isEmpty()
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_stopped_rerun_leaves_the_old_report_and_an_overtaken_one_is_refused(spark, site, tmp_path, monkeypatch):
+    old, write_table = run_audit(site, MARCH, MAY, str(tmp_path)), publish.write_table
+    old_files, old_edition = data_files(tmp_path), current_edition(spark, str(tmp_path))
+
+    def write_and_stop(rows, folder):
+        write_table(rows, folder)
+        raise InterruptedError
+
+    def write_while_another_publishes(rows, folder):
+        if folder.endswith("report"):
+            with next_edition(spark, str(tmp_path)):
+                pass
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(publish, "write_table", write_and_stop)
+    with pytest.raises(InterruptedError):
+        run_audit(site, MARCH, None, str(tmp_path))
+    assert current_edition(spark, str(tmp_path)) == old_edition and old.count() == 3
+    monkeypatch.setattr(publish, "write_table", write_while_another_publishes)
+    with pytest.raises(ConcurrentWriteError):
+        run_audit(site, MARCH, None, str(tmp_path))
+    assert data_files(tmp_path) == old_files
+
+
 def test_periods_with_one_start_cannot_share_a_pass(site):
     with pytest.raises(ValueError, match="different days"):
         AuditBase.of(site, Period(MARCH, APRIL), Period(MARCH, MAY))
@@ -105,6 +133,20 @@ class TestStages:
         with pytest.raises(FileNotFoundError, match="stress_scores"):
             other.run_stage("period_screen_count")
 
+    @pytest.mark.parametrize(
+        "change, stale",
+        [
+            ({}, set()),
+            ({"multispecialty_clinic": "Clinic A"}, {"audit_report"}),
+            ({"lookback_days": 30}, {"lookback_screen_count", "visit_screening", "audit_report"}),
+            ({"clinic_record": "Intake"}, STAGES.keys() - {"visit_cohort", "physical_problems", "screening_comments"}),
+            ({"cancelled_status": "X"}, set(STAGES)),
+        ],
+    )
+    def test_a_changed_setting_outdates_only_the_stages_that_depend_on_it(self, spark, audit, untidy, change, stale):
+        site = Site.from_folder(spark, untidy, Policy(**change))
+        assert set(StagedAudit(site, DEFAULT_PERIOD, str(Path(audit.folder).parent)).unfinished()) == stale
+
     def test_late_stages_rerun_and_resume_without_the_sources(self, spark, audit, untidy, tmp_path):
         early = data_files(f"{audit.folder}/stress_scores")
         resumed = StagedAudit(Site.from_folder(spark, str(tmp_path)), DEFAULT_PERIOD, str(Path(audit.folder).parent))
@@ -118,11 +160,34 @@ class TestStages:
         assert_matches_sql(resumed.table("audit_report"), definition("audit_report"), untidy)
 
 
+def test_a_changed_source_makes_exactly_its_stages_run_again(spark, tmp_path):
+    records = Records()
+    records.document(records.visit(1), score="5", comment="tired")
+    source = records.write(tmp_path / "site")
+
+    def reopened() -> StagedAudit:
+        return StagedAudit(Site.from_folder(spark, source), DEFAULT_PERIOD, str(tmp_path / "stages"))
+
+    reopened().run()
+    before = data_files(tmp_path / "stages")
+    write_rows([records.rows["text_observations"][0] | {"value_text": "tried"}], "text_observations", source)
+    audit = reopened()
+    assert audit.reasons_to_run() == {
+        "screening_comments": "table text_observations changed",
+        "visit_screening": "follows screening_comments",
+        "audit_report": "follows visit_screening",
+    }
+    audit.run()
+    written = {path.parent.name for path in data_files(tmp_path / "stages") - before}
+    assert written == {"screening_comments", "visit_screening", "audit_report"} and reopened().unfinished() == []
+    assert rows_of(audit.table("audit_report").select("comment_text")) == [("tried",)]
+
+
 def test_merges_add_up_survive_a_stop_and_can_be_repeated(spark, untidy, tmp_path, monkeypatch):
     site = Site.from_folder(spark, untidy)
     documents = site["clinical_documents"].selectExpr("*", "pmod(hash(document_id), 12) AS delivery")
     audit = StoredAudit(spark, DEFAULT_PERIOD, str(tmp_path))
-    audit.report.snapshot_every = audit.answers.snapshot_every = 2
+    audit.report.compact_after = audit.answers.compact_after = 2
     audit.create(site.with_tables(clinical_documents=documents.where("delivery < 10")))
     first = {row[:-1] for row in rows_of(audit.read())}
     audit.merge(site.with_tables(clinical_documents=documents.where("delivery < 11")), documents.where("delivery = 10"))
@@ -141,9 +206,8 @@ def test_merges_add_up_survive_a_stop_and_can_be_repeated(spark, untidy, tmp_pat
         assert_matches_sql(compact(audit.read().drop("revised")), definition("audit_report"), untidy)
         assert all(revised == (tuple(row) not in first) for *row, revised in rows_of(audit.read()))
 
-    needed = [*audit.read().inputFiles(), *audit.report.read(before=1).inputFiles(), *audit.answers.read().inputFiles()]
-    assert len(audit.superseded()) == 5
-    assert not any(old in path for old in audit.superseded() for path in needed)
+    needed = [table.read(before) for table in (audit.report, audit.answers) for before in (None, 3)]
+    assert_superseded_is_all_but(audit.folder, audit.superseded(), [*needed, audit.report.read(before=1)])
 
 
 def test_merge_writes_only_the_visits_that_a_document_can_reach(spark, tmp_path):

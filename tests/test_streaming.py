@@ -8,6 +8,7 @@ import pytest
 
 from caregauge import SourceError
 from caregauge.definitions import definition
+from caregauge.sources.versioned import VersionedTable
 from caregauge.streaming import queries
 from caregauge.streaming.feed import Pace
 from tests.records import Records, at, write_rows
@@ -99,6 +100,38 @@ def test_visit_leaves_the_worklist_and_can_return(spark, tmp_path):
     assert stream.after(visits=[earlier]) == []
 
 
+def test_a_one_row_batch_reads_one_bucket_of_each_table_and_builds_no_index(spark, tmp_path, monkeypatch):
+    records = Records()
+    for patient in range(80):
+        records.document(records.visit(patient), score="3")
+    *values, late = records.rows["list_values"]
+    stream = Deliveries(spark, tmp_path, queries.stream_missed_screens, records, "visits", "list_values")
+    assert len(stream.after(visits=records.rows["visits"], list_values=values[:40])) == 40
+    index, opened, read = set(tmp_path.glob("output/*/entries/*/*/part-*")), {}, VersionedTable.read
+
+    def watched(table, before=None, near=None):
+        rows = read(table, before, near)
+        if spark.streams.active:
+            own = (Path(path).parent.name for path in rows.inputFiles() if table.folder in path)
+            opened.setdefault(Path(table.folder).name, set()).update(own)
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", watched)
+    assert len(stream.after(list_values=[late])) == 39
+    assert {name: len(buckets) for name, buckets in opened.items()} == dict(entries=1, facts=1, coverage=1, worklist=1)
+    assert len(index) == 8 and set(tmp_path.glob("output/*/entries/*/*/part-*")) == index
+
+
+def test_entries_that_were_added_between_two_runs_are_found(spark, tmp_path):
+    records = Records()
+    visit = records.visit(1)
+    stream = Deliveries(spark, tmp_path, queries.stream_latest_score, records, "list_values")
+    assert stream.after() == []
+    records.document(visit, score="8")
+    added = {name: records.rows[name] for name in ("clinical_documents", "observation_entries", "list_values")}
+    assert [row[2] for row in stream.after(**added)] == [8]
+
+
 def test_polling_stream_takes_in_files_while_it_runs(spark, tmp_path):
     records = Records()
     source = records.write(tmp_path / "source")

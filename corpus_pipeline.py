@@ -22,8 +22,8 @@ from caregauge.llm.quality import drop_low_quality, learn_quality_rules
 from caregauge.llm.queries import read_table
 from caregauge.llm.simhash import drop_near_duplicates
 from caregauge.session import start_session
-from caregauge.sources import files
-from caregauge.sources.storage import output_folder, write_table
+from caregauge.sources.provenance import files_fingerprint, fingerprint, read_stamp, write_stage
+from caregauge.sources.storage import output_folder
 
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -67,20 +67,30 @@ STAGES = [
 ]
 
 
+def _other_inputs(spark: SparkSession, sf_dir: str, stage: Callable) -> dict[str, str | None]:
+    """The fingerprints of what a stage reads beside its documents."""
+    if stage is quality_rules:
+        return {"labels": files_fingerprint(read_table(spark, sf_dir, "labels"))}
+    return {"vocabulary": fingerprint(Tokenizer.load().definition)} if stage is best_fit_packing else {}
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
     Each result is written as Parquet and read again: to a subfolder of ``output`` named after its stage, or
-    else to the shared checkpoint folder, until the application ends. ``resume`` goes on with a stopped run over
-    the same corpus: it keeps each result that is complete and not older than the one that it is made from.
+    else to the shared checkpoint folder, until the application ends. ``resume`` keeps each result that is
+    complete and was made from the present corpus, labels, vocabulary and result before it.
     """
-    docs, input_finished = read_table(spark, sf_dir, "documents"), 0
+    docs = read_table(spark, sf_dir, "documents")
+    source = files_fingerprint(docs)
     for name, stage in STAGES:
-        folder = output_folder(spark, output, name)
-        finished = files.finished_at(spark, folder)
-        resume = resume and finished is not None and finished >= input_finished
-        docs = spark.read.parquet(folder) if resume else write_table(stage(spark, docs, sf_dir), folder)
-        input_finished = finished
+        folder, inputs = output_folder(spark, output, name), {"documents": source} | _other_inputs(spark, sf_dir, stage)
+        stamp = resume and read_stamp(spark, folder)
+        if stamp and not stamp.changed(inputs):
+            docs = spark.read.parquet(folder)
+        else:
+            docs = write_stage(stage(spark, docs, sf_dir), folder, inputs)
+        source = read_stamp(spark, folder).id
     return docs
 
 

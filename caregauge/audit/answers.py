@@ -79,7 +79,8 @@ def record_answers(site: Site, items: Collection[str]) -> DataFrame:
     def linked(part: Site) -> DataFrame:
         entries = item_entries(part, items).select("entry_id", "document_id", "item", *part.carried).distinct()
         records = clinic_records(part).select("document_id", "visit_id", "patient_id").distinct()
-        values = part.join(part.join(part["list_values"], entries, ["entry_id"]), records, ["document_id", "patient_id"])
+        values = part.join(part["list_values"], entries, ["entry_id"])
+        values = part.join(values, records, ["document_id", "patient_id"])
         return values.select("visit_id", "patient_id", "item", "value")
 
     return reduce(DataFrame.union, map(linked, site.parts()))

@@ -1,7 +1,7 @@
 """A Bloom filter that drops rows where they are read, before they cost a shuffle.
 
-It is blocked (Putze, Sanders and Singler, 2007): all bits of a key lie in one block of eight words, at most one in each,
-so that a row is tested by a single lookup. The blocks are a table, made by an aggregation and broadcast.
+It is blocked (Putze, Sanders and Singler, 2007): all bits of a key lie in one block of eight words, at most one in
+each, so that a row is tested by a single lookup. The blocks are a table, made by an aggregation and broadcast.
 """
 
 import math
@@ -39,7 +39,8 @@ class BloomFilter:
 
     def _hashed(self, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         listed = ", ".join(keys)
-        return rows.selectExpr("*", f"pmod(xxhash64({listed}, 1), {self.blocks}) _block", f"xxhash64({listed}, 2) _draw")
+        block, draw = f"pmod(xxhash64({listed}, 1), {self.blocks})", f"xxhash64({listed}, 2)"
+        return rows.selectExpr("*", f"{block} AS _block", f"{draw} AS _draw")
 
     def _mask(self, word: int) -> str:
         """A key's bit in a word. With fewer hashes than words, it uses the words from one that it draws."""
@@ -64,9 +65,9 @@ class BloomFilter:
 def prefiltered(rows: DataFrame, wanted: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
     """``rows`` without most of those whose keys ``wanted`` lacks. An exact join must follow.
 
-    ``count`` is about how many keys are wanted, and is estimated by a pass over them if it isn't known. Up to 33 million
-    keys, one other row in a thousand passes, and one in twelve at 100 million. A filter that would let more than
-    half through, from about 370 million keys, isn't worth sending, and ``rows`` are returned as they are.
+    ``count`` is about how many keys are wanted, and is estimated by a pass over them if it isn't known. Up to 33
+    million keys, one other row in a thousand passes, and one in twelve at 100 million. A filter that would let more
+    than half through, from about 370 million keys, isn't worth sending, and ``rows`` are returned as they are.
     """
     if count is None:
         count = wanted.agg(F.approx_count_distinct(F.xxhash64(*keys), rsd=0.1)).first()[0]

@@ -44,7 +44,8 @@ class Period:
         """SQL for whether the period, widened by the given days, ``holds`` any time on the dates from first to last."""
         if self.start is None or self.end is None:
             return "false"
-        opens, closes = f"date_sub(DATE '{self.start}', {days_before})", f"date_add(DATE '{self.end}', {days_after + 1})"
+        opens = f"date_sub(DATE '{self.start}', {days_before})"
+        closes = f"date_add(DATE '{self.end}', {days_after + 1})"
         return f"({last} >= {opens} AND {first} <= {closes})"
 
 

@@ -81,7 +81,8 @@ def _every_copy(rows: DataFrame) -> DataFrame:
 
 def _tally(*outcomes: str) -> Tally:
     every = {outcome: f"outcome = '{outcome}'" for outcome in outcomes}
-    return Tally(**every, **{f"distinct_{outcome}": f"{condition} AND copy = 1" for outcome, condition in every.items()})
+    different = {f"distinct_{outcome}": f"{condition} AND copy = 1" for outcome, condition in every.items()}
+    return Tally(**every, **different)
 
 
 def _store(site: Site, name: str, judged: DataFrame, scanned: Tally, edition: str) -> list[dict]:

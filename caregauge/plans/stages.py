@@ -57,7 +57,7 @@ class StagedAudit:
     """The stages of one period's audit, stored in ``<folder>/<start>_<end>/<stage>``.
 
     Each is stamped with the source files, settings and stages that it was made from, and is finished for as long as
-    those stay the same. A source that can no longer be read, such as an extract that was archived, isn't held against it.
+    those stay the same. A source that can no longer be read, such as an archived extract, isn't held against it.
     """
 
     def __init__(self, site: Site, period: Period, folder: str):

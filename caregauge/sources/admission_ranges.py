@@ -32,7 +32,7 @@ def with_ranges(visits: DataFrame, ranges: int) -> DataFrame:
     earlier, total = "sum(count) OVER (ORDER BY _day) - count", "sum(count) OVER ()"
     days = dated.where("_day IS NOT NULL").groupBy("_day").count()
     days = days.selectExpr("_day", f"floor(({earlier}) / {total} * {ranges}) AS _range")
-    bounds = (bound("_day").over(Window.partitionBy("_range")).alias(name) for bound, name in zip((F.min, F.max), RANGE))
+    bounds = (end("_day").over(Window.partitionBy("_range")).alias(name) for end, name in zip((F.min, F.max), RANGE))
     return dated.join(materialize(days.select("_day", *bounds), "ranges"), "_day", "left").drop("_day")
 
 

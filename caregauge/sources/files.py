@@ -40,7 +40,9 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 def names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of all that is directly inside ``folder``; none if it doesn't exist."""
     system, location = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(location)) if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def describe(spark: SparkSession, paths: Collection[str]) -> list[tuple[str, int, int]]:

@@ -20,5 +20,5 @@ class Tally:
         return rows.observe(self._observation, *counts)
 
     def __getitem__(self, name: str) -> int:
-        # A stage that turns out to be empty is cut from the plan, and leaves a row without fields, which Python can't read.
+        # An empty stage is cut from the plan, and leaves a row without fields, which Python can't read.
         return self._observation.get[name] if self._observation._jo.getRow().length() else 0

@@ -71,7 +71,7 @@ class VersionedTable:
     def _paths(self, layers: Iterable[tuple[int, Sequence[str]]]) -> list[list[str]]:
         return [[f"{self.folder}/{name}/bucket={bucket}" for name in names] for bucket, names in layers if names]
 
-    def _merge(self, stacks: Sequence[Sequence[str]], sieve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def _merge(self, stacks: list[list[str]], sieve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows that hold in some buckets, each given as the paths of its layers."""
 
         def load(paths: Sequence[str]) -> DataFrame:

@@ -64,7 +64,8 @@ class Feed:
         It is kept from run to run, and built again only if the files of a source or the policy have changed.
         """
         self.site.open(*sources)
-        inputs = {source: self.site.fingerprint(source) for source in sources} | {"policy": fingerprint(self.site.policy)}
+        inputs = {source: self.site.fingerprint(source) for source in sources}
+        inputs["policy"] = fingerprint(self.site.policy)
         table = self.table(name, schema, [key])
         if table.made_from() != inputs:
             table.commit(build(self.site), 0, made_from=inputs)

@@ -57,6 +57,11 @@ def sample() -> str:
     return _sample_site("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_sample() -> str:
+    return _sample_site("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     return _sample_site("sf0.1")

@@ -132,7 +132,8 @@ def test_a_patient_with_all_visits_on_one_day_is_ordered_by_many_tasks(spark, tm
     assert max(per_task) < 1_000 and sorted(rows_of(release.select("visit_order"))) == list(zip(range(1, 2_001)))
     versions = record_versions(site["visits"])
     assert fullest_task_share(versions) < 0.5
-    assert_same_rows(rows_of(versions.select("version", "mrn", "visit_count")), [(n + 1, f"M{n}", 2) for n in range(1_000)])
+    expected = [(number + 1, f"M{number}", 2) for number in range(1_000)]
+    assert_same_rows(rows_of(versions.select("version", "mrn", "visit_count")), expected)
 
 
 def day(number: int) -> date:

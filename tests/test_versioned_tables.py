@@ -27,7 +27,8 @@ def buckets_opened(rows) -> set[str]:
 
 
 def assert_superseded_is_all_but(folder: str, superseded: list[str], needed) -> None:
-    left = {str(path) for path in Path(folder).rglob("bucket=*/part-*") if not any(map(path.is_relative_to, superseded))}
+    stored = Path(folder).rglob("bucket=*/part-*")
+    left = {str(path) for path in stored if not any(map(path.is_relative_to, superseded))}
     assert superseded and left == {urlparse(path).path for rows in needed for path in rows.inputFiles()}
 
 

@@ -17,6 +17,7 @@ from caregauge.llm.suffix_dedup import remove_repeated_passages
 from caregauge.llm.templates import ChatTemplate
 from caregauge.llm.vectors import finite_vectors, on_grid, usual_length
 from caregauge.llm.whitening import fit_whitening
+from caregauge.sources.editions import next_edition
 from caregauge.sources.storage import output_folder
 from caregauge.sources.tables import table_path
 
@@ -66,12 +67,15 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the pages to WARC archives, storing equal payloads once, and list what reading the archives gives back."""
-    archives = output_folder(spark, output, "archives")
-    warc.write_archives(read_table(spark, folder, "pages"), archives)
-    found = warc.read_archives(spark, archives).withColumn("payload_bytes", F.length("payload").cast("long"))
+    """Write the pages to WARC archives, storing equal payloads once, and list what reading the archives gives back.
+
+    They become the current edition of the folder ``archives`` only once they have been read back without a gap.
+    """
     inherited = ["payload_bytes", "payload_digest"]
-    pages = warc.recover(found.drop("payload"), inherited, output_folder(spark, output, "quarantine"))
+    with next_edition(spark, output_folder(spark, output, "archives")) as archives:
+        warc.write_archives(read_table(spark, folder, "pages"), archives)
+        found = warc.read_archives(spark, archives).withColumn("payload_bytes", F.length("payload").cast("long"))
+        pages = warc.recover(found.drop("payload"), inherited, output_folder(spark, output, "quarantine"), strict=True)
     return pages.select("page_id", *inherited, "record_type", "refers_to")
 
 
@@ -112,7 +116,7 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(
     spark: SparkSession, folder: str, clusters: int = 8, dimensions: int = 64, rounds: int = 10
 ) -> DataFrame:
-    """Each embedding's cluster and squared distance to its centroid, with the sums of those and the centroid's digest."""
+    """Each embedding's cluster and squared distance to its centroid, with their sums and the centroid's digest."""
     clustering = cluster_vectors(read_table(spark, folder, "embeddings"), clusters, dimensions, rounds, seed=3)
     inertias = clustering.inertias()
     digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
@@ -136,7 +140,7 @@ def _exact_deviation(vectors: DataFrame, count: int, origin: int) -> Column:
     entries = vectors.select(F.posexplode("embedding"))
     sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.sum(F.col("col") - origin)).collect())]
     offsets = F.zip_with(
-        F.col("embedding").cast("array<long>"),
+        "embedding",
         F.lit(sums).cast("array<long>"),
         lambda entry, total: F.try_subtract(F.try_multiply(entry - origin, F.lit(count)), total),
     )

@@ -43,6 +43,7 @@ _HEADER_COLUMNS = {
 }
 _READ_COLUMNS = {
     "archive": "string",
+    "member": "long",
     "offset": "long",
     "length": "long",
     "fault": "string",
@@ -116,6 +117,7 @@ def write_archives(
     is a response, and the others revisit it. Each record is a gzip member, unless ``level`` is None. Null html
     is an empty payload, a missing address is ``about:blank``, and white space in one is percent-encoded. A
     page without an id ranks last, a repeated row gives the same record again, and other columns are ignored.
+    The list is stored last, as the folder's ``manifest``: without a finished one, the archives are incomplete.
     """
     folder = files.make_empty_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -130,7 +132,8 @@ def write_archives(
         rows = rows.selectExpr("page", "payload", "fingerprint", "if(first <> page, first, NULL) AS original")
         rows = rows.sortWithinPartitions("page.rank", "page", "fingerprint")
         write = partial(_write, folder, date, level, archive_bytes)
-        return materialize(map_partitions(rows, write, "archive string, records long, bytes long"), "archives")
+        archives = map_partitions(rows, write, "archive string, records long, bytes long")
+        return write_table(archives, f"{folder}/manifest")
 
 
 def _buffered(file: pa.NativeFile) -> Reader:
@@ -157,7 +160,7 @@ def _row(archive: str, found: Found) -> tuple:
             payload = found.record.payload
             payload_digest = digest(payload)
     named = map(headers.get, _HEADER_COLUMNS.values())
-    return archive, found.offset, found.length, found.fault, *named, payload, payload_digest
+    return archive, found.member, found.offset, found.length, found.fault, *named, payload, payload_digest
 
 
 def _read(most_bytes: int, listing: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -165,7 +168,7 @@ def _read(most_bytes: int, listing: Iterator[pa.RecordBatch]) -> Iterator[Column
     for archive in (path for batch in listing for path in batch["path"].to_pylist()):
         system, path = _locate(archive)
         with system.open_input_file(path) as file:
-            for found in salvage(_buffered(file), file.size(), most_bytes):
+            for found in salvage(_buffered(file), most_bytes):
                 rows.append(_row(archive, found))
                 size += 512 + (len(found.record.block) if found.record else 0)
                 if size >= _BUFFER_BYTES:
@@ -180,7 +183,8 @@ def read_archives(spark: SparkSession, folder: str, most_record_bytes: int = MOS
 
     Every row has its ``archive``, ``offset`` and ``length``. A record has its main headers, its ``payload`` (null
     for a revisit) and the payload's base32 SHA-1. A gap has only the ``fault`` with which it began: a failed gzip
-    checksum, header, length or digest, or a record or member that unpacks to over ``most_record_bytes``.
+    checksum, header, length or digest. A record must fit a row, so a length over ``most_record_bytes`` is a fault too.
+    Inside a gzip member with several records, offsets and lengths are unpacked ones, and ``member`` says where it is.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true")
     schema = ", ".join(map(" ".join, _READ_COLUMNS.items()))
@@ -190,7 +194,7 @@ def read_archives(spark: SparkSession, folder: str, most_record_bytes: int = MOS
 
 def quarantine_log(found: DataFrame) -> DataFrame:
     """The gaps among the rows of ``read_archives``."""
-    return found.where("fault IS NOT NULL").select("archive", "offset", "length", "fault")
+    return found.where("fault IS NOT NULL").select("archive", "member", "offset", "length", "fault")
 
 
 def resolve_revisits(found: DataFrame, inherited: list[str]) -> DataFrame:
@@ -206,10 +210,15 @@ def resolve_revisits(found: DataFrame, inherited: list[str]) -> DataFrame:
     return others.unionByName(revisits, allowMissingColumns=True)
 
 
-def recover(found: DataFrame, inherited: list[str], quarantine: str) -> DataFrame:
-    """``resolve_revisits`` from one pass over the archives, with the ``quarantine_log`` written to a folder."""
+def recover(found: DataFrame, inherited: list[str], quarantine: str, strict: bool = False) -> DataFrame:
+    """``resolve_revisits`` from one pass over the archives, with the ``quarantine_log`` written to a folder.
+
+    Gaps are a warning or, if ``strict``, an ``OSError``.
+    """
     found = materialize(found, "records")
     gaps, lost = write_table(quarantine_log(found), quarantine).agg(F.count("*"), F.sum("length")).first()
+    if gaps and strict:
+        raise OSError(f"{lost} bytes in {gaps} gaps could not be read; see {quarantine}")
     if gaps:
         log.warning("%d bytes in %d gaps could not be read; see %s", lost, gaps, quarantine)
     return resolve_revisits(found.drop("fault"), inherited)

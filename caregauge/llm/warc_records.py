@@ -4,7 +4,10 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 # Returns up to so many bytes from an offset; fewer only at the end.
@@ -16,8 +19,11 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(_VERSION_LINE.pattern + b"|" + _GZIP_MAGIC)
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
-_LONGEST_HEADER = 1 << 20
-_STEP = 1 << 13
+_NO_FIELD = re.compile(rb"\r\n[^ \t:\r][^:\r]*\r\n")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_STEP, _SMALL_STEP = 1 << 13, 64
+# A member that unpacks to more than this isn't held whole, but unpacked a second time as it is read.
+_HELD_BYTES = 4 << 20
 
 
 class Record(NamedTuple):
@@ -34,12 +40,16 @@ class Record(NamedTuple):
 
 
 class Found(NamedTuple):
-    """A stretch of a file: it holds ``record``, or else it is a gap that began with ``fault``."""
+    """A stretch of a file: it holds ``record``, or else it is a gap that began with ``fault``.
+
+    Where a gzip member holds several stretches, ``member`` is its offset in the file, and they count in its content.
+    """
 
     offset: int
     length: int
     record: Record | None = None
     fault: str | None = None
+    member: int | None = None
 
 
 class _Damage(Exception):
@@ -58,26 +68,37 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int | None
     return record if level is None else zlib.compress(record, level, _GZIP_FORMAT)
 
 
-def _check_digest(stated: str, data: bytes, name: str) -> None:
+def _check_digest(stated: str, data: bytes, name: str, required: bool = False) -> None:
     algorithm, _, value = stated.upper().replace("-", "").partition(":")
-    if algorithm.lower() in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm.lower() in _ALGORITHMS:
         actual = digest(data, algorithm.lower())
         if value.rstrip("=") != actual.rstrip("=") and value != base64.b32decode(actual).hex().upper():
             raise _Damage(f"wrong {name} digest")
+    elif required:
+        raise _Damage(f"no {name} digest in a damaged member")
+
+
+def _header(read: Reader, offset: int, most_bytes: int) -> bytes:
+    """The lines from an offset to the next empty one, however many and long."""
+    size = _STEP
+    while _VERSION_LINE.match(head := read(offset, size)):
+        if (end := head.find(_END)) >= 0:
+            return head[:end]
+        if len(head) < size or size > most_bytes or _NO_FIELD.search(head):
+            raise _Damage("malformed header")
+        size *= 4
+    raise _Damage("no version line")
 
 
-def _plain_record(read: Reader, offset: int, most_bytes: int) -> tuple[Record, int]:
-    """The record at an offset, and where it ends."""
-    head = read(offset, _STEP)
-    if not _VERSION_LINE.match(head):
-        raise _Damage("no version line")
-    head, ended, _ = (head if _END in head else read(offset, _LONGEST_HEADER)).partition(_END)
+def _plain_record(read: Reader, offset: int, most_bytes: int, in_doubt: bool = False) -> tuple[Record, int]:
+    """The record at an offset, and where it ends. One that is ``in_doubt`` must have a digest to vouch for it."""
+    head = _header(read, offset, most_bytes)
     fields = [
         line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     ]
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
     names = [name.lower() for name, colon, _ in fields if colon]
-    if not ended or len(names) < len(fields) or any(names.count(name) != 1 for name in _MANDATORY):
+    if len(names) < len(fields) or any(names.count(name) != 1 for name in _MANDATORY):
         raise _Damage("malformed header")
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]) or int(headers["content-length"]) > most_bytes:
         raise _Damage("impossible length")
@@ -85,62 +106,149 @@ def _plain_record(read: Reader, offset: int, most_bytes: int) -> tuple[Record, i
     if read(start + length, len(_END)) != _END:
         raise _Damage("wrong length")
     record = Record(headers, read(start, length))
-    if "warc-block-digest" in headers:
-        _check_digest(headers["warc-block-digest"], record.block, "block")
+    _check_digest(headers.get("warc-block-digest", ""), record.block, "block", required=in_doubt)
     is_partial = "warc-truncated" in headers or "warc-segment-number" in headers
     if headers["warc-type"] in ("response", "resource") and not is_partial:
         _check_digest(headers.get("warc-payload-digest", ""), record.payload, "payload")
     return record, start + length + len(_END)
 
 
-def _member(read: Reader, offset: int, most_bytes: int) -> tuple[bytes, int]:
-    """The content of the gzip member at an offset, with its checksum verified, and where it ends."""
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+def _next_start(read: Reader, offset: int, start: re.Pattern) -> int:
+    """Where the pattern next occurs, or else the end."""
+    while not (found := start.search(ahead := read(offset, _STEP + len(b"WARC/1.1\r\n")))):
+        if len(ahead) <= _STEP:
+            return offset + len(ahead)
+        offset += _STEP
+    return offset + found.start()
+
+
+def _with_gaps_joined(stretches: Iterable[Found]) -> Iterator[Found]:
+    gap = None
+    for found in stretches:
+        if gap and not found.record and found.member == gap.member:
+            gap = gap._replace(length=gap.length + found.length)
+            continue
+        if gap:
+            yield gap
+        gap = None if found.record else found
+        if found.record:
+            yield found
+    if gap:
+        yield gap
+
+
+def _unpacked(read: Reader, offset: int, fails_after: int | None = None) -> Iterator[tuple[bytes, int]]:
+    """The content of a gzip member in pieces, each with the offset in the file that it was unpacked up to.
+
+    The step that fails gives nothing. So where damage is known to come, steps are small, and single bytes at last.
+    """
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
     while not inflater.eof:
-        if not (compressed := read(offset, _STEP)):
+        step = _STEP if fails_after is None else _SMALL_STEP if offset + _SMALL_STEP < fails_after else 1
+        if not (compressed := read(offset, step)):
             raise _Damage("truncated member")
         try:
-            content += inflater.decompress(compressed)
+            piece = inflater.decompress(compressed)
         except zlib.error as error:
             raise _Damage("corrupt member") from error
-        if len(content) > most_bytes:
-            raise _Damage("oversized member")
-        offset += len(compressed)
-    return bytes(content), offset - len(inflater.unused_data)
+        offset += len(compressed) - len(inflater.unused_data)
+        yield piece, offset
 
 
-def _next_start(read: Reader, offset: int, size: int, start: re.Pattern) -> int:
-    for offset in range(offset, size, _STEP):
-        if found := start.search(read(offset, _STEP + len(b"WARC/1.1\r\n"))):
-            return offset + found.start()
-    return size
+class _Member:
+    """The gzip member at ``offset``, which unpacks up to ``end``, where it is complete or has a ``fault``.
 
-
-def salvage(read: Reader, size: int, most_bytes: int, in_member: bool = False) -> Iterator[Found]:
-    """Every intact record of a file, plain or in gzip members, and every gap between them, in order.
-
-    After a failed check, each later gzip header or version line is tried until one starts something that
-    passes all checks. What is found inside a member has the offset and length of the member.
+    Reading it holds little more than one record in memory. Afterwards, the file is accounted for up to ``used_to``.
     """
-    offset, gap = 0, None
-    while offset < size:
+
+    def __init__(self, read: Reader, offset: int):
+        self.offset = self.end = self.used_to = self._passed = offset
+        self.fault, self._held, self._held_from, size = None, bytearray(), 0, 0
         try:
-            if not in_member and read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                content, end = _member(read, offset, most_bytes)
-                inner = salvage(lambda at, count: content[at : at + count], len(content), most_bytes, in_member=True)
-                found = [Found(offset, end - offset, one.record, one.fault) for one in inner]
-                if gap and not any(one.record for one in found):
-                    raise _Damage("compressed payload of a damaged record")
+            for piece, self.end in _unpacked(read, offset):
+                size += len(piece)
+                self._held += piece if size <= _HELD_BYTES else b""
+        except _Damage as damage:
+            self.fault = str(damage)
+        self._coming, self._piece_ends = iter(()), deque()
+        if self.fault or size > _HELD_BYTES:
+            self._held.clear()
+            self._coming = _unpacked(read, offset, self.end if self.fault else None)
+
+    def _read(self, offset: int, count: int) -> bytes:
+        start = offset - self._held_from
+        with suppress(StopIteration, _Damage):
+            while len(self._held) < start + count:
+                piece, in_file = next(self._coming)
+                self._held += piece
+                self._piece_ends.append((self._held_from + len(self._held), in_file))
+        return bytes(self._held[start : start + count])
+
+    def _move_on(self, offset: int, count: int = 0) -> bytes:
+        """Read, and forget the content before."""
+        del self._held[: offset - self._held_from]
+        self._held_from = offset
+        while self._piece_ends and self._piece_ends[0][0] < offset:
+            self._passed = self._piece_ends.popleft()[1]
+        return self._read(offset, count)
+
+    def _parsed(self, most_bytes: int) -> Iterator[Found]:
+        offset = 0
+        while self._move_on(offset, 1):
+            try:
+                (record, end), fault = _plain_record(self._read, offset, most_bytes, bool(self.fault)), None
+                self._move_on(end)
+                self.used_to = self._passed
+            except _Damage as damage:
+                record, end, fault = None, _next_start(self._move_on, offset + 1, _VERSION_LINE), str(damage)
+            yield Found(offset, end - offset, record, fault, self.offset)
+            offset = end
+
+    def stretches(self, most_bytes: int) -> Iterator[Found]:
+        """All that an intact member holds, or what a damaged one holds up to its last good record."""
+        found = _with_gaps_joined(self._parsed(most_bytes))
+        if self.fault:
+            found = (one for one, following in pairwise(chain(found, [None])) if one.record or following)
+        first = list(islice(found, 2))
+        if len(first) > 1:
+            yield from chain(first, found)
+        if not self.fault:
+            self.used_to = self.end
+        if len(first) == 1 and self.fault == "corrupt member":
+            # The checksum speaks against this very record, and its digest doesn't cover its header.
+            self.used_to = self.offset
+        elif len(first) == 1:
+            yield first[0]._replace(offset=self.offset, length=self.used_to - self.offset, member=None)
+
+
+def _stretches(read: Reader, most_bytes: int) -> Iterator[Found]:
+    offset = unpacked_to = 0
+    while start := read(offset, len(_GZIP_MAGIC)):
+        search_from = offset + 1
+        try:
+            if start == _GZIP_MAGIC:
+                member = _Member(read, offset)
+                yield from member.stretches(most_bytes)
+                if member.used_to > offset:
+                    offset, search_from, unpacked_to = member.used_to, member.used_to, member.end
+                if member.fault:
+                    raise _Damage(member.fault)
+            elif offset < unpacked_to:
+                raise _Damage("stored inside a member that has been read")
             else:
                 record, end = _plain_record(read, offset, most_bytes)
-                found = [Found(offset, end - offset, record)]
+                yield Found(offset, end - offset, record)
+                offset = end
         except _Damage as damage:
-            gap = gap or Found(offset, 0, fault=str(damage))
-            offset = _next_start(read, offset + 1, size, _VERSION_LINE if in_member else _ANY_START)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from found
-        offset, gap = end, None
-    if gap:
-        yield gap._replace(length=size - gap.offset)
+            end = _next_start(read, search_from, _ANY_START)
+            yield Found(offset, end - offset, fault=str(damage))
+            offset = end
+
+
+def salvage(read: Reader, most_bytes: int) -> Iterator[Found]:
+    """Every intact record of a file, plain or in gzip members of any size, and every gap between them, in order.
+
+    After a failed check, each later gzip header or version line is tried until one starts something that passes all
+    checks. Of a damaged member, the records count that a block digest vouches for.
+    """
+    return _with_gaps_joined(_stretches(read, most_bytes))

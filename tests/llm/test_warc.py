@@ -3,7 +3,10 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -22,7 +25,7 @@ def record(block: bytes, level: int | None) -> bytes:
 
 
 def salvaged(data: bytes, most_bytes: int = 1 << 20) -> list:
-    return list(salvage(lambda offset, count: data[offset : offset + count], len(data), most_bytes))
+    return list(salvage(lambda offset, count: data[offset : offset + count], most_bytes))
 
 
 def pages(spark, rows):
@@ -66,12 +69,53 @@ def test_a_gap_is_logged_with_its_place_and_fault(level, old, new, fault):
     assert (found[1].offset, found[1].length) == (len(good), len(bad))
 
 
-def test_whole_file_compression_nested_records_and_oversized_members():
+def test_whole_file_compression_nested_records_and_oversized_records():
     nesting = record(record(b"inner", None), None)
     in_one_member = salvaged(gzip.compress(nesting + record(b"next", None)))
     assert [one.record.block for one in in_one_member] == [record(b"inner", None), b"next"]
     after_a_large_one = salvaged(record(bytes(5000), 9) + record(b"small", 9), 1000)
-    assert [one.fault for one in after_a_large_one] == ["oversized member", None]
+    assert [one.fault for one in after_a_large_one] == ["impossible length", None]
+
+
+MANY = [record(prose(n, 40).encode(), None) for n in range(200)]
+
+
+def test_an_archive_in_one_large_member_is_read_in_little_memory():
+    data = gzip.compress(record(prose("large", 40_000).encode(), None) * 150, compresslevel=1)
+    tracemalloc.start()
+    faults = [one.fault for one in salvage(lambda offset, count: data[offset : offset + count], 1 << 20)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert faults == [None] * 150 and peak < 6 << 20
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [[], [b"next"]])
+@pytest.mark.parametrize("cut", [4, 3000])
+def test_a_truncated_member_gives_each_of_its_intact_records_once(level, following, cut):
+    member = gzip.compress(b"".join(MANY), level)[:-cut]
+    unpacked = len(zlib.decompressobj(31).decompress(member))
+    intact = [prose(n, 40).encode() for n, end in enumerate(accumulate(map(len, MANY))) if end <= unpacked]
+    found = salvaged(member + b"".join(record(block, 3) for block in following))
+    assert len(intact) > 150 and [one.record.block for one in found if one.record] == intact + following
+    [gap] = [one for one in found if one.fault]
+    assert (gap.member, gap.offset + gap.length) == (None, len(member)) and gap.length < 600
+
+
+def test_gaps_inside_a_member_add_up_to_the_damaged_records():
+    parts = [part.replace(b"WARC-Date:", b"WARC-Date ") if n in (3, 90, 199) else part for n, part in enumerate(MANY)]
+    before, starts = record(b"first", 3), [0, *accumulate(map(len, parts))]
+    found = salvaged(before + gzip.compress(b"".join(parts)))
+    gaps = [(one.member, one.offset, one.length) for one in found if one.fault]
+    assert len(found) == 201 and gaps == [(len(before), starts[n], len(parts[n])) for n in (3, 90, 199)]
+
+
+def test_a_record_without_a_digest_counts_only_if_its_member_is_intact():
+    unvouched = MANY[1].replace(b"WARC-Block-Digest", b"Some-Other-Header")
+    member = gzip.compress(MANY[0] + unvouched + MANY[2])
+    assert [one.fault for one in salvaged(member)] == [None] * 3
+    faults = [one.fault for one in salvaged(member[:-8] + bytes(8))]
+    assert faults == [None, "no block digest in a damaged member", None, "corrupt member"]
 
 
 @pytest.mark.parametrize("level", [None, 3])
@@ -120,6 +164,18 @@ def test_no_pages_give_no_archives_and_a_used_folder_is_refused(spark, tmp_path)
         warc.write_archives(pages(spark, []), str(tmp_path))
 
 
+def test_a_very_long_address_comes_back_and_a_faulty_write_can_be_run_again(spark, tmp_path, monkeypatch):
+    rows = [(1, "http://example.test/" + "a" * 1_100_000, "same"), (2, "http://example.test/2", "same")]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="7 bytes in 1 gaps"):
+        patch.setattr(warc, "write_archives", lambda _, folder: Path(folder, "part.warc").write_bytes(b"rubbish"))
+        queries.archived_pages(spark, str(tmp_path), str(tmp_path))
+    assert not list((tmp_path / "archives").iterdir())
+    for _ in range(2):
+        found = by_id(queries.archived_pages(spark, str(tmp_path), str(tmp_path)), "page_id")
+        assert [(found[n]["payload_bytes"], found[n]["refers_to"]) for n in sorted(found)] == [(4, None), (4, 1)]
+
+
 def test_the_sample_pages_come_back(spark, sample):
     first, expected = {}, {}
     for page in sorted(records(queries.read_table(spark, sample, "pages")), key=lambda page: page["page_id"]):

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregauge.operators.bloom import prefiltered
+
 DOCUMENT = ["doc", "version"]
 # The two halves of a 128-bit hash, by which equal contents are recognised.
 DIGEST = ["digest", "check"]
@@ -53,8 +55,9 @@ def identities(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
 
 
 def texts_for(documents: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add the ``text`` to ``requests``, which has at most one row per document."""
-    return identified(documents).join(requests.hint("shuffle_hash"), DOCUMENT)
+    """Add the ``text`` to stored ``requests``, at most one per document. Few of the other texts are shuffled."""
+    texts = prefiltered(identified(documents), requests, "doc", count=requests.count())
+    return texts.join(requests.hint("shuffle_hash"), DOCUMENT)
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, **results: Column) -> DataFrame:
@@ -63,3 +66,10 @@ def with_findings(documents: DataFrame, findings: DataFrame, **results: Column)
     rows = rows.withColumn("text", F.expr("string(row.text)"))
     columns = {name.lower(): F.col("row")[name].alias(name) for name in documents.columns}
     return rows.select(*(columns | {name: result.alias(name) for name, result in results.items()}).values())
+
+
+def with_words(documents: DataFrame) -> DataFrame:
+    """The documents whose text has a word."""
+    # Spark would push a plain filter below the step that rewrites the text, and do that work twice.
+    has_word = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return documents.select(F.explode(F.when(has_word, F.array(F.struct("*")))).alias("row")).select("row.*")

@@ -32,7 +32,7 @@ def character_parities(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), flipped)
 
 
-def may_be_within(parities: Column, other_parities: Column, excess: Column, limit: int) -> Column:
+def may_be_within(parities: Column, other_parities: Column, excess: Column, limit: Column | int) -> Column:
     """False only if two texts, whose lengths differ by ``excess``, are over ``limit`` edits apart.
 
     A substitution flips at most two ``character_parities``, and an edit that changes the length flips one.

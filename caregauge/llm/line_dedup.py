@@ -4,7 +4,8 @@ After Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similari
 ``k + 1`` segments of a line, ``k`` edits leave one whole, with no more edits on either side of it than
 there are segments. So a line is indexed by its segments, and probes with the few substrings to which a
 segment can have moved. The index is kept per band of lengths, and the later segments are measured from
-the line's end, so that one probe serves all the lengths of a band.
+the line's end, so that one probe serves all the lengths of a band. ``k`` grows with the length, and where it
+is 0, the one segment is the line itself, which is how equal lines of any length are found.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from caregauge.session import setting
 from caregauge.sources.storage import materialize
 
 MAX_EDITS = 3
-MIN_LENGTH = 40
+CHARACTERS_PER_EDIT = 13
 BLOCK_SIZE = 256
 # A line counts once more towards a block for each this many characters.
 CHARACTERS_PER_WEIGHT = 4096
@@ -35,25 +36,36 @@ def _narrowest_band(max_edits: int) -> int:
     return max_edits.bit_length() + 1
 
 
-def _segment_bytes(length: str, max_edits: int) -> str:
-    """A segment's size in a length's band, which begins at that length without its lower bits."""
+def _allowed_edits(length: str, max_edits: int, per_edit: int) -> str:
+    return f"int(least(({length}) div {per_edit}, {max_edits}))"
+
+
+def _segment_bytes(length: str, max_edits: int, per_edit: int) -> str:
+    """A segment's size in a length's band, which begins at that length without its lower bits.
+
+    The band's shortest line must hold as many segments as its longest needs.
+    """
     bits = f"greatest(length(bin({length})) - 3, {_narrowest_band(max_edits)})"
-    return f"int(shiftleft(shiftright({length}, {bits}), {bits}) div {max_edits + 1}) * {_WIDTH}"
+    shortest = f"greatest(shiftleft(shiftright({length}, {bits}), {bits}), {per_edit})"
+    most_edits = _allowed_edits(f"({length}) | (shiftleft(1, {bits}) - 1)", max_edits, per_edit)
+    return f"int({shortest} div ({most_edits} + 1)) * {_WIDTH}"
 
 
 def _signatures(size: str, max_edits: int, moved: bool) -> str:
-    """The hashes of a line's segments of this size, or those of the substrings to which they may have ``moved``."""
+    """The hashes of a line's segments of this size, or those of the substrings to which they may have ``moved``.
+
+    Segments are taken from the line's start and end in turn. Those that its ``edits`` don't call for are null.
+    """
     hashes = []
     for segment in range(max_edits + 1):
-        later = max_edits - segment
-        start = f"{segment} * {size}" if segment <= later else f"length(wide) - {later + 1} * {size}"
-        reach = min(segment, later)
+        reach, from_end = divmod(segment, 2)
+        start = f"length(wide) - {reach + 1} * {size}" if from_end else f"{reach} * {size}"
         starts = [f"{start} + {shift * _WIDTH + 1}" for shift in range(-reach, reach + 1) if bool(shift) == moved]
-        hashes += [f"xxhash64({segment}, substring(wide, {start}, {size}))" for start in starts]
+        hashes += [f"if(edits < {segment}, NULL, xxhash64({segment}, substring(wide, {at}, {size})))" for at in starts]
     return f"CAST(array({', '.join(hashes)}) AS array<long>)"
 
 
-def _signed_lines(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _signed_lines(documents: DataFrame, max_edits: int, per_edit: int) -> DataFrame:
     """Each line that isn't blank, without its text. Its first ``signatures`` are those of its ``segments``."""
     # The version is exploded along with the lines, or the generated code would hash the text again for each one.
     lines = identified(documents).withColumn("line", F.split("text", "\n"))
@@ -64,20 +76,22 @@ def _signed_lines(documents: DataFrame, max_edits: int, min_length: int) -> Data
     lines = lines.selectExpr(
         "*",
         "encode(line, 'UTF-32') AS wide",
-        f"{_segment_bytes('length', max_edits)} AS size",
-        f"{_segment_bytes(f'length - {max_edits}', max_edits)} AS size_below",
+        f"{_allowed_edits('length', max_edits, per_edit)} AS edits",
+        f"{_segment_bytes('length', max_edits, per_edit)} AS size",
+        f"{_segment_bytes(f'greatest(length - {max_edits}, 0)', max_edits, per_edit)} AS size_below",
     )
 
-    def in_its_bands(moved: bool) -> Column:
+    def in_its_bands(moved: bool) -> str:
         own, below = _signatures("size", max_edits, moved), _signatures("size_below", max_edits, moved)
-        return F.expr(f"if(length < {min_length}, NULL, concat({own}, if(size_below < size, {below}, array())))")
+        return f"{own}, if(size_below = size, array(), {below})"
 
+    signatures = f"array_except(concat({in_its_bands(moved=False)}, {in_its_bands(moved=True)}), array(bigint(NULL)))"
     return lines.select(
         F.struct(*DOCUMENT, "number").alias("place"),
         *digest_of("line"),
         "length",
-        F.array_union(in_its_bands(moved=False), in_its_bands(moved=True)).alias("signatures"),
-        F.expr(f"if(size_below < size, 2, 1) * {max_edits + 1} AS segments"),
+        F.expr(f"if(edits = 0, NULL, {signatures}) AS signatures"),
+        F.expr("if(size_below = size, 1, 2) * (edits + 1) AS segments"),
     )
 
 
@@ -89,7 +103,7 @@ def _entries(different: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_lines(documents: DataFrame, different: DataFrame, members: DataFrame) -> DataFrame:
+def _candidate_lines(documents: DataFrame, different: DataFrame, members: DataFrame, store: Store) -> DataFrame:
     """Fetch the text of the lines that share a bucket, each from the document where it first occurs.
 
     A very long line isn't worth splitting into characters: its ``parities`` are null, and rule out no pair.
@@ -106,7 +120,7 @@ def _candidate_lines(documents: DataFrame, different: DataFrame, members: DataFr
             "wanted", lambda one: one.withField("line", lines[one["first"]["number"]].cast("binary"))
         ),
     )
-    lines = texts_for(documents, wanted).select(F.inline(found)).dropDuplicates(["key"])
+    lines = texts_for(documents, store(wanted, "wanted")).select(F.inline(found)).dropDuplicates(["key"])
     parities = character_parities(F.col("line").cast("string"))
     return lines.withColumn("parities", F.when(F.col("length") <= CHARACTERS_PER_WEIGHT, parities))
 
@@ -119,9 +133,10 @@ def _matched_in(tiles: DataFrame, max_edits: int) -> DataFrame:
 
     def repeats(line: Column, other: Column) -> Column:
         excess = line["length"] - other["length"]
-        possible = (F.abs(excess) <= max_edits) & may_be_within(line["parities"], other["parities"], excess, max_edits)
+        edits = F.least(line["edits"], other["edits"])
+        possible = (F.abs(excess) <= edits) & may_be_within(line["parities"], other["parities"], excess, edits)
         met_elsewhere = F.arrays_overlap(line["lower_buckets"], other["lower_buckets"])
-        within = edit_distance(line["line"], other["line"], max_edits) <= max_edits
+        within = edit_distance(line["line"], other["line"], max_edits) <= edits
         return F.when(~possible | (other["first"] >= line["first"]) | met_elsewhere, False).otherwise(within)
 
     def matched(index: Column) -> Column:
@@ -184,7 +199,7 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
         placed = buckets.in_grid(active, block_size)
         lower = F.expr("filter(segments, own -> own < segment) AS lower_buckets")
         placed = placed.join(lines, "key").select(
-            *buckets.TILE, "first", "key", "length", "left", "right", lower, "parities", "line"
+            *buckets.TILE, "first", "key", "length", "edits", "left", "right", lower, "parities", "line"
         )
         found = _matched_in(buckets.gather_tiles(placed), max_edits)
         matched = store((found if matched is None else found.union(matched)).distinct(), "matched")
@@ -193,21 +208,21 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH, block_size: int = BLOCK_SIZE
+    documents: DataFrame, max_edits: int = MAX_EDITS, per_edit: int = CHARACTERS_PER_EDIT, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """``documents`` without the lines that repeat an earlier line, and with their numbers from 0 as ``removed_lines``.
 
     Lines end at ``\\n`` and are ordered by document and then by position. A line repeats an earlier one,
-    removed or not, if they are equal, or if both have ``min_length`` characters and are at most ``max_edits``
-    insertions, deletions and substitutions apart. No such line is missed. Blank lines stay, a null text
+    removed or not, if they are at most one insertion, deletion or substitution apart for every ``per_edit``
+    characters of the shorter, and ``max_edits`` in all. No such line is missed. Blank lines stay, a null text
     stays null, and a document that loses all its lines stays with an empty text. See ``documents`` for odd rows.
     """
-    if max_edits < 0 or min_length - max_edits < 1 << _narrowest_band(max_edits):
-        raise ValueError(f"lines of {min_length} characters cannot be compared up to {max_edits} edits")
+    if max_edits < 0 or per_edit < 1:
+        raise ValueError(f"lines cannot be compared up to {max_edits} edits, one for every {per_edit} characters")
     with workspace(documents.sparkSession) as store:
         # Hashes don't repeat enough for Parquet's dictionaries to pay.
         with setting(documents.sparkSession, "parquet.enable.dictionary", "false"):
-            lines = store(_signed_lines(documents, max_edits, min_length), "lines")
+            lines = store(_signed_lines(documents, max_edits, per_edit), "lines")
             different = lines.groupBy(*DIGEST).agg(
                 F.min("place").alias("first"),
                 F.count("*").alias("copies"),
@@ -215,7 +230,8 @@ def remove_repeated_lines(
             )
             different = store(different.withColumn("key", F.monotonically_increasing_id()), "different")
         members = store(buckets.shared_buckets(_entries(different), store, having=F.bool_or("indexed")), "members")
-        candidates = store(_candidate_lines(documents, different, members), "candidates")
+        candidates = store(_candidate_lines(documents, different, members, store), "candidates")
+        candidates = candidates.withColumn("edits", F.expr(_allowed_edits("length", max_edits, per_edit)))
         edited = _edited_repeats(members, candidates, max_edits, block_size, store).withColumn("edited", F.lit(True))
 
         repeated = different.join(edited, "key", "left").where("edited OR copies > 1")

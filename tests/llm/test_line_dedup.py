@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from caregauge.llm import batches, line_dedup
+from caregauge.llm import batches, line_dedup, queries
 from caregauge.llm.edit_distance import character_parities, edit_distance, may_be_within, projections
 from caregauge.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import CLASHING, by_id, corpus, prose, records, table
@@ -29,14 +29,13 @@ def within(one: str, other: str, edits: int) -> bool:
     return any(within(one[a:], other[b:], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
-def deduplicated(rows: list[tuple], edits: int, min_length: int) -> dict:
+def deduplicated(rows: list[tuple], edits: int, per_edit: int) -> dict:
     seen, texts = [], {}
     for doc_id, text in rows:
         kept = []
         for line in text.split("\n"):
-            repeats = (
-                line == old or min(len(line), len(old)) >= min_length and within(line, old, edits) for old in seen
-            )
+            alike = (old for old in seen if abs(len(old) - len(line)) <= edits and old.strip())
+            repeats = (within(line, old, min(edits, len(line) // per_edit, len(old) // per_edit)) for old in alike)
             if not line.strip() or not any(repeats):
                 kept.append(line)
             seen.append(line)
@@ -96,19 +95,19 @@ def test_lines_from_one_template_are_not_all_compared_and_lose_no_repeat(spark,
     lines += [edited(line, draw.randint(1, 5), draw) for line in lines[:80]]
     rows = list(enumerate(draw.sample(lines, len(lines))))
     result = by_id(remove_repeated_lines(corpus(spark, rows), block_size=4))
-    assert {doc_id: row["text"] for doc_id, row in result.items()} == deduplicated(rows, 3, 40)
+    assert {doc_id: row["text"] for doc_id, row in result.items()} == deduplicated(rows, 3, 13)
     assert sum(compared) < len(rows) ** 2 / 20
 
 
-@pytest.mark.parametrize("edits, min_length, block_size", [(3, 40, 256), (2, 12, 3)])
-def test_every_repeat_is_found_as_by_comparing_all_lines(spark, edits, min_length, block_size):
+@pytest.mark.parametrize("edits, per_edit, block_size", [(3, 13, 256), (2, 3, 3)])
+def test_every_repeat_is_found_as_by_comparing_all_lines(spark, edits, per_edit, block_size):
     draw = random.Random(edits)
-    # These lengths lie on the edges of the bands, and around the shortest that is compared.
-    bases = [prose(length, 40)[:length] for length in (3, 12, 16, 39, 40, 41, 48, 63, 64, 80, 128)]
+    # These lengths lie on the edges of the bands, and where one more edit is allowed.
+    bases = [prose(length, 40)[:length] for length in (3, 8, 12, 13, 16, 24, 26, 32, 39, 40, 41, 48, 63, 64, 80, 128)]
     lines = [edited(draw.choice(bases), draw.randint(0, 6), draw) for _ in range(600)]
     rows = [(n, "\n".join(lines[4 * n : 4 * n + 4])) for n in range(150)]
-    result = by_id(remove_repeated_lines(corpus(spark, rows), edits, min_length, block_size))
-    assert {doc_id: row["text"] for doc_id, row in result.items()} == deduplicated(rows, edits, min_length)
+    result = by_id(remove_repeated_lines(corpus(spark, rows), edits, per_edit, block_size))
+    assert {doc_id: row["text"] for doc_id, row in result.items()} == deduplicated(rows, edits, per_edit)
 
 
 def test_odd_rows_without_any_python_on_the_executors(spark, monkeypatch):
@@ -136,6 +135,12 @@ def test_no_documents_give_none(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []
 
 
-def test_lines_must_be_long_enough_to_have_segments(spark):
+def test_lines_of_the_sample_corpus(spark, small_sample):
+    rows = sorted((row["doc_id"], row["text"]) for row in records(queries.read_table(spark, small_sample, "documents")))
+    result = by_id(queries.deduplicated_lines(spark, small_sample))
+    assert {doc_id: row["text"] for doc_id, row in result.items()} == deduplicated(rows, 3, 13)
+
+
+def test_an_edit_needs_a_character(spark):
     with pytest.raises(ValueError, match="cannot be compared"):
-        remove_repeated_lines(corpus(spark, []), max_edits=3, min_length=6)
+        remove_repeated_lines(corpus(spark, []), max_edits=3, per_edit=0)

@@ -45,9 +45,10 @@ def tune_bands(threshold: float, recall: float, permutations: int) -> tuple[int,
 class ParagraphRules:
     """What counts as a repeat.
 
-    A paragraph is a line of ``min_words`` words or more. Two are linked if their sets of shingles have a
-    Jaccard similarity of ``threshold`` or more; ``recall`` is the chance of finding a pair right at the
-    threshold. Every verbatim repeat of ``passage_words`` words is found wherever it lies.
+    A paragraph is a line with any words, and one shorter than a shingle is a single shingle. Two are linked if their
+    sets of shingles have a Jaccard similarity of ``threshold`` or more; ``recall`` is the chance of finding a pair
+    right at the threshold. Repeated paragraphs count once those in a row have ``min_words`` words between them, since
+    unrelated texts share a heading or a stock sentence. Every verbatim repeat of ``passage_words`` words is found.
     """
 
     shingle_words: int = 5
@@ -59,8 +60,17 @@ class ParagraphRules:
     block_size: int = 512
 
     def __post_init__(self):
-        if not 0 < self.shingle_words <= min(self.min_words, self.passage_words - 1) or not 0 < self.threshold <= 1:
-            raise ValueError("a shingle must fit into a paragraph and a passage, and the threshold be a similarity")
+        if not 0 < self.shingle_words < self.passage_words or not 0 < self.threshold <= 1:
+            raise ValueError("a shingle must fit into a passage, and the threshold be a similarity")
+
+
+def _shingles(words: Words, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the shingles of the words between each two bounds, laid end to end, and their offsets."""
+    starts, lengths, singly, shingles = bounds[:-1].copy(), np.diff(bounds), words.hashes(), words.hashes(width)
+    short = np.flatnonzero(lengths < width)
+    whole = np.array([xxhash.xxh3_64_intdigest(singly[bounds[at] : bounds[at + 1]]) for at in short], np.uint64)
+    starts[short], counts = len(shingles) + np.arange(len(short)), np.maximum(lengths - width + 1, 1)
+    return np.append(shingles, whole)[ranges(starts, counts)], offsets_of(counts)
 
 
 def _band_hashes(shingles: np.ndarray, offsets: np.ndarray, rules: ParagraphRules) -> np.ndarray:
@@ -81,11 +91,9 @@ def _band_hashes(shingles: np.ndarray, offsets: np.ndarray, rules: ParagraphRule
 def _units(rules: ParagraphRules, documents: pa.RecordBatch) -> Columns:
     """The paragraphs, which have ``bands``, and the stretches, which have a ``seed``."""
     words = Words(documents["text"])
-    shingles, lines, singly = words.hashes(rules.shingle_words), words.line_offsets(), words.hashes()
-    long = np.diff(lines) >= rules.min_words
-    starts, ends = lines[:-1][long], lines[1:][long]
-    counts = ends - starts - rules.shingle_words + 1
-    bands = _band_hashes(shingles[ranges(starts, counts)], offsets_of(counts), rules)
+    lines, singly = words.line_offsets(), words.hashes()
+    starts, ends = lines[:-1], lines[1:]
+    bands = _band_hashes(*_shingles(words, lines, rules.shingle_words), rules)
     digests = b"".join(xxhash.xxh3_128_digest(singly[start:end]) for start, end in zip(starts.data, ends.data))
     halves = dict(zip(DIGEST, np.frombuffer(digests, "<u8").reshape(-1, 2).T))
     paragraphs = {"start": starts, "words": ends - starts, "seed": np.zeros(len(starts), np.uint64)} | halves
@@ -126,8 +134,8 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def _jaccard_verifier(rules: ParagraphRules, members: pa.StructArray):
     words = Words(members.field("text"))
-    shingles, last = words.hashes(rules.shingle_words), words.offsets[1:] - rules.shingle_words
-    sets = [np.sort(shingles[start : end + 1]) for start, end in zip(words.offsets, last)]
+    shingles, offsets = _shingles(words, words.offsets, rules.shingle_words)
+    sets = [np.sort(one) for one in np.split(shingles, offsets[1:-1])]
     sets = [one[np.append(True, one[1:] != one[:-1])] for one in sets]
     sizes = np.array([len(one) for one in sets])
 
@@ -157,20 +165,20 @@ def _band_members(different: DataFrame, store: Store) -> DataFrame:
     return store(shared_buckets(entries, store), "members")
 
 
-def _candidate_texts(documents: DataFrame, different: DataFrame, members: DataFrame) -> DataFrame:
+def _candidate_texts(documents: DataFrame, different: DataFrame, members: DataFrame, store: Store) -> DataFrame:
     """Fetch the ``text`` of the units that need verifying, each from the document where it first occurs."""
     paragraphs = different.where("NOT varies").join(members.select("key"), "key", "left_semi")
     wanted = paragraphs.unionByName(different.where("varies")).groupBy("node.doc", "node.version")
     wanted = wanted.agg(F.collect_list(F.struct("key", "node", "words", "varies")).alias("wanted"))
     schema = f"key long, node {PLACE}, varies boolean, text binary"
-    return map_batches(texts_for(documents, wanted), _quoted, schema)
+    return map_batches(texts_for(documents, store(wanted, "wanted")), _quoted, schema)
 
 
 def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
     """``documents`` with only the first paragraph of each group of similar ones, and the first of equal passages.
 
     "First" goes by document and then by position, so repeats within a document go as well. A passage is cut
-    from its first word to its last, and a shorter repeat that is no paragraph stays. A null text stays
+    from its first word to its last; ``ParagraphRules`` says how long a repeat must be. A null text stays
     null, and a document that loses all its words stays with an empty text. See ``cut_spans`` for the added
     columns, and ``documents`` for odd rows.
     """
@@ -181,14 +189,17 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
         units = paragraphs.unionByName(colliding(units.where("seed IS NOT NULL"), store))
         different = store(_different(units), "different")
         members = _band_members(different, store)
-        texts = store(_candidate_texts(documents, different, members), "texts")
+        texts = store(_candidate_texts(documents, different, members, store), "texts")
 
         # A repeated row brings its paragraphs again.
         candidates = texts.where("NOT varies").drop("varies").dropDuplicates(["key"])
         roots = similar_roots(members, candidates, partial(_jaccard_verifier, rules), rules.block_size, store)
-        roots = roots.union(roots.select("root", "root").distinct())
-        repeated = different.join(roots, "node", "left").where("recurs OR root IS NOT NULL")
+        # A stretch may begin at the same place as a paragraph, and doesn't share its root.
+        roots = roots.union(roots.select("root", "root").distinct()).withColumn("banded", F.lit(True))
+        repeated = different.withColumn("banded", F.size("bands") > 0).join(roots, ["node", "banded"], "left")
+        repeated = repeated.where("recurs OR root IS NOT NULL")
         repeated = store(repeated.selectExpr(*DIGEST, "copies", "coalesce(root, node) AS root"), "repeated")
         units = salted_join(units, repeated, DIGEST, "inner", spread_by=["place"], counted_in="copies")
-        spans = units.selectExpr("place.*", "place.start + words AS end", "place <> root AS later")
-        return cut_spans(documents, spans.union(shared_windows(texts.where("varies"), rules.passage_words, store)))
+        spans = units.selectExpr("place.*", "place.start + words end", "place <> root later", "seed IS NULL needs_run")
+        edges = shared_windows(texts.where("varies"), rules.passage_words, store).withColumn("needs_run", F.lit(False))
+        return cut_spans(documents, spans.union(edges), rules.min_words)

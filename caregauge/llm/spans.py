@@ -1,5 +1,7 @@
 """Cutting repeated passages out of documents."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,11 +46,26 @@ def _without(words: Words, text: int, spans: np.ndarray) -> str:
     return b"".join([*parts, words.data[resumes_at:ends_at].tobytes()]).decode(errors="replace")
 
 
-def _cut(texts: pa.Array, packed: pa.ListArray) -> Columns:
+def _long_runs(words: Words, marked: np.ndarray, shortest: int) -> np.ndarray:
+    """The marked words of which there are at least ``shortest`` in a row in one text."""
+    runs = np.cumsum(np.diff(marked, prepend=False)) + words.text_of
+    return marked & (np.bincount(runs)[runs] >= shortest)
+
+
+def _cut(shortest_run: int, texts: pa.Array, packed: pa.ListArray) -> Columns:
     words, spans = Words(texts), packed.flatten().to_numpy()
     first_word = np.repeat(words.offsets[:-1], packed.value_lengths().fill_null(0).to_numpy())
-    starts, ends, later = first_word + (spans >> 32), first_word + (spans >> 1 & 0x7FFFFFFF), spans & 1 == 1
-    removed = words.covered(starts[later], ends[later])
+    starts, ends = first_word + (spans >> 32), first_word + (spans >> 2 & 0x3FFFFFFF)
+    later, needs_run = spans & 1 > 0, spans & 2 > 0
+
+    def covered_by(chosen: np.ndarray) -> np.ndarray:
+        alone, in_runs = chosen & ~needs_run, chosen & needs_run
+        covered = words.covered(starts[alone], ends[alone])
+        if in_runs.any():
+            covered |= _long_runs(words, words.covered(starts[in_runs], ends[in_runs]), shortest_run)
+        return covered
+
+    removed = covered_by(later)
     counts = sums(removed, words.offsets)
     new_texts, merged = [None] * len(texts), [[]] * len(texts)
     for text in np.flatnonzero(counts):
@@ -56,18 +73,20 @@ def _cut(texts: pa.Array, packed: pa.ListArray) -> Columns:
         runs = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
         new_texts[text] = _without(words, text, runs + words.offsets[text])
         merged[text] = list(map(tuple, runs.tolist()))
-    repeated = sums(words.covered(starts, ends), words.offsets)
+    repeated = sums(covered_by(np.ones_like(later)), words.offsets)
     return {"text": new_texts, "repeated_words": repeated, "removed_words": counts, "removed_spans": merged}
 
 
-def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(documents: DataFrame, spans: DataFrame, shortest_run: int = 0) -> DataFrame:
     """``documents`` without the ``later`` ones of ``spans``, which are ranges of a document's words and may overlap.
 
     Adds ``repeated_words`` (in any span, so also in a first occurrence), ``removed_words``, and
     ``removed_spans``, which numbers the words of the old text from 0. Texts that lose nothing stay as they are.
+    With a ``shortest_run``, the spans marked ``needs_run`` count only where they cover that many words in a row.
     """
-    packed = F.expr("shiftleft(bigint(start), 32) + shiftleft(bigint(end), 1) + int(later)")
+    needs_run = "int(needs_run)" if shortest_run else "0"
+    packed = F.expr(f"shiftleft(bigint(start), 32) + shiftleft(bigint(end), 2) + 2 * {needs_run} + int(later)")
     findings = materialize(spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias("spans")), "spans")
-    cut = computed(_cut, _RESULT, F.when(F.isnotnull("spans"), F.col("text")), "spans")
+    cut = computed(partial(_cut, shortest_run), _RESULT, F.when(F.isnotnull("spans"), F.col("text")), "spans")
     counts = {name: cut[name] for name in ("repeated_words", "removed_words", "removed_spans")}
     return with_findings(documents, findings, text=F.coalesce(cut["text"], "text"), **counts)

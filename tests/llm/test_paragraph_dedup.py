@@ -1,8 +1,10 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 
+from caregauge.llm import queries
 from caregauge.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs, tune_bands
 from tests.llm.corpora import by_id, corpus, lowest_linked, prose, records, with_word_changed, words_of
 
@@ -14,13 +16,32 @@ PASSAGES_ONLY = 10_000
 
 def shingles(text: str) -> set[tuple]:
     words = words_of(text)
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
 
 
 def similar(one: set, other: set) -> bool:
     return 5 * len(one & other) >= 4 * len(one | other)
 
 
+def by_comparing_all(rows: list[tuple], rules: ParagraphRules) -> dict[int, list[str]]:
+    """For rows in order of their ids, the words that stay."""
+    lines = {doc_id: [line for line in text.split("\n") if words_of(line)] for doc_id, text in rows}
+    lowest = lowest_linked([shingles(line) for own in lines.values() for line in own], similar)
+    is_later, seen, kept = (first < place for place, first in enumerate(lowest)), set(), {}
+    for doc_id, text in rows:
+        words, removed = words_of(text), set()
+        bounds = pairwise(accumulate((len(words_of(line)) for line in lines[doc_id]), initial=0))
+        for later, run in groupby(zip(bounds, is_later), lambda line: line[1]):
+            places = [place for own, _ in run for place in range(*own)]
+            removed.update(places if later and len(places) >= rules.min_words else ())
+        for start in range(len(words) - rules.passage_words + 1):
+            window = hash(tuple(words[start : start + rules.passage_words]))
+            removed.update(range(start, start + rules.passage_words) if window in seen else ())
+            seen.add(window)
+        kept[doc_id] = [word for place, word in enumerate(words) if place not in removed]
+    return kept
+
+
 def test_bands_are_as_selective_as_the_recall_allows():
     assert tune_bands(0.8, 0.995, 80) == (14, 5)
     with pytest.raises(ValueError, match="cannot reach"):
@@ -51,6 +72,23 @@ def test_the_first_of_each_component_stays_as_by_comparing_all_paragraphs(spark)
     assert [line for n in range(68) for line in result[n]["text"].splitlines()] == [paragraphs[n] for n in firsts]
 
 
+@pytest.mark.parametrize("min_words", [1, 25])
+def test_paragraphs_of_every_length_are_compared(spark, min_words):
+    draw, stock = random.Random(min_words), [prose(n, 1 + n % 14) for n in range(40)]
+    lines = [draw.choice(stock) + draw.choice(["", "", " more"]) if n % 7 else prose((n, 0), 3) for n in range(240)]
+    rows = [(n, "\n".join(lines[6 * n : 6 * n + 6])) for n in range(40)]
+    rules = ParagraphRules(min_words=min_words, passage_words=BANDS_ONLY, recall=0.99999)
+    result = by_id(remove_repeated_paragraphs(corpus(spark, rows), rules))
+    assert {n: words_of(row["text"]) for n, row in result.items()} == by_comparing_all(rows, rules)
+    assert sum(row["removed_words"] for row in result.values()) > 100
+
+
+def test_paragraphs_of_the_sample_corpus(spark, small_sample):
+    rows = sorted((row["doc_id"], row["text"]) for row in records(queries.read_table(spark, small_sample, "documents")))
+    result = by_id(queries.deduplicated_paragraphs(spark, small_sample))
+    assert {n: words_of(row["text"]) for n, row in result.items()} == by_comparing_all(rows, ParagraphRules())
+
+
 def test_a_passage_pasted_into_another_paragraph_is_cut_out_of_it(spark):
     passages = [prose(("passage", n), 50) for n in range(100)]
     rows = [(n, f"{prose((n, 0), 60)} {passages[n % 100]} {prose((n, 1), 60)}") for n in range(200)]

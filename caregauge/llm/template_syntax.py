@@ -5,14 +5,14 @@
 
 A ``-`` just inside a tag drops the white space outside it. The language is its own sandbox: an expression
 can look into lists and mappings and apply the operators and filters below, and has no way to name a Python
-attribute, call a function or repeat anything but the data that it is given.
+attribute or call a function. How much it may compute is limited by a ``Budget``.
 """
 
 import ast
 import operator
 import re
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
@@ -22,6 +22,38 @@ class TemplateError(ValueError):
     """A template can't be parsed, or asks for what the sandbox doesn't allow."""
 
 
+class Budget:
+    """How many more characters a template may make, each step counting as some."""
+
+    STEP = 8
+
+    def __init__(self, characters: int):
+        self._left = characters
+
+    def spend(self, characters: int = 0) -> None:
+        self._left -= characters + self.STEP
+        if self._left < 0:
+            raise TemplateError("the template makes far more text, or takes far more steps, than its input explains")
+
+    def apply(self, function: Callable, arguments: Sequence) -> object:
+        """Pay for an operator or filter by what it reads. Only ``replace`` can make many times that, and pays first."""
+        self.spend(sum(map(_size, arguments)) if function is not _item else _size(arguments[1]))
+        try:
+            if function is FILTERS["replace"]:
+                text, old, new, *_ = arguments
+                self.spend(as_text(text).count(old) * len(new))
+            return function(*arguments)
+        except (TypeError, ValueError, LookupError, ArithmeticError) as error:
+            raise TemplateError(f"an expression fails: {error}") from error
+
+
+def _size(value: object) -> int:
+    if isinstance(value, str):
+        return len(value)
+    parts = value.values() if isinstance(value, dict) else value if isinstance(value, (tuple, list)) else ()
+    return 1 + sum(map(_size, parts))
+
+
 @dataclass(frozen=True)
 class Constant:
     value: object
@@ -116,6 +148,11 @@ FILTERS = {
     "length": len,
     "default": lambda value, otherwise: otherwise if value is None else value,
 }
+_TESTS = {
+    "defined": lambda value: value is not None,
+    "none": lambda value: value is None,
+    "string": lambda value: isinstance(value, str),
+}
 # From the loosest binding to the tightest.
 _OPERATORS = (
     {
@@ -234,7 +271,13 @@ class _Parser:
                 value = Apply(FILTERS[name], (value, *(self._listed(")") if self._accept("(") else ())))
             else:
                 raise TemplateError(f"there is no filter {name!r}")
-        return value
+        return self._tested(value) if self._accept("is") else value
+
+    def _tested(self, value: Expression) -> Expression:
+        negated = bool(self._accept("not"))
+        if (name := self._name()) not in _TESTS:
+            raise TemplateError(f"there is no test {name!r}")
+        return Apply(operator.ne, (Apply(_TESTS[name], (value,)), Constant(negated)))
 
     def _listed(self, closing: str) -> tuple[Expression, ...]:
         if self._accept(closing):

@@ -7,6 +7,7 @@ from caregauge.llm.template_syntax import (
     Apply,
     Assign,
     Block,
+    Budget,
     Choice,
     Constant,
     Expression,
@@ -22,6 +23,10 @@ from caregauge.llm.template_syntax import (
 
 type Scope = dict[str, object]
 _MESSAGES = Name("messages")
+# A template may work through this many characters, and for each message so many more, plus a multiple of its length.
+FREE_CHARACTERS, CHARACTERS_PER_MESSAGE, TIMES_THE_INPUT = 1 << 20, 1 << 14, 64
+# Where a scope keeps its budget, which is no name that a template can write.
+_BUDGET = "_budget"
 
 
 class Rendering:
@@ -50,6 +55,7 @@ def _nodes(tree: object) -> Iterator[object]:
 
 
 def _folded_expression(expression: Expression, known: Scope) -> Expression:
+    known[_BUDGET].spend()
     match expression:
         case Name(name) if name in known:
             return Constant(known[name])
@@ -57,10 +63,7 @@ def _folded_expression(expression: Expression, known: Scope) -> Expression:
             arguments = tuple(_folded_expression(argument, known) for argument in arguments)
             if not all(isinstance(argument, Constant) for argument in arguments):
                 return Apply(function, arguments)
-            try:
-                return Constant(function(*(argument.value for argument in arguments)))
-            except (TypeError, ArithmeticError) as error:
-                raise TemplateError(f"a constant expression fails: {error}") from error
+            return Constant(known[_BUDGET].apply(function, [argument.value for argument in arguments]))
         case Choice(test, then, otherwise):
             if isinstance(test := _folded_expression(test, known), Constant):
                 return _folded_expression(then if test.value else otherwise, known)
@@ -98,7 +101,7 @@ def fold(block: Block, known: Scope) -> Block:
     for statement in (*_folded_statements(block, known), None):
         match statement:
             case Output(Constant(value)):
-                text += as_text(value)
+                text += known[_BUDGET].apply(as_text, [value])
             case _:
                 folded += [Output(Constant(text)), statement] if text else [statement]
                 text = ""
@@ -113,7 +116,7 @@ def _evaluator(expression: Expression) -> Callable[[Scope], object]:
             return lambda scope: scope.get(name)
         case Apply(function, arguments):
             arguments = [_evaluator(argument) for argument in arguments]
-            return lambda scope: function(*[argument(scope) for argument in arguments])
+            return lambda scope: scope[_BUDGET].apply(function, [argument(scope) for argument in arguments])
         case Choice(test, then, otherwise):
             test, then, otherwise = map(_evaluator, (test, then, otherwise))
             return lambda scope: then(scope) if test(scope) else otherwise(scope)
@@ -128,6 +131,7 @@ def _looper(loop: For) -> Callable[[Scope, Rendering, Sequence, int, int], None]
             place = {
                 "index0": index, "index": index + 1, "first": index == 0, "last": index == total - 1, "length": total
             }
+            scope[_BUDGET].spend()
             body(scope | {name: item, "loop": place}, output)
 
     return run
@@ -137,7 +141,7 @@ def _step(statement: Output | Assign | If | For | Generation) -> Callable[[Scope
     match statement:
         case Output(value):
             value = _evaluator(value)
-            return lambda scope, output: output.write(as_text(value(scope)))
+            return lambda scope, output: output.write(scope[_BUDGET].apply(as_text, [value(scope)]))
         case Assign(name, value):
             value = _evaluator(value)
             return lambda scope, output: scope.update({name: value(scope)})
@@ -145,8 +149,8 @@ def _step(statement: Output | Assign | If | For | Generation) -> Callable[[Scope
             test, then, otherwise = _evaluator(test), _renderer(then), _renderer(otherwise)
             return lambda scope, output: (then if test(scope) else otherwise)(scope, output)
         case For(_, items, _):
-            items, run = _evaluator(items), _looper(statement)
-            return lambda scope, output: run(scope, output, found := items(scope) or (), 0, len(found))
+            items, run = _evaluator(Apply(lambda value: tuple(value or ()), (items,))), _looper(statement)
+            return lambda scope, output: run(scope, output, found := items(scope), 0, len(found))
         case Generation(body):
             body = _renderer(body)
 
@@ -173,11 +177,15 @@ class ChatTemplate:
 
     ``messages`` must be used exactly once, by an outermost loop. Each message has a ``role`` and a ``content``,
     and ``loop`` has ``index``, ``index0``, ``first``, ``last`` and ``length``. That lets a conversation of any
-    length be rendered in parts, on different machines.
+    length be rendered in parts, on different machines. Compiling or rendering raises ``TemplateError`` if an
+    expression fails, or if the work is out of all proportion to the messages.
     """
 
     def __init__(self, source: str, **constants: object):
-        self.tree, self._constants = fold(parse(source), dict(constants)), constants
+        try:
+            self.tree, self._constants = fold(parse(source), constants | {_BUDGET: Budget(FREE_CHARACTERS)}), constants
+        except RecursionError:
+            raise TemplateError("the template is nested too deeply") from None
         loops = [place for place, node in enumerate(self.tree) if isinstance(node, For) and node.items == _MESSAGES]
         if len(loops) != 1 or sum(node == _MESSAGES for node in _nodes(self.tree)) != 1:
             raise TemplateError("messages must be used exactly once, by a loop that is inside no other statement")
@@ -186,7 +194,10 @@ class ChatTemplate:
 
     def render(self, messages: Sequence[Mapping[str, str]], first: int = 0, total: int | None = None) -> Rendering:
         """Render a conversation, or the part of one with ``total`` messages that begins at message ``first``."""
-        scope, output, total = dict(self._constants), Rendering(), len(messages) if total is None else total
+        given = sum(len(as_text(value)) for message in messages for value in message.values())
+        budget = Budget(FREE_CHARACTERS + CHARACTERS_PER_MESSAGE * len(messages) + TIMES_THE_INPUT * given)
+        scope, output = self._constants | {_BUDGET: budget}, Rendering()
+        total = len(messages) if total is None else total
         self._opening(scope, Rendering() if first else output)
         self._loop(scope, output, messages, first, total)
         if first + len(messages) == total:

@@ -41,6 +41,7 @@ def conversations(spark, rows):
             "{% set m = 1 %}" + each("{% for n in [1, 2] %}{{ m.role[n - 1] }}{% endfor %}") + "{{ none or m }}",
             "usasus1",
         ),
+        (each("{{ tools is defined }}{{ m.role is not none }}{{ not m is string }}"), "FalseTrueTrue" * 3),
         (each("{{ m.content.upper }}{{ m['__class__'] }}"), ""),
     ],
 )
@@ -62,6 +63,12 @@ def test_the_language(source, expected):
         each("{% if m %}"),
         each("{{ messages[0] }}"),
         "no loop",
+        each("{{ m is callable }}"),
+        each("{{ 'a'" + " | replace('a', 'aaaaaaaaaa')" * 12 + " }}"),
+        each("{% set x = 'a' %}" + "{% set x = x ~ x %}" * 60),
+        each("{% set x = 1 %}" + "{% set x = [x, x] %}" * 60 + "{{ x }}"),
+        each("{{ " + "(" * 40 + "m" + " or m)" * 40 + " }}"),
+        each("{{ " + "(" * 2000 + "m" + ")" * 2000 + " }}"),
     ],
 )
 def test_what_the_language_lacks_is_refused_before_any_job_runs(source):
@@ -69,6 +76,21 @@ def test_what_the_language_lacks_is_refused_before_any_job_runs(source):
         ChatTemplate(source)
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "{{ m.content + 1 }}",
+        "{% for digit in loop.index %}{% endfor %}",
+        "{{ m.content" + " | replace('', m.content)" * 20 + " }}",
+        "{% for letter in m.content %}" * 20 + "{% endfor %}" * 20,
+    ],
+)
+def test_rendering_that_fails_or_gets_out_of_hand_is_a_template_error(body):
+    template = ChatTemplate(each(body))
+    with pytest.raises(TemplateError):
+        template.render(MESSAGES)
+
+
 def test_constants_are_folded_and_dead_branches_dropped():
     source = "a{{ bos ~ 1 }}{% if 1 + 1 > 2 or prompt %}{{ dead }}{% else %}{{ 'B' | lower }}{% endif %}"
     text, loop = ChatTemplate(source + each("{{ m }}"), bos="<s>", prompt=False).tree

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: binary codes retrieve the candidates, and the vectors themselves decide.
 
 Equal vectors are counted once. Every different one is entered in each Hamming table (see ``quantiser``), with
-its code but without its components. Those that find a close code in a bucket then fetch their vectors to be
-reranked there. A pair counts only in the first table where it meets, and no row is ever made for a pair.
+only a sketch of its code, of fixed size. Those that find a close one in a bucket then fetch their codes and vectors, to
+be reranked there. A pair counts only in the first table where it meets, and no row is ever made for a pair.
 The members of a tight crowd (see ``cliques``) are compared only with the vectors outside it.
 """
 
@@ -21,7 +21,7 @@ from caregauge.llm.batches import Columns, map_batches, map_partitions
 from caregauge.llm.cliques import NO_CLIQUE, Cliques
 from caregauge.llm.clusters import leaders, roots_of
 from caregauge.llm.documents import DIGEST, digest_of, id_or_last, id_or_null
-from caregauge.llm.quantiser import Quantiser
+from caregauge.llm.quantiser import SKETCH_TABLES, Quantiser
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
 from caregauge.sources.storage import materialize
@@ -98,7 +98,10 @@ def _coded(different: DataFrame, index: EmbeddingIndex) -> DataFrame:
 
 
 def _candidates(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each tile with any: its two sides, and which pairs have close codes, share no clique and meet here first."""
+    """For each tile with any: its two sides, and which pairs have close sketches, share no clique and meet here first.
+
+    Given only sketches, it can't see all earlier meetings, and lets more pairs through.
+    """
     members = tiles["members"].flatten()
     codes = members.field("code")
     radius, clique = (members.field(name).to_numpy() for name in ("radius", "clique"))
@@ -110,7 +113,8 @@ def _candidates(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
             new &= (clique[left, None] != clique[right]) | (clique[right] == NO_CLIQUE)
             for table, (own, other) in enumerate(zip(_matrix(codes, left).T, _matrix(codes, right).T.copy())):
                 differing = np.bitwise_count(own[:, None] ^ other)
-                distance += differing
+                if table < SKETCH_TABLES:
+                    distance += differing
                 if table < tables[tile]:
                     new &= differing > 0
             if (close := new & (distance <= radius[left[0]])).any():
@@ -148,7 +152,8 @@ def _reranked(threshold: float, tiles: pa.RecordBatch) -> Columns:
 def _in_tiles(coded: DataFrame, block_size: int, store: Store) -> DataFrame:
     """Enter the codes in the Hamming tables. A bucket's largest clique is its core, if it fills more than a block."""
     entries = coded.selectExpr("*", "posexplode(code) AS (table, value)")
-    entries = entries.selectExpr("struct(value, table, dimension) AS bucket", "key", "code", "radius", "clique")
+    sketch = f"slice(code, 1, {SKETCH_TABLES}) AS code"
+    entries = entries.selectExpr("struct(value, table, dimension) AS bucket", "key", sketch, "radius", "clique")
     is_core = f"clique <> {NO_CLIQUE} AND count > {block_size}"
     parts = entries.groupBy("bucket", "clique").count()
     sizes = parts.groupBy("bucket").agg(

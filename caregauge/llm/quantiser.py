@@ -4,20 +4,29 @@ See Gong and Lazebnik, "Iterative Quantization" (2011), and Norouzi, Punjani and
 Hamming Space with Multi-Index Hashing" (2012).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 
 ITERATIONS = 20
 # Seen from a centre close to the vectors, near neighbours lie far apart and would get unrelated codes.
 FURTHEST_CENTRE = 0.5
+# Codes are compared by their keys in this many tables, their sketch, however many more tables there are.
+SKETCH_TABLES = 12
+_TRIAL_PAIRS, _MOST_TRIALS = 2000, 8
 
 
 def _learn_rotation(centred: np.ndarray, bits: int, seed: int) -> np.ndarray:
-    """Turn the leading principal axes until the vectors lie close to the corners of the binary cube."""
-    axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, ::-1][:, :bits]
+    """Turn some axes until the vectors lie close to the corners of the binary cube.
+
+    With fewer bits than dimensions, the axes span a random subspace, which keeps the angle of any pair. The leading
+    principal axes would keep only those of typical vectors, and lose the near copies in an unusual minority.
+    """
+    draw = np.random.default_rng(seed)
+    axes = np.linalg.qr(draw.standard_normal((centred.shape[1], bits))).Q
     projected = centred @ axes
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, axes.shape[1]))).Q.T
+    rotation = np.linalg.qr(draw.standard_normal((bits, axes.shape[1]))).Q.T
     for _ in range(ITERATIONS):
         # The old rotation settles the directions about which a small sample says nothing.
         left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation) + rotation, full_matrices=False)
@@ -25,9 +34,21 @@ def _learn_rotation(centred: np.ndarray, bits: int, seed: int) -> np.ndarray:
     return axes @ rotation
 
 
+def _trial_pairs(sample: np.ndarray, threshold: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled vectors, and for each a partner right at the threshold, in a random direction. None if there can't be."""
+    if not len(sample) or sample.shape[1] < 2:
+        return sample[:0], sample[:0]
+    draw = np.random.default_rng(seed + 1)
+    vectors = sample[draw.integers(len(sample), size=_TRIAL_PAIRS)]
+    sideways = draw.standard_normal(vectors.shape)
+    sideways -= vectors * (sideways * vectors).sum(axis=1, keepdims=True)
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    return vectors, threshold * vectors + np.sqrt(1 - threshold**2) * sideways
+
+
 @dataclass(frozen=True)
 class Quantiser:
-    """A code has ``key_bits`` bits per table. Vectors worth comparing have codes within ``radius`` bits."""
+    """A code has ``key_bits`` bits per table. Vectors worth comparing have sketches within ``radius`` bits."""
 
     centre: np.ndarray
     rotation: np.ndarray
@@ -38,8 +59,9 @@ class Quantiser:
     def fit(cls, sample: np.ndarray, key_bits: int, threshold: float, recall: float, seed: int = 0) -> "Quantiser":
         """Learn from unit vectors, with enough tables to retrieve ``recall`` of the pairs at the threshold.
 
-        A bit differs between two vectors with a chance of their angle, seen from the centre, over pi.
-        An empty sample gives a random rotation.
+        A bit differs between two vectors with a chance of their angle, seen from the centre, over pi. Learned bits
+        aren't independent, though, so the tables and the radius are then tried on pairs, and enlarged if they fall
+        short. An empty sample gives a random rotation.
         """
         centre = sample.sum(axis=0) / max(len(sample), 1)
         centre *= FURTHEST_CENTRE / max(np.linalg.norm(centre), FURTHEST_CENTRE)
@@ -49,11 +71,21 @@ class Quantiser:
         tables, missed_by_one = 1, 1 - (1 - flips) ** key_bits
         while np.mean(missed_by_one**tables) > 1 - recall:
             tables += 1
-        bits, worst = tables * key_bits, flips.max()
-        radius = int(np.ceil(bits * worst + 3 * np.sqrt(bits * worst * (1 - worst))))
-        return cls(centre, _learn_rotation(sample - centre, bits, seed), key_bits, radius)
+        deviations, worst = NormalDist().inv_cdf(1 - (1 - recall) / 20), flips.max()
+        one, other = _trial_pairs(sample, threshold, seed)
+        for _ in range(_MOST_TRIALS):
+            sketched = min(tables, SKETCH_TABLES) * key_bits
+            radius = int(np.ceil(sketched * worst + deviations * np.sqrt(sketched * worst * (1 - worst))))
+            fitted = cls(centre, _learn_rotation(sample - centre, tables * key_bits, seed), key_bits, radius)
+            differing = np.bitwise_count(fitted.codes(one) ^ fitted.codes(other))
+            met = (differing == 0).any(axis=1)
+            if (~met).sum() <= 1.5 * (1 - recall) * len(met):
+                break
+            tables += 1 + tables // 4
+        return replace(fitted, radius=int(differing[met, :SKETCH_TABLES].sum(axis=1).max(initial=radius)))
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """A row for each unit vector, with its key in each table."""
-        bits = ((vectors - self.centre) @ self.rotation > 0).reshape(len(vectors), -1, self.key_bits)
-        return bits @ (1 << np.arange(self.key_bits))
+        bits = (vectors - self.centre) @ self.rotation > 0
+        by_table = bits.reshape(len(vectors), bits.shape[1] // self.key_bits, self.key_bits)
+        return by_table @ (1 << np.arange(self.key_bits))

@@ -2,12 +2,14 @@ import math
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from caregauge.llm import buckets, quantiser
+from caregauge.llm import buckets, embedding_dedup, quantiser, queries
 from caregauge.llm.cliques import NO_CLIQUE, Cliques
 from caregauge.llm.embedding_dedup import EmbeddingIndex, near_duplicate_vectors
-from caregauge.llm.quantiser import Quantiser
+from caregauge.llm.quantiser import SKETCH_TABLES, Quantiser
 from tests.llm.corpora import by_id, lowest_linked, records, table, with_clashing_columns
 
 
@@ -42,7 +44,7 @@ def test_unseen_pairs_right_at_the_threshold_are_retrieved(dimension, shift, key
     vectors = unit(draw.standard_normal((3000, dimension)) + shift)
     fitted = Quantiser.fit(vectors[:1000], key_bits, 0.9, 0.98)
     differing = np.bitwise_count(fitted.codes(vectors[1000:]) ^ fitted.codes(at_cosine(vectors[1000:], 0.9, draw)))
-    assert ((differing == 0).any(axis=1) & (differing.sum(axis=1) <= fitted.radius)).mean() > 0.95
+    assert ((differing == 0).any(axis=1) & (differing[:, :SKETCH_TABLES].sum(axis=1) <= fitted.radius)).mean() > 0.95
 
 
 def test_recall_against_brute_force_and_no_link_below_the_threshold(spark):
@@ -54,6 +56,24 @@ def test_recall_against_brute_force_and_no_link_below_the_threshold(spark):
     assert (found <= true).all() and found.sum() >= 0.95 * true.sum() == 950
 
 
+@pytest.mark.parametrize("dimension", [384, 768])
+def test_the_job_finds_the_pairs_of_a_minority_outside_the_leading_axes(spark, tmp_path, dimension):
+    draw, leading = np.random.default_rng(dimension), np.arange(dimension) < 150
+    usual = unit(draw.standard_normal((2500, dimension)) * leading)
+    unusual = unit(draw.standard_normal((100, dimension)) * ~leading)
+    vectors = np.vstack([unusual, at_cosine(unusual, 0.901, draw), usual])
+    pq.write_table(pa.table({"vec_id": range(2700), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    result = by_id(queries.embedding_duplicates(spark, str(tmp_path)), "vec_id")
+    found, true = np.array([result[n]["n_links"] for n in range(2700)]), (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (found <= true).all() and found.sum() >= 0.9 * true.sum() == 180
+
+
+def test_an_entry_is_as_large_however_many_tables_there_are(spark):
+    coded = spark.range(2).selectExpr("id AS key", "2 dimension", "9 radius", "-1 clique", "sequence(1, 100) AS code")
+    entries = records(embedding_dedup._in_tiles(coded, 512, store=lambda rows, name: rows))
+    assert len(entries) == 200 and {len(entry["code"]) for entry in entries} == {SKETCH_TABLES}
+
+
 def test_a_crowd_over_many_tiles_counts_each_link_once(spark):
     draw = np.random.default_rng(3)
     centres = unit(draw.standard_normal((40, 32)))

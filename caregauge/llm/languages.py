@@ -86,7 +86,8 @@ class LanguageModel:
         scores = np.zeros(len(texts))
         if self.families:
             lettered = np.flatnonzero([any(map(str.isalpha, text or "")) for text in texts])
-            chosen, scores[lettered] = one_against_rest(letter_grams.margins([texts[at] for at in lettered], self.gates))
+            log_odds = letter_grams.margins([texts[at] for at in lettered], self.gates)
+            chosen, scores[lettered] = one_against_rest(log_odds)
             for number in np.unique(chosen):
                 family, members = self.families[number], lettered[chosen == number]
                 log_odds = letter_grams.margins([texts[at] for at in members], family.duels)
@@ -96,6 +97,10 @@ class LanguageModel:
         return {"lang_family": family_of, "lang_pred": language_of, "score": scores}
 
 
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def _balanced(rows: DataFrame, size: int, lot: Column) -> DataFrame:
     """About ``size`` rows at most, equally many of each ``lang``. Any lowest values of ``turn`` are as balanced."""
     counts = dict(rows.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
@@ -120,10 +125,10 @@ def _cut_into_examples(documents: Iterator[pa.RecordBatch]) -> Iterator[Columns]
 
 
 def _draw_examples(documents: DataFrame, training: Training) -> dict[str, list[str]]:
-    labelled = documents.select(F.col("lang").cast("string"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
+    labelled = documents.select(F.col("lang").cast("string"), _text())
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with workspace(documents.sparkSession) as store:
-        # Copies are drawn as one, so that a much copied text neither crowds out the others nor takes its language along.
+        # Copies are drawn as one, so that a much copied text doesn't crowd out the others of its language.
         sources = labelled.withColumn("source", F.xxhash64("lang", "text"))
         different = store(sources.select("lang", "source").distinct(), "labelled")
         drawn = _balanced(different, training.documents, F.col("source")).orderBy("turn").limit(training.documents)
@@ -218,6 +223,5 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     one that is named like a result is replaced by it. Nothing is shuffled.
     """
     returns = "lang_family string, lang_pred string, score double"
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    verdict = computed(lambda texts: model.predict(texts.to_pylist()), returns, text)
+    verdict = computed(lambda texts: model.predict(texts.to_pylist()), returns, _text())
     return documents.withColumns({name: verdict[name] for name in ("lang_family", "lang_pred", "score")})

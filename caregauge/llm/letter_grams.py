@@ -104,4 +104,5 @@ def features(snippets: Sequence[str], slot_bits: int) -> SparseRows:
 
 def stacked(parts: Sequence[SparseRows]) -> SparseRows:
     columns, values, offsets = zip(*parts)
-    return SparseRows(np.concatenate(columns), np.concatenate(values), offsets_of(np.concatenate([*map(np.diff, offsets)])))
+    lengths = np.concatenate([np.diff(part) for part in offsets])
+    return SparseRows(np.concatenate(columns), np.concatenate(values), offsets_of(lengths))

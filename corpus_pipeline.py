@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.llm.bpe import Tokenizer
+from caregauge.llm.documents import with_words
 from caregauge.llm.line_dedup import remove_repeated_lines
-from caregauge.llm.packing import packing_manifest
+from caregauge.llm.packing import assemble_sequences, cut_into_pieces, pack, packing_manifest
 from caregauge.llm.paragraph_dedup import remove_repeated_paragraphs
 from caregauge.llm.quality import drop_low_quality, learn_quality_rules
 from caregauge.llm.queries import read_table
 from caregauge.llm.simhash import drop_near_duplicates
 from caregauge.session import start_session
 from caregauge.sources.provenance import files_fingerprint, fingerprint, read_stamp, write_stage
-from caregauge.sources.storage import output_folder
+from caregauge.sources.storage import output_folder, write_table
 
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -49,8 +50,8 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the paragraphs and pasted passages that an earlier text has, or nearly has."""
-    return _rewritten(docs, remove_repeated_paragraphs)
+    """Remove the paragraphs and passages that an earlier text has or nearly has, and the emptied documents."""
+    return _rewritten(docs, lambda texts: with_words(remove_repeated_paragraphs(texts)))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,11 +95,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
     return docs
 
 
+def store_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """After a run, write the token ids of the sequences that it packed to ``<output>/sequences``."""
+    docs = spark.read.parquet(output_folder(spark, output, STAGES[-2][0]))
+    sequences = assemble_sequences(pack(cut_into_pieces(docs, Tokenizer.load())))
+    return write_table(sequences, output_folder(spark, output, "sequences"))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="where each stage's result is kept")
     parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
     options = parser.parse_args()
-    pieces = run(start_session("corpus pipeline"), options.corpus, options.output, options.resume)
-    print(f"{pieces.count()} pieces packed")
+    session = start_session("corpus pipeline")
+    pieces = run(session, options.corpus, options.output, options.resume)
+    print(f"{pieces.count()} pieces packed into {store_sequences(session, options.output).count()} sequences")

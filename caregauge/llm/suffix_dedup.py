@@ -7,10 +7,13 @@ and neighbouring windows mostly the same, so about one suffix in thirteen is kep
 The kept suffixes are sorted, which brings those with one seed together. Neighbours are compared to extend
 their match to the right, and each run of matching neighbours is then extended to the left. A suffix carries
 only the words that its own windows reach; a longer repeat is the union of the matches along it.
+
+A frequent seed's suffixes are dealt out to slices, each sorted by itself. The few whose windows come first in their
+slice then meet in a further array, with a suffix for each of those windows, and so on until no seed needs slicing.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -18,16 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.llm.batches import Columns, as_binary, bytes_of, map_batches, map_partitions, offsets_of, ranges
+from caregauge.llm.batches import Columns, map_batches, map_partitions, offsets_of
 from caregauge.llm.documents import DOCUMENT, identified, identities, texts_for
-from caregauge.llm.spans import cut_spans, repeated_windows
-from caregauge.llm.words import Words, chained
-from caregauge.llm.workspace import workspace
+from caregauge.llm.spans import cut_spans
+from caregauge.llm.words import Words
+from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
 
 MIN_WORDS = 50
-MOST_SUFFIXES_PER_SEED = 20_000
+SUFFIXES_PER_SLICE = 500
 _PLACE = [*DOCUMENT, "position"]
+_SUFFIX = "doc long, version long, position int, seed long, check long, before binary, after binary"
 
 
 def _seed_words(min_words: int) -> int:
@@ -48,42 +52,36 @@ def _minimisers(min_words: int, documents: pa.RecordBatch) -> Columns:
 
 
 def _suffixes(min_words: int, documents: pa.RecordBatch) -> Columns:
-    """The wanted suffixes: a 128-bit hash of the seed, and 32 bits for each word ``after`` and ``before`` it, outwards.
-
-    A ``crowded`` suffix is replaced by those at which its windows begin, with the whole window as their seed.
-    """
+    """The wanted suffixes: the seed's 128-bit digest, and the words ``before`` and ``after`` it, each with a space."""
     words, seed_words = Words(documents["text"]), _seed_words(min_words)
-    position, left, right, crowded = (
-        field.to_numpy(zero_copy_only=False) for field in documents["wanted"].flatten().flatten()
-    )
-    position = position + np.repeat(words.offsets[:-1], documents["wanted"].value_lengths().to_numpy())
-    windows = ranges((position - left)[crowded], (left + seed_words + right - min_words + 1)[crowded])
-    sparse, nothing = position[~crowded], np.zeros_like(windows)
-    position = np.append(sparse, windows)
-    left, right = np.append(left[~crowded], nothing), np.append(right[~crowded], nothing)
-    seed, check = (
-        np.append(words.hashes(seed_words, half)[sparse], words.hashes(min_words, half)[windows]) for half in (0, 1)
-    )
-    short, owner = (words.hashes() >> 32).astype("<u4"), words.text_of[position]
-    return identities(documents, owner) | {
-        "position": position - words.offsets[owner],
-        "seed": seed.view(np.int64),
-        "check": check.view(np.int64),
-        "after": as_binary(short[ranges(position + seed_words, right)], offsets_of(right)),
-        "before": as_binary(short[-ranges(1 - position, left)], offsets_of(left)),
-        "crowded": np.arange(len(position)) >= len(sparse),
+    own_position, left, right, count = (field.to_numpy() for field in documents["wanted"].flatten().flatten())
+    position = own_position + np.repeat(words.offsets[:-1], documents["wanted"].value_lengths().to_numpy())
+    spaced = np.where(words.in_word, words.data, 32)[words.in_word | np.roll(words.in_word, 1)].tobytes()
+    bounds = offsets_of(words.ends - words.starts + 1)
+
+    def quoted(starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return [spaced[start:end] for start, end in zip(bounds[starts].tolist(), bounds[ends].tolist())]
+
+    seed, check = (words.hashes(seed_words, half)[position].view(np.int64) for half in (0, 1))
+    return identities(documents, words.text_of[position]) | {
+        "position": own_position,
+        "seed": seed,
+        "check": check,
+        "before": quoted(position - left, position),
+        "after": quoted(position + seed_words, position + seed_words + right),
+        "count": count,
     }
 
 
-def _whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same sorted suffixes, in batches that don't cut through a seed's."""
+def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted suffixes, in batches that don't cut through a slice."""
     waiting = []
     for batch in batches:
-        seeds = batch["seed"].to_numpy()
-        if last_begins := int(np.searchsorted(seeds, seeds[-1])):
+        slices = batch["slice"].to_numpy()
+        if last_begins := int(np.searchsorted(slices, slices[-1])):
             yield pa.concat_batches([*waiting, batch[:last_begins]])
             waiting = []
-        elif waiting and waiting[-1]["seed"][-1] != batch["seed"][0]:
+        elif waiting and waiting[-1]["slice"][-1] != batch["slice"][0]:
             yield pa.concat_batches(waiting)
             waiting = []
         waiting.append(batch[last_begins:])
@@ -91,80 +89,114 @@ def _whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _word_matrix(contexts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column of word hashes per suffix, and how many of them are real."""
-    data, offsets = bytes_of(contexts)
-    lengths, matrix = np.diff(offsets) // 4, np.zeros((len(contexts), width), np.uint32)
-    matrix[np.arange(width) < lengths[:, None]] = data.view("<u4")
-    return np.ascontiguousarray(matrix.T), lengths
+def _word_matrix(contexts: pa.Array, width: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column per suffix with a number for each word, outwards from the seed, and how many words it has."""
+    words, matrix = Words(contexts), np.zeros((len(contexts), width), np.int32)
+    matrix[np.arange(width)[::step] < words.counts[:, None]] = words.ids
+    return np.ascontiguousarray(matrix.T[::step]), words.counts
+
 
+def _matches(min_words: int, slack: int, suffixes: pa.RecordBatch) -> Columns:
+    """For sorted suffixes whose windows have ``slack`` words beside the seed: where these are repeated.
 
-def _matches(min_words: int, suffixes: pa.RecordBatch) -> Columns:
-    """For sorted suffixes, the spans of their windows that occur again, and of those that occur earlier."""
-    slack = min_words - _seed_words(min_words)
-    (after, right), (before, left) = (_word_matrix(suffixes[name], slack) for name in ("after", "before"))
-    seed, check, position = (suffixes[name].to_numpy() for name in ("seed", "check", "position"))
+    All windows of a suffix hold its seed, so those that occur again form one span, from ``start`` to ``end``, and those
+    that occur earlier form another. A suffix is ``open`` if it has a window that only another slice can have earlier;
+    such windows begin from ``least_reach`` to ``most_reach`` words before it.
+    """
+    after, right = _word_matrix(suffixes["after"], slack, step=1)
+    before, left = _word_matrix(suffixes["before"], slack, step=-1)
+    keys = np.stack([suffixes[name].to_numpy() for name in ("slice", "check")])
+    position = suffixes["position"].to_numpy()
     agreeing = np.logical_and.accumulate(after[:, 1:] == after[:, :-1]).sum(axis=0)
     agreeing = np.minimum(agreeing, np.minimum(right[1:], right[:-1]))
-    with_neighbour = np.append(-1, np.where((seed[1:] == seed[:-1]) & (check[1:] == check[:-1]), agreeing, -1))
+    with_neighbour = np.append(-1, np.where((keys[:, 1:] == keys[:, :-1]).all(axis=0), agreeing, -1))
 
     places = np.stack([suffixes[name].to_numpy() for name in reversed(_PLACE)])
     by_age = np.lexsort(places)
     # A repeated row brings the same suffix again, which is no other occurrence.
     by_age = by_age[np.append(True, np.diff(places[:, by_age]).any(axis=0))]
-    leftwards = np.zeros(len(seed), np.uint64)
-    # All windows of a suffix hold its seed, so the repeated ones form one span: row 0 for any repeat, 1 for later ones.
-    starts, ends = np.zeros((2, len(seed)), np.int64), np.zeros((2, len(seed)), np.int64)
+    leftwards, least_reach, most_reach = (np.full(len(position), start) for start in (0, slack, -1))
+    starts, ends = np.zeros((2, 2, len(position)), np.int64)
     for reach in range(slack + 1):
         if reach:
-            leftwards = chained(leftwards, before[reach - 1])
-        run = np.cumsum(with_neighbour < slack - reach, dtype=np.uint64)
+            leftwards = pd.factorize(leftwards << 32 | before[reach - 1])[0]
+        run = np.cumsum(with_neighbour < slack - reach)
         rows = by_age[((left >= reach) & (right >= slack - reach))[by_age]]
-        windows = pd.Index(chained(leftwards[rows], run[rows]))
-        for later, keep in enumerate((False, "first")):
-            repeats = rows[windows.duplicated(keep)]
-            starts[later, repeats] = position[repeats] - reach
-            ends[later, repeats] = np.maximum(ends[later, repeats], position[repeats] - reach + min_words)
-    ends[0, (starts[0] == starts[1]) & (ends[0] == ends[1])] = 0
-    later, rows = np.nonzero(ends)
-    return identities(suffixes, rows) | {"start": starts[later, rows], "end": ends[later, rows], "later": later == 1}
+        windows = pd.Index(leftwards[rows] * (len(position) + 1) + run[rows])
+        again, earlier = windows.duplicated(keep=False), windows.duplicated()
+        firsts = rows[~earlier]
+        least_reach[firsts], most_reach[firsts] = np.minimum(least_reach[firsts], reach), reach
+        for kind, repeats in enumerate((rows[again], rows[earlier])):
+            starts[kind, repeats] = position[repeats] - reach
+            ends[kind, repeats] = np.maximum(ends[kind, repeats], position[repeats] - reach + min_words)
+    is_open = (most_reach >= 0) & (suffixes["slices"].to_numpy() > 1)
+    rows = np.flatnonzero(is_open | (ends[0] > 0))
+    if_open = pa.array(rows, mask=~is_open[rows])
+    found = dict(start=starts[0], end=ends[0], later_start=starts[1], later_end=ends[1])
+    found |= dict(open=is_open, least_reach=least_reach, most_reach=most_reach)
+    return (
+        {name: suffixes[name].take(rows) for name in _PLACE}
+        | {name: suffixes[name].take(if_open) for name in ("seed", "check", "before", "after")}
+        | {name: values[rows] for name, values in found.items()}
+    )
+
+
+def _compared(suffixes: DataFrame, min_words: int, slack: int, per_slice: int) -> DataFrame:
+    """Sort suffixes, which have their seed's ``count``, and give their ``_matches``."""
+    sliced = suffixes.withColumn("slices", F.ceil(F.col("count") / per_slice)).drop("count")
+    sliced = sliced.withColumn("slice", F.xxhash64("seed", F.pmod(F.xxhash64(*_PLACE), "slices")))
+    found = "start int, end int, later_start int, later_end int, open boolean, least_reach int, most_reach int"
+    return map_partitions(
+        sliced.repartition("slice").sortWithinPartitions("slice", "check", "after"),
+        lambda batches: map(partial(_matches, min_words, slack), _whole_slices(batches)),
+        f"{_SUFFIX}, {found}",
+    )
+
+
+def _at_every_window(suffixes: DataFrame, slack: int) -> DataFrame:
+    """For open suffixes, those at which their windows begin, with the whole window as the seed."""
+    context = f"substring_index(string(before), ' ', -reach - 1), substring_index(string(after), ' ', {slack} - reach)"
+    return suffixes.withColumn("reach", F.expr("explode(sequence(least_reach, most_reach))")).selectExpr(
+        *DOCUMENT,
+        "position - reach AS position",
+        *(f"xxhash64({half}, {context}) AS {half}" for half in ("seed", "check")),
+        *(f"X'' AS {side}" for side in ("before", "after")),
+    )
+
+
+def _sharing_seeds(suffixes: DataFrame, per_slice: int, store: Store) -> DataFrame:
+    """The stored suffixes with their seed's ``count``. One with a seed of its own can match no neighbour."""
+    shared = store(suffixes.groupBy("seed").count().where("count > 1"), "seeds")
+    return salted_join(
+        suffixes, shared, ["seed"], "inner", spread_by=_PLACE, counted_in="count", rows_per_slice=per_slice
+    )
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = MIN_WORDS, most_per_seed: int = MOST_SUFFIXES_PER_SEED
+    documents: DataFrame, min_words: int = MIN_WORDS, per_slice: int = SUFFIXES_PER_SLICE
 ) -> DataFrame:
     """``documents`` without every word that lies in a run of ``min_words`` words that also occurs earlier.
 
-    "Earlier" goes by document and then by position, and the white space between words doesn't matter. A
-    seed with more than ``most_per_seed`` suffixes is lengthened to whole windows, which changes the plan
+    "Earlier" goes by document and then by position, and the white space between words doesn't matter. Seeds are
+    compared by 128-bit digests, and a match is extended on the words themselves. ``per_slice`` changes the plan
     but not the result. A null text stays null, and a document that loses all its words stays with an
     empty text. See ``cut_spans`` for the added columns, and ``documents`` for odd rows.
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
-    place = "doc long, version long, position int"
+    slack, per_slice = min_words - _seed_words(min_words), max(per_slice, 2)
     with workspace(documents.sparkSession) as store:
-        kept = map_batches(
-            identified(documents), partial(_minimisers, min_words), f"{place}, seed long, left int, right int"
-        )
-        kept = store(kept, "minimisers")
-        # A suffix with a seed of its own can match no neighbour, so its words are never shuffled.
-        shared = store(kept.groupBy("seed").count().where("count > 1"), "seeds")
-        wanted = salted_join(kept, shared, ["seed"], "inner", spread_by=_PLACE, counted_in="count").groupBy(*DOCUMENT)
-        wanted = wanted.agg(
-            F.expr(f"collect_set(struct(position, left, right, count > {most_per_seed} AS crowded)) AS wanted")
-        )
-        schema = f"{place}, seed long, check long, after binary, before binary, crowded boolean"
-        suffixes = map_batches(texts_for(documents, store(wanted, "wanted")), partial(_suffixes, min_words), schema)
-        suffixes = store(suffixes, "suffixes")
-
-        suffix_array = suffixes.where("NOT crowded").repartition("seed").sortWithinPartitions("seed", "check", "after")
-        spans = map_partitions(
-            suffix_array,
-            lambda batches: map(partial(_matches, min_words), _whole_seeds(batches)),
-            "doc long, version long, start int, end int, later boolean",
-        )
-        windows = suffixes.where("crowded").selectExpr(
-            "seed AS digest", "check", "struct(doc, version, position AS start) AS place"
-        )
-        return cut_spans(documents, spans.union(repeated_windows(windows, min_words, store)))
+        schema = "doc long, version long, position int, seed long, left int, right int"
+        kept = store(map_batches(identified(documents), partial(_minimisers, min_words), schema), "minimisers")
+        wanted = _sharing_seeds(kept, per_slice, store).groupBy(*DOCUMENT)
+        wanted = store(wanted.agg(F.expr("collect_set(struct(position, left, right, count)) AS wanted")), "wanted")
+        suffixes = map_batches(texts_for(documents, wanted), partial(_suffixes, min_words), f"{_SUFFIX}, count long")
+        matches = [store(_compared(suffixes, min_words, slack, per_slice), "matches")]
+        while not (undecided := matches[-1].where("open")).isEmpty():
+            windows, slack = store(_at_every_window(undecided, slack), "windows"), 0
+            suffixes = _sharing_seeds(windows, per_slice, store)
+            matches.append(store(_compared(suffixes, min_words, slack, per_slice), "matches"))
+        wider_end = "if(start < later_start OR end > later_end, end, 0)"
+        both = f"stack(2, later_start, later_end, true, start, {wider_end}, false)"
+        spans = reduce(DataFrame.union, matches).selectExpr(*DOCUMENT, both)
+        return cut_spans(documents, spans.toDF(*DOCUMENT, "start", "end", "later").where("end > 0"))

@@ -1,3 +1,4 @@
+import zlib
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_it_left(spark, tmp_path, library
         34: f"{prose(34, 200)} {passage} {prose(-34, 200)}",
         35: f"{prose(35, 200)} {passage} {prose(-35, 200)}",
         36: prose(36, 20_000),
+        37: passage,
+        38: clean[2],
         None: prose("no id", 30),
     }
     rows = [*(clean | junk | planted).items(), (1, clean[1])]
@@ -40,10 +43,15 @@ def test_each_stage_acts_on_what_the_one_before_it_left(spark, tmp_path, library
     assert (without_lines[31]["text"], without_lines[32]["text"]) == (planted[31], prose(32, 40))
     assert set(without_copies) == set(filtered) - {33} and stored[2].count() == len(without_copies)
     assert {n for n in final if final[n]["text"] != (clean | planted)[n]} == {32, 35}
+    assert set(without_copies) - set(final) == {37, 38}
     assert final[35]["text"] == f"{prose(35, 200)} {prose(-35, 200)}"
     assert all(row["n_chars"] == len(row["text"]) and row["removed_lines"] == "mine" for row in final.values())
     tokens = sum(len(library_tokenizer.encode(row["text"], add_special_tokens=False).ids) + 1 for row in final.values())
     assert {piece["doc_id"] for piece in pieces} == set(final) and sum(piece["length"] for piece in pieces) == tokens
+    sequences = by_id(corpus_pipeline.store_sequences(spark, f"{tmp_path}/out"), "sequence_id")
+    for piece in pieces:
+        ids = sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :][: 4 * piece["length"]]
+        assert zlib.crc32(ids) == piece["ids_crc32"]
 
 
 def test_resuming_keeps_finished_stages_but_nothing_left_from_an_earlier_run(spark, tmp_path, monkeypatch):
@@ -68,6 +76,7 @@ def test_resuming_keeps_finished_stages_but_nothing_left_from_an_earlier_run(spa
     for _ in range(2):
         assert corpus_pipeline.run(spark, new, f"{tmp_path}/out", resume=True).first().text == "newabc"
     assert ran == [*"abc", "a", *"bc"]
+    assert corpus_pipeline.run(spark, old, f"{tmp_path}/out", resume=True).first().text == "oldabc"
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from caregauge.llm import queries
+from caregauge.llm import queries, suffix_dedup
 from caregauge.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.corpora import by_id, corpus, prose, records, words_of
 
@@ -29,11 +29,11 @@ def outcome(result) -> dict:
     return {n: (words_of(row["text"]), row["repeated_words"], row["removed_words"]) for n, row in by_id(result).items()}
 
 
-@pytest.mark.parametrize("width, most_per_seed", [(1, 10_000), (11, 10_000), (12, 40), (13, 1)])
-def test_a_two_word_language_full_of_partial_matches(spark, width, most_per_seed):
+@pytest.mark.parametrize("width, per_slice", [(1, 10_000), (11, 10_000), (12, 40), (13, 1)])
+def test_a_two_word_language_full_of_partial_matches(spark, width, per_slice):
     draw = random.Random(width)
     rows = [(n, " ".join(draw.choices(["a", "bé"], k=draw.randint(0, 60)))) for n in range(60)]
-    assert outcome(remove_repeated_passages(corpus(spark, rows), width, most_per_seed)) == by_every_window(rows, width)
+    assert outcome(remove_repeated_passages(corpus(spark, rows), width, per_slice)) == by_every_window(rows, width)
 
 
 def test_odd_rows_and_what_is_left_of_the_white_space(spark):
@@ -62,6 +62,22 @@ def test_odd_rows_and_what_is_left_of_the_white_space(spark):
     assert list(result[0]) == [*documents.columns, "repeated_words", "removed_spans"]
 
 
+def test_a_frequent_passage_is_sorted_in_small_slices_and_near_misses_stay(spark, monkeypatch):
+    passage, phrase, fullest, compared = prose("passage", 60), prose("phrase", 49), [], suffix_dedup.map_partitions
+
+    def watched(suffixes, *arguments):
+        fullest.append(suffixes.groupBy("slice").count().agg({"count": "max"}).first()[0])
+        return compared(suffixes, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "map_partitions", watched)
+    rows = [(n, f"{prose(n % 7, 9)} {passage} {prose(n, 9)}") for n in range(150)]
+    # The hashes of these two last words agree in their upper 32 bits.
+    rows += [(200, f"{phrase} w36803"), (201, f"{phrase} w84708")]
+    found = outcome(remove_repeated_passages(corpus(spark, rows), per_slice=20))
+    assert found == by_every_window(rows, 50) and found[201][1:] == (0, 0)
+    assert len(fullest) > 1 and max(fullest) < 40
+
+
 def test_no_documents_give_none(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
 

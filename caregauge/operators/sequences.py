@@ -56,8 +56,9 @@ def with_past(
     for name in last:
         past[f"last_{name}"] = F.coalesce(F.last(name, ignorenulls=True).over(before_row), f"last_{name}")
     # Only a block's first key can have rows in earlier blocks, so this is at most a row per shuffle partition.
-    inherited = F.broadcast(inherited.where("_rows > 0"))
-    return blocks.join(inherited, [key, "_block"], "left").withColumns(past).select(*rows.columns, *past)
+    blocks = blocks.join(F.broadcast(inherited.where("_rows > 0")), [key, "_block"], "left")
+    one_each = blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+    return one_each.withColumns(past).select(*rows.columns, *past)
 
 
 def with_previous(rows: DataFrame, key: str, time: str, tie: str, columns: Sequence[str]) -> DataFrame:

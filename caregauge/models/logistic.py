@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregauge.sources.storage import scratch_folder
+
 MAX_ITERATIONS = 100
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,10 @@ def fit_logistic(
     model = Pipeline(stages=[encoder, regression.setMaxIter(max_iterations)]).fit(cases)
     if model.stages[-1].summary.totalIterations >= max_iterations:
         log.warning("the model of %s has not converged after %d iterations", label, max_iterations)
-    return model
+    # The summary holds the session, which can't be sent to tasks once it has observed metrics. A stored copy has none.
+    stored = f"{scratch_folder(examples.sparkSession, 'model')}/regression"
+    model.stages[-1].save(stored)
+    return PipelineModel([encoder, LogisticRegressionModel.load(stored)])
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -10,8 +10,13 @@ def ascii_words(text: str, shortest: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[A-Za-z]{{{shortest},}}"), 0)
 
 
+def written_words(text: str) -> Column:
+    """Every word of two or more letters of any script in a text, as written."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{2,}"), 0)
+
+
 def content_words(text: str) -> Column:
     """The different words of two or more letters of any script in a text, in lower case, without English stop words."""
-    written = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{2,}"), 0)
+    written = written_words(text)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     return F.array_distinct(F.filter(F.transform(written, F.lower), lambda word: ~F.array_contains(stop_words, word)))

@@ -3,8 +3,8 @@
 A comment is a sentence or two, and two comments on one theme often share no word. So every word is first
 given a random direction, which is then mixed a few times with those of the words that it occurs with (Chen
 et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). The words of a theme
-end up pointing the same way, while routine phrases and names, which go with anything, fade. Comments are
-then clustered by the sum of their words. No word is left out, and the vocabulary is never collected.
+end up pointing the same way, while routine phrases, which go with anything, fade. Comments are
+then clustered by the sum of their words. No word is left out for being rare, and the vocabulary is never collected.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -13,12 +13,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregauge.functions.words import content_words
-from caregauge.operators.joins import salted_join
+from caregauge.functions.words import content_words, written_words
+from caregauge.operators.joins import keys_of, salted_join
 from caregauge.sources.storage import materialize
 
 TERMS_PER_TOPIC = 10
-UNASSIGNED = -1
+UNASSIGNED, PLACEHOLDER = -1, -2
+# What staff write when there is nothing to say. A comment of only such words has no theme.
+PLACEHOLDER_WORDS = "applicable chart comment comments concerns na nil none note notes nothing null see today".split()
 # Words occur together if at most this many lie between them, which keeps a long text's cost linear.
 REACH = 12
 MIXING_STEPS = 4
@@ -28,6 +30,14 @@ RESTARTS = 3
 _AXES = [f"axis_{number}" for number in range(32)]
 
 
+def _names(comments: DataFrame) -> DataFrame:
+    """Each ``word``, in lower case, that is written with a capital and then small letters, and never starts small."""
+    spelling = F.col("spelling")
+    is_name = F.every(spelling.rlike(r"^\p{Lu}")) & F.some(spelling.rlike(r"\p{Ll}"))
+    spelled = comments.select(F.explode(written_words("comment_text")).alias("spelling"))
+    return keys_of(spelled.groupBy(F.lower(spelling).alias("word")).agg(is_name.alias("name")).where("name"), "word")
+
+
 def _ties(texts: DataFrame, uses: DataFrame, total: int) -> DataFrame:
     """How much of its direction each ``word`` takes from each ``other``, by how strongly they correlate."""
     nearby = f"slice(words, greatest(place - {REACH}, 0) + 1, least(place, {REACH}) + {REACH + 1})"
@@ -59,7 +69,7 @@ def _assign_topics(texts: DataFrame, uses: DataFrame, topics: int) -> DataFrame:
     """The ``topic_id`` of each ``text_id``."""
     total = texts.agg(F.sum("copies")).first()[0]
     one_topic = texts.selectExpr("text_id", "0 AS topic_id")
-    if not total or topics == 1:
+    if topics == 1 or uses.isEmpty():
         return one_topic
     worded = salted_join(uses, _directions(_ties(texts, uses, total)), ["word"], "inner", spread_by=["text_id"])
     sums = worded.groupBy("text_id", "copies").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in _AXES))
@@ -86,18 +96,23 @@ def _top_terms(uses: DataFrame, assigned: DataFrame) -> DataFrame:
 def comment_topics(comments: DataFrame, topics: int) -> DataFrame:
     """Up to ``topics`` themes of ``screening_comments``, with one row per clinic and theme that occurs there.
 
-    Every comment that isn't null counts for one theme, or for the topic ``UNASSIGNED`` if it has no words.
-    ``topic_share`` is the theme's part of the clinic's ``comments``, and ``lift`` is that against the
-    ``overall_share``. A name that recurs can be among the ``top_terms``: treat them like the comments.
+    Every comment that isn't null counts for one theme, for ``PLACEHOLDER`` if it is one such as "none", or for
+    ``UNASSIGNED`` if it has no words. ``topic_share`` is the theme's part of the clinic's ``comments``, and ``lift``
+    is that against the ``overall_share``. Names make no theme and are no ``top_terms``, as far as their capital
+    shows them. One that is also written small can get through: treat the terms like the comments.
     """
-    written = comments.where("comment_text IS NOT NULL").select("clinic", content_words("comment_text").alias("words"))
+    comments = materialize(comments.where("comment_text IS NOT NULL").select("clinic", "comment_text"), "comments")
+    written = comments.select("clinic", content_words("comment_text").alias("words"))
     written = materialize(
         written.groupBy("clinic", "words").count().withColumn("text_id", F.xxhash64("words")), "comments"
     )
-    texts = written.where("size(words) > 0").groupBy("text_id", "words").agg(F.expr("sum(count) AS copies"))
+    says_something = F.size(F.array_except("words", F.lit(PLACEHOLDER_WORDS))) > 0
+    texts = written.where(says_something).groupBy("text_id", "words").agg(F.expr("sum(count) AS copies"))
     uses = texts.selectExpr("text_id", "copies", "explode(words) AS word")
+    uses = materialize(uses.join(_names(comments), "word", "left_anti"), "uses")
     assigned = materialize(_assign_topics(texts, uses, topics), "topics")
-    counts = written.join(assigned, "text_id", "left").fillna({"topic_id": UNASSIGNED})
+    no_theme = F.when(says_something | (F.size("words") == 0), UNASSIGNED).otherwise(PLACEHOLDER)
+    counts = written.join(assigned, "text_id", "left").withColumn("topic_id", F.coalesce("topic_id", no_theme))
     counts = counts.groupBy("clinic", "topic_id").agg(F.expr("sum(count) AS comments"))
 
     def mass(*per: str) -> Column:

@@ -15,6 +15,7 @@ from caregauge.models import queries, suggestions, topics, unscored
 from caregauge.period import DEFAULT_PERIOD
 from caregauge.questionnaire import PROBLEMS
 from caregauge.sources.storage import materialize
+from caregauge.sources.tallies import Tally
 from tests.records import Records, at
 from tests.support import database, frame, rows_of
 
@@ -139,6 +140,18 @@ def test_topics_lose_no_dominant_theme_rare_word_script_or_clinic(spark, tmp_pat
     assert found[found.topic_id == topics.UNASSIGNED].index.tolist() == ["Clinic D"]
 
 
+def test_placeholders_and_names_take_no_theme_of_the_sample(spark, large_sample):
+    found = queries.comment_topics(spark, large_sample).toArrow().to_pandas()
+    terms = {term for listed in found.top_terms for term in listed.split(", ")}
+    comments = expected(large_sample, "screening_comments").comment_text.dropna()
+    contacts = set(comments.str.extractall(r"Contact: (\w+), (\w+)").stack().str.lower())
+    ordinary_words = set(comments.str.findall(r"\b[a-z]+\b").explode())
+    assert len(contacts) > 100 and terms & {"null", "none", "note", *(contacts - ordinary_words)} == set()
+    placeholders = comments.str.strip().str.lower().isin(["none", "null", "see note", "no concerns today"]).sum()
+    assert found[found.topic_id == topics.PLACEHOLDER].comments.sum() == placeholders
+    assert found.comments.sum() == len(comments)
+
+
 def test_suggestions_hold_on_unseen_visits_and_include_what_is_described(spark, large_sample):
     base = AuditBase.of(Site.from_folder(spark, large_sample), DEFAULT_PERIOD).materialized()
     visits = materialize(suggestions.commented_visits(base), "visits")
@@ -196,6 +209,8 @@ def test_one_visit_and_nothing_to_learn_from(spark, tmp_path, query, rows):
     records = Records()
     visit = records.visit(1, "2015-12-01 09:00", provider_name=None, care_level_code=None)
     records.document(visit, score="6", physical="pain", comment="hurts")
+    # Models must also work in a session that has observed metrics, as any audit before them makes it do.
+    Tally(rows="true").of(spark.range(1)).collect()
     result = rows_of(query(spark, records.write(tmp_path)))
     assert len(result) == rows
     assert not any(pd.isna(value) for row in result for value in row)

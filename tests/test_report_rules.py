@@ -8,6 +8,7 @@ import pytest
 
 from caregauge import Site
 from caregauge.plans.publish import run_audit
+from caregauge.sources.editions import current_edition
 from tests.records import Records, at
 
 BANDS = ("Stresslvl 0-4", "Stresslvl 5-8", "Stresslvl 9-10")
@@ -253,7 +254,8 @@ def test_visits_that_share_a_number_share_their_answers(case):
 
 
 def test_unreadable_answers_are_listed_with_their_visit(spark, output, case):
-    listed = spark.read.parquet(str(output / "unreadable_answers")).select("visit_number", "item", "value").collect()
+    stored = spark.read.parquet(f"{current_edition(spark, str(output))}/unreadable_answers")
+    listed = stored.select("visit_number", "item", "value").collect()
     assert set(map(tuple, listed)) == {
         (*case("attested maybe", "VisitNumber")[0], "attested", "maybe"),
         (*case("score 7/10", "VisitNumber")[0], "score", "7/10"),

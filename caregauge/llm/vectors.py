@@ -1,5 +1,7 @@
 """Tables of vectors: a ``vec_id`` and an ``embedding``, which is an array of numbers."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -7,10 +9,19 @@ from pyspark.sql import functions as F
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """The ``vec_id`` and the ``embedding``, in doubles, of the rows that have one without null or non-finite entries."""
+    """The ``vec_id`` and the ``embedding``, in doubles, of the rows where that has entries and all are finite."""
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    # Spark ranks NaN above infinity.
-    return rows.where(F.forall("embedding", lambda entry: F.abs(entry) < float("inf")))
+    # Spark ranks NaN above infinity, and a null entry makes ``array_contains`` null.
+    bounded = (F.array_min("embedding") > -math.inf) & (F.array_max("embedding") < math.inf)
+    return rows.where(bounded & ~F.array_contains("embedding", math.inf))
+
+
+def finite_rows(vectors: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some arrays have ``width`` entries, at least one and all finite, and a matrix of those."""
+    rows = np.flatnonzero(vectors.value_lengths().fill_null(0).to_numpy() == (width or -1))
+    matrix = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), width)
+    finite = np.isfinite(matrix).all(axis=1)
+    return rows[finite], matrix[finite]
 
 
 def on_grid(steps_per_unit: int, origin: int = 0) -> Column:
@@ -19,8 +30,8 @@ def on_grid(steps_per_unit: int, origin: int = 0) -> Column:
 
 
 def usual_length(vectors: DataFrame) -> int:
-    """The most frequent length of the embeddings that aren't empty, the greater of two that tie; 0 if there are none."""
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
+    """The most frequent length of some embeddings, the greater of two that tie; 0 if there are none."""
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     return lengths.agg(F.expr("max(struct(count, length)).length")).first()[0] or 0
 
 

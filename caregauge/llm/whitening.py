@@ -4,6 +4,7 @@ One pass over all vectors gives their covariance. Its leading eigenpairs are fou
 eigenvalues per task. Only matrices whose size is fixed by the dimensions reach the driver, and no vector is shuffled.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -12,16 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caregauge.llm.batches import Columns, computed, map_partitions
+from caregauge.llm.batches import Columns, map_batches, map_partitions
 from caregauge.llm.contours import Interval, eigenpairs_in, leading_intervals
-from caregauge.llm.vectors import as_arrays, as_matrix, finite_vectors, usual_length
+from caregauge.llm.vectors import as_arrays, as_matrix, finite_rows, finite_vectors, usual_length
 
 # Bounds the covariance, which is sent to tasks, to 128 MB.
 MOST_DIMENSIONS = 4096
-# The tasks' moments are merged in a tree, whose levels have this many tasks.
-_MERGING_TASKS = (32, 1)
 
 
 class Moments(NamedTuple):
@@ -63,14 +61,15 @@ def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Moments]:
 
 
 def moments_of(vectors: DataFrame, width: int) -> Moments:
-    """The moments of a table's only column, in which every array has ``width`` doubles."""
+    """The moments of the arrays with ``width`` finite entries in a table's only column, merged in a tree of tasks."""
 
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _as_one_row(Moments.of(as_matrix(batch[0], width)) for batch in batches)
+        matrices = (finite_rows(batch[0], width)[1] for batch in batches)
+        return _as_one_row(Moments.of(matrix) for matrix in matrices if len(matrix))
 
     schema = "count long, mean binary, scatter binary"
     parts = map_partitions(vectors, by_task, schema)
-    for tasks in _MERGING_TASKS:
+    for tasks in (math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism), 1):
         parts = map_partitions(parts.repartition(tasks), lambda batches: _as_one_row(_from_rows(batches)), schema)
     return next(_from_rows(parts.toArrow().to_batches()), Moments(0, np.zeros(width), np.zeros((width, width))))
 
@@ -94,10 +93,6 @@ def principal_axes(spark: SparkSession, covariance: np.ndarray, wanted: int) ->
     return found["variance"].to_numpy(), axes * np.sign(largest)
 
 
-def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
-    return finite_vectors(embeddings).where(F.size("embedding") == dimensions).where("size(embedding) > 0")
-
-
 @dataclass(frozen=True)
 class Whitening:
     """Fitted to ``count`` vectors. Each row of ``axes`` is a component, along which they have one of ``variances``."""
@@ -117,11 +112,13 @@ class Whitening:
         """The ``vec_id``, ``embedding`` and ``whitened`` vector of each finite embedding of the fitted length."""
         scaled = (self.axes / np.sqrt(self.variances)[:, None]).T
 
-        def whitened(vectors: pa.ListArray) -> pa.ListArray:
-            return as_arrays((as_matrix(vectors, len(self.mean)) - self.mean) @ scaled)
+        def whitened(batch: pa.RecordBatch) -> Columns:
+            rows, matrix = finite_rows(batch["embedding"], len(self.mean))
+            kept = {name: batch[name].take(rows) for name in batch.schema.names}
+            return kept | {"whitened": as_arrays((matrix - self.mean) @ scaled)}
 
-        vectors = _usable(embeddings, len(self.mean))
-        return vectors.withColumn("whitened", computed(whitened, "array<double>", "embedding"))
+        vectors = embeddings.select("vec_id", "embedding")
+        return map_batches(vectors, whitened, ", ".join([*map(" ".join, vectors.dtypes), "whitened array<double>"]))
 
     def identity_error(self, embeddings: DataFrame) -> float:
         """How far any entry of the whitened embeddings' covariance is from that of the identity matrix."""
@@ -141,6 +138,6 @@ def fit_whitening(embeddings: DataFrame, components: int, dimensions: int | None
         dimensions = usual_length(finite_vectors(embeddings))
     if components < 1 or dimensions > MOST_DIMENSIONS:
         raise ValueError(f"cannot take {components} components of {dimensions} dimensions")
-    moments = moments_of(_usable(embeddings, dimensions).select("embedding"), dimensions)
+    moments = moments_of(embeddings.select("embedding"), dimensions)
     variances, axes = principal_axes(embeddings.sparkSession, moments.covariance, components)
     return Whitening(moments.count, moments.mean, axes, variances, float(moments.covariance.trace()))

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.llm.batches import Columns, map_batches, map_partitions
+from caregauge.llm.batches import Columns, as_binary, bytes_of, map_batches, map_partitions
 from caregauge.llm.expiry_heaps import ExpiryHeaps
-from caregauge.llm.vectors import as_arrays, as_matrix, finite_vectors, on_grid
+from caregauge.llm.vectors import as_arrays, as_matrix, finite_vectors
 from caregauge.sources.storage import materialize
 
 # Square roots and drifts are rounded. A gap is shortened by this share of them, so that it never expires too late.
@@ -28,6 +28,8 @@ _ROUNDING = 1e-12
 # The centroids and their sums are sent to every task, and may have this many entries.
 MOST_CENTROID_ENTRIES = 1 << 24
 _DISTANCES_AT_ONCE = 1 << 20
+# A point is packed as 32-bit numbers, and ``previous`` is its cluster before it was last measured.
+_MEASURED = "vec_id long, point binary, previous int, cluster int, expiry double"
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,21 @@ class Clustering:
         return [sums.get(cluster, 0) for cluster in range(len(self.centroids))]
 
 
-def _first_centroids(points: DataFrame, count: int, dimensions: int, seed: int) -> np.ndarray:
+def _drawn(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    chosen = points.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "point").limit(count).collect()
-    return np.array([row.point for row in chosen], np.int64).reshape(-1, dimensions)
+    chosen = vectors.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "embedding").limit(count)
+    return np.array([row.embedding for row in chosen.collect()])
+
+
+def _on_grid(vectors: np.ndarray, steps_per_unit: int) -> np.ndarray:
+    points = np.floor(vectors * steps_per_unit)
+    if 4 * np.square(points).sum(axis=1).max(initial=0) >= 2**63:
+        raise OverflowError("a vector is too long for its squared distances to fit 64 bits; take a coarser grid")
+    return points.astype(np.int64)
+
+
+def _unpacked(points: pa.Array) -> np.ndarray:
+    return bytes_of(points)[0].view("<i4").reshape(len(points), -1).astype(np.int64)
 
 
 def _two_nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,27 +73,32 @@ def _two_nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray,
     return squared.argmin(axis=1), lowest[:, 0], lowest[:, -1]
 
 
-def _measured(centroids: np.ndarray, drift: np.ndarray, vectors: pa.RecordBatch) -> Columns:
-    points = as_matrix(vectors["point"], centroids.shape[1])
-    if 4 * np.square(points, dtype=float).sum(axis=1).max() >= 2**63:
-        raise OverflowError("a vector is too long for its squared distances to fit 64 bits; take a coarser grid")
+def _measured(points: np.ndarray, centroids: np.ndarray, drift: np.ndarray) -> Columns:
+    """Each point's nearest ``cluster``, and the drift at which that may change."""
     parts = np.array_split(points, 1 + len(points) * len(centroids) // _DISTANCES_AT_ONCE)
     nearest, upper, lower = map(np.concatenate, zip(*(_two_nearest(part, centroids) for part in parts)))
-    expiry = (drift[nearest] + lower) * (1 - _ROUNDING) - upper
-    columns = dict(zip(vectors.schema.names, vectors.columns))
-    return columns | {"cluster": nearest, "previous": vectors["cluster"], "expiry": expiry}
+    return {"cluster": nearest, "expiry": (drift[nearest] + lower) * (1 - _ROUNDING) - upper}
+
+
+def _first_scan(centroids: np.ndarray, steps_per_unit: int, vectors: pa.RecordBatch) -> Columns:
+    points = _on_grid(as_matrix(vectors["embedding"], centroids.shape[1]), steps_per_unit)
+    packed = as_binary(points.astype("<i4").ravel(), np.arange(len(points) + 1) * points.shape[1])
+    new = {"vec_id": vectors["vec_id"], "point": packed, "previous": np.full(len(points), -1)}
+    return new | _measured(points, centroids, np.zeros(len(centroids)))
+
 
+def _rescan(centroids: np.ndarray, drift: np.ndarray, popped: DataFrame) -> DataFrame:
+    def again(vectors: pa.RecordBatch) -> Columns:
+        columns = dict(zip(vectors.schema.names, vectors.columns), previous=vectors["cluster"])
+        return columns | _measured(_unpacked(vectors["point"]), centroids, drift)
 
-def _rescan(centroids: np.ndarray, drift: np.ndarray, vectors: DataFrame) -> DataFrame:
-    """Give vectors their nearest ``cluster`` and a new ``expiry``, and keep the cluster they had as ``previous``."""
-    schema = ", ".join(map(" ".join, vectors.dtypes))
-    return map_batches(vectors, partial(_measured, centroids, drift), schema)
+    return map_batches(popped, again, popped.schema.toDDL())
 
 
 def _summed_moves(shape: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     change = np.zeros(shape, np.int64)
     for moved in batches:
-        counted = np.pad(as_matrix(moved["point"], shape[1] - 1), ((0, 0), (0, 1)), constant_values=1)
+        counted = np.pad(_unpacked(moved["point"]), ((0, 0), (0, 1)), constant_values=1)
         previous = moved["previous"].to_numpy()
         np.add.at(change, moved["cluster"].to_numpy(), counted)
         np.subtract.at(change, previous[previous >= 0], counted[previous >= 0])
@@ -99,7 +117,7 @@ def _change_of_totals(rescanned: DataFrame, shape: tuple[int, int]) -> np.ndarra
 
 
 def _distances(centroids: np.ndarray, vectors: pa.RecordBatch) -> Columns:
-    offsets = as_matrix(vectors["point"], centroids.shape[1]) - centroids[vectors["cluster"].to_numpy()]
+    offsets = _unpacked(vectors["point"]) - centroids[vectors["cluster"].to_numpy()]
     return {"vec_id": vectors["vec_id"], "cluster": vectors["cluster"], "distance": (offsets**2).sum(axis=1)}
 
 
@@ -118,13 +136,12 @@ def cluster_vectors(
     """
     if min(clusters, dimensions, steps_per_unit) < 1 or rounds < 0 or clusters * dimensions > MOST_CENTROID_ENTRIES:
         raise ValueError(f"cannot make {clusters} clusters of {dimensions} dimensions in {rounds} rounds")
-    points = finite_vectors(embeddings).where(F.size("embedding") == dimensions)
-    points = points.select(F.col("vec_id").cast("long"), on_grid(steps_per_unit).alias("point"))
-    centroids = _first_centroids(points, clusters, dimensions, seed)
+    vectors = finite_vectors(embeddings).where(F.size("embedding") == dimensions)
+    centroids = _on_grid(_drawn(vectors, clusters, seed).reshape(-1, dimensions), steps_per_unit)
     drift, rescanned = np.zeros(len(centroids)), []
     totals = np.zeros((len(centroids), dimensions + 1), np.int64)
-    with closing(ExpiryHeaps()) as heaps:
-        pushed = heaps.push(_rescan(centroids, drift, points.selectExpr("*", "-1 cluster", "-1 previous", "0D expiry")))
+    with closing(ExpiryHeaps(embeddings.sparkSession, _MEASURED)) as heaps:
+        pushed = heaps.push(map_batches(vectors, partial(_first_scan, centroids, steps_per_unit), _MEASURED))
         for _ in range(rounds):
             totals += _change_of_totals(pushed, totals.shape)
             sums, counts = totals[:, :-1], totals[:, -1:]

@@ -5,16 +5,16 @@ its rows as a new run, whose files are sorted by ``cluster`` and ``expiry``. A p
 range filter, for which Parquet skips the pages behind it. What isn't popped is neither shuffled nor handed to Python.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregauge.sources.storage import held
+from caregauge.sources.files import TemporaryFolder
+from caregauge.sources.storage import checkpoint_folder, write_table
+from caregauge.sources.tallies import Tally
 
 
 def _of_own_cluster(limits: np.ndarray) -> Column:
@@ -31,38 +31,37 @@ def _beyond(limits: np.ndarray) -> Column:
 
 @dataclass
 class _Run:
-    """Stored ``rows``, ``size`` of them, of which ``left`` lie beyond each cluster's ``popped_to``."""
+    """A ``folder`` with ``size`` rows, of which ``left`` haven't been popped."""
 
-    rows: DataFrame
-    storage: ExitStack
+    folder: TemporaryFolder
     size: int
     left: int
-    popped_to: np.ndarray | None = None
-
-    def remaining(self) -> DataFrame:
-        return self.rows if self.popped_to is None else self.rows.where(_beyond(self.popped_to))
 
 
 class ExpiryHeaps:
-    """Rows with a ``cluster`` from 0 and an ``expiry``, stored in the checkpoint folder until ``close`` is called."""
+    """Rows of ``schema``, which has a ``cluster`` from 0 and an ``expiry``, stored until the heaps are closed."""
 
-    def __init__(self):
-        self._runs: list[_Run] = []
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark = spark
+        self._schema = f"{schema}, run int"
+        self._runs: dict[int, _Run] = {}
+        self._pushes = 0
+        # The runs numbered below this have been popped up to the limits of the last pop.
+        self._first_whole_run, self._popped_to = 0, None
 
     def close(self) -> None:
-        for run in self._runs:
-            run.storage.close()
+        self._discard(list(self._runs))
 
     def rows(self) -> DataFrame:
-        return reduce(DataFrame.union, (run.remaining() for run in self._runs))
+        return self._remaining(self._runs).drop("run")
 
     def stored_rows(self) -> int:
         """How many rows the runs hold, popped ones included: never more than twice those in the heaps."""
-        return sum(run.size for run in self._runs)
+        return sum(run.size for run in self._runs.values())
 
     def push(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._add_run(rows.withColumn("origin", F.lit(-1)))[0]
+        return self._add_run(rows.withColumn("run", F.lit(-1)))[0]
 
     def replace_expired(self, limits: np.ndarray, renew: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
         """Pop the rows whose expiry is at most their cluster's limit, and push what ``renew`` makes of them.
@@ -70,29 +69,32 @@ class ExpiryHeaps:
         Limits never fall, and ``renew`` keeps every row and column. Returns the pushed rows, which can be read
         until the next call, and their number.
         """
-        runs = list(self._runs)
-        fronts = (run.remaining().where(_up_to(limits)).withColumn("origin", F.lit(at)) for at, run in enumerate(runs))
-        pushed, popped = self._add_run(renew(reduce(DataFrame.union, fronts)))
-        for run, count in zip(runs, popped):
-            run.left, run.popped_to = run.left - count, limits.copy()
-        self._merge_spent_runs()
-        return pushed, sum(popped)
-
-    def _merge_spent_runs(self) -> None:
-        """Give up the runs that are mostly popped, after moving what is left of them to a new one."""
-        spent = [run for run in self._runs if 2 * run.left < run.size]
-        if spent:
-            self.push(reduce(DataFrame.union, (run.remaining() for run in spent)))
-        self._runs = [run for run in self._runs if 2 * run.left >= run.size]
-        for run in spent:
-            run.storage.close()
-
-    def _add_run(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Store a run, counting on the way how many of its rows came from each of the others."""
-        tally, storage = Observation(), ExitStack()
-        origins = [F.count_if(F.col("origin") == at).alias(str(at)) for at in range(len(self._runs))]
-        ordered = rows.sortWithinPartitions("cluster", "expiry").observe(tally, F.count("*").alias("size"), *origins)
-        stored = storage.enter_context(held(ordered.drop("origin"), "heap"))
-        counts = tally.get
-        self._runs.append(_Run(stored, storage, counts["size"], counts["size"]))
-        return stored, [counts[str(at)] for at in range(len(origins))]
+        renewed, new_run = renew(self._remaining(self._runs).where(_up_to(limits))), self._pushes
+        pushed = self._add_run(renewed)
+        self._first_whole_run, self._popped_to = new_run, limits.copy()
+        spent = [number for number, run in self._runs.items() if 2 * run.left < run.size]
+        if any(self._runs[number].left for number in spent):
+            self._add_run(self._remaining(spent))
+        self._discard(spent)
+        return pushed
+
+    def _remaining(self, runs: Iterable[int]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*(self._runs[number].folder.path for number in runs))
+        if self._popped_to is None:
+            return rows
+        return rows.where((F.col("run") >= self._first_whole_run) | _beyond(self._popped_to))
+
+    def _add_run(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store a run, counting on the way how many rows it takes from each of the others."""
+        number, folder = self._pushes, TemporaryFolder(self._spark, checkpoint_folder(self._spark), "heap")
+        tally = Tally(size="true", **{f"from_{origin}": f"run = {origin}" for origin in self._runs})
+        ordered = tally.of(rows).withColumn("run", F.lit(number)).sortWithinPartitions("cluster", "expiry")
+        stored = write_table(ordered, folder.path)
+        for origin, run in self._runs.items():
+            run.left -= tally[f"from_{origin}"]
+        self._runs[number], self._pushes = _Run(folder, tally["size"], tally["size"]), number + 1
+        return stored.drop("run"), tally["size"]
+
+    def _discard(self, runs: Iterable[int]) -> None:
+        for number in runs:
+            self._runs.pop(number).folder.remove()

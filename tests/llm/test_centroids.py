@@ -5,7 +5,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
 
 from caregauge.llm.centroids import cluster_vectors
 from caregauge.llm.expiry_heaps import ExpiryHeaps
@@ -77,7 +76,7 @@ def test_no_vectors_give_no_rows(spark, tmp_path):
 
 
 def test_distances_beyond_64_bits_are_refused(spark):
-    with pytest.raises(PythonException, match="coarser grid"):
+    with pytest.raises(OverflowError, match="coarser grid"):
         cluster_vectors(embeddings(spark, [(1, [1e30]), (2, [0.0])]), clusters=2, dimensions=1)
 
 
@@ -89,7 +88,7 @@ def test_heaps_pop_each_cluster_up_to_its_own_limit_and_stay_small(spark):
         plans.append(physical_plan(popped))
         return popped.withColumn("expiry", popped["expiry"] + 1000)
 
-    with closing(ExpiryHeaps()) as heaps:
+    with closing(ExpiryHeaps(spark, "id long, cluster int, expiry double")) as heaps:
         heaps.push(rows)
         pushed, count = heaps.replace_expired(np.array([2.0, 0.0]), postpone)
         assert (sorted(row.id for row in pushed.collect()), count) == ([0, 1, 2, 4], 4)

@@ -12,6 +12,7 @@ A frequent seed's suffixes are dealt out to slices, each sorted by itself. The f
 slice then meet in a further array, with a suffix for each of those windows, and so on until no seed needs slicing.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -194,8 +195,9 @@ def remove_repeated_passages(
         matches = [store(_compared(suffixes, min_words, slack, per_slice), "matches")]
         while not (undecided := matches[-1].where("open")).isEmpty():
             windows, slack = store(_at_every_window(undecided, slack), "windows"), 0
-            suffixes = _sharing_seeds(windows, per_slice, store)
-            matches.append(store(_compared(suffixes, min_words, slack, per_slice), "matches"))
+            # A further array is far smaller, and is cut finer to keep as many tasks busy.
+            fewer = max(math.isqrt(per_slice), 2)
+            matches.append(store(_compared(_sharing_seeds(windows, fewer, store), min_words, slack, fewer), "matches"))
         wider_end = "if(start < later_start OR end > later_end, end, 0)"
         both = f"stack(2, later_start, later_end, true, start, {wider_end}, false)"
         spans = reduce(DataFrame.union, matches).selectExpr(*DOCUMENT, both)

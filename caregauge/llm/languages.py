@@ -9,7 +9,6 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched, combinations, cycle, islice
 
 import numpy as np

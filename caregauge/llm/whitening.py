@@ -1,7 +1,7 @@
 """Whitening embeddings: turning them to their principal axes and scaling each axis to a variance of one.
 
 One pass over all vectors gives their covariance. Its leading eigenpairs are found by ``contours``, an interval of
-eigenvalues per task. Only matrices whose size is fixed by the dimensions reach the driver, and no vector is shuffled.
+eigenvalues per task. Only matrices whose size is fixed by the dimensions are collected, and no vector is shuffled.
 """
 
 import math

@@ -17,11 +17,11 @@ from caregauge.audit.cohort import VISIT_ARCHIVE
 from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.text import text_equals
 from caregauge.operators.bloom import prefiltered
-from caregauge.operators.joins import keys_of
 from caregauge.questionnaire import CHECKLISTS, COMMENT, ITEMS_BY_CHART, SCORE
 from caregauge.sources.schemas import PARENTS
 from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
+from caregauge.sources.tallies import Tally
 
 ENTRY_TABLES = ("observation_entries", "observation_items")
 DOCUMENT_DETAILS = ("document_name", "created_ts")
@@ -58,12 +58,12 @@ def focus_on(site: Site, visits: DataFrame, items: Collection[str]) -> Site:
     """
     if any(part.carried for part in site.parts()):
         return site
-    documents = materialize(prefiltered(site["clinical_documents"], visits, "visit_id"), "documents")
-    entries = prefiltered(item_entries(site, items).drop("item"), documents, "document_id", count=documents.count())
-    entries = materialize(entries, "entries")
-    count = entries.count()
+    filed, links = Tally(documents="true"), Tally(entry_id="true", observation_id="observation_id IS NOT NULL")
+    documents = materialize(filed.of(prefiltered(site["clinical_documents"], visits, "visit_id")), "documents")
+    entries = prefiltered(item_entries(site, items).drop("item"), documents, "document_id", count=filed["documents"])
+    entries = materialize(links.of(entries), "entries")
     values = {
-        name: prefiltered(site[name], entries, link, count=count)
+        name: prefiltered(site[name], entries, link, count=links[link])
         for name, (parent, link) in PARENTS.items()
         if parent == "observation_entries" and name in answer_tables(items)
     }

@@ -63,15 +63,16 @@ def mark_revised(rows: DataFrame, first_version: DataFrame) -> DataFrame:
 class StoredAudit:
     """One period's report, kept in ``<folder>/<start>_<end>`` with the cohort and answers behind it.
 
-    A merge recomputes and writes only the visits that the new documents can affect. Readers see
-    the version before it until it has finished. The cohort is fixed by the first version.
+    A merge recomputes and writes only the visits that the new documents can affect, and reads only their buckets of
+    the answers and the report. Readers see the version before it until it has finished. The cohort is fixed by the
+    first version.
     """
 
     def __init__(self, spark: SparkSession, period: Period, folder: str):
         self.spark = spark
         self.period = period
         self.folder = f"{folder}/{period}"
-        self.answers = VersionedTable(spark, f"{self.folder}/answers", CONDENSED_SCHEMA, ["visit_id"])
+        self.answers = VersionedTable(spark, f"{self.folder}/answers", CONDENSED_SCHEMA, ["visit_id"], ["patient_id"])
         schema = f"{REPORT_SCHEMA}, visit_id bigint, revised int"
         self.report = VersionedTable(spark, f"{self.folder}/report", schema, ["visit_id"])
 
@@ -100,12 +101,15 @@ class StoredAudit:
         visits = _rows_of_visits(history_visits(site, self.period), documents)
         changed = self.answers.commit(condensed_answers(focus_on(site, documents, ITEMS), visits, ITEMS), version)
 
-        cohort, answers = self.spark.read.parquet(f"{self.folder}/cohort"), self.answers.read()
-        affected = AuditBase(materialize(affected_visits(cohort, changed), "affected"), answers, site.policy)
+        cohort = self.spark.read.parquet(f"{self.folder}/cohort")
+        affected = materialize(affected_visits(cohort, changed), "affected")
         # A patient's history is counted over all their visits, affected or not.
-        patients = AuditBase(materialize(_rows_of_patients(cohort, affected.cohort), "patients"), answers, site.policy)
-        rows = audit_report(affected, patient_history(patients))
-        self.report.commit(mark_revised(rows, _rows_of_visits(self.report.read(before=1), affected.cohort)), version)
+        patients = materialize(_rows_of_patients(cohort, affected), "patients")
+        answers = materialize(self.answers.read(near=affected.unionByName(patients).select("patient_id")), "answers")
+        history = patient_history(AuditBase(patients, answers, site.policy))
+        rows = audit_report(AuditBase(affected, answers, site.policy), history)
+        first_version = self.report.read(before=1, near=affected.select("visit_id"))
+        self.report.commit(mark_revised(rows, _rows_of_visits(first_version, affected)), version)
 
     def read(self) -> DataFrame:
         """The current report, with ``revised``."""

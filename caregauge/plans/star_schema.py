@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregauge.audit.answers import focus_on
 from caregauge.audit.cohort import service_specialties
 from caregauge.functions.problem_sets import positions, problem_field
 from caregauge.history.coverage import dated
@@ -21,7 +22,7 @@ from caregauge.identity.record_history import VERSION_SCHEMA, RecordHistory, of_
 from caregauge.operators.joins import salted_join
 from caregauge.operators.sequences import with_past
 from caregauge.period import Period
-from caregauge.questionnaire import PROBLEMS
+from caregauge.questionnaire import CHECKLISTS, NUMERIC_ITEMS, PROBLEMS
 from caregauge.session import concurrently
 from caregauge.sources.storage import materialize
 from caregauge.sources.tables import Site
@@ -29,6 +30,9 @@ from caregauge.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# The share of all visits below which a load narrows the sources first.
+SMALL_LOAD = 0.2
+
 
 class Dimension(NamedTuple):
     """The name of a dimension's ``key``, the columns that it is made of, and the ``schema`` of all but the key."""
@@ -51,6 +55,9 @@ DIMENSIONS = {
     "problems": Dimension("problem_key", ("label",), "label string, category string"),
     "patient_versions": Dimension("patient_key", ("patient_id", "version"), VERSION_SCHEMA),
 }
+# The tables that are bucketed by patient, and those that don't grow with the visits.
+_BY_PATIENT = ("patient_versions", "visit_facts", "problem_facts")
+_SMALL = ("dates", "locations", "services", "problems")
 # The dimensions that both kinds of fact have.
 _SHARED = ("dates", "locations", "providers", "services")
 _SHARED_KEYS = [DIMENSIONS[name].key for name in _SHARED]
@@ -61,6 +68,13 @@ class IntegrityError(ValueError):
     """A fact's key doesn't find exactly one row of its dimension."""
 
 
+def _narrowed_to(site: Site, visits: DataFrame) -> Site:
+    """The site with only these visits. If they are few, as in a daily load, no answers of others are shuffled."""
+    narrowed = site.with_tables(visits=visits)
+    is_small = visits.count() < SMALL_LOAD * site["visits"].count()
+    return focus_on(narrowed, visits, (*NUMERIC_ITEMS, *CHECKLISTS)) if is_small else narrowed
+
+
 def _members(site: Site, visits: DataFrame) -> dict[str, DataFrame]:
     """What some visits need of every dimension but the patients'. One that no lookup table knows is a member too."""
     clinics = site["location_labels"].groupBy("location_id").agg(F.min("display_name").alias("clinic"))
@@ -103,9 +117,8 @@ class ScreeningMart:
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, schema: str, keys: list[str]) -> VersionedTable:
-            if "patient_id" in schema:
-                return VersionedTable(spark, f"{folder}/{name}", schema, keys, bucket_by=["patient_id"])
-            return VersionedTable(spark, f"{folder}/{name}", schema, keys, buckets=None if name == "providers" else 1)
+            bucket_by, buckets = ["patient_id"] if name in _BY_PATIENT else keys, 1 if name in _SMALL else None
+            return VersionedTable(spark, f"{folder}/{name}", schema, keys, bucket_by, buckets)
 
         measures = "admit_ts timestamp_ntz, score int, attested int, declined int"
         self.spark = spark
@@ -139,7 +152,7 @@ class ScreeningMart:
         day = F.to_date("admit_ts")
         admitted = site["visits"].where(day.between(first_day or day, last_day or day))
         services = admitted.select("visit_id", "service_id").distinct()
-        summary = dated(summary_with_problems(site.with_tables(visits=admitted))).join(services, "visit_id")
+        summary = dated(summary_with_problems(_narrowed_to(site, admitted))).join(services, "visit_id")
         summary = summary.select("*", *(DIMENSIONS[name].generated_key() for name in _SHARED))
         visits, patients, _ = concurrently(
             self.spark,
@@ -151,10 +164,7 @@ class ScreeningMart:
         )
         versions = record_versions(of_patients(self._history.visits, patients))
         versions = materialize(versions.select(DIMENSIONS["patient_versions"].generated_key(), "*"), "versions")
-        old = {
-            name: of_patients(self._tables[name], patients, before=number)
-            for name in ("patient_versions", "visit_facts", "problem_facts")
-        }
+        old = {name: of_patients(self._tables[name], patients, before=number) for name in _BY_PATIENT}
 
         earlier = old["visit_facts"].join(visits, "visit_id", "left_anti").drop("patient_key")
         visit_facts = materialize(_with_patient_keys(earlier.union(visits.select(*earlier.columns)), versions), "facts")

@@ -40,9 +40,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 def names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of all that is directly inside ``folder``; none if it doesn't exist."""
     system, location = _resolve(spark, folder)
-    if not system.exists(location):
+    if not system.exists(location) or not len(listing := system.listStatus(location)):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetched as the one text "{path,path}", since a call to the JVM for each of many thousands takes seconds.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{text[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def describe(spark: SparkSession, paths: Collection[str]) -> list[tuple[str, int, int]]:

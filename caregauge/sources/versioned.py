@@ -58,7 +58,7 @@ class VersionedTable:
         self._buckets_if_new = buckets or min(partitions, MOST_BUCKETS)
 
     def _contents(self, before: int | None = None) -> _Contents | None:
-        for name in reversed(files.subfolders(self.spark, self.folder)):
+        for name in reversed(files.names(self.spark, self.folder)):
             number, _, kind = name.partition("-")
             if kind == "changes" and (before is None or int(number) < before):
                 if listed := files.read_note(self.spark, f"{self.folder}/{name}", _CONTENTS):

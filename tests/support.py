@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -88,3 +89,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     rows = rows_of(result)
     assert_same_rows(rows, expected.fetchall())
     return len(rows)
+
+
+def assert_superseded_is_all_but(folder: str, superseded: list[str], needed: Iterable[DataFrame]) -> None:
+    """Without the superseded folders, the versioned tables in ``folder`` would have just the files that are needed."""
+    stored = Path(folder).rglob("bucket=*/part-*")
+    left = {str(path) for path in stored if not any(map(path.is_relative_to, superseded))}
+    assert superseded and left == {urlparse(path).path for rows in needed for path in rows.inputFiles()}

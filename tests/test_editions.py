@@ -20,6 +20,14 @@ def published(spark, folder: Path) -> str:
     return Path(current_edition(spark, str(folder)), "content").read_text()
 
 
+def test_names_are_listed_whatever_they_hold(spark, tmp_path):
+    folder, names = tmp_path / "a, b%20", ["1,2", "x y", "{z}"]
+    assert files.names(spark, str(folder)) == files.names(spark, str(tmp_path)) == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert files.names(spark, str(folder)) == names
+
+
 def test_nothing_is_there_before_the_first_run_ends(spark, tmp_path):
     with next_edition(spark, str(tmp_path)), pytest.raises(FileNotFoundError):
         current_edition(spark, str(tmp_path))

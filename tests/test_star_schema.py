@@ -24,6 +24,8 @@ def test_a_load_from_the_past_that_fails_once_and_is_then_repeated(spark, tmp_pa
     early = records.visit(1, "2015-01-05 09:00", mrn="OLD", provider_name="", service_id=None, location_id=7)
     late = records.visit(1, "2015-03-10 09:00", mrn="NEW", provider_name=None)
     records.document(late, score="6", physical=["pain", "sleep", "PAIN"])
+    for _ in range(4):
+        records.visit(2, admit_ts=None)
     site, mart = Site.from_folder(spark, records.write(tmp_path / "site")), ScreeningMart(spark, str(tmp_path))
 
     def late_row(version: int) -> tuple:

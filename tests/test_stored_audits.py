@@ -16,8 +16,7 @@ from caregauge.plans.publish import ReportArchive, backfill_months, export_audit
 from caregauge.plans.stages import STAGES, StagedAudit
 from caregauge.sources.editions import ConcurrentWriteError, current_edition, next_edition
 from tests.records import Records, write_rows
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from tests.test_versioned_tables import assert_superseded_is_all_but
+from tests.support import assert_matches_sql, assert_same_rows, assert_superseded_is_all_but, rows_of
 
 MARCH, APRIL, MAY = date(2015, 3, 1), date(2015, 4, 1), date(2015, 5, 1)
 

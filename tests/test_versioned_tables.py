@@ -3,12 +3,11 @@
 import re
 from pathlib import Path
 from random import Random
-from urllib.parse import urlparse
 
 import pytest
 
 from caregauge.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, frame, rows_of, rows_scanned
+from tests.support import assert_same_rows, assert_superseded_is_all_but, frame, rows_of, rows_scanned
 
 SCHEMA = "key int, value string"
 
@@ -26,12 +25,6 @@ def buckets_opened(rows) -> set[str]:
     return {re.search(r"bucket=\d+", path)[0] for path in rows.inputFiles()}
 
 
-def assert_superseded_is_all_but(folder: str, superseded: list[str], needed) -> None:
-    stored = Path(folder).rglob("bucket=*/part-*")
-    left = {str(path) for path in stored if not any(map(path.is_relative_to, superseded))}
-    assert superseded and left == {urlparse(path).path for rows in needed for path in rows.inputFiles()}
-
-
 def test_starts_empty(table):
     assert (table.version(), table.read().dtypes) == (None, [("key", "int"), ("value", "string")])
     assert rows_of(table.read()) == [] and table.superseded() == []

@@ -4,8 +4,8 @@ Equal paragraphs are counted once. The different ones are compared where a band
 collides, linked by their exact Jaccard similarity, and of each connected component only the first stays.
 
 A passage pasted into the middle of a paragraph doesn't make that paragraph similar to its source. So the
-text is also cut into ``stretches``, whose bounds depend only on their words. Those that collide are counted
-and fetched together with the paragraphs, and verified word for word.
+text is also banded in overlapping chunks (see ``passage_bands``). Those that collide are counted and fetched
+together with the paragraphs, and verified word for word.
 """
 
 from dataclasses import dataclass
@@ -21,9 +21,10 @@ from caregauge.llm.batches import Columns, map_batches, offsets_of, ranges
 from caregauge.llm.buckets import shared_buckets
 from caregauge.llm.clusters import similar_roots
 from caregauge.llm.documents import DIGEST, identified, identities, texts_for
+from caregauge.llm.minhash import band_hashes, tune_bands
+from caregauge.llm.passage_bands import chunks_of, colliding, shared_windows
 from caregauge.llm.spans import PLACE, cut_spans
-from caregauge.llm.stretches import colliding, shared_windows, stretches_of
-from caregauge.llm.words import Words, chained
+from caregauge.llm.words import Words
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
 
@@ -32,15 +33,6 @@ WORDS_PER_WEIGHT = 1000
 _SHINGLES_PER_PRODUCT = 4096
 
 
-def tune_bands(threshold: float, recall: float, permutations: int) -> tuple[int, int]:
-    """Bands and rows per band: the most rows with which pairs at the threshold still collide often enough."""
-    for rows in range(permutations, 0, -1):
-        for bands in range(1, permutations // rows + 1):
-            if 1 - (1 - threshold**rows) ** bands >= recall:
-                return bands, rows
-    raise ValueError(f"{permutations} permutations cannot reach a recall of {recall} at similarity {threshold}")
-
-
 @dataclass(frozen=True)
 class ParagraphRules:
     """What counts as a repeat.
@@ -73,38 +65,24 @@ def _shingles(words: Words, bounds: np.ndarray, width: int) -> tuple[np.ndarray,
     return np.append(shingles, whole)[ranges(starts, counts)], offsets_of(counts)
 
 
-def _band_hashes(shingles: np.ndarray, offsets: np.ndarray, rules: ParagraphRules) -> np.ndarray:
-    """A row of band hashes for the shingles between each two offsets."""
-    bands, rows = tune_bands(rules.threshold, rules.recall, rules.permutations)
-    hashes = np.empty((len(offsets) - 1, bands), np.uint64)
-    short = (shingles >> 32).astype(np.uint32)
-    permuted = np.empty_like(short)
-    for band in range(bands):
-        combined = np.full(len(hashes), band + 1, np.uint64)
-        for row in range(rows):
-            np.multiply(short, np.uint32(xxhash.xxh32_intdigest(b"", band * rows + row) | 1), out=permuted)
-            combined = chained(combined, np.minimum.reduceat(permuted, offsets[:-1]))
-        hashes[:, band] = combined
-    return hashes.view(np.int64)
-
-
 def _units(rules: ParagraphRules, documents: pa.RecordBatch) -> Columns:
-    """The paragraphs, which have ``bands``, and the stretches, which have a ``seed``."""
+    """The paragraphs, which have ``bands``, and the chunks, which have one ``band``."""
     words = Words(documents["text"])
     lines, singly = words.line_offsets(), words.hashes()
     starts, ends = lines[:-1], lines[1:]
-    bands = _band_hashes(*_shingles(words, lines, rules.shingle_words), rules)
+    banding = tune_bands(rules.threshold, rules.recall, rules.permutations)
+    bands = band_hashes(*_shingles(words, lines, rules.shingle_words), *banding)
     digests = b"".join(xxhash.xxh3_128_digest(singly[start:end]) for start, end in zip(starts.data, ends.data))
     halves = dict(zip(DIGEST, np.frombuffer(digests, "<u8").reshape(-1, 2).T))
-    paragraphs = {"start": starts, "words": ends - starts, "seed": np.zeros(len(starts), np.uint64)} | halves
+    paragraphs = {"start": starts, "words": ends - starts, "band": np.zeros(len(starts), np.uint64)} | halves
 
-    stretches = stretches_of(words, rules.passage_words)
-    units = {name: np.append(paragraphs[name], stretches[name]).view(np.int64) for name in paragraphs}
+    chunks = chunks_of(words, rules.passage_words, rules.shingle_words)
+    units = {name: np.append(paragraphs[name], chunks[name]).view(np.int64) for name in paragraphs}
     owner = words.text_of[units["start"]]
     band_offsets = np.minimum(np.arange(len(owner) + 1) * bands.shape[1], bands.size)
     return units | {
         "place": identities(documents, owner) | {"start": units["start"] - words.offsets[owner]},
-        "seed": pa.array(units["seed"], mask=np.arange(len(owner)) < len(starts)),
+        "band": pa.array(units["band"], mask=np.arange(len(owner)) < len(starts)),
         "bands": pa.ListArray.from_arrays(band_offsets, bands.ravel()),
     }
 
@@ -182,11 +160,11 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
     null, and a document that loses all its words stays with an empty text. See ``cut_spans`` for the added
     columns, and ``documents`` for odd rows.
     """
-    schema = f"place {PLACE}, words int, digest long, check long, seed long, bands array<long>"
+    schema = f"place {PLACE}, words int, digest long, check long, band long, bands array<long>"
     with workspace(documents.sparkSession) as store:
         units = store(map_batches(identified(documents), partial(_units, rules), schema), "units")
-        paragraphs = units.where("seed IS NULL").withColumn("varies", F.lit(False))
-        units = paragraphs.unionByName(colliding(units.where("seed IS NOT NULL"), store))
+        paragraphs = units.where("band IS NULL").withColumn("varies", F.lit(False))
+        units = paragraphs.unionByName(colliding(units.where("band IS NOT NULL"), store))
         different = store(_different(units), "different")
         members = _band_members(different, store)
         texts = store(_candidate_texts(documents, different, members, store), "texts")
@@ -194,12 +172,12 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
         # A repeated row brings its paragraphs again.
         candidates = texts.where("NOT varies").drop("varies").dropDuplicates(["key"])
         roots = similar_roots(members, candidates, partial(_jaccard_verifier, rules), rules.block_size, store)
-        # A stretch may begin at the same place as a paragraph, and doesn't share its root.
+        # A chunk may begin at the same place as a paragraph, and doesn't share its root.
         roots = roots.union(roots.select("root", "root").distinct()).withColumn("banded", F.lit(True))
         repeated = different.withColumn("banded", F.size("bands") > 0).join(roots, ["node", "banded"], "left")
         repeated = repeated.where("recurs OR root IS NOT NULL")
         repeated = store(repeated.selectExpr(*DIGEST, "copies", "coalesce(root, node) AS root"), "repeated")
         units = salted_join(units, repeated, DIGEST, "inner", spread_by=["place"], counted_in="copies")
-        spans = units.selectExpr("place.*", "place.start + words end", "place <> root later", "seed IS NULL needs_run")
+        spans = units.selectExpr("place.*", "place.start + words end", "place <> root later", "band IS NULL needs_run")
         edges = shared_windows(texts.where("varies"), rules.passage_words, store).withColumn("needs_run", F.lit(False))
         return cut_spans(documents, spans.union(edges), rules.min_words)

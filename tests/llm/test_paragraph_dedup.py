@@ -2,10 +2,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from caregauge.llm import queries
-from caregauge.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs, tune_bands
+from caregauge.llm.minhash import band_hashes, tune_bands
+from caregauge.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs
+from caregauge.llm.passage_bands import BAND_ROWS, chunks_of
+from caregauge.llm.words import Words
 from tests.llm.corpora import by_id, corpus, lowest_linked, prose, records, with_word_changed, words_of
 
 # No text of these tests has a verbatim run this long, so the bands alone decide.
@@ -48,6 +53,16 @@ def test_bands_are_as_selective_as_the_recall_allows():
         tune_bands(0.2, 0.999, 4)
 
 
+def test_each_window_lies_in_one_chunk_that_has_its_own_band():
+    words = Words(pa.array([prose(0, 400), None, prose(1, 49), "a b " * 40, prose(2, 50)]))
+    shingles, chunks, windows = words.hashes(5), chunks_of(words, 50, 5), []
+    for start, length, band in zip(chunks["start"], chunks["words"], chunks["band"].view(np.int64)):
+        for window in range(start, start + length - 49):
+            assert band_hashes(shingles[window : window + 46], np.array([0, 46]), 1, BAND_ROWS).item() == band
+            windows.append(window)
+    assert windows == words.windows(50).tolist()
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_it_are_not(spark):
     # A changed word in 49 leaves 40 of 50 shingles shared, and in 48 words 39 of 49.
     originals = [prose(n, 49 if n < 400 else 48) for n in range(500)]

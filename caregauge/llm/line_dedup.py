@@ -8,12 +8,15 @@ the line's end, so that one probe serves all the lengths of a band. ``k`` grows
 is 0, the one segment is the line itself, which is how equal lines of any length are found.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.llm import buckets
 from caregauge.llm.documents import DIGEST, DOCUMENT, digest_of, identified, texts_for, with_findings
-from caregauge.llm.edit_distance import bound, character_parities, edit_distance, may_be_within, projections
+from caregauge.llm.edit_distance import bound, character_parities, edit_distance, may_be_within
+from caregauge.llm.resegmenting import WIDTH, resegmented
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
 from caregauge.session import setting
@@ -26,8 +29,6 @@ BLOCK_SIZE = 256
 CHARACTERS_PER_WEIGHT = 4096
 # Each pass over a crowded bucket looks at this many times as much of its index as the one before.
 GROWTH = 16
-# Spark walks a string to find a character in it. In UTF-32, with this many bytes for each, it need not.
-_WIDTH = 4
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -48,7 +49,7 @@ def _segment_bytes(length: str, max_edits: int, per_edit: int) -> str:
     bits = f"greatest(length(bin({length})) - 3, {_narrowest_band(max_edits)})"
     shortest = f"greatest(shiftleft(shiftright({length}, {bits}), {bits}), {per_edit})"
     most_edits = _allowed_edits(f"({length}) | (shiftleft(1, {bits}) - 1)", max_edits, per_edit)
-    return f"int({shortest} div ({most_edits} + 1)) * {_WIDTH}"
+    return f"int({shortest} div ({most_edits} + 1)) * {WIDTH}"
 
 
 def _signatures(size: str, max_edits: int, moved: bool) -> str:
@@ -60,7 +61,7 @@ def _signatures(size: str, max_edits: int, moved: bool) -> str:
     for segment in range(max_edits + 1):
         reach, from_end = divmod(segment, 2)
         start = f"length(wide) - {reach + 1} * {size}" if from_end else f"{reach} * {size}"
-        starts = [f"{start} + {shift * _WIDTH + 1}" for shift in range(-reach, reach + 1) if bool(shift) == moved]
+        starts = [f"{start} + {shift * WIDTH + 1}" for shift in range(-reach, reach + 1) if bool(shift) == moved]
         hashes += [f"if(edits < {segment}, NULL, xxhash64({segment}, substring(wide, {at}, {size})))" for at in starts]
     return f"CAST(array({', '.join(hashes)}) AS array<long>)"
 
@@ -152,21 +153,29 @@ def _side_sizes(active: DataFrame, store: Store) -> DataFrame:
         F.sum("weight").alias("size"),
         F.expr("sum(weight) FILTER (WHERE left) AS left_size"),
         F.expr("sum(weight) FILTER (WHERE right) AS right_size"),
+        F.max("cut_from").alias("cut_from"),
     )
-    return store(sizes.dropna(), "sizes")
+    return store(sizes.dropna(subset=["left_size", "right_size"]), "sizes")
 
 
-def _split_by_projections(crowds: DataFrame, lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
-    """Deal each bucket's lines out to smaller buckets, so that those within the edits still meet in one.
+def _uncrowded(active: DataFrame, lines: DataFrame, max_edits: int, block_size: int, store: Store) -> DataFrame:
+    """The entries with the sizes of their bucket's sides, once the crowded buckets have been ``resegmented``.
 
-    Lines made from one template all share its segments. Their ``projections`` cover the parts that are filled in.
+    A bucket is crowded if many blocks of lines seek in it. One that comes of such a cut is cut again while its index
+    is over a block and at most half of that which it was ``cut_from``, so the depth is logarithmic.
     """
-    projected = lines.join(crowds.select("key"), "key", "left_semi")
-    projected = projected.select("key", projections(F.col("line").cast("string"), max_edits).alias("projections"))
-    entries = crowds.join(projected, "key").withColumn("projection", F.explode("projections"))
-    entries = entries.selectExpr("xxhash64(bucket, projection) AS bucket", "segment", "key", "weight", "left", "right")
-    members = store(buckets.shared_buckets(store(entries, "projections"), store).drop("size"), "split")
-    return buckets.with_bucket_facts(members, _side_sizes(members, store))
+    shrinking = f"cut_from IS NULL OR right_size BETWEEN {block_size + 1} AND cut_from / 2"
+    is_crowded = F.expr(f"left_size > {GROWTH * block_size} AND ({shrinking})")
+    active, settled = active.withColumn("cut_from", F.lit(None).cast("long")), []
+    while True:
+        sizes = _side_sizes(active, store)
+        sized = buckets.with_bucket_facts(active.drop("cut_from"), sizes)
+        settled.append(sized.where(~is_crowded))
+        if sizes.where(is_crowded).isEmpty():
+            return reduce(DataFrame.unionByName, settled).drop("cut_from")
+        crowds = sized.where(is_crowded).withColumn("cut_from", F.col("right_size")).select(*active.columns)
+        entries = store(resegmented(crowds, lines, max_edits, store), "resegmented")
+        active = store(buckets.shared_buckets(entries, store, having=F.bool_or("right")).drop("size"), "split")
 
 
 def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_size: int, store: Store) -> DataFrame:
@@ -174,7 +183,7 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
 
     One partner is enough. So a crowded bucket's index is searched in growing portions, the lines with most
     copies first, and only by the lines that have none yet: a crowd of similar lines costs a linear search.
-    A bucket in which many blocks of lines seek is also split, so that dissimilar ones seldom meet.
+    Crowded buckets are also split, so that lines which share only a template seldom meet.
     """
     members = members.join(lines.select("key", "copies"), "key").selectExpr(
         "bucket", "key", "weight", "size", "if(indexed, pmod(xxhash64(key, bucket), size) div copies, NULL) AS turn"
@@ -190,12 +199,7 @@ def _edited_repeats(members: DataFrame, lines: DataFrame, max_edits: int, block_
             active = active.join(matched.withColumn("left", F.lit(False)), "key", "left").fillna(True, "left")
         in_portion = f"(turn >= {start} AND turn < {end}) IS TRUE"
         active = active.selectExpr("bucket", "bucket AS segment", "key", "weight", "left", f"{in_portion} AS right")
-        active = active.where("left OR right")
-        sizes = _side_sizes(active, store)
-        active, is_crowded = buckets.with_bucket_facts(active, sizes), F.col("left_size") > GROWTH * block_size
-        if not sizes.where(is_crowded).isEmpty():
-            split = _split_by_projections(active.where(is_crowded), lines, max_edits, store)
-            active = active.where(~is_crowded).unionByName(split)
+        active = _uncrowded(active.where("left OR right"), lines, max_edits, block_size, store)
         placed = buckets.in_grid(active, block_size)
         lower = F.expr("filter(segments, own -> own < segment) AS lower_buckets")
         placed = placed.join(lines, "key").select(

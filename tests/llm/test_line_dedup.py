@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregauge.llm import batches, line_dedup, queries
-from caregauge.llm.edit_distance import character_parities, edit_distance, may_be_within, projections
+from caregauge.llm.edit_distance import character_parities, edit_distance, may_be_within
 from caregauge.llm.line_dedup import remove_repeated_lines
+from caregauge.llm.resegmenting import choose_cuts, segment_hashes
 from tests.llm.corpora import CLASHING, by_id, corpus, prose, records, table
 
 LETTERS = "abéè€😀😁 "
@@ -72,25 +73,57 @@ def test_parities_rule_out_most_distant_pairs_and_no_close_one(spark):
 
 
 @pytest.mark.parametrize("limit", [0, 1, 3])
-def test_close_texts_always_share_a_projection_and_distant_ones_rarely(spark, limit):
+def test_close_texts_always_share_a_segment_wherever_it_is_cut_and_distant_ones_rarely(spark, limit):
     draw = random.Random(limit)
     texts = ["".join(draw.choices(string.ascii_letters + LETTERS, k=40)) for _ in range(1000)]
-    rows = [(text, edited(text, limit, draw), True) for text in texts] + [(*pair, False) for pair in pairwise(texts)]
-    meet = F.arrays_overlap(projections(F.col("one"), limit), projections(F.col("other"), limit))
-    pairs = table(spark, "one string, other string, close boolean", rows)
+    anywhere = ([0, *sorted(draw.choices(range(41), k=limit)), 40] for _ in texts)
+    rows = [(text, edited(text, limit, draw), cuts, True) for text, cuts in zip(texts, anywhere)]
+    rows += [(*pair, list(range(0, 41, 40 // (limit + 1))), False) for pair in pairwise(texts)]
+    one, other, cuts = F.col("one"), F.col("other"), F.col("cuts")
+    meet = F.arrays_overlap(segment_hashes(one, cuts), segment_hashes(other, cuts, F.length(other) - F.length(one)))
+    pairs = table(spark, "one string, other string, cuts array<int>, close boolean", rows)
     met = dict(pairs.groupBy("close").agg(F.count_if(meet)).collect())
     assert met[True] == 1000 and met[False] < 10
 
 
-def test_lines_from_one_template_are_not_all_compared_and_lose_no_repeat(spark, monkeypatch):
-    draw, compared, matched_in = random.Random(0), [], line_dedup._matched_in
+def test_a_template_is_cut_inside_its_fields(spark):
+    draw = random.Random(0)
+    texts = [f"Session {draw.getrandbits(32):08x} was closed by node {draw.getrandbits(32):08x} ok" for _ in range(500)]
+    lines = table(spark, "bucket long, edits int, length int, line string", [(0, 3, len(text), text) for text in texts])
+    start, first, between, second, end = choose_cuts(lines, 3).first().cuts
+    assert (start, first, second, end) == (0, 12, 40, 47) and 16 <= between <= 36
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gets the number of pairs that meet in the tiles of each pass."""
+    pairs, matched_in = [], line_dedup._matched_in
 
     def counting(tiles, max_edits):
         sides = (F.size(F.filter(f"members.{side}", lambda is_on_it: is_on_it)) for side in ("left", "right"))
-        compared.append(tiles.agg(F.sum(math.prod(sides))).first()[0] or 0)
+        pairs.append(tiles.agg(F.sum(math.prod(sides))).first()[0] or 0)
         return matched_in(tiles, max_edits)
 
     monkeypatch.setattr(line_dedup, "_matched_in", counting)
+    return pairs
+
+
+def test_templates_with_fields_of_varying_width_lose_no_repeat(spark, compared):
+    draw = random.Random(1)
+
+    def field(*widths: int) -> str:
+        return "".join(draw.choices("0123456789abcdé😀", k=draw.choice(widths)))
+
+    lines = [f"The request of {field(2, 6)} for item {field(16)} took {field(2, 6)} ms" for _ in range(300)]
+    lines += [edited(line, draw.randint(1, 5), draw) for line in lines[:100]]
+    rows = list(enumerate(draw.sample(lines, len(lines))))
+    result = by_id(remove_repeated_lines(corpus(spark, rows), block_size=2))
+    assert {doc_id: row["text"] for doc_id, row in result.items()} == deduplicated(rows, 3, 13)
+    assert sum(compared) < len(rows) ** 2 / 20
+
+
+def test_lines_from_one_template_are_not_all_compared_and_lose_no_repeat(spark, compared):
+    draw = random.Random(0)
     lines = [f"This page was printed for {''.join(draw.choices(string.ascii_letters, k=30))}" for _ in range(240)]
     lines += [edited(line, draw.randint(1, 5), draw) for line in lines[:80]]
     rows = list(enumerate(draw.sample(lines, len(lines))))

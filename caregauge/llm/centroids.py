@@ -30,6 +30,28 @@ MOST_CENTROID_ENTRIES = 1 << 24
 _DISTANCES_AT_ONCE = 1 << 20
 # A point is packed as 32-bit numbers, and ``previous`` is its cluster before it was last measured.
 _MEASURED = "vec_id long, point binary, previous int, cluster int, expiry double"
+_ASSIGNED = "vec_id long, cluster int, distance long"
+
+
+@dataclass(frozen=True)
+class Centroids:
+    """A row of ``points`` for each cluster, on a grid of ``steps_per_unit``."""
+
+    points: np.ndarray
+    steps_per_unit: int
+
+    def apply(self, embeddings: DataFrame) -> DataFrame:
+        """Each embedding's ``vec_id``, nearest ``cluster`` and squared ``distance``, in one pass without a shuffle.
+
+        Odd rows and ties are treated as by ``cluster_vectors``. Without any centroid, no vector is assigned.
+        """
+        clusters, dimensions = self.points.shape
+
+        def assigned(vectors: pa.RecordBatch) -> Columns:
+            return _distances(self.points, pa.record_batch(_first_scan(self.points, self.steps_per_unit, vectors)))
+
+        vectors = finite_vectors(embeddings).where(F.size("embedding") == dimensions)
+        return map_batches(vectors if clusters else vectors.limit(0), assigned, _ASSIGNED)
 
 
 @dataclass(frozen=True)
@@ -42,6 +64,12 @@ class Clustering:
     assignments: DataFrame
     centroids: np.ndarray
     rescanned: list[int]
+    steps_per_unit: int
+
+    @property
+    def model(self) -> Centroids:
+        """What it takes to assign further vectors to these clusters."""
+        return Centroids(self.centroids, self.steps_per_unit)
 
     def inertias(self) -> list[int]:
         """The sum of the distances in each cluster."""
@@ -154,5 +182,5 @@ def cluster_vectors(
             pushed, popped = heaps.replace_expired(drift, partial(_rescan, centroids, drift))
             rescanned.append(popped)
         members = heaps.rows().select("vec_id", "cluster", "point")
-        assignments = map_batches(members, partial(_distances, centroids), "vec_id long, cluster int, distance long")
-        return Clustering(materialize(assignments, "assignments"), centroids, rescanned)
+        assignments = map_batches(members, partial(_distances, centroids), _ASSIGNED)
+        return Clustering(materialize(assignments, "assignments"), centroids, rescanned, steps_per_unit)

@@ -20,6 +20,7 @@ JOBS = (
     queries.embedding_clusters,
     queries.whitened_embeddings,
     queries.whitening_report,
+    queries.model_results,
     queries.encoded_documents,
     queries.token_digests,
     queries.packed_sequences,
@@ -32,6 +33,10 @@ OPTION_HELP = {
     "vocabulary": "a tokenizers JSON file, instead of the default one in TOKENIZER_DIR",
     "template": "a chat template, instead of the built-in one",
 }
+FOLDER_HELP = {
+    "keep_model": "where to keep the fitted model, for model_results",
+    "model": "where a job has kept its model",
+}
 NUMBER_HELP = {
     "clusters": "number of centroids",
     "dimensions": "length of the embeddings to cluster",
@@ -52,6 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in inspect.signature(job).parameters.items():
             if name in OPTION_HELP:
                 command.add_argument(f"--{name}", metavar="FILE", help=OPTION_HELP[name])
+            elif name in FOLDER_HELP:
+                flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+                command.add_argument(flag, required=required, metavar="FOLDER", help=FOLDER_HELP[name])
             elif name in NUMBER_HELP:
                 command.add_argument(f"--{name}", type=int, default=parameter.default, help=NUMBER_HELP[name])
     return parser

@@ -6,10 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregauge.llm import bpe, chat, packing, quality, warc
+from caregauge.llm import bpe, chat, kept_models, packing, quality, warc
 from caregauge.llm.centroids import cluster_vectors
 from caregauge.llm.embedding_dedup import near_duplicate_vectors
-from caregauge.llm.languages import identify_languages, learn_languages
+from caregauge.llm.languages import LanguageModel, identify_languages, learn_languages
 from caregauge.llm.line_dedup import remove_repeated_lines
 from caregauge.llm.paragraph_dedup import remove_repeated_paragraphs
 from caregauge.llm.simhash import near_duplicate_groups
@@ -114,10 +114,17 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_clusters(
-    spark: SparkSession, folder: str, clusters: int = 8, dimensions: int = 64, rounds: int = 10
+    spark: SparkSession,
+    folder: str,
+    clusters: int = 8,
+    dimensions: int = 64,
+    rounds: int = 10,
+    keep_model: str | None = None,
 ) -> DataFrame:
     """Each embedding's cluster and squared distance to its centroid, with their sums and the centroid's digest."""
     clustering = cluster_vectors(read_table(spark, folder, "embeddings"), clusters, dimensions, rounds, seed=3)
+    if keep_model:
+        kept_models.keep_model(spark, clustering.model, keep_model)
     inertias = clustering.inertias()
     digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
     return clustering.assignments.withColumns(
@@ -129,10 +136,15 @@ def embedding_clusters(
     )
 
 
-def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+def whitened_embeddings(
+    spark: SparkSession, folder: str, components: int = 32, keep_model: str | None = None
+) -> DataFrame:
     """Each embedding along the leading principal axes, scaled to a variance of one."""
     embeddings = read_table(spark, folder, "embeddings")
-    return fit_whitening(embeddings, components).apply(embeddings).drop("embedding")
+    whitening = fit_whitening(embeddings, components)
+    if keep_model:
+        kept_models.keep_model(spark, whitening, keep_model)
+    return whitening.apply(embeddings).drop("embedding")
 
 
 def _exact_deviation(vectors: DataFrame, count: int, origin: int) -> Column:
@@ -169,10 +181,20 @@ def whitening_report(spark: SparkSession, folder: str, components: int = 32) ->
     )
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, folder: str, keep_model: str | None = None) -> DataFrame:
     """Each document's language, learned from three quarters of them. The others are marked as held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     documents = documents.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    identified = identify_languages(documents, learn_languages(documents.where("NOT held_out")))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "lang_family")
+    model = learn_languages(documents.where("NOT held_out"))
+    if keep_model:
+        kept_models.keep_model(spark, model, keep_model)
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "lang_family")
+
+
+def model_results(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """Cluster or whiten the embeddings, or name the documents' languages, with a model that an earlier job kept."""
+    kept = kept_models.load_model(spark, model)
+    if isinstance(kept, LanguageModel):
+        return identify_languages(_texts(spark, folder), kept).drop("text")
+    return kept.apply(read_table(spark, folder, "embeddings")).drop("embedding")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,10 @@ from caregauge.sources.storage import held, write_folders
 REMOVED = "_removed"
 # A new table gets a bucket per shuffle partition up to the greater number, or the lesser if the session sets none.
 USUAL_BUCKETS, MOST_BUCKETS = 16, 1024
+# A full file has about twice as many pages, and a page is the least that Parquet can skip.
+SLOTS_PER_BUCKET = 64
+# Bounds the filter that a lookup hands to Parquet.
+MOST_RANGES = 256
 _CONTENTS = "_contents.json"
 
 
@@ -26,13 +31,25 @@ class _Contents(NamedTuple):
     made_from: Mapping[str, str] | None
 
 
+def covering_ranges(numbers: Iterable[int], most: int = MOST_RANGES) -> list[tuple[int, int]]:
+    """The ends of at most ``most`` ranges that hold all of ``numbers``, and as few others as can be."""
+    ordered = sorted(numbers)
+    gaps = [(last, first) for last, first in pairwise(ordered) if first - last > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    bounds = [*ordered[:1], *(bound for gap in widest for bound in gap), *ordered[-1:]]
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
 class VersionedTable:
     """A table made of numbered folders of changes, each of which replaces all rows of the keys it names.
 
     Every folder is divided into the same buckets, by a hash of ``bucket_by``: the keys, or any SQL expressions
     that never change for a key. A lookup opens only the buckets that it asks for, so it pays to choose what the rows of
-    one batch have in common, such as their day. A bucket with over ``compact_after`` layers is merged into one.
-    Buckets take turns at that, and no commit rewrites more than one in ``compact_after`` of them, rounded up.
+    one batch have in common, such as their day. A bucket's files are sorted by slot, a finer part of the same hash, and
+    a lookup skips the pages of the slots that it doesn't ask for. So even one that opens every bucket may read little.
+
+    A bucket with over ``compact_after`` layers is merged into one. Buckets take turns at that, and no commit rewrites
+    more than one in ``compact_after`` of them, rounded up.
 
     A commit counts once its list of contents is written, so readers always see a whole version, and committing the
     last version again replaces it. There must be one writer at a time. Keys must not be null and should have few rows.
@@ -65,8 +82,11 @@ class VersionedTable:
                     return _Contents(**listed)
         return None
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.expr(f"pmod(xxhash64({', '.join(self.bucket_by)}), {buckets})")
+    def _slot(self, buckets: int) -> Column:
+        """Slots are numbered through the buckets, so that those of one bucket match no page of another."""
+        hashed = f"xxhash64({', '.join(self.bucket_by)})"
+        within = f"pmod(shiftright({hashed}, 32), {SLOTS_PER_BUCKET})"
+        return F.expr(f"int(pmod({hashed}, {buckets}) * {SLOTS_PER_BUCKET} + {within})")
 
     def _paths(self, layers: Iterable[tuple[int, Sequence[str]]]) -> list[list[str]]:
         return [[f"{self.folder}/{name}/bucket={bucket}" for name in names] for bucket, names in layers if names]
@@ -75,8 +95,9 @@ class VersionedTable:
         """The rows that hold in some buckets, each given as the paths of its layers."""
 
         def load(paths: Sequence[str]) -> DataFrame:
-            rows = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _version bigint").parquet(*paths)
-            return sieve(rows) if sieve else rows
+            reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _version bigint, _slot int")
+            rows = reader.parquet(*paths)
+            return (sieve(rows) if sieve else rows).drop("_slot")
 
         if not stacks:
             return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
@@ -92,7 +113,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, name: str, buckets: int) -> list[int]:
         """Store a layer, and say which buckets it has rows of."""
-        write_folders(rows.withColumn("bucket", self._bucket(buckets)), f"{self.folder}/{name}", ["bucket"], self.keys)
+        rows = rows.withColumn("_slot", self._slot(buckets)).selectExpr("*", f"_slot div {SLOTS_PER_BUCKET} AS bucket")
+        write_folders(rows, f"{self.folder}/{name}", ["bucket"], ["_slot", *self.keys])
         return [int(found.partition("=")[2]) for found in files.subfolders(self.spark, f"{self.folder}/{name}")]
 
     def version(self) -> int | None:
@@ -120,10 +142,18 @@ class VersionedTable:
             return self._merge(self._paths(enumerate(contents.layers if contents else [])))
         kinds = dict(self._merge([]).dtypes)
         near = near.selectExpr(*(f"cast({name} AS {kinds[name]}) AS {name}" for name in near.columns if name in kinds))
-        asked = dict(near.groupBy(self._bucket(len(contents.layers))).count().collect())
+        asked = dict(near.groupBy(self._slot(len(contents.layers))).count().collect())
+        opened = sorted({slot // SLOTS_PER_BUCKET for slot in asked})
         matched = self.keys if set(self.keys) <= set(near.columns) else near.columns
-        stacks = self._paths((bucket, contents.layers[bucket]) for bucket in asked)
-        return self._merge(stacks, lambda rows: prefiltered(rows, near, *matched, count=sum(asked.values())))
+
+        def sieve(rows: DataFrame) -> DataFrame:
+            # With over a quarter of the slots, few pages could be skipped. Older layers may have no slots.
+            if 4 * len(asked) <= len(opened) * SLOTS_PER_BUCKET:
+                ranges = (f"_slot >= {first} AND _slot <= {last}" for first, last in covering_ranges(asked))
+                rows = rows.where(" OR ".join(["_slot IS NULL", *ranges]))
+            return prefiltered(rows, near, *matched, count=sum(asked.values()))
+
+        return self._merge(self._paths((bucket, contents.layers[bucket]) for bucket in opened), sieve)
 
     def commit(self, changes: DataFrame, version: int, made_from: Mapping[str, str] | None = None) -> DataFrame:
         """Store ``changes`` as ``version`` and return them as stored. They are computed once.

@@ -6,7 +6,9 @@ from random import Random
 
 import pytest
 
-from caregauge.sources.versioned import VersionedTable
+from caregauge.sources import versioned
+from caregauge.sources.storage import write_folders
+from caregauge.sources.versioned import VersionedTable, covering_ranges
 from tests.support import assert_same_rows, assert_superseded_is_all_but, frame, rows_of, rows_scanned
 
 SCHEMA = "key int, value string"
@@ -73,6 +75,39 @@ def test_a_lookup_reads_only_its_own_bucket_whatever_a_later_session_would_choos
     assert rows_of(found) == [(7, "seven")]
 
 
+def test_ranges_are_joined_across_their_narrowest_gaps():
+    numbers = [40, 1, 2, 3, 5, 20, 24]
+    assert covering_ranges(numbers) == [(1, 3), (5, 5), (20, 20), (24, 24), (40, 40)]
+    assert covering_ranges(numbers, most=3) == [(1, 5), (20, 24), (40, 40)]
+    assert (covering_ranges(numbers, most=1), covering_ranges([])) == ([(1, 40)], [])
+
+
+def test_a_lookup_that_opens_every_bucket_reads_few_of_their_pages(spark, tmp_path):
+    table, keys = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2), range(0, 3_000_000, 500_000)
+    table.commit(spark.range(3_000_000).selectExpr("int(id) AS key", "'old' AS value"), 0)
+    commit(table, 1, (keys[0], None), (keys[1], "new"))
+    found = table.read(near=frame(spark, "key int", zip(keys)))
+    assert len(buckets_opened(found)) == 2 and rows_scanned(found) < 3_000_000 / 8
+    assert sorted(row for row in rows_of(found) if row[0] in keys) == list(zip(keys[1:], ["new"] + ["old"] * 4))
+
+
+def test_a_lookup_with_more_slots_than_ranges_loses_no_row(spark, tmp_path):
+    table, keys = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=32), range(0, 5000, 10)
+    table.commit(spark.range(5000).selectExpr("int(id) AS key", "'old' AS value"), 0)
+    assert {key for key, _ in rows_of(table.read(near=frame(spark, "key int", zip(keys))))} >= set(keys)
+
+
+def test_layers_without_slots_are_still_looked_up(table, monkeypatch):
+    def without_slots(rows, folder, split_by, _):
+        write_folders(rows.drop("_slot"), folder, split_by, table.keys)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "write_folders", without_slots)
+        commit(table, 0, (1, "a"), (2, "b"))
+    commit(table, 1, (2, "c"))
+    assert_same_rows(rows_of(table.read(near=frame(table.spark, "key int", [(1,), (2,)]))), [(1, "a"), (2, "c")])
+
+
 def test_buckets_take_turns_at_being_compacted(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=4, compact_after=2)
     random, expected = Random(1), {}

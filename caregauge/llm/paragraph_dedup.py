@@ -27,6 +27,7 @@ from caregauge.llm.spans import PLACE, cut_spans
 from caregauge.llm.words import Words
 from caregauge.llm.workspace import Store, workspace
 from caregauge.operators.joins import salted_join
+from caregauge.sources.storage import held
 
 # A paragraph counts once more towards a block for each this many words.
 WORDS_PER_WEIGHT = 1000
@@ -124,6 +125,15 @@ def _jaccard_verifier(rules: ParagraphRules, members: pa.StructArray):
     return similar
 
 
+def _possible_repeats(documents: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
+    """All paragraphs, and the chunks that collide. The other chunks, which are most, don't stay on disk."""
+    schema = f"place {PLACE}, words int, digest long, check long, band long, bands array<long>"
+    with held(map_batches(identified(documents), partial(_units, rules), schema), "units") as units:
+        chunks = colliding(units.where("band IS NOT NULL"), store)
+        paragraphs = store(units.where("band IS NULL"), "paragraphs")
+    return paragraphs.withColumn("varies", F.lit(False)).unionByName(chunks)
+
+
 def _different(units: DataFrame) -> DataFrame:
     """One row for equal units, with their first place (``node``), their ``copies`` and a short ``key``."""
     different = units.groupBy(*DIGEST).agg(
@@ -160,11 +170,8 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
     null, and a document that loses all its words stays with an empty text. See ``cut_spans`` for the added
     columns, and ``documents`` for odd rows.
     """
-    schema = f"place {PLACE}, words int, digest long, check long, band long, bands array<long>"
     with workspace(documents.sparkSession) as store:
-        units = store(map_batches(identified(documents), partial(_units, rules), schema), "units")
-        paragraphs = units.where("band IS NULL").withColumn("varies", F.lit(False))
-        units = paragraphs.unionByName(colliding(units.where("band IS NOT NULL"), store))
+        units = _possible_repeats(documents, rules, store)
         different = store(_different(units), "different")
         members = _band_members(different, store)
         texts = store(_candidate_texts(documents, different, members, store), "texts")

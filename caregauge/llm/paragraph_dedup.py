@@ -125,26 +125,31 @@ def _jaccard_verifier(rules: ParagraphRules, members: pa.StructArray):
     return similar
 
 
-def _possible_repeats(documents: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
-    """All paragraphs, and the chunks that collide. The other chunks, which are most, don't stay on disk."""
-    schema = f"place {PLACE}, words int, digest long, check long, band long, bands array<long>"
-    with held(map_batches(identified(documents), partial(_units, rules), schema), "units") as units:
-        chunks = colliding(units.where("band IS NOT NULL"), store)
-        paragraphs = store(units.where("band IS NULL"), "paragraphs")
-    return paragraphs.withColumn("varies", F.lit(False)).unionByName(chunks)
-
-
 def _different(units: DataFrame) -> DataFrame:
     """One row for equal units, with their first place (``node``), their ``copies`` and a short ``key``."""
     different = units.groupBy(*DIGEST).agg(
         F.min("place").alias("node"),
         F.expr("min(place) < max(place) AS recurs"),
         F.count("*").alias("copies"),
+        F.expr("count(band) = 0 AS is_paragraph"),
         *(F.first(name).alias(name) for name in ("words", "varies", "bands")),
     )
     return different.withColumn("key", F.monotonically_increasing_id())
 
 
+def _possible_repeats(documents: DataFrame, rules: ParagraphRules, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The places of all paragraphs and of the chunks that collide, and the different ones among them.
+
+    Only the latter keep the paragraphs' bands. The other chunks, which are most, don't stay on disk.
+    """
+    schema = f"place {PLACE}, words int, digest long, check long, band long, bands array<long>"
+    with held(map_batches(identified(documents), partial(_units, rules), schema), "units") as units:
+        chunks = colliding(units.where("band IS NOT NULL").drop("bands"), store)
+        paragraphs = units.where("band IS NULL").withColumn("varies", F.lit(False))
+        different = store(_different(paragraphs.unionByName(chunks, allowMissingColumns=True)), "different")
+        return store(paragraphs.drop("bands"), "paragraphs").unionByName(chunks), different
+
+
 def _band_members(different: DataFrame, store: Store) -> DataFrame:
     """The entries of the paragraphs that share a band."""
     entries = different.selectExpr(
@@ -171,8 +176,7 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
     columns, and ``documents`` for odd rows.
     """
     with workspace(documents.sparkSession) as store:
-        units = _possible_repeats(documents, rules, store)
-        different = store(_different(units), "different")
+        units, different = _possible_repeats(documents, rules, store)
         members = _band_members(different, store)
         texts = store(_candidate_texts(documents, different, members, store), "texts")
 
@@ -180,9 +184,8 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
         candidates = texts.where("NOT varies").drop("varies").dropDuplicates(["key"])
         roots = similar_roots(members, candidates, partial(_jaccard_verifier, rules), rules.block_size, store)
         # A chunk may begin at the same place as a paragraph, and doesn't share its root.
-        roots = roots.union(roots.select("root", "root").distinct()).withColumn("banded", F.lit(True))
-        repeated = different.withColumn("banded", F.size("bands") > 0).join(roots, ["node", "banded"], "left")
-        repeated = repeated.where("recurs OR root IS NOT NULL")
+        roots = roots.union(roots.select("root", "root").distinct()).withColumn("is_paragraph", F.lit(True))
+        repeated = different.join(roots, ["node", "is_paragraph"], "left").where("recurs OR root IS NOT NULL")
         repeated = store(repeated.selectExpr(*DIGEST, "copies", "coalesce(root, node) AS root"), "repeated")
         units = salted_join(units, repeated, DIGEST, "inner", spread_by=["place"], counted_in="copies")
         spans = units.selectExpr("place.*", "place.start + words end", "place <> root later", "band IS NULL needs_run")

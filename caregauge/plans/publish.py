@@ -46,11 +46,14 @@ def run_audit(site: Site, start: date | None, end: date | None, folder: str) ->
 
 
 def export_audit(site: Site, period: Period, folder: str) -> DataFrame:
-    """Replace ``<folder>/clinics`` with the report as CSV files, a subfolder per clinic, and read them back."""
-    report = published(audit_report(AuditBase.of(site, period).materialized()))
-    target = f"{folder}/clinics"
-    write_csv(report, target, split_by=HEADINGS["current_location"], prefix="clinic")
-    return read_csv(site.spark, target, PUBLISHED_SCHEMA)
+    """Write the report as CSV files, a subfolder of ``clinics`` per clinic, and read them back.
+
+    The files of all clinics become the folder's ``current_edition`` together, so none is handed half an export.
+    """
+    with next_edition(site.spark, folder) as edition:
+        report = published(audit_report(AuditBase.of(site, period).materialized()))
+        write_csv(report, f"{edition}/clinics", split_by=HEADINGS["current_location"], prefix="clinic")
+    return read_csv(site.spark, f"{edition}/clinics", PUBLISHED_SCHEMA)
 
 
 class ReportArchive:

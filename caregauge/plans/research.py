@@ -9,6 +9,7 @@ from caregauge.functions.problem_sets import positions, problem_field
 from caregauge.history.summary import summary_with_problems
 from caregauge.operators.sequences import with_past
 from caregauge.questionnaire import CHECKLISTS
+from caregauge.sources.editions import next_edition
 from caregauge.sources.storage import materialize, write_table
 from caregauge.sources.tables import Site
 
@@ -29,16 +30,9 @@ def pseudonym(column: str, secret: str) -> Column:
     return keyed(_OUTER_PAD, F.unhex(keyed(_INNER_PAD, F.col(column).cast("string").cast("binary"))))
 
 
-def release_histories(site: Site, secret: str, folder: str) -> DataFrame:
-    """Replace ``<folder>/release`` with a row per eligible visit, and return it.
-
-    Visits are numbered per patient and dated in days since the first. ``<folder>/subjects`` leads back from
-    a pseudonym to its patient, and must stay with the site. Releases with one secret can be linked.
-    """
-    subject = pseudonym("patient_id", secret).alias("subject_key")
-    visits = materialize(summary_with_problems(site), "summary")
+def _released(visits: DataFrame, subject: Column) -> DataFrame:
     labels = F.sort_array(F.transform(positions("problems"), lambda position: problem_field("label", position)))
-    release = with_past(visits, "patient_id", ["admit_ts", "visit_id"], first=["admit_ts"]).select(
+    return with_past(visits, "patient_id", ["admit_ts", "visit_id"], first=["admit_ts"]).select(
         subject,
         F.col("position").alias("visit_order"),
         F.expr("datediff(to_date(admit_ts), to_date(coalesce(first_admit_ts, admit_ts))) AS study_day"),
@@ -48,5 +42,17 @@ def release_histories(site: Site, secret: str, folder: str) -> DataFrame:
             "|", *(F.when(F.col(f"has_{item}"), item) for item in sorted(CHECKLISTS))
         ).alias("answered_checklists"),
     )
-    write_table(visits.select("patient_id").distinct().select(subject, "patient_id"), f"{folder}/subjects")
-    return write_table(release, f"{folder}/release")
+
+
+def release_histories(site: Site, secret: str, folder: str) -> DataFrame:
+    """Publish the table ``release``, with a row per eligible visit, and return it.
+
+    Visits are numbered per patient and dated in days since the first. The table ``subjects`` leads back from
+    a pseudonym to its patient, and must stay with the site. Both become the folder's ``current_edition`` together,
+    so a stopped run never leaves a release beside the subjects of another. Releases with one secret can be linked.
+    """
+    subject = pseudonym("patient_id", secret).alias("subject_key")
+    with next_edition(site.spark, folder) as edition:
+        visits = materialize(summary_with_problems(site), "summary")
+        write_table(visits.select("patient_id").distinct().select(subject, "patient_id"), f"{edition}/subjects")
+        return write_table(_released(visits, subject), f"{edition}/release")

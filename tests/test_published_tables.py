@@ -60,7 +60,25 @@ def test_a_release_is_keyed_by_the_hmac_of_the_patient(spark, tmp_path, secret):
         (key, 1, 0, "FollowUp", 4, 0, 0, "pain|sleep", "family|physical"),
         (key, 2, 2, "FollowUp", None, 0, 0, "", ""),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/subjects")) == [(key, -7)]
+    assert rows_of(spark.read.parquet(f"{current_edition(spark, str(tmp_path))}/subjects")) == [(key, -7)]
+
+
+def test_a_stopped_release_leaves_the_earlier_one_with_its_own_subjects(spark, tmp_path, monkeypatch):
+    records, folder, write_table = Records(), str(tmp_path / "research"), research.write_table
+    records.visit(7, "2015-03-12 00:00")
+    site = Site.from_folder(spark, records.write(tmp_path / "site"))
+    # Both secrets are made up for the test.
+    research.release_histories(site, "first secret", folder)
+
+    def write_only_the_subjects(rows, target):
+        return write_table(rows, target) if target.endswith("subjects") else stop()
+
+    monkeypatch.setattr(research, "write_table", write_only_the_subjects)
+    with pytest.raises(InterruptedError):
+        research.release_histories(site, "second secret", folder)
+    for table in ("release", "subjects"):
+        keys = spark.read.parquet(f"{current_edition(spark, folder)}/{table}").select("subject_key")
+        assert rows_of(keys) == [(hmac.digest(b"first secret", b"7", "sha256").hex(),)]
 
 
 def test_an_earlier_visit_can_remove_a_version_and_a_stopped_merge_is_made_up(spark, tmp_path, monkeypatch):

@@ -14,7 +14,7 @@ from caregauge.plans import publish
 from caregauge.plans.late_charting import StoredAudit
 from caregauge.plans.publish import ReportArchive, backfill_months, export_audit, run_audit, run_weekly
 from caregauge.plans.stages import STAGES, StagedAudit
-from caregauge.sources.editions import ConcurrentWriteError, current_edition, next_edition
+from caregauge.sources.editions import ConcurrentWriteError, current_edition, next_edition, superseded_editions
 from tests.records import Records, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, assert_superseded_is_all_but, rows_of
 
@@ -74,13 +74,29 @@ def test_periods_with_one_start_cannot_share_a_pass(site):
         AuditBase.of(site, Period(MARCH, APRIL), Period(MARCH, MAY))
 
 
-def test_export_replaces_the_folders_of_all_clinics(site, settings, tmp_path):
+def test_export_replaces_the_folders_of_all_clinics(spark, site, settings, tmp_path):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     export_audit(site, Period(MARCH, MAY), str(tmp_path))
     assert {path.parent.name for path in data_files(tmp_path)} == {"clinic=Clinic A", "clinic=Clinic B"}
     assert export_audit(site, Period(MARCH, date(2015, 3, 15)), str(tmp_path)).count() == 1
-    [exported] = data_files(tmp_path)
+    [exported] = data_files(current_edition(spark, str(tmp_path)))
     assert exported.read_text(encoding="utf-8").splitlines()[0].split(",") == list(HEADINGS.values())
+    [earlier] = superseded_editions(spark, str(tmp_path))
+    assert data_files(tmp_path) - data_files(earlier) == {exported}
+
+
+def test_a_stopped_export_leaves_the_earlier_files(site, tmp_path, monkeypatch):
+    old, write_csv = export_audit(site, Period(MARCH, MAY), str(tmp_path)), publish.write_csv
+    old_files = data_files(tmp_path)
+
+    def write_and_stop(*arguments, **options):
+        write_csv(*arguments, **options)
+        raise InterruptedError
+
+    monkeypatch.setattr(publish, "write_csv", write_and_stop)
+    with pytest.raises(InterruptedError):
+        export_audit(site, Period(MARCH, APRIL), str(tmp_path))
+    assert data_files(tmp_path) == old_files and old.count() == 3
 
 
 def test_backfill_keeps_finished_months_and_redoes_the_others(spark, site, tmp_path):

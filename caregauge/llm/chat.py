@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caregauge.llm.batches import Columns, computed, map_partitions
 from caregauge.llm.template_syntax import unescape_control
 from caregauge.llm.templates import ChatTemplate
+from caregauge.operators.joins import salted_join
 
 TURNS_PER_PART = 256
 CHAT_MARKUP = r"""
@@ -41,11 +42,20 @@ _DIGEST_COLUMNS = {
 }
 
 
-def _rendered(template: ChatTemplate, messages: pa.Array, first: pa.Array, total: pa.Array) -> Columns:
-    parts = list(map(template.render, messages.to_pylist(), first.to_pylist(), total.to_pylist()))
+def _rendered(template: ChatTemplate, *arguments: pa.Array) -> Columns:
+    parts = list(map(template.render, *(argument.to_pylist() for argument in arguments)))
     return {"text": [part.text for part in parts], "loss_spans": [part.generated for part in parts]}
 
 
+def _with_openers(parts: DataFrame, turns: DataFrame) -> DataFrame:
+    """Hand the first message of a conversation in several parts to each of them, without bringing them together."""
+    conversation = F.struct("stretch.conv_id").alias("conversation")
+    openers = turns.where("NOT is_whole").groupBy(conversation)
+    openers = openers.agg(F.min("message").alias("opener"), F.count("*").alias("turns"))
+    parts = parts.select("*", conversation)
+    return salted_join(parts, openers, ["conversation"], "left", spread_by=["first_turn"], counted_in="turns")
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate | None = None, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
@@ -78,7 +88,10 @@ def format_conversations(
         F.sort_array(F.collect_list("message")).alias("messages")
     )
     returns = "text string, loss_spans array<struct<start: long, end: long>>"
-    rendered = computed(partial(_rendered, template), returns, "messages", "first_turn", "total")
+    arguments = ["messages", "first_turn", "total"]
+    if template.needs_opener:
+        parts, arguments = _with_openers(parts, turns), [*arguments, "opener"]
+    rendered = computed(partial(_rendered, template), returns, *arguments)
     return parts.withColumn("rendered", rendered).select("stretch.conv_id", "first_turn", "is_whole", "rendered.*")
 
 

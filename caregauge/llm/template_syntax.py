@@ -37,7 +37,7 @@ class Budget:
 
     def apply(self, function: Callable, arguments: Sequence) -> object:
         """Pay for an operator or filter by what it reads. Only ``replace`` can make many times that, and pays first."""
-        self.spend(sum(map(_size, arguments)) if function is not _item else _size(arguments[1]))
+        self.spend(sum(map(_size, arguments)) if function is not item_of else _size(arguments[1]))
         try:
             if function is FILTERS["replace"]:
                 text, old, new, *_ = arguments
@@ -128,7 +128,7 @@ def _on_text(function: Callable[..., str]) -> Callable[..., str]:
     return lambda value, *arguments: function(as_text(value), *arguments)
 
 
-def _item(container: object, key: object) -> object:
+def item_of(container: object, key: object) -> object:
     """What is missing is none."""
     if isinstance(container, Mapping):
         return container.get(key)
@@ -137,6 +137,10 @@ def _item(container: object, key: object) -> object:
     return None
 
 
+def slice_of(items: Sequence, start: int | None, end: int | None) -> Sequence:
+    return items[start:end]
+
+
 FILTERS = {
     "escape_control": _on_text(escape_control),
     "urlencode": _on_text(partial(quote, safe="")),
@@ -264,15 +268,22 @@ class _Parser:
 
     def _with_suffixes(self, value: Expression) -> Expression:
         while symbol := self._accept(".", "[", "|"):
-            if symbol != "|":
-                key = Constant(self._name()) if symbol == "." else self._closed(self._expression(), "]")
-                value = Apply(_item, (value, key))
+            if symbol == ".":
+                value = Apply(item_of, (value, Constant(self._name())))
+            elif symbol == "[":
+                value = self._closed(self._subscripted(value), "]")
             elif (name := self._name()) in FILTERS:
                 value = Apply(FILTERS[name], (value, *(self._listed(")") if self._accept("(") else ())))
             else:
                 raise TemplateError(f"there is no filter {name!r}")
         return self._tested(value) if self._accept("is") else value
 
+    def _subscripted(self, value: Expression) -> Expression:
+        start = Constant(None) if self._tokens[0] == ":" else self._expression()
+        if not self._accept(":"):
+            return Apply(item_of, (value, start))
+        return Apply(slice_of, (value, start, Constant(None) if self._tokens[0] == "]" else self._expression()))
+
     def _tested(self, value: Expression) -> Expression:
         negated = bool(self._accept("not"))
         if (name := self._name()) not in _TESTS:

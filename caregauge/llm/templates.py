@@ -1,7 +1,7 @@
 """Compiling a chat template: its syntax tree is folded once, and then turned into nested closures."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import fields, is_dataclass
+from dataclasses import dataclass, fields, is_dataclass
 
 from caregauge.llm.template_syntax import (
     Apply,
@@ -18,15 +18,30 @@ from caregauge.llm.template_syntax import (
     Output,
     TemplateError,
     as_text,
+    item_of,
     parse,
+    slice_of,
 )
 
 type Scope = dict[str, object]
-_MESSAGES = Name("messages")
+type Message = Mapping[str, str]
 # A template may work through this many characters, and for each message so many more, plus a multiple of its length.
 FREE_CHARACTERS, CHARACTERS_PER_MESSAGE, TIMES_THE_INPUT = 1 << 20, 1 << 14, 64
-# Where a scope keeps its budget, which is no name that a template can write.
-_BUDGET = "_budget"
+# Where a scope keeps its budget, the first message and the number of messages. A template can write no such name.
+_BUDGET, _OPENER, _TOTAL = "_budget", "_opener", "_total"
+_USES_OF_MESSAGES = "beside messages[0] and messages | length, only one outermost loop may use the messages"
+
+
+@dataclass(frozen=True)
+class _Messages:
+    """Stands for the messages after the first ``skipped``, which no machine needs to hold all at once."""
+
+    skipped: int = 0
+
+    def __bool__(self):
+        raise TemplateError(_USES_OF_MESSAGES)
+
+    __str__ = __bool__
 
 
 class Rendering:
@@ -54,6 +69,22 @@ def _nodes(tree: object) -> Iterator[object]:
         yield from _nodes(tuple(getattr(tree, field.name) for field in fields(tree)))
 
 
+def _about_messages(function: Callable, arguments: tuple[Expression, ...]) -> Expression:
+    """An operation on the messages, in terms of what every part of a conversation knows."""
+    match arguments:
+        case Constant(_Messages(0)), Constant(0) if function is item_of:
+            return Name(_OPENER)
+        case (Constant(_Messages(0)),) if function is len:
+            return Name(_TOTAL)
+        case Constant(_Messages(0)), Constant(int(start)), Constant(None) if function is slice_of and start >= 0:
+            return Constant(_Messages(start))
+    raise TemplateError(_USES_OF_MESSAGES)
+
+
+def _is_messages(node: object) -> bool:
+    return isinstance(node, Constant) and isinstance(node.value, _Messages)
+
+
 def _folded_expression(expression: Expression, known: Scope) -> Expression:
     known[_BUDGET].spend()
     match expression:
@@ -61,6 +92,8 @@ def _folded_expression(expression: Expression, known: Scope) -> Expression:
             return Constant(known[name])
         case Apply(function, arguments):
             arguments = tuple(_folded_expression(argument, known) for argument in arguments)
+            if any(map(_is_messages, arguments)):
+                return _about_messages(function, arguments)
             if not all(isinstance(argument, Constant) for argument in arguments):
                 return Apply(function, arguments)
             return Constant(known[_BUDGET].apply(function, [argument.value for argument in arguments]))
@@ -172,34 +205,63 @@ def _renderer(block: Block) -> Callable[[Scope, Rendering], None]:
     return render
 
 
+def _place_of_loop(tree: Block) -> int:
+    """Which statement loops over the messages, directly or by a name that they were assigned to."""
+    nodes = list(_nodes(tree))
+    aliases = [node.name for node in nodes if isinstance(node, Assign) and _is_messages(node.value)]
+
+    def names_messages(node: object) -> bool:
+        return _is_messages(node) or isinstance(node, Name) and node.name in aliases
+
+    loops = [place for place, node in enumerate(tree) if isinstance(node, For) and names_messages(node.items)]
+    if len(loops) != 1 or sum(map(names_messages, nodes)) != len(aliases) + 1:
+        raise TemplateError(_USES_OF_MESSAGES)
+    return loops[0]
+
+
 class ChatTemplate:
     """A compiled template (see ``template_syntax``), with ``constants`` such as special tokens folded into ``tree``.
 
-    ``messages`` must be used exactly once, by an outermost loop. Each message has a ``role`` and a ``content``,
-    and ``loop`` has ``index``, ``index0``, ``first``, ``last`` and ``length``. That lets a conversation of any
-    length be rendered in parts, on different machines. Compiling or rendering raises ``TemplateError`` if an
-    expression fails, or if the work is out of all proportion to the messages.
+    One outermost loop must go through ``messages``, or through those after the first few (``messages[1:]``), under
+    any name. Elsewhere a template can ask only for ``messages[0]`` and ``messages | length``. That lets it treat a
+    system prompt apart, and a conversation of any length still be rendered in parts, on different machines.
+
+    Each message has a ``role`` and a ``content``, and ``loop`` has ``index``, ``index0``, ``first``, ``last`` and
+    ``length``. Compiling or rendering raises ``TemplateError`` if an expression fails, or if the work is out of all
+    proportion to the messages.
     """
 
     def __init__(self, source: str, **constants: object):
+        known = constants | {"messages": _Messages(), _BUDGET: Budget(FREE_CHARACTERS)}
         try:
-            self.tree, self._constants = fold(parse(source), constants | {_BUDGET: Budget(FREE_CHARACTERS)}), constants
+            self.tree, self._constants = fold(parse(source), known), constants
         except RecursionError:
             raise TemplateError("the template is nested too deeply") from None
-        loops = [place for place, node in enumerate(self.tree) if isinstance(node, For) and node.items == _MESSAGES]
-        if len(loops) != 1 or sum(node == _MESSAGES for node in _nodes(self.tree)) != 1:
-            raise TemplateError("messages must be used exactly once, by a loop that is inside no other statement")
-        self._opening, self._closing = _renderer(self.tree[: loops[0]]), _renderer(self.tree[loops[0] + 1 :])
-        self._loop = _looper(self.tree[loops[0]])
-
-    def render(self, messages: Sequence[Mapping[str, str]], first: int = 0, total: int | None = None) -> Rendering:
-        """Render a conversation, or the part of one with ``total`` messages that begins at message ``first``."""
-        given = sum(len(as_text(value)) for message in messages for value in message.values())
-        budget = Budget(FREE_CHARACTERS + CHARACTERS_PER_MESSAGE * len(messages) + TIMES_THE_INPUT * given)
-        scope, output = self._constants | {_BUDGET: budget}, Rendering()
+        place = _place_of_loop(self.tree)
+        self.needs_opener = Name(_OPENER) in _nodes(self.tree)
+        self._opening, self._closing = _renderer(self.tree[:place]), _renderer(self.tree[place + 1 :])
+        self._looped, self._loop = _evaluator(self.tree[place].items), _looper(self.tree[place])
+
+    def render(
+        self, messages: Sequence[Message], first: int = 0, total: int | None = None, opener: Message | None = None
+    ) -> Rendering:
+        """Render a conversation, or the part of one with ``total`` messages that begins at message ``first``.
+
+        If the template ``needs_opener``, a later part must be given the conversation's first message.
+        """
+        if first and opener is None and self.needs_opener:
+            raise ValueError("this template needs the conversation's first message for each of its parts")
+        opener = opener if first else next(iter(messages), None)
         total = len(messages) if total is None else total
+        given = sum(len(as_text(value)) for message in (*messages, opener or {}) for value in message.values())
+        budget = Budget(FREE_CHARACTERS + CHARACTERS_PER_MESSAGE * len(messages) + TIMES_THE_INPUT * given)
+        scope = self._constants | {"messages": _Messages(), _BUDGET: budget, _OPENER: opener, _TOTAL: total}
+        output = Rendering()
         self._opening(scope, Rendering() if first else output)
-        self._loop(scope, output, messages, first, total)
+        if not isinstance(looped := self._looped(scope), _Messages):
+            raise TemplateError("the outermost loop is given something other than the messages")
+        skipped_here = max(looped.skipped - first, 0)
+        self._loop(scope, output, messages[skipped_here:], max(first - looped.skipped, 0), total - looped.skipped)
         if first + len(messages) == total:
             self._closing(scope, output)
         return output

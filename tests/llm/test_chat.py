@@ -18,6 +18,15 @@ MESSAGES = [
 HOSTILE = st.lists(
     st.sampled_from(["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "%0A", "assistant", "😀"])
 ).map("".join)
+# Moves the system prompt to the last turn, so that the last part of a conversation depends on the first.
+LATE_SYSTEM_PROMPT = """
+{%- if messages[0]['role'] == 'system' -%}
+    {%- set system = messages[0]['content'] %}{% set messages = messages[1:] -%}
+{%- endif -%}
+{%- for m in messages -%}
+    {{ loop.index }}/{{ loop.length }}{{ '(' ~ system | default('usual') ~ ')' if loop.last }}{{ m.content }};
+{%- endfor -%}
+"""
 
 
 def each(body: str) -> str:
@@ -42,6 +51,9 @@ def conversations(spark, rows):
             "usasus1",
         ),
         (each("{{ tools is defined }}{{ m.role is not none }}{{ not m is string }}"), "FalseTrueTrue" * 3),
+        (each("{{ m.role[:2] }}{{ m.role[-1:] }}{{ [1, 2, 3][1:2][0] }}"), "usr2ast2usr2"),
+        ("{{ messages | length }}" + each("{{ messages[0].content }}"), "3 Hi  Hi  Hi "),
+        ("{% for m in messages[2:] %}{{ m.content }} {{ loop.index }}/{{ loop.length }}{% endfor %}", "Bye 1/1"),
         (each("{{ m.content.upper }}{{ m['__class__'] }}"), ""),
     ],
 )
@@ -61,7 +73,16 @@ def test_the_language(source, expected):
         each("{{ m.role "),
         each("{{ }}"),
         each("{% if m %}"),
-        each("{{ messages[0] }}"),
+        each("{{ messages[1] }}"),
+        each("{{ messages[loop.index0] }}"),
+        each("{{ messages }}"),
+        each("{{ [messages] }}"),
+        each("{{ messages if m }}"),
+        each("{% if messages %}{% endif %}"),
+        each(each("")),
+        each("") * 2,
+        "{% for m in messages[-2:] %}{% endfor %}",
+        "{% for m in messages[1:2] %}{% endfor %}",
         "no loop",
         each("{{ m is callable }}"),
         each("{{ 'a'" + " | replace('a', 'aaaaaaaaaa')" * 12 + " }}"),
@@ -136,5 +157,22 @@ def test_odd_and_long_conversations_are_read_back_unharmed(spark):
         assert tuple(digests[conv_id].values()) == (conv_id, len(turns), said, len(loss), masked, whole.length)
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 2])
+def test_a_system_prompt_reaches_every_part_of_its_own_conversation(spark, turns_per_part):
+    rows = [(1, 0, "system", "S"), (1, 1, "user", "a"), (1, 2, "assistant", "b"), (1, 900, "user", "c")]
+    rows += [(2, 0, "user", "a"), (2, 1, "system", "b"), (3, 0, "system", "alone")]
+    rows += [(None, None, "system", "T"), (None, 5, "user", None), (None, 5, "user", None)]
+    formatted = format_conversations(conversations(spark, rows), ChatTemplate(LATE_SYSTEM_PROMPT), turns_per_part)
+    texts = {}
+    for part in sorted(records(formatted), key=lambda part: part["first_turn"]):
+        texts[part["conv_id"]] = texts.get(part["conv_id"], "") + part["text"]
+    assert texts == {1: "1/3a;2/3b;3/3(S)c;", 2: "1/2a;2/2(usual)b;", 3: "", None: "1/2;2/2(T);"}
+
+
+def test_a_later_part_is_not_rendered_without_the_opener_that_it_needs():
+    with pytest.raises(ValueError, match="first message"):
+        ChatTemplate(LATE_SYSTEM_PROMPT).render(MESSAGES[1:], 1, 3)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(format_conversations(conversations(spark, []))).collect() == []

@@ -5,18 +5,22 @@ are reduced to their different rows before they are joined, so that copies of a
 multiply with copies of its children, and both sides of every join come straight from a
 shuffle, which lets adaptive execution split a parent with very many children. No join is keyed
 by patient alone. Where a site's tables are bucketed by visit, none of these joins shuffles.
+
+``condensed_answers`` goes the other way, from the values up to the visits. It shuffles each table once, unites an
+entry's ticks before they travel on, and cuts a parent with very many children into slices itself.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregauge.audit.cohort import VISIT_ARCHIVE
 from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.text import text_equals
 from caregauge.operators.bloom import prefiltered
+from caregauge.operators.joins import crowded_parents, join_parents, one_per_key
 from caregauge.questionnaire import CHECKLISTS, COMMENT, ITEMS_BY_CHART, SCORE
 from caregauge.sources.schemas import PARENTS
 from caregauge.sources.storage import materialize
@@ -181,19 +185,99 @@ def answer_rows(site: Site, items: Collection[str]) -> DataFrame:
     return answers.drop("admit_ts", "copies")
 
 
-def condensed_answers(site: Site, visits: DataFrame, items: Collection[str]) -> DataFrame:
-    """All that the audit needs to know of the visits' answers, in as few rows as possible.
+def _crowded_links(site: Site, items: Collection[str]) -> dict[str, DataFrame]:
+    """The ``crowded_parents`` on the way to the answers. Tables that are bucketed by visit have none."""
+    if site.carried:
+        return {}
+    children = {"visit_id": site["clinical_documents"], "document_id": site["observation_entries"]}
+    if "list_values" in answer_tables(items):
+        children["entry_id"] = site["list_values"]
+    if COMMENT in items:
+        children["observation_id"] = site["observation_entries"]
+    return crowded_parents(children)
+
+
+def _under(site: Site, rows: DataFrame, parents: DataFrame, key: str, crowded: Mapping[str, DataFrame]) -> DataFrame:
+    """Give rows the columns of the parent whose id is ``key``, and multiply their ``copies`` by the parent's."""
+    if site.carried:
+        joined = site.join(rows, one_per_key(parents, *dict.fromkeys([key, *site.carried])), [key])
+    else:
+        joined = join_parents(rows, parents, key, crowded.get(key))
+    return joined.withColumn("copies", F.expr("copies * _copies")).drop("_copies")
+
+
+def _same(number: str, other: str) -> Column:
+    """An equality of whole numbers that Spark doesn't take as a further join key, by which it would shuffle again."""
+    return F.expr(f"({number} ^ {other}) = 0")
+
+
+def _condensed_values(site: Site, items: Collection[str], crowded: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Like ``_document_values``, but with the ticks of a checklist's entry as one set of ``problems``."""
+    entry, parts = ["document_id", *site.carried], []
+    if picked_items := [item for item in items if item != COMMENT]:
+        # With a number for the item's name, entries can be told from their copies without a sort.
+        names = F.lit(picked_items)
+        asked = F.array_position(names, F.col("item")).cast("int").alias("asked")
+        entries = item_entries(site, picked_items).select("entry_id", *entry, asked)
+        values = site["list_values"].selectExpr(
+            "entry_id", *site.carried, "patient_id AS value_patient_id", "value", "1L AS copies"
+        )
+        picked = _under(site, values, entries, "entry_id", crowded)
+        picked = picked.withColumn("item", F.element_at(names, F.col("asked")))
+        kept_apart = [name for name in picked.columns if name not in ("asked", "value", "copies")]
+        text = F.when(~F.col("item").isin(*CHECKLISTS), F.col("value")).alias("text")
+        united = picked.groupBy(*kept_apart, text).agg(
+            F.bit_or(ticked_problem(items=items)).alias("problems"), F.expr("sum(copies) AS copies")
+        )
+        parts.append(united.selectExpr(*entry, "value_patient_id", "item", "text AS value", "problems", "copies"))
+    if COMMENT in items:
+        entries = item_entries(site, [COMMENT]).selectExpr(*entry, "observation_id", "1L AS copies")
+        written = _under(site, entries, site["text_observations"], "observation_id", crowded)
+        parts.append(
+            written.selectExpr(
+                *(*entry, "bigint(NULL) AS value_patient_id", f"'{COMMENT}' AS item"),
+                *("value_text AS value", "bigint(NULL) AS problems", "copies"),
+            )
+        )
+    return parts if site.carried else [reduce(DataFrame.unionByName, parts)]
+
+
+def condensed_answers(site: Site, visits: DataFrame, items: Collection[str], *, dated: bool = True) -> DataFrame:
+    """All that the audit needs to know of the ``visit_answers``, in as few rows as possible.
 
     A checklist is one row with its set of ``problems``, a yes/no question one row per different
-    value, and a score or comment one row per different value, document name and time.
+    value, and a score or comment one row per different value and, if ``dated``, document name and time.
     """
-    details = DOCUMENT_DETAILS if SCORE in items or COMMENT in items else ()
-    item = F.col("item")
-    kept_apart = [
-        *("visit_id", "patient_id", "admit_ts", "item"),
-        *(F.when(item.isin(SCORE, COMMENT), F.col(detail)).alias(detail) for detail in details),
-        F.when(~item.isin(*CHECKLISTS), F.col("value")).alias("value"),
-    ]
-    united = F.bit_or(ticked_problem(items=items)).alias("problems"), F.expr("sum(copies) AS copies")
-    tables = _answers_apart(site, visits, items, details, collapse=True)
-    return reduce(DataFrame.union, (answers.groupBy(*kept_apart).agg(*united) for answers in tables))
+    details = DOCUMENT_DETAILS if dated and (SCORE in items or COMMENT in items) else ()
+    by_chart, is_dated = F.col("item").isin(*ITEMS_BY_CHART), F.col("item").isin(SCORE, COMMENT)
+    is_record = text_equals("document_name", site.policy.clinic_record).alias("is_record")
+    any_by_chart = any(item in ITEMS_BY_CHART for item in items)
+    in_chart = _same("chart_id", "visit_chart") & _same("arc_type", "visit_archive") if any_by_chart else F.lit(False)
+    visits = visits.where("patient_id IS NOT NULL").selectExpr(
+        *("visit_id", "patient_id AS visit_patient_id", "admit_ts"),
+        *("chart_id AS visit_chart", f"{VISIT_ARCHIVE} AS visit_archive"),
+    )
+    tables = []
+    for part in site.parts():
+        crowded = _crowded_links(part, items)
+        documents = (part["clinical_documents"] if any_by_chart else clinic_records(part)).select(
+            "document_id", "visit_id", "patient_id", "chart_id", "arc_type", is_record, *details
+        )
+        for values in _condensed_values(part, items, crowded):
+            filed = (
+                _under(part, values, documents, "document_id", crowded)
+                .where(by_chart | F.col("is_record"))
+                .where((F.col("item") == COMMENT) | _same("patient_id", "value_patient_id"))
+                .select(
+                    *("visit_id", "patient_id", "chart_id", "arc_type", "copies", "item", "value", "problems"),
+                    *(F.when(is_dated, F.col(detail)).alias(detail) for detail in details),
+                )
+            )
+            tables.append(
+                _under(part, filed, visits, "visit_id", crowded)
+                .where(~by_chart | in_chart)
+                .where(_same("patient_id", "visit_patient_id"))
+                .groupBy("visit_id", "patient_id", "admit_ts", "item", *details, "value")
+                .agg(F.expr("bit_or(problems) AS problems"), F.expr("sum(copies) AS copies"))
+            )
+    return reduce(DataFrame.union, tables)

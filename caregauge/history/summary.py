@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregauge.audit.answers import answer_tables, record_answers, visit_answers
+from caregauge.audit.answers import answer_tables, condensed_answers, record_answers
 from caregauge.audit.cohort import ELIGIBILITY_TABLES, eligible_visits
-from caregauge.functions.problem_sets import ticked_problem
 from caregauge.functions.scores import answer_number, band_name
 from caregauge.functions.text import as_number, text_equals
 from caregauge.questionnaire import ATTESTED, CHECKLISTS, DECLINED, NUMERIC_ITEMS, SCALE, SCORE
@@ -63,9 +62,9 @@ def summary_with_problems(site: Site) -> DataFrame:
     """
     items = (*NUMERIC_ITEMS, *CHECKLISTS)
     site.open(*ELIGIBILITY_TABLES, *answer_tables(items))
-    answers = visit_answers(site, patient_visits(site), items).withColumn("number", answer_number())
+    answers = condensed_answers(site, patient_visits(site), items, dated=False).withColumn("number", answer_number())
     answered = (F.expr(f"any(item = '{item}') AS has_{item}") for item in CHECKLISTS)
-    ticked = F.bit_or(ticked_problem()).alias("problems")
+    ticked = F.bit_or("problems").alias("problems")
     outcomes = answers.groupBy(*VISIT_IDS).agg(*outcome_aggregates(), ticked, *answered)
     return _attach(
         site, outcomes, F.expr("coalesce(problems, 0) AS problems"), *(F.col(f"has_{item}") for item in CHECKLISTS)
@@ -75,5 +74,5 @@ def summary_with_problems(site: Site) -> DataFrame:
 def problem_visits(site: Site) -> DataFrame:
     """The visit_id, patient_id and set of ``problems`` of the eligible visits that tick at least one."""
     site.open(*ELIGIBILITY_TABLES, *answer_tables(CHECKLISTS))
-    answers = visit_answers(site, patient_visits(site), CHECKLISTS)
-    return answers.groupBy(*VISIT_IDS).agg(F.bit_or(ticked_problem()).alias("problems")).where("problems <> 0")
+    answers = condensed_answers(site, patient_visits(site), CHECKLISTS)
+    return answers.groupBy(*VISIT_IDS).agg(F.bit_or("problems").alias("problems")).where("problems <> 0")

@@ -50,7 +50,7 @@ class RecordHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         visits = f"visit_id bigint, patient_id bigint, admit_ts timestamp_ntz, {_TRACKED_TYPES}"
-        self.visits = VersionedTable(spark, f"{folder}/visits", visits, ["visit_id"], bucket_by=["patient_id"])
+        self.visits = VersionedTable(spark, f"{folder}/visits", visits, ["visit_id"], ["patient_id"], sift=True)
         self.versions = VersionedTable(spark, f"{folder}/versions", VERSION_SCHEMA, _VERSION, bucket_by=["patient_id"])
 
     def exists(self) -> bool:

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregauge.operators.joins import keys_of
+
 BITS_PER_KEY = 16
 # Bounds the broadcast to 64 MB of bits.
 MOST_BLOCKS = 1 << 20
@@ -53,13 +55,16 @@ class BloomFilter:
         words = (F.expr(f"bit_or({self._mask(word)}) AS _bits{word}") for word in range(_WORDS))
         return self._hashed(wanted.dropna(subset=keys), keys).groupBy(F.expr("_block AS _filled")).agg(*words)
 
-    def apply(self, rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-        """All ``rows`` whose keys ``wanted`` has, and a few of the others."""
+    def apply(self, rows: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
+        """All ``rows`` whose keys ``wanted`` has, and a few of the others; with ``left_anti``, the rest.
+
+        It is no inner join, because Spark would move a later semi or anti join, and its shuffle, ahead of that.
+        """
         if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
             raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides, to hash alike")
         passes = ["_block = _filled", *(f"({self._mask(word)} & ~_bits{word}) = 0" for word in range(_WORDS))]
         blocks = F.broadcast(self.blocks_of(wanted, *keys))
-        return self._hashed(rows, keys).join(blocks, F.expr(" AND ".join(passes))).select(*rows.columns)
+        return self._hashed(rows, keys).join(blocks, F.expr(" AND ".join(passes)), how).select(*rows.columns)
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
@@ -73,3 +78,13 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, *keys: str, count: int | Non
         count = wanted.agg(F.approx_count_distinct(F.xxhash64(*keys), rsd=0.1)).first()[0]
     bloom = BloomFilter.sized_for(count)
     return rows if bloom.false_positive_rate(count) > 0.5 else bloom.apply(rows, wanted, *keys)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
+    """An exact anti join that shuffles only the rows that a filter can't clear. It reads both sides more than once."""
+    count, listed = unwanted.count(), keys_of(unwanted, *keys)
+    bloom = BloomFilter.sized_for(count)
+    if bloom.false_positive_rate(count) > 0.5:
+        return rows.join(listed, list(keys), "left_anti").select(*rows.columns)
+    cleared, suspects = (bloom.apply(rows, unwanted, *keys, how=how) for how in ("left_anti", "left_semi"))
+    return cleared.unionByName(suspects.join(listed, list(keys), "left_anti"))

@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 can't help in the common case that the right side was just aggregated by the join key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ MOST_SLICES = 65_536
 # Bounds the broadcast to this many pairs of numbers. A key left off the list holds less than
 # this fraction of the rows, and is joined whole.
 MOST_HOT_KEYS = 10_000
+# The share of the rows from which ``crowded_parents`` judges a key's size. It decides where rows go, never which.
+_PROBED = 0.002
 
 
 def salted_join(
@@ -59,6 +62,47 @@ def salted_join(
     return left.join(right.hint("shuffle_hash") if counted_in else right, [*keys, "_slice"], how).drop("_slice")
 
 
+def crowded_parents(children: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each id column of some tables, the ids that very many rows point to, with the ``_slices`` to join them in.
+
+    A column without such ids is left out.
+    """
+    probes = (
+        rows.selectExpr(f"'{key}' AS link", f"{key} AS id").sample(_PROBED, seed=0) for key, rows in children.items()
+    )
+    counts = reduce(DataFrame.union, probes).dropna().groupBy("link", "id").count()
+    slices = F.least(F.ceil(F.col("count") / (_PROBED * ROWS_PER_SLICE)), F.lit(MOST_SLICES))
+    crowded = counts.withColumn("_slices", slices).where("_slices > 1")
+    found = crowded.orderBy(F.desc("count"), "link", "id").limit(MOST_HOT_KEYS).toArrow()
+    return {
+        key: counts.sparkSession.createDataFrame(found).where(f"link = '{key}'").selectExpr(f"id AS {key}", "_slices")
+        for key in set(found["link"].to_pylist())
+    }
+
+
+def one_per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each row once, with its number of ``_copies``. Rows that are equal in ``keys`` must be copies."""
+    others = (F.first(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS _copies"), *others)
+
+
+def join_parents(rows: DataFrame, parents: DataFrame, key: str, crowded: DataFrame | None = None) -> DataFrame:
+    """An inner join with ``one_per_key`` of ``parents``, which shuffles each side only once.
+
+    The rows of a ``crowded`` parent are dealt out over its slices, and the result then has the column ``_slice``.
+    Grouping it by the key, any slice and further columns takes no other shuffle.
+    """
+    on = [key]
+    if crowded is not None:
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_slices")
+        sizes = F.broadcast(crowded)
+        rows, parents = (side.join(sizes, key, "left").fillna({"_slices": 1}) for side in (rows, parents))
+        rows = rows.withColumn("_slice", dealt).drop("_slices")
+        parents = parents.withColumn("_slice", F.expr("explode(sequence(0L, _slices - 1))")).drop("_slices")
+        on.append("_slice")
+    return rows.join(one_per_key(parents, *on), on)
+
+
 def left_join_spreading_nulls(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:

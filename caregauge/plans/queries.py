@@ -12,7 +12,7 @@ from caregauge.plans.marts import refresh_histories, refresh_scorecards, table_s
 from caregauge.plans.publish import backfill_months, export_audit, run_audit, run_weekly
 from caregauge.plans.research import release_histories
 from caregauge.plans.stages import StagedAudit
-from caregauge.plans.star_schema import ScreeningMart
+from caregauge.plans.star_schema import ScreeningMart, mart_summary
 from caregauge.sources.schemas import TABLES
 from caregauge.sources.storage import materialize, output_folder
 from caregauge.sources.tables import Site
@@ -113,9 +113,11 @@ def screening_data_mart(
 ) -> DataFrame:
     """Load the visits from a day on into a star schema for dashboards; a new one first gets all earlier visits."""
     site, mart = Site.from_folder(spark, folder), ScreeningMart(spark, output_folder(spark, output, "mart"))
+    summary = None
     if not mart.loads():
-        mart.load(site, last_day=load_from - timedelta(days=1))
-    mart.load(site, first_day=load_from)
+        summary = materialize(mart_summary(site), "summary")
+        mart.load(site, last_day=load_from - timedelta(days=1), summary=summary)
+    mart.load(site, first_day=load_from, summary=summary)
     return mart.visits()
 
 

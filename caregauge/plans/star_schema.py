@@ -6,6 +6,7 @@ commits to all of them under one number. The visit facts come last, and their ve
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -17,9 +18,10 @@ from caregauge.audit.answers import focus_on
 from caregauge.audit.cohort import service_specialties
 from caregauge.functions.problem_sets import positions, problem_field
 from caregauge.history.coverage import dated
-from caregauge.history.summary import summary_with_problems
+from caregauge.history.summary import VISIT_IDS, patient_visits, summary_with_problems
 from caregauge.identity.record_history import VERSION_SCHEMA, RecordHistory, of_patients, record_versions
-from caregauge.operators.joins import salted_join
+from caregauge.operators.bloom import prefiltered
+from caregauge.operators.joins import one_per_key, salted_join
 from caregauge.operators.sequences import with_past
 from caregauge.period import Period
 from caregauge.questionnaire import CHECKLISTS, NUMERIC_ITEMS, PROBLEMS
@@ -62,6 +64,9 @@ _SMALL = ("dates", "locations", "services", "problems")
 _SHARED = ("dates", "locations", "providers", "services")
 _SHARED_KEYS = [DIMENSIONS[name].key for name in _SHARED]
 _VISIT = f"visit_id bigint, patient_id bigint, {', '.join(f'{key} string' for key in _SHARED_KEYS)}"
+_PLACE = ("location_id", "provider_name", "service_id")
+_MEASURES = ("admit_ts", "score", "attested", "declined")
+_Expansion = Callable[[DataFrame], DataFrame]
 
 
 class IntegrityError(ValueError):
@@ -75,6 +80,23 @@ def _narrowed_to(site: Site, visits: DataFrame) -> Site:
     return focus_on(narrowed, visits, (*NUMERIC_ITEMS, *CHECKLISTS)) if is_small else narrowed
 
 
+def _admitted_on(first_day: date | None, last_day: date | None) -> Column:
+    day = F.to_date("admit_ts")
+    return day.between(first_day or day, last_day or day)
+
+
+def mart_summary(site: Site) -> DataFrame:
+    """What the facts say of each of a site's visits: its summary, its set of problems and its service."""
+    services = one_per_key(patient_visits(site).select(*VISIT_IDS, "service_id"), *VISIT_IDS)
+    summary = summary_with_problems(site).join(services, VISIT_IDS)
+    return summary.select(*VISIT_IDS, *_PLACE, *_MEASURES, "problems")
+
+
+def _with_shared_keys(visits: DataFrame) -> DataFrame:
+    """Add the keys of the shared dimensions. They are far longer than what they stand for, and so are made late."""
+    return dated(visits).select("*", *(DIMENSIONS[name].generated_key() for name in _SHARED))
+
+
 def _members(site: Site, visits: DataFrame) -> dict[str, DataFrame]:
     """What some visits need of every dimension but the patients'. One that no lookup table knows is a member too."""
     clinics = site["location_labels"].groupBy("location_id").agg(F.min("display_name").alias("clinic"))
@@ -90,12 +112,30 @@ def _members(site: Site, visits: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _with_patient_keys(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """An as-of join: give each fact the key of its patient's last version that began no later than the visit."""
-    began = versions.selectExpr("patient_id", "valid_from AS admit_ts", "false AS is_fact", "version", "patient_key")
+def _with_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """An as-of join: give each fact its patient's last ``version`` that began no later than the visit."""
+    began = versions.selectExpr("patient_id", "valid_from AS admit_ts", "false AS is_fact", "version")
     events = facts.withColumn("is_fact", F.lit(True)).unionByName(began, allowMissingColumns=True)
-    events = with_past(events, "patient_id", ["admit_ts", "is_fact", "version", "visit_id"], last=["patient_key"])
-    return events.where("is_fact").select(*facts.columns, F.col("last_patient_key").alias("patient_key"))
+    events = with_past(events, "patient_id", ["admit_ts", "is_fact", "version", "visit_id"], last=["version"])
+    return events.where("is_fact").select(*facts.columns, F.col("last_version").alias("version"))
+
+
+def _with_patient_key(facts: DataFrame) -> DataFrame:
+    key = F.when(F.isnotnull("version"), DIMENSIONS["patient_versions"].generated_key())
+    return facts.withColumn("patient_key", key).drop("version")
+
+
+def _visit_facts(visits: DataFrame) -> DataFrame:
+    """Put keys in the place of the visits' members and of their patients' ``version``."""
+    return _with_patient_key(_with_shared_keys(visits)).drop("admit_date", *_PLACE)
+
+
+def _problem_facts(visits: DataFrame) -> DataFrame:
+    """One row for each of the visits' ``problems``, with keys in the place of the members."""
+    ticked = _with_shared_keys(visits).withColumn("position", F.explode(positions("problems")))
+    labelled = ticked.withColumn("label", problem_field("label", "position"))
+    keyed = labelled.select("*", DIMENSIONS["problems"].generated_key())
+    return keyed.drop("admit_ts", "admit_date", *_PLACE, "problems", "position", "label")
 
 
 def check_keys(facts: list[DataFrame], dimensions: dict[str, DataFrame]) -> None:
@@ -118,7 +158,7 @@ class ScreeningMart:
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, schema: str, keys: list[str]) -> VersionedTable:
             bucket_by, buckets = ["patient_id"] if name in _BY_PATIENT else keys, 1 if name in _SMALL else None
-            return VersionedTable(spark, f"{folder}/{name}", schema, keys, bucket_by, buckets)
+            return VersionedTable(spark, f"{folder}/{name}", schema, keys, bucket_by, buckets, sift=name in _BY_PATIENT)
 
         measures = "admit_ts timestamp_ntz, score int, attested int, declined int"
         self.spark = spark
@@ -139,58 +179,80 @@ class ScreeningMart:
         loads = self.loads()
         return {name: table.read(before=loads) for name, table in self._tables.items()}
 
-    def load(self, site: Site, first_day: date | None = None, last_day: date | None = None) -> None:
+    def _store_facts(
+        self, name: str, old: DataFrame, new: DataFrame, visits: DataFrame, expand: _Expansion, number: int
+    ) -> None:
+        """Turn the facts ``old`` into ``new``. With none to compare, only the ``visits`` behind them are shuffled."""
+        if old.isEmpty():
+            self._tables[name].commit(visits, number, finish=expand)
+        else:
+            self._tables[name].exchange(old, new, number)
+
+    def load(
+        self,
+        site: Site,
+        first_day: date | None = None,
+        last_day: date | None = None,
+        summary: DataFrame | None = None,
+    ) -> None:
         """Add the visits admitted on some days, by default on any, or bring their answers up to date.
 
         Loads may come in any order. If a visit from the past changes how a patient's record stood at a stored visit,
         that fact is pointed to the right version. Only the buckets of the loaded patients are read.
+
+        Several loads from one site can share its materialized ``mart_summary``, so that its answers are joined once.
         """
         number = self.loads()
         log.info("loading %s as version %d", self.folder, number)
         if first_day and last_day:
             site = site.within(Period(first_day, last_day))
-        day = F.to_date("admit_ts")
-        admitted = site["visits"].where(day.between(first_day or day, last_day or day))
-        services = admitted.select("visit_id", "service_id").distinct()
-        summary = dated(summary_with_problems(_narrowed_to(site, admitted))).join(services, "visit_id")
-        summary = summary.select("*", *(DIMENSIONS[name].generated_key() for name in _SHARED))
-        visits, patients, _ = concurrently(
+        admitted = site["visits"].where(_admitted_on(first_day, last_day))
+        if summary is None:
+            summary = materialize(mart_summary(_narrowed_to(site, admitted)), "visits")
+        visits = summary.where(_admitted_on(first_day, last_day))
+        patients, _ = concurrently(
             self.spark,
             [
-                partial(materialize, summary, "visits"),
                 partial(materialize, admitted.select("patient_id").dropna().distinct(), "patients"),
                 partial(self._history.take_in, admitted, number),
             ],
         )
         versions = record_versions(of_patients(self._history.visits, patients))
-        versions = materialize(versions.select(DIMENSIONS["patient_versions"].generated_key(), "*"), "versions")
-        old = {name: of_patients(self._tables[name], patients, before=number) for name in _BY_PATIENT}
-
-        earlier = old["visit_facts"].join(visits, "visit_id", "left_anti").drop("patient_key")
-        visit_facts = materialize(_with_patient_keys(earlier.union(visits.select(*earlier.columns)), versions), "facts")
-        ticked = visits.withColumn("position", F.explode(positions("problems")))
-        problem_facts = ticked.withColumn("label", problem_field("label", "position")).select(
-            "visit_id", "patient_id", *_SHARED_KEYS, DIMENSIONS["problems"].generated_key()
-        )
-        reloaded = old["problem_facts"].join(visits, "visit_id", "left_semi")
+        versions = materialize(versions, "versions").select(DIMENSIONS["patient_versions"].generated_key(), "*")
+        old = {name: of_patients(self._tables[name], patients, number) for name in ("patient_versions", "visit_facts")}
+
+        # No visit changes how a record stood before its own day.
+        open_facts = materialize(old["visit_facts"].where(_admitted_on(first_day, None)), "stored")
+        placed = materialize(_with_versions(visits.drop("problems"), versions), "facts")
+        visit_facts = _visit_facts(placed)
+        if not open_facts.isEmpty():
+            earlier = open_facts.join(visits, "visit_id", "left_anti").drop("patient_key")
+            visit_facts = visit_facts.unionByName(_with_patient_key(_with_versions(earlier, versions)))
+        ticked = visits.where("problems <> 0").select(*VISIT_IDS, *_PLACE, "admit_ts", "problems")
+        problem_facts = _problem_facts(ticked)
+        nearby = prefiltered(self._tables["problem_facts"].read(before=number, near=patients), visits, "visit_id")
+        reloaded = nearby.join(visits, "visit_id", "left_semi").join(patients, "patient_id", "left_semi")
+        reloaded = materialize(reloaded, "reloaded")
         commits = [
             partial(self._tables[name].commit, members.select(DIMENSIONS[name].generated_key(), "*"), number)
-            for name, members in _members(site, visits).items()
+            for name, members in _members(site, dated(visits)).items()
         ]
         commits.append(partial(self._tables["patient_versions"].exchange, old["patient_versions"], versions, number))
-        commits.append(partial(self._tables["problem_facts"].exchange, reloaded, problem_facts, number))
+        commits.append(
+            partial(self._store_facts, "problem_facts", reloaded, problem_facts, ticked, _problem_facts, number)
+        )
         concurrently(self.spark, commits)
 
         stored = {name: self._tables[name].read() for name in (*_SHARED, "problems")}
         stored["patient_versions"] = of_patients(self._tables["patient_versions"], patients)
         check_keys([visit_facts, problem_facts], stored)
-        self._tables["visit_facts"].exchange(old["visit_facts"], visit_facts, number)
+        self._store_facts("visit_facts", open_facts, visit_facts, placed, _visit_facts, number)
 
     def visits(self) -> DataFrame:
         """Each visit fact resolved through the dimensions, with the patient's record number then and now."""
         tables = self.tables()
         facts, versions = tables["visit_facts"], tables["patient_versions"]
-        rows = facts.join(tables["problem_facts"].groupBy("visit_id").count(), "visit_id", "left")
+        rows = facts
         for name in _SHARED:
             rows = rows.join(tables[name], DIMENSIONS[name].key)
         records = {
@@ -199,6 +261,7 @@ class ScreeningMart:
         }
         for key, record in records.items():
             rows = salted_join(rows, record, [key], "inner", spread_by=["visit_id"], sized_like=facts)
+        rows = rows.join(tables["problem_facts"].groupBy("visit_id").count(), "visit_id", "left")
         return rows.selectExpr(
             *("visit_id", "admit_date", "location_id", "clinic", "provider_name", "specialty"),
             *("patient_id", "patient_version", "mrn", "current_mrn", "score", "attested", "declined"),

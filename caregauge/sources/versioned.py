@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caregauge.operators.bloom import prefiltered
+from caregauge.operators.bloom import prefiltered, without_keys
 from caregauge.operators.joins import keys_of
 from caregauge.sources import files
 from caregauge.sources.storage import held, write_folders
@@ -21,6 +22,7 @@ SLOTS_PER_BUCKET = 64
 # Bounds the filter that a lookup hands to Parquet.
 MOST_RANGES = 256
 _CONTENTS = "_contents.json"
+_Step = Callable[[DataFrame], DataFrame]
 
 
 class _Contents(NamedTuple):
@@ -49,7 +51,8 @@ class VersionedTable:
     a lookup skips the pages of the slots that it doesn't ask for. So even one that opens every bucket may read little.
 
     A bucket with over ``compact_after`` layers is merged into one. Buckets take turns at that, and no commit rewrites
-    more than one in ``compact_after`` of them, rounded up.
+    more than one in ``compact_after`` of them, rounded up. With ``sift``, a reader shuffles only those of the oldest
+    rows that later layers may replace. That takes a small job more, and pays for tables that are read in bulk.
 
     A commit counts once its list of contents is written, so readers always see a whole version, and committing the
     last version again replaces it. There must be one writer at a time. Keys must not be null and should have few rows.
@@ -64,6 +67,7 @@ class VersionedTable:
         bucket_by: Sequence[str] | None = None,
         buckets: int | None = None,
         compact_after: int = 16,
+        sift: bool = False,
     ):
         self.spark = spark
         self.folder = folder
@@ -71,6 +75,7 @@ class VersionedTable:
         self.keys = list(keys)
         self.bucket_by = list(bucket_by or keys)
         self.compact_after = compact_after
+        self.sift = sift
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or USUAL_BUCKETS)
         self._buckets_if_new = buckets or min(partitions, MOST_BUCKETS)
 
@@ -104,17 +109,21 @@ class VersionedTable:
         rows = load([stack[0] for stack in stacks])
         if later := [path for stack in stacks for path in stack[1:]]:
             changes = load(later)
-            unchanged = rows.join(keys_of(changes, *self.keys), self.keys, "left_anti")
+            if self.sift:
+                unchanged = without_keys(rows, changes, *self.keys)
+            else:
+                unchanged = rows.join(keys_of(changes, *self.keys), self.keys, "left_anti")
             if any(len(stack) > 2 for stack in stacks):
                 newest = F.max("_version").over(Window.partitionBy(*self.keys))
                 changes = changes.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
             rows = changes.unionByName(unchanged)
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_version")
 
-    def _write(self, rows: DataFrame, name: str, buckets: int) -> list[int]:
+    def _write(self, rows: DataFrame, name: str, buckets: int, finish: _Step | None = None) -> list[int]:
         """Store a layer, and say which buckets it has rows of."""
         rows = rows.withColumn("_slot", self._slot(buckets)).selectExpr("*", f"_slot div {SLOTS_PER_BUCKET} AS bucket")
-        write_folders(rows, f"{self.folder}/{name}", ["bucket"], ["_slot", *self.keys])
+        write = partial(write_folders, finish=finish) if finish else write_folders
+        write(rows, f"{self.folder}/{name}", ["bucket"], ["_slot", *self.keys])
         return [int(found.partition("=")[2]) for found in files.subfolders(self.spark, f"{self.folder}/{name}")]
 
     def version(self) -> int | None:
@@ -155,10 +164,18 @@ class VersionedTable:
 
         return self._merge(self._paths((bucket, contents.layers[bucket]) for bucket in opened), sieve)
 
-    def commit(self, changes: DataFrame, version: int, made_from: Mapping[str, str] | None = None) -> DataFrame:
+    def commit(
+        self,
+        changes: DataFrame,
+        version: int,
+        made_from: Mapping[str, str] | None = None,
+        finish: _Step | None = None,
+    ) -> DataFrame:
         """Store ``changes`` as ``version`` and return them as stored. They are computed once.
 
         A row that is true in the optional column ``_removed`` only removes its key's older rows.
+        Changes may come in a shorter form, which ``finish`` turns into the table's rows once they have been shuffled
+        to their buckets. It must keep the columns that it doesn't know.
         """
         base = self._contents()
         if base and version < base.version:
@@ -167,7 +184,7 @@ class VersionedTable:
             base = self._contents(before=version)
         layers = base.layers if base else [[] for _ in range(self._buckets_if_new)]
         name = f"{version:010}-changes"
-        changed = self._write(changes.selectExpr("*", f"{version}L AS _version"), name, len(layers))
+        changed = self._write(changes.selectExpr("*", f"{version}L AS _version"), name, len(layers), finish)
         for bucket in changed:
             layers[bucket].append(name)
         contents = _Contents(version, self._compacted(layers, f"{version:010}-compacted"), made_from)
@@ -201,9 +218,16 @@ class VersionedTable:
 
     def exchange(self, old: DataFrame, new: DataFrame, version: int) -> DataFrame:
         """Commit and return only what it takes to turn the stored rows ``old`` into ``new``. A key has one row."""
-        surplus = old.join(new, self.keys, "left_anti").withColumn(REMOVED, F.lit(True))
-        differing = new.select(*old.columns).subtract(old)
-        return self.commit(differing.unionByName(surplus, allowMissingColumns=True), version)
+        return self.commit(self.difference(old, new), version)
+
+    def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The changes that ``exchange`` would commit. Each side is shuffled once."""
+        others = [name for name in old.columns if name not in self.keys]
+        before = old.selectExpr(*self.keys, "true AS _was", *(f"{name} AS _old_{name}" for name in others))
+        both = new.selectExpr(*old.columns, "true AS _is").join(before, self.keys, "full")
+        same = " AND ".join(["_is <=> _was", *(f"{name} <=> _old_{name}" for name in others)])
+        values = (f"if(_is, {name}, _old_{name}) AS {name}" if name in others else name for name in old.columns)
+        return both.where(f"NOT ({same})").selectExpr(*values, f"_is IS NULL AS {REMOVED}")
 
     def superseded(self, also_kept: Iterable[int] = ()) -> list[str]:
         """The folders that a retention job may remove.

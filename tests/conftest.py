@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from caregauge.session import start_session
 from tests.records import Records
@@ -45,6 +46,20 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(settings, monkeypatch) -> dict[str, str]:
+    """The plan of each table that a test writes, by its folder, with joins planned as for large tables."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = writer._df._sc._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 def _sample_site(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

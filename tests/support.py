@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -96,3 +97,9 @@ def assert_superseded_is_all_but(folder: str, superseded: list[str], needed: Ite
     stored = Path(folder).rglob("bucket=*/part-*")
     left = {str(path) for path in stored if not any(map(path.is_relative_to, superseded))}
     assert superseded and left == {urlparse(path).path for rows in needed for path in rows.inputFiles()}
+
+
+def shuffles(plan: str) -> list[set[str]]:
+    """The names of the columns that go through each shuffle of a ``physical_plan``."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]

@@ -27,6 +27,7 @@ class AuditBase:
     cohort: DataFrame
     answers: DataFrame
     policy: Policy
+    _joined: DataFrame | None = None
 
     @classmethod
     def of(cls, site: Site, *periods: Period, items: Collection[str] = ITEMS) -> "AuditBase":
@@ -45,6 +46,16 @@ class AuditBase:
         )
         return replace(self, cohort=cohort, answers=answers)
 
+    def joined(self) -> "AuditBase":
+        """The same base with its ``cohort_answers`` computed now, for steps that would each shuffle both tables.
+
+        These then name a visit by the visit key alone, without its ids and time, and don't count ``copies``.
+        """
+        answers = self.cohort_answers().drop("visit_id", "patient_id", "admit_ts", "copies")
+        return replace(self, _joined=materialize(answers, "cohort-answers"))
+
     def cohort_answers(self) -> DataFrame:
         """The answers of the cohort's own visits, with the visit key."""
+        if self._joined is not None:
+            return self._joined
         return self.cohort.select("visit_id", *VISIT_KEY).join(self.answers, "visit_id")

@@ -7,7 +7,7 @@ from caregauge.audit.base import AuditBase
 from caregauge.audit.cohort import clinic_label
 from caregauge.audit.layout import REPORT_COLUMNS
 from caregauge.audit.patients import patient_history
-from caregauge.audit.screening import NUMBER_KEY, SCREENED_VISIT, assemble_screening, crowded_numbers
+from caregauge.audit.screening import NUMBER_KEY, SCREENED_VISIT, assemble_screening, crowded_numbers, numbered
 from caregauge.functions.scores import band_flags
 from caregauge.functions.text import as_number
 from caregauge.operators.joins import left_join_spreading_nulls
@@ -32,7 +32,7 @@ def assemble_report(
     A visit without a number matches nothing and is reported as missed. "Completed" and the bands
     describe the patient's first screen, not the row's own score.
     """
-    findings = screening.drop(*(name for name in SCREENED_VISIT if name not in NUMBER_KEY))
+    findings = numbered(screening).drop(*(name for name in SCREENED_VISIT if name not in NUMBER_KEY))
     rows = _paired(cohort, findings, crowded)
     location = clinic_label("clinic", "specialty", policy)
     derived = {
@@ -52,6 +52,7 @@ def audit_report(base: AuditBase, history: DataFrame | None = None) -> DataFrame
 
     If the base has only some of its patients' visits, pass the ``patient_history`` of all.
     """
+    base = base.joined()
     answers = base.cohort_answers()
     crowded = crowded_numbers(base.cohort, answers)
     screening = assemble_screening(base.cohort, answers, patient_history(base) if history is None else history, crowded)

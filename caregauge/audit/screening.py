@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caregauge.audit.base import VISIT_KEY, AuditBase
 from caregauge.audit.patients import FIRST_SCREEN_COLUMNS, PATIENT_KEY, patient_history
 from caregauge.functions.text import as_yes_no
-from caregauge.operators.joins import left_join_spreading_nulls, salted_join
+from caregauge.operators.joins import left_join_spreading_nulls, salted_join, spread_key
 from caregauge.operators.products import LargeProducts
 from caregauge.questionnaire import ATTESTED, CHECKLISTS, COMMENT, DECLINED, SCORE
 from caregauge.sources.storage import materialize
@@ -56,11 +56,21 @@ def answer_choices(answers: DataFrame) -> DataFrame:
 
 
 def crowded_numbers(cohort: DataFrame, answers: DataFrame) -> LargeProducts | None:
-    """The visit numbers whose report rows are too many for one task, estimated from their different answers."""
-    visits = cohort.selectExpr(*NUMBER_KEY, "explode(array('screened visit', 'cohort row')) AS factor")
-    choices = answers.select(*NUMBER_KEY, "item", F.xxhash64("value", "problems")).distinct()
-    factors = visits.union(choices.select(*NUMBER_KEY, "item"))
-    return LargeProducts.among(factors.where("visit_number IS NOT NULL"), NUMBER_KEY)
+    """The visit numbers whose answers or report rows are too many for one task.
+
+    An item's different answers are estimated by linear counting in one word, so that a single aggregation, which
+    combines on the map side, gives all factors. Where the word is full, every answer is taken to differ.
+    """
+    drawn = answers.selectExpr(*NUMBER_KEY, "item", "shiftleft(1L, int(xxhash64(value, problems) & 63)) AS drawn")
+    rows = drawn.unionByName(cohort.select(*NUMBER_KEY), allowMissingColumns=True).where("visit_number IS NOT NULL")
+    counts = rows.groupBy(*NUMBER_KEY).agg(
+        F.expr("count_if(item IS NULL) AS visits"),
+        F.expr("count(item) AS answers"),
+        *(F.expr(f"bit_count(bit_or(if(item = '{item}', drawn, 0L))) AS {item}") for item in _ANSWER_COLUMNS),
+    )
+    factors = (f"if({item} = 64, answers, greatest(log(63 / 64, 1 - {item} / 64), 1))" for item in _ANSWER_COLUMNS)
+    size = f"greatest(pow(visits, 2) * {' * '.join(factors)}, answers) AS size"
+    return LargeProducts.sized(counts.selectExpr(*NUMBER_KEY, size), NUMBER_KEY)
 
 
 def _combinations(choices: DataFrame) -> DataFrame:
@@ -75,23 +85,25 @@ def _combinations(choices: DataFrame) -> DataFrame:
     return combinations
 
 
-def _with_answers(visits: DataFrame, choices: DataFrame, crowded: LargeProducts | None) -> DataFrame:
+def _with_answers(visits: DataFrame, answers: DataFrame, crowded: LargeProducts | None) -> DataFrame:
     if crowded is None:
+        # No number has many answers, so one shuffle can serve all the groupings.
+        choices = answer_choices(answers.where("visit_number IS NOT NULL").repartition(*NUMBER_KEY))
         return left_join_spreading_nulls(visits, _combinations(choices), NUMBER_KEY, spread_by=_IDENTITY)
-    visits, choices = materialize(visits, "visits"), materialize(choices, "choices")
+    visits, choices = materialize(visits, "visits"), materialize(answer_choices(crowded.only(answers)), "choices")
     product = crowded.only(visits).select(*NUMBER_KEY).distinct()
     for item, (name, value) in _ANSWER_COLUMNS.items():
         product = crowded.multiply(
             product, choices.where(f"item = '{item}'").selectExpr(*NUMBER_KEY, f"{value} AS {name}")
         )
-    ordinary = _with_answers(crowded.others(visits), crowded.others(choices), None)
+    ordinary = _with_answers(crowded.others(visits), crowded.others(answers), None)
     return ordinary.unionByName(crowded.multiply(product, visits))
 
 
 def visits_with_history(cohort: DataFrame, history: DataFrame) -> DataFrame:
     """The cohort's different visits, each with its patient's row of ``history``."""
-    visits = cohort.select(*SCREENED_VISIT).distinct()
-    return salted_join(visits, history, PATIENT_KEY, "left", spread_by=_IDENTITY, sized_like=cohort)
+    visits = cohort.select(*SCREENED_VISIT)
+    return salted_join(visits, history, PATIENT_KEY, "left", spread_by=_IDENTITY, distinct=True)
 
 
 def assemble_screening(
@@ -104,7 +116,7 @@ def assemble_screening(
     Every factor is free of repeats, so the wide result needs no deduplication. The rows of the
     ``crowded_numbers`` are made by many tasks, one factor at a time.
     """
-    visits = _with_answers(visits_with_history(cohort, history), answer_choices(answers), crowded)
+    visits = _with_answers(visits_with_history(cohort, history), answers, crowded)
     no_problem = " AND ".join(f"coalesce({item}, 0) = 0" for item in CHECKLISTS)
     return visits.selectExpr(
         *SCREENED_VISIT,
@@ -122,6 +134,12 @@ def assemble_screening(
     )
 
 
+def numbered(screening: DataFrame) -> DataFrame:
+    """The screening rows that have a visit number, put so that Spark sees that they are partitioned by it already."""
+    same_number = F.expr(spread_key("visit_number", _IDENTITY))
+    return screening.where("visit_number IS NOT NULL").withColumn("visit_number", same_number)
+
+
 def visit_screening(base: AuditBase) -> DataFrame:
     """The screening rows of a base, which it reads several times: pass a materialized one."""
     answers = base.cohort_answers()

@@ -29,6 +29,7 @@ def salted_join(
     sized_like: DataFrame | None = None,
     counted_in: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
+    distinct: bool = False,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` with each frequent key of ``rows`` cut into slices.
 
@@ -36,6 +37,7 @@ def salted_join(
     the rows of ``other`` with such a key are repeated, once per slice. Keys are counted in
     ``sized_like`` where that is cheaper to read a second time than ``rows``. If ``other`` is a
     summary of ``rows`` with one row per key, ``counted_in`` may name its column that has the count.
+    With ``distinct``, equal rows of the result are united in their slice, which takes no further shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -59,7 +61,8 @@ def salted_join(
 
     left = sliced(rows, f"coalesce(pmod(xxhash64({', '.join(spread_by)}), _slices), 0)")
     right = sliced(other, "explode(sequence(0L, coalesce(_slices - 1, 0)))")
-    return left.join(right.hint("shuffle_hash") if counted_in else right, [*keys, "_slice"], how).drop("_slice")
+    joined = left.join(right.hint("shuffle_hash") if counted_in else right, [*keys, "_slice"], how)
+    return (joined.distinct() if distinct else joined).drop("_slice")
 
 
 def crowded_parents(children: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -103,12 +106,17 @@ def join_parents(rows: DataFrame, parents: DataFrame, key: str, crowded: DataFra
     return rows.join(one_per_key(parents, *on), on)
 
 
+def spread_key(key: str, spread_by: Sequence[str]) -> str:
+    """SQL for what ``left_join_spreading_nulls`` partitions its rows by: the key, or a stand-in where it is null."""
+    return f"coalesce({key}, string(xxhash64({', '.join(spread_by)})))"
+
+
 def left_join_spreading_nulls(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:
     """A left join in which the rows that lack the first key, a text, don't all meet in one task."""
     sparse, *rest = keys
-    stand_in = f"coalesce({sparse}, string(xxhash64({', '.join(spread_by)})))"
+    stand_in = spread_key(sparse, spread_by)
     matches = [f"{sparse} IS NOT NULL", f"{stand_in} = _other_{sparse}", *(f"{key} = _other_{key}" for key in rest)]
     renamed = {key: f"_other_{key}" for key in keys}
     return rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), "left").drop(*renamed.values())

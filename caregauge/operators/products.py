@@ -24,13 +24,18 @@ class LargeProducts:
 
     @classmethod
     def among(cls, factors: DataFrame, keys: Sequence[str]) -> "LargeProducts | None":
-        """Find them, given each input row with the name of its ``factor``. None if there are none.
+        """Find them, given each input row with the name of its ``factor``. None if there are none."""
+        sizes = factors.groupBy(*keys, "factor").count().groupBy(*keys).agg(F.product("count").alias("size"))
+        return cls.sized(sizes, keys)
+
+    @classmethod
+    def sized(cls, sizes: DataFrame, keys: Sequence[str]) -> "LargeProducts | None":
+        """Find them, given each key with the ``size`` of its product. None if there are none.
 
         Only the ``MOST_HOT_KEYS`` largest are listed, which bounds the broadcast. Any other makes few of the rows.
         """
-        spark = factors.sparkSession
+        spark = sizes.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sizes = factors.groupBy(*keys, "factor").count().groupBy(*keys).agg(F.product("count").alias("size"))
         large = sizes.where(f"size > {ROWS_PER_PRODUCT}").orderBy(F.desc("size"), *keys).limit(MOST_HOT_KEYS)
         found = large.selectExpr(
             *keys, f"ceil(least(size / {ROWS_PER_PRODUCT}, {4 * partitions})) AS _slices"

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregauge.audit.answers import CONDENSED_SCHEMA, condensed_answers, focus_on
-from caregauge.audit.base import AuditBase
+from caregauge.audit.base import VISIT_KEY, AuditBase
 from caregauge.audit.cohort import history_visits, within_reach
 from caregauge.audit.layout import REPORT_COLUMNS, REPORT_SCHEMA
 from caregauge.audit.patients import PATIENT_KEY, patient_history
 from caregauge.audit.report import audit_report
 from caregauge.audit.screening import NUMBER_KEY
+from caregauge.operators.bloom import prefiltered
 from caregauge.operators.joins import keys_of, salted_join
 from caregauge.period import Period
 from caregauge.questionnaire import ITEMS, SCORE
@@ -35,8 +36,9 @@ def _rows_of_visits(rows: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _rows_of_patients(cohort: DataFrame, patients: DataFrame) -> DataFrame:
-    different = patients.select(*PATIENT_KEY).distinct()
-    return salted_join(cohort, different, PATIENT_KEY, "left_semi", spread_by=["visit_id"])
+    different = materialize(patients.select(*PATIENT_KEY).distinct(), "records")
+    nearby = prefiltered(cohort, different, *PATIENT_KEY)
+    return salted_join(nearby, different, PATIENT_KEY, "left_semi", spread_by=["visit_id"])
 
 
 def affected_visits(cohort: DataFrame, changed_answers: DataFrame) -> DataFrame:
@@ -47,8 +49,10 @@ def affected_visits(cohort: DataFrame, changed_answers: DataFrame) -> DataFrame:
     """
     rescored = keys_of(changed_answers.where(f"item = '{SCORE}'"), "patient_id")
     records = cohort.select("patient_id", *PATIENT_KEY).distinct().join(rescored, "patient_id", "left_semi")
-    reached = _rows_of_visits(cohort, changed_answers).unionByName(_rows_of_patients(cohort, records))
-    return cohort.where("visit_number IS NOT NULL").join(keys_of(reached, *NUMBER_KEY), NUMBER_KEY, "left_semi")
+    answered = _rows_of_visits(prefiltered(cohort, changed_answers, "visit_id"), changed_answers)
+    numbers = materialize(keys_of(answered.unionByName(_rows_of_patients(cohort, records)), *NUMBER_KEY), "numbers")
+    numbered = prefiltered(cohort.where("visit_number IS NOT NULL"), numbers, *NUMBER_KEY)
+    return numbered.join(numbers, NUMBER_KEY, "left_semi")
 
 
 def mark_revised(rows: DataFrame, first_version: DataFrame) -> DataFrame:
@@ -72,9 +76,11 @@ class StoredAudit:
         self.spark = spark
         self.period = period
         self.folder = f"{folder}/{period}"
-        self.answers = VersionedTable(spark, f"{self.folder}/answers", CONDENSED_SCHEMA, ["visit_id"], ["patient_id"])
+        self.answers = VersionedTable(
+            spark, f"{self.folder}/answers", CONDENSED_SCHEMA, ["visit_id"], ["patient_id"], sift=True
+        )
         schema = f"{REPORT_SCHEMA}, visit_id bigint, revised int"
-        self.report = VersionedTable(spark, f"{self.folder}/report", schema, ["visit_id"])
+        self.report = VersionedTable(spark, f"{self.folder}/report", schema, ["visit_id"], sift=True)
 
     def exists(self) -> bool:
         return self.report.version() is not None
@@ -98,18 +104,20 @@ class StoredAudit:
         version = self.report.next_version()
         log.info("merging documents into %s as version %d", self.folder, version)
         site = within_reach(site, self.period)
-        visits = _rows_of_visits(history_visits(site, self.period), documents)
+        visits = _rows_of_visits(prefiltered(history_visits(site, self.period), documents, "visit_id"), documents)
         changed = self.answers.commit(condensed_answers(focus_on(site, documents, ITEMS), visits, ITEMS), version)
 
         cohort = self.spark.read.parquet(f"{self.folder}/cohort")
         affected = materialize(affected_visits(cohort, changed), "affected")
         # A patient's history is counted over all their visits, affected or not.
-        patients = materialize(_rows_of_patients(cohort, affected), "patients")
-        answers = materialize(self.answers.read(near=affected.unionByName(patients).select("patient_id")), "answers")
+        dated = cohort.select("visit_id", "patient_id", "admit_date", *VISIT_KEY)
+        patients = materialize(_rows_of_patients(dated, affected), "patients")
+        needed = affected.select("patient_id").union(patients.select("patient_id"))
+        answers = materialize(self.answers.read(near=needed), "answers")
         history = patient_history(AuditBase(patients, answers, site.policy))
         rows = audit_report(AuditBase(affected, answers, site.policy), history)
         first_version = self.report.read(before=1, near=affected.select("visit_id"))
-        self.report.commit(mark_revised(rows, _rows_of_visits(first_version, affected)), version)
+        self.report.commit(mark_revised(rows, first_version), version)
 
     def read(self) -> DataFrame:
         """The current report, with ``revised``."""

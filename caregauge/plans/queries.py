@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from caregauge.audit.layout import compact, compact_from_published
+from caregauge.operators.bloom import without_keys
 from caregauge.period import DEFAULT_AS_OF, DEFAULT_PERIOD, DEFAULT_RUN_DATE, Period
 from caregauge.plans.curation import load_curated
 from caregauge.plans.late_charting import StoredAudit, late_documents
@@ -86,7 +87,7 @@ def audit_late_charting_merge(
     late = materialize(late_documents(site, late_hours), "late-documents")
     audit = StoredAudit(spark, period, output_folder(spark, output, "late_charting"))
     if not audit.exists():
-        on_time = site["clinical_documents"].join(late, "document_id", "left_anti")
+        on_time = without_keys(site["clinical_documents"], late, "document_id")
         audit.create(site.with_tables(clinical_documents=on_time))
     audit.merge(site, late)
     return compact(audit.read())

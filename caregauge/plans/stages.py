@@ -150,6 +150,8 @@ class StagedAudit:
         if items := sorted({_ITEM_OF[stage] for stage in stages if stage in _ITEM_OF}):
             answers = materialize(AuditBase.of(self.site, self.period, items=items).answers, "answers")
             base = AuditBase(self._input("visit_cohort"), answers, self.site.policy)
+            if len(items) > 1:
+                base = base.joined()
 
         def store(stage: str) -> None:
             rows = self._compute(stage, base).drop("period")
